@@ -40,15 +40,10 @@ class PairCounts:
 
     def absorb(self, lines: DataFrame, batch: int) -> None:
         before, after = self.history.record(lines, batch)
-        long_baskets = materialize(after.groupBy("basket").count().where(~is_short(F.col("count"))))
-
-        def pairs(members: DataFrame) -> DataFrame:
-            short = spread(lookup(members, long_baskets, ["basket"], "left_anti"), "basket")
-            return count_short_pairs(short.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")))
-
-        self.long_baskets.upsert(long_baskets, batch)
+        long_before, long_after = _long_baskets(before), _long_baskets(after)
+        self.long_baskets.upsert(long_after, batch)
         self.items.add(difference(before.groupBy("item").count(), after.groupBy("item").count(), ["item"]), batch)
-        self.pairs.add(difference(pairs(before), pairs(after), ["a", "b"]), batch)
+        self.pairs.add(difference(_pairs(before, long_before), _pairs(after, long_after), ["a", "b"]), batch)
 
     def frequent(self, least: int) -> DataFrame:
         """The pairs ``a`` and ``b`` of at least ``least`` baskets, with ``baskets_a`` and ``baskets_b``."""
@@ -60,3 +55,12 @@ class PairCounts:
         for side in ("a", "b"):
             pairs = lookup(pairs, items.toDF(side, f"baskets_{side}"), [side])
         return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b")
+
+
+def _long_baskets(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy("basket").count().where(~is_short(F.col("count"))))
+
+
+def _pairs(members: DataFrame, long_baskets: DataFrame) -> DataFrame:
+    short = spread(lookup(members, long_baskets, ["basket"], "left_anti"), "basket")
+    return count_short_pairs(short.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")))

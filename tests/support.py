@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -11,10 +12,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakelearn.catalog import Job, expected_sql
 from lakelearn.sources import tables
+from lakelearn.sources.folders import Folder
+from lakelearn.sources.stored import StoredTable
 from lakelearn.sources.tables import InputTable
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, InputTable)]
@@ -66,6 +69,23 @@ def read_vectors(data_dir: str, table: InputTable) -> tuple[pd.DataFrame, np.nda
     return pd.DataFrame(rows).set_index(key), np.array([row[column] for row in rows])
 
 
+def stored(spark: SparkSession, output_dir: Path, name: str) -> list[Row]:
+    """The rows of a table that a job has written."""
+    return StoredTable(Folder(spark, str(output_dir / name))).read().collect()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.array([((right - point) ** 2).sum(axis=1) for point in left])
 
