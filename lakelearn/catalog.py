@@ -34,10 +34,12 @@ JOBS: dict[str, Job] = {
         terms.training_vocabulary,
         terms.tf_idf,
         terms.topic_keywords,
+        terms.topic_token_selection,
         scaling.standardize_balances,
         scaling.member_feature_matrix,
         scaling.robust_scaler_approx,
         churn.churn_logistic,
+        churn.churn_feature_importance,
         churn.churn_decision_tree,
         churn.classifier_cross_validation,
         churn.churn_train_and_score,
@@ -69,6 +71,8 @@ JOBS: dict[str, Job] = {
         quality.class_report,
         quality.threshold_curve,
         quality.score_quality,
+        quality.score_calibration,
+        quality.score_drift,
         daily_report.daily_model_report,
         topic_counts.stream_topic_counts,
         prices.stream_price_scaler,

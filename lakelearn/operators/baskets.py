@@ -24,8 +24,8 @@ from lakelearn.sources.workspace import materialize
 class Baskets:
     """Baskets cut down to the items that may be frequent, mined apart for each group of ``by``.
 
-    ``contents`` has the ``by`` columns, ``basket``, its ascending ``items``, and the group's ``total``
-    of baskets and ``least`` count of a frequent set.
+    ``contents`` has the ``by`` columns, ``basket``, its ascending ``items``, the number of ``copies``
+    that the row stands for, and the group's ``total`` of baskets and ``least`` count of a frequent set.
     """
 
     contents: DataFrame
@@ -49,12 +49,12 @@ class Baskets:
         least = f"greatest({min_baskets}, (total * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
         kept = materialize(items.withColumn("least", F.expr(least)).where("count >= least").drop("count"))
         contents = _gather(lookup(lines, kept, [*by, "item"]), [*by, "total", "least"])
-        return cls(materialize(contents), tuple(by))
+        return cls(materialize(contents).withColumn("copies", F.lit(1)), tuple(by))
 
     def pair_rules(self, min_confidence: float) -> DataFrame:
         """Rules from one item to another: ``antecedent``, ``consequent`` and their measures."""
         group = [*self.by, "total", "least"]
-        pairs = _frequent_pairs(self.contents, group, self._has_long_baskets())
+        pairs = _frequent_pairs(self.contents, group, _any_long(self.contents))
         directed = pairs.selectExpr(*group, "baskets", "stack(2, a, b, b, a) AS (antecedent, consequent)")
         items = materialize(self._frequent_items().select(*self.by, "item", "baskets"))
         return _measured(directed, items, items, self.by, min_confidence)
@@ -97,9 +97,6 @@ class Baskets:
         best = best.selectExpr(*basket, "consequent", "rule.antecedent", "-rule.doubt AS confidence")
         return top_k(best, basket, [F.desc("confidence"), "consequent"], count)
 
-    def _has_long_baskets(self) -> bool:
-        return self.contents.where(~is_short(F.size("items"))).count() > 0
-
     def _frequent_items(self) -> DataFrame:
         held = self.contents.withColumn("item", F.explode("items")).groupBy(*self.by, "total", "least", "item")
         return held.agg(F.count("*").alias("baskets")).where("baskets >= least")
@@ -107,27 +104,24 @@ class Baskets:
     def _all_itemsets(self) -> DataFrame:
         """Grow the sets one item at a time, as frequent pairs among the baskets that hold a ``prefix``.
 
-        Under a prefix, a basket keeps only the later items that are frequent with it, so the rows
-        shrink quickly. Counting holds nothing but counters, whereas FP-growth builds the tree of all
-        baskets with an item in one task.
+        Under a prefix, a basket keeps only the later items that are frequent with it, and baskets that
+        end up equal become one row, so later steps are tiny. Tasks hold nothing but counters, whereas
+        FP-growth builds the tree of all baskets with an item in one task.
         """
         group = [*self.by, "total", "least"]
         found = [self._frequent_items().selectExpr(*group, "array(item) AS itemset", "baskets")]
         baskets = self.contents.withColumn("prefix", F.slice("items", 1, 0))
-        any_long = self._has_long_baskets()
+        any_long = _any_long(baskets)
         while True:
-            pairs = materialize(_frequent_pairs(baskets, [*group, "prefix"], any_long))
-            found.append(pairs.selectExpr(*group, "concat(prefix, array(a, b))", "baskets"))
-            branches = pairs.groupBy(*self.by, "prefix", "a").agg(F.collect_list("b").alias("followers"))
-            branches = materialize(branches.where("size(followers) > 1"))
-            if branches.isEmpty():
+            pairs = _frequent_pairs(baskets, [*group, "prefix"], any_long).groupBy(*group, "prefix", "a")
+            branches = materialize(pairs.agg(F.expr("sort_array(collect_list(struct(b, baskets))) AS partners")))
+            grown = branches.selectExpr("*", "inline(partners)")
+            found.append(grown.selectExpr(*group, "concat(prefix, array(a, b))", "baskets"))
+            forks = branches.where("size(partners) > 1").selectExpr(*self.by, "prefix", "a", "partners.b AS followers")
+            if forks.isEmpty():
                 return materialize(reduce(DataFrame.union, found))
-            entered = lookup(baskets.withColumn("a", F.explode("items")), branches, [*self.by, "prefix", "a"])
-            entered = entered.selectExpr(
-                *group, "basket", "array_append(prefix, a) AS prefix", "array_intersect(items, followers) AS items"
-            )
-            baskets = materialize(entered.where("size(items) > 1"))
-            any_long = any_long and Baskets(baskets, self.by)._has_long_baskets()
+            baskets = materialize(_extend_prefix(baskets, forks, self.by))
+            any_long = any_long and _any_long(baskets)
 
 
 def try_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
@@ -142,7 +136,22 @@ def try_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _gather(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    return spread(lines, "basket").groupBy(*by, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return lines.groupBy(*by, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _any_long(baskets: DataFrame) -> bool:
+    return baskets.where(~is_short(F.size("items"))).count() > 0
+
+
+def _extend_prefix(baskets: DataFrame, forks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """File each basket under its prefix plus each item ``a`` that it holds, with its ``followers`` of ``a``."""
+    entered = lookup(spread(baskets, "basket").withColumn("a", F.explode("items")), forks, [*by, "prefix", "a"])
+    entered = entered.withColumns(
+        {"prefix": F.array_append("prefix", F.col("a")), "items": F.array_intersect("followers", "items")}
+    )
+    own_row = F.when(~is_short(F.size("items")), F.col("basket")).alias("own_row")
+    alike = entered.where("size(items) > 1").groupBy(*by, "total", "least", "prefix", "items", own_row)
+    return alike.agg(F.min("basket").alias("basket"), F.sum("copies").alias("copies")).drop("own_row")
 
 
 def _frequent_pairs(baskets: DataFrame, group: Sequence[str], any_long: bool) -> DataFrame:

@@ -11,17 +11,16 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from lakelearn.functions.matrices import to_column, to_matrix
-from lakelearn.operators.sizing import spread
 
 Summary = TypeVar("Summary")
 
@@ -54,18 +53,19 @@ class VectorBatches:
 
     frame: DataFrame
     decode: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
-    tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, vector: str) -> VectorBatches:
-        rows = rows.select(key, vector)
-        tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(spread(rows, key).select(vector), lambda batch: [to_matrix(batch[0])], tasks)
+    def of(cls, rows: DataFrame, vector: Column | str) -> VectorBatches:
+        return cls(rows.select(vector).toDF("vector"), lambda batch: [to_matrix(batch[0])])
+
+    @cached_property
+    def tasks(self) -> int:
+        return self.frame.rdd.getNumPartitions()
 
     def map(self, change: Callable[[np.ndarray], np.ndarray]) -> VectorBatches:
         """The same rows, with ``change`` applied to every matrix."""
         decode = self.decode
-        return VectorBatches(self.frame, lambda batch: map(change, decode(batch)), self.tasks)
+        return VectorBatches(self.frame, lambda batch: map(change, decode(batch)))
 
     @contextmanager
     def cached(self) -> Iterator[VectorBatches]:
@@ -80,7 +80,7 @@ class VectorBatches:
 
         packed = self.frame.mapInArrow(pack, "value binary").persist()
         try:
-            yield VectorBatches(packed, _unpacked, self.tasks)
+            yield VectorBatches(packed, _unpacked)
         finally:
             packed.unpersist()
 

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -23,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.functions.splits import FOLDS, fold_of
+from lakelearn.operators.fitting import fit_model, side_by_side, training_set
 from lakelearn.operators.metrics import score_quality
 from lakelearn.operators.scaling import SCALE_SCHEMA, Scale, fit_scales, standardized
 from lakelearn.operators.sizing import collect_bounded, small_table
@@ -37,25 +35,6 @@ MODEL_TYPES = {
 METHODS = tuple(MODEL_TYPES)
 
 MAX_CLASSES = 10_000
-MIN_TASK_ROWS = 8192
-MAX_TASK_ROWS = 1 << 20
-
-
-@contextmanager
-def training_set(examples: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
-    """Cache ``size`` examples for an iterative fit.
-
-    A set that does not fill the cluster is laid out by ``key`` in as few tasks as it needs. That
-    makes each iteration cheaper, and the model independent of the order in which the rows came.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if size <= cores * MAX_TASK_ROWS:
-        examples = examples.repartition(min(cores, size // MIN_TASK_ROWS + 1), key).sortWithinPartitions(key)
-    examples = examples.drop(key).persist()
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
 
 
 def perceptron(inputs: int, hidden: int, classes: int, steps: int) -> Estimator:
@@ -80,7 +59,7 @@ class MulticlassClassifier:
         labels, size = list(sizes), sum(sizes.values())
         index = (F.array_position(F.lit(labels), F.col(label)) - 1).cast("double")
         with training_set(rows.select(key, "features", index.alias("label")), key, size) as examples:
-            return cls(labels, estimator(len(labels), size).fit(examples))
+            return cls(labels, fit_model(estimator(len(labels), size), examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the likeliest label, ``predicted``, and its ``probability``."""
@@ -136,7 +115,8 @@ def fit_binary(
     }
     prepared = rows.select(key, array_to_vector(standardized(scales)).alias("features"), F.col(label).alias("label"))
     with training_set(prepared, key, size) as examples:
-        return _side_by_side(rows, lambda m: BinaryClassifier(m, scales, estimators[m]().fit(examples)), methods)
+        models = side_by_side(rows.sparkSession, lambda method: fit_model(estimators[method](), examples), methods)
+    return [BinaryClassifier(method, scales, model) for method, model in zip(methods, models)]
 
 
 def out_of_fold_chances(rows: DataFrame, key: str, measures: Sequence[str], label: str) -> DataFrame:
@@ -147,7 +127,7 @@ def out_of_fold_chances(rows: DataFrame, key: str, measures: Sequence[str], labe
         classifiers = fit_binary(rows.where(F.col("fold") != fold), key, measures, label)
         return _chances_by_method(classifiers, rows.where(F.col("fold") == fold))
 
-    chances = reduce(DataFrame.unionByName, _side_by_side(rows, try_fold, range(FOLDS)))
+    chances = reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, try_fold, range(FOLDS)))
     return chances.select("method", key, "fold", label, "probability")
 
 
@@ -174,10 +154,3 @@ def _chances_by_method(classifiers: Sequence[BinaryClassifier], rows: DataFrame)
         return rows.limit(0).selectExpr("*", "string(NULL) AS method", "double(NULL) AS probability")
     scored = reduce(lambda so_far, classifier: classifier.predict(so_far, classifier.method), classifiers, rows)
     return scored.unpivot(rows.columns, [classifier.method for classifier in classifiers], "method", "probability")
-
-
-def _side_by_side(rows: DataFrame, work: Callable, items: Iterable) -> list:
-    """Submit independent fits together, so that one's tasks fill the pauses between another's iterations."""
-    with ThreadPoolExecutor(FOLDS) as pool:
-        pending = [pool.submit(inheritable_thread_target(rows.sparkSession)(work), item) for item in items]
-        return [job.result() for job in pending]

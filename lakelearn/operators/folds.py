@@ -7,7 +7,6 @@ from lakelearn.functions.splits import FOLDS, fold_of
 from lakelearn.functions.text import token_fingerprint
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.ordering import with_position
-from lakelearn.operators.sizing import spread
 from lakelearn.sources.workspace import materialize
 
 
@@ -21,7 +20,7 @@ def keep_copies_together(rows: DataFrame, key: str, text: str, folds: int = FOLD
 
     Only fingerprints are grouped, and only groups with copies are joined back.
     """
-    prints = materialize(spread(rows, key).select(key, token_fingerprint(text).alias("fingerprint")))
+    prints = materialize(rows.select(key, token_fingerprint(text).alias("fingerprint")))
     groups = prints.groupBy("fingerprint").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
     grouped = lookup(prints, materialize(groups.where("group_size > 1")), ["fingerprint"], "left").select(
         key, F.coalesce("group_id", key).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")

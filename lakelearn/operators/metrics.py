@@ -72,6 +72,38 @@ def score_quality(rows: DataFrame, by: Sequence[str], score: str, positive: Colu
     )
 
 
+def calibration(rows: DataFrame, by: Sequence[str], score: str, positive: Column, bins: int) -> DataFrame:
+    """Per equally wide ``bin`` of scores from 0 to 1: ``n``, ``mean_score`` and the true ``positive_rate``.
+
+    ``calibration_error`` is the group's mean gap between the two, weighted by ``n``.
+    """
+    binned = rows.groupBy(*by, _bin(score, bins).alias("bin")).agg(
+        F.count("*").alias("n"), F.avg(score).alias("mean_score"), F.avg(positive.cast("int")).alias("positive_rate")
+    )
+    group, gaps = Window.partitionBy(*by), F.expr("n * abs(mean_score - positive_rate)")
+    return binned.withColumn("calibration_error", F.sum(gaps).over(group) / F.sum("n").over(group))
+
+
+def score_drift(rows: DataFrame, by: Sequence[str], period: str, score: str, bins: int) -> DataFrame:
+    """Per period: ``n``, ``mean_score`` and the population ``stability_index`` against the period before.
+
+    Half a row is added to every bin, so that an empty one does not make the index infinite.
+    """
+    shares = ((F.count_if(F.col("bin") == i) + 0.5) / (F.count("*") + bins / 2) for i in range(bins))
+    periods = (
+        rows.withColumn("bin", _bin(score, bins))
+        .groupBy(*by, period)
+        .agg(F.count("*").alias("n"), F.avg(score).alias("mean_score"), F.array(*shares).alias("now"))
+        .withColumn("earlier", F.lag("now").over(Window.partitionBy(*by).orderBy(period)))
+    )
+    index = "aggregate(zip_with(now, earlier, (p, q) -> (p - q) * ln(p / q)), 0D, (total, term) -> total + term)"
+    return periods.select(*by, period, "n", "mean_score", F.expr(index).alias("stability_index"))
+
+
+def _bin(score: str, bins: int) -> Column:
+    return F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+
+
 def _class_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     roles = F.expr(
         "stack(2, actual, n, 0L, IF(actual = predicted, n, 0L), predicted, 0L, n, 0L)"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakelearn.functions.numeric import double_array, tie_key
 from lakelearn.functions.text import NO_TOKEN, tokens
 from lakelearn.operators.joins import lookup_vocabulary
-from lakelearn.operators.sizing import collect_bounded, spread
+from lakelearn.operators.sizing import collect_bounded
 from lakelearn.sources.workspace import materialize
 
 MAX_CLASSES = 10_000
@@ -42,14 +42,13 @@ class NaiveBayes:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, text: str, label: str, alpha: float = 1.0) -> NaiveBayes:
+    def fit(cls, rows: DataFrame, text: str, label: str, alpha: float = 1.0) -> NaiveBayes:
         """Fit on the rows that have a label."""
         rows = rows.where(F.col(label).isNotNull())
         sizes = dict(sorted(collect_bounded(rows.groupBy(label).count(), MAX_CLASSES, "classes")))
         classes = list(sizes)
-        occurrences = spread(rows.select(key, text, label), key).select(
-            _class_index(label, classes).alias("class"), F.explode(tokens(text)).alias("token")
-        )
+        occurrences = rows.select(_class_index(label, classes).alias("class"), text)
+        occurrences = occurrences.select("class", F.explode(tokens(text)).alias("token"))
         counts = _per_class("count_if(class = {i})", len(classes), "bigint").alias("counts")
         vocabulary = materialize(occurrences.groupBy("token").agg(F.count("*").alias("frequency"), counts))
         size, totals = vocabulary.agg(F.count("*"), _per_class("sum(counts[{i}])", len(classes), "bigint")).first()
@@ -61,12 +60,12 @@ class NaiveBayes:
             vocabulary.withColumn("log_likelihoods", _log_likelihoods(alpha, double_array(denominators))),
         )
 
-    def predict(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+    def predict(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by ``predicted``, its ``probability`` and the number of ``known_tokens``.
 
-        ``key`` must be unique. A model without classes predicts no rows.
+        The other columns must tell the rows apart. A model without classes predicts no rows.
         """
-        rows = spread(rows, key) if self.classes else rows.limit(0)
+        rows = rows if self.classes else rows.limit(0)
         scored = _sum_evidence(rows, text, self.vocabulary, ["token"], len(self.classes))
         scored = scored.withColumn("scores", _add(F.col("evidence"), double_array(self.log_priors)))
         return _with_winner(scored, self.classes).drop("evidence")
@@ -148,7 +147,6 @@ def _predict_by_period(
     cells = collect_bounded(rows.groupBy(label, "known_in", "period").count(), MAX_CLASS_PERIODS, "classes by period")
     classes = sorted({name for name, *_ in cells})
     periods = sorted({number for _, *numbers, _ in cells for number in numbers})
-    rows = spread(rows, key)
     counts = materialize(_period_counts(rows, text, label, classes, only_earlier))
 
     class_rows = np.zeros((len(periods), len(classes)), dtype=np.int64)

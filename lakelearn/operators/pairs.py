@@ -23,10 +23,10 @@ def is_short(size: Column) -> Column:
 
 
 def count_short_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pair counts over short baskets, each a row with an ascending array of distinct ``items``."""
-    firsts = baskets.select(*by, "items", F.posexplode("items").alias("at", "a"))
-    seconds = firsts.select(*by, "a", F.expr("explode(slice(items, at + 2, size(items))) AS b"))
-    return seconds.groupBy(*by, "a", "b").agg(F.count("*").alias("baskets"))
+    """Pair counts over rows that each stand for ``copies`` short baskets with the same ascending ``items``."""
+    firsts = baskets.select(*by, "copies", "items", F.posexplode("items").alias("at", "a"))
+    seconds = firsts.select(*by, "copies", "a", F.expr("explode(slice(items, at + 2, size(items))) AS b"))
+    return seconds.groupBy(*by, "a", "b").agg(F.sum("copies").alias("baskets"))
 
 
 def add_long_baskets(counts: DataFrame, members: DataFrame, by: Sequence[str], least: Column) -> DataFrame:
@@ -82,4 +82,4 @@ def _count_in_tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by, F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
         .agg(F.count("*").alias("baskets"))
     )
-    return across.unionByName(count_short_pairs(pieces, by))
+    return across.unionByName(count_short_pairs(pieces.withColumn("copies", F.lit(1)), by))

@@ -1,5 +1,7 @@
 """Linear and logistic models that are solved to their exact optimum from aggregated moments."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,6 +27,10 @@ class LinearModel(NamedTuple):
         """The value, read as log odds."""
         return 1 / (1 + F.exp(-self.value(features)))
 
+    def without(self, position: int) -> LinearModel:
+        """The same model, blind to one feature."""
+        return self._replace(coefficients=[0.0 if i == position else c for i, c in enumerate(self.coefficients)])
+
 
 def fit_lines(rows: DataFrame, by: Sequence[str], x: str, y: str, min_span: float = 0.0) -> DataFrame:
     """One least-squares line of finite ``y`` on finite ``x`` for each group, from one aggregation.
@@ -77,18 +83,16 @@ def fit_ridge(rows: DataFrame, features: str, width: int, target: str, penalty:
     return LinearModel(coefficients.tolist(), float(means[width] - coefficients @ means[:width]))
 
 
-def fit_logistic(
-    rows: DataFrame, key: str, features: str, width: int, label: str, penalty: float
-) -> LinearModel | None:
+def fit_logistic(rows: DataFrame, features: str, width: int, label: str, penalty: float) -> LinearModel | None:
     """Minimize mean log loss plus ``penalty`` times the summed squared coefficients.
 
     The intercept is free. Newton's method reaches the optimum to full precision in a handful of
     passes, each of which sums a gradient and a Hessian. None unless ``label`` is both 0 and 1.
     """
-    examples = rows.select(key, F.concat(features, F.array(F.lit(1.0), F.col(label))).alias("example"))
+    example = F.concat(features, F.array(F.lit(1.0), F.col(label)))
     ridge = np.append(np.full(width, 2 * penalty), 0.0)
     weights, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
-    with VectorBatches.of(examples, key, "example").cached() as batches:
+    with VectorBatches.of(rows, example).cached() as batches:
         for _ in range(MAX_NEWTON_STEPS):
             trial = weights - step
             totals = batches.sum(lambda matrix, at=trial: _log_loss_terms(matrix[:, :-1], matrix[:, -1], at))

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 BROADCAST_BYTES = 128 << 20
 ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 96 << 10
 
 
 class ModelTooLarge(ValueError):
@@ -44,12 +45,15 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share an input with fewer row groups than cores among all cores, ahead of costly row work.
+    """Share the scan of a few small files among the cores by a unique ``key``, ahead of costly row work.
 
-    Larger inputs already scan in parallel, and are not shuffled.
+    A row group is read by one task. Inputs that have enough of them are left where they lie.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _stored_bytes(rows) < cores * ROW_GROUP_BYTES else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _stored_bytes(rows)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if size >= cores * ROW_GROUP_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks, key)
 
 
 def sample_by_key(rows: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:

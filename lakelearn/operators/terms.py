@@ -1,22 +1,20 @@
-"""Term statistics of texts that have a unique key: vocabularies, TF-IDF weights and keywords."""
+"""Term statistics of a collection with one text in each row: vocabularies, TF-IDF weights and keywords."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelearn.functions.numeric import tie_key
+from lakelearn.functions.numeric import ratio_or_zero, tie_key
 from lakelearn.functions.text import NO_TOKEN, token_counts, tokens
 from lakelearn.operators.joins import lookup, lookup_vocabulary
 from lakelearn.operators.ordering import top_k, with_position
-from lakelearn.operators.sizing import spread
 from lakelearn.sources.workspace import materialize
 
 
-def tf_idf(rows: DataFrame, key: str, text: str) -> DataFrame:
+def tf_idf(rows: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by one row per distinct ``token``, with ``tf``, ``doc_freq`` and ``weight``.
 
     Terms are counted within their row, so only the vocabulary is shuffled.
     """
-    rows = spread(rows, key)
     # Every text also counts for NO_TOKEN, which yields the number of texts from the same pass.
     held = rows.select(F.explode(F.array_append(F.array_distinct(tokens(text)), NO_TOKEN)).alias("token"))
     frequencies = materialize(held.groupBy("token").agg(F.count("*").alias("doc_freq")))
@@ -28,12 +26,12 @@ def tf_idf(rows: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def numbered_vocabulary(rows: DataFrame, key: str, text: str, held_out: Column, min_texts: int) -> DataFrame:
+def numbered_vocabulary(rows: DataFrame, text: str, held_out: Column, min_texts: int) -> DataFrame:
     """The tokens of at least ``min_texts`` training texts, with a ``token_index`` from the commonest.
 
     Texts that are ``held_out`` add only to ``held_out_occurrences``.
     """
-    terms = spread(rows, key).select(held_out.alias("held_out"), F.inline(token_counts(text)))
+    terms = rows.select(held_out.alias("held_out"), F.inline(token_counts(text)))
     counts = terms.groupBy("token").agg(
         F.expr("count_if(NOT held_out) AS doc_freq"),
         F.expr("sum(IF(held_out, 0, tf)) AS occurrences"),
@@ -44,25 +42,49 @@ def numbered_vocabulary(rows: DataFrame, key: str, text: str, held_out: Column,
     return numbered.select("token", "token_index", "doc_freq", "occurrences", "held_out_occurrences")
 
 
-def keywords(rows: DataFrame, key: str, text: str, group: str, count: int) -> DataFrame:
+def keywords(rows: DataFrame, text: str, group: str, count: int) -> DataFrame:
     """Each group's ``count`` tokens with the highest mean TF-IDF weight, as ``rank``, ``token``, ``score``.
 
     Term frequencies are shares of their text. A token's rarity is the same in all texts, so it is
     applied after the shares are summed per group and the texts are read only once.
     """
-    counted = spread(rows, key).select(group, token_counts(text).alias("terms"))
+    terms, texts = _terms_by_group(rows, text, group)
+    scored = terms.withColumn("score", F.col("shares") * _rarity(texts) / F.col("size"))
+    return _best_tokens(scored, [group], "score", count, decimals=9).select(group, "rank", "token", "score")
+
+
+def select_tokens(rows: DataFrame, text: str, label: str, count: int) -> DataFrame:
+    """The ``count`` tokens whose presence depends most on the label, by Pearson's ``chi_squared``.
+
+    The statistic is rearranged so that classes without the token add nothing and need no row.
+    """
+    terms, texts = _terms_by_group(rows, text, label)
+    sums = terms.groupBy("token", "doc_freq").agg(F.expr("sum(holders / size * holders) AS observed"))
+    share = F.col("doc_freq") / texts
+    chi_squared = ratio_or_zero(F.col("observed") - share * F.col("doc_freq"), share * (1 - share))
+    best = _best_tokens(sums.withColumn("chi_squared", chi_squared), [], "chi_squared", count, decimals=6)
+    return best.select("rank", "token", "doc_freq", "chi_squared")
+
+
+def _terms_by_group(rows: DataFrame, text: str, group: str) -> tuple[DataFrame, int]:
+    """One row per group and token, and the number of all texts.
+
+    A row has the group's ``size``, its ``holders`` of the token, the summed ``shares`` that the token
+    has in them, and its ``doc_freq`` over all groups.
+    """
+    counted = rows.select(group, token_counts(text).alias("terms"))
     counted = counted.withColumn("length", F.expr("aggregate(terms.tf, 0L, (total, tf) -> total + tf)"))
     whole_text = F.struct(F.lit(NO_TOKEN).alias("token"), F.lit(0).cast("long").alias("tf"))
-    terms = counted.select(group, "length", F.inline(F.array_append("terms", whole_text)))
-    sums = terms.groupBy(group, "token").agg(F.count("*").alias("texts"), F.expr("sum(try_divide(tf, length)) AS tf"))
-    sums = materialize(sums)
-
-    sizes = sums.where(F.col("token") == NO_TOKEN).select(group, F.col("texts").alias("size"))
-    frequencies = sums.where(F.col("token") != NO_TOKEN).groupBy("token").agg(F.sum("texts").alias("doc_freq"))
-    score = F.col("tf") * _rarity(sizes.agg(F.sum("size")).first()[0] or 0) / F.col("size")
-    scored = lookup(sums, sizes, [group]).join(frequencies, "token").withColumn("score", score)
-    best = top_k(scored.withColumn("step", tie_key(F.col("score"), 9)), [group], [F.desc("step"), "token"], count)
-    return best.select(group, "rank", "token", "score")
+    terms = counted.select(group, "length", F.inline(F.array_append("terms", whole_text))).groupBy(group, "token")
+    sums = materialize(terms.agg(F.count("*").alias("holders"), F.expr("sum(try_divide(tf, length)) AS shares")))
+
+    sizes = materialize(sums.where(F.col("token") == NO_TOKEN).select(group, F.col("holders").alias("size")))
+    frequencies = sums.where(F.col("token") != NO_TOKEN).groupBy("token").agg(F.sum("holders").alias("doc_freq"))
+    return lookup(sums, sizes, [group]).join(frequencies, "token"), sizes.agg(F.sum("size")).first()[0] or 0
+
+
+def _best_tokens(scored: DataFrame, by: list[str], score: str, count: int, decimals: int) -> DataFrame:
+    return top_k(scored.withColumn("step", tie_key(F.col(score), decimals)), by, [F.desc("step"), "token"], count)
 
 
 def _rarity(texts: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.functions.text import NO_TOKEN, tokens
-from lakelearn.operators.classifiers import training_set
+from lakelearn.operators.fitting import fit_model, training_set
 from lakelearn.operators.sizing import spread
 
 # A token is a feature if two texts and this share of all hold it, which keeps models small enough
@@ -66,8 +66,9 @@ class Themes:
         size = usable.count()
         if not size:
             return cls(None, count - 1)
+        kmeans = KMeans(k=count - 1, distanceMeasure="cosine", initSteps=1, maxIter=10, seed=0)
         with training_set(usable, key, size) as examples:
-            return cls(KMeans(k=count - 1, distanceMeasure="cosine", maxIter=12, seed=0).fit(examples), count - 1)
+            return cls(fit_model(kmeans, examples), count - 1)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``cluster``."""

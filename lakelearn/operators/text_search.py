@@ -33,7 +33,7 @@ def unit_vectors(rows: DataFrame, key: str, text: str) -> DataFrame:
     Texts whose weights are all zero resemble nothing, and are left out.
     """
     kept = [name for name in rows.columns if name not in (key, text)]
-    weights = tf_idf(rows, key, text).where("weight > 0").groupBy(key, *kept)
+    weights = tf_idf(rows, text).where("weight > 0").groupBy(key, *kept)
     vectors = weights.agg(F.sort_array(F.collect_list(F.struct("token", "weight"))).alias("terms"))
     length = F.expr("sqrt(aggregate(terms.weight, 0D, (total, weight) -> total + weight * weight))")
     unit = evaluate_once(

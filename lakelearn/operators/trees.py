@@ -11,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelearn.operators.classifiers import training_set
+from lakelearn.operators.fitting import fit_model, training_set
 from lakelearn.operators.scaling import Scale, fit_scales
 
 LEAF_SCHEMA = "leaf int, conditions string, n_train bigint, probability double"
@@ -37,7 +37,7 @@ class ReadableTree:
         scales = fit_scales(rows, measures)
         tree = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=64, leafCol="leaf", seed=0)
         with training_set(rows.select(key, _features(scales), F.col(label).alias("label")), key, size) as examples:
-            return cls(scales, tree.fit(examples))
+            return cls(scales, fit_model(tree, examples))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``leaf`` and that leaf's ``probability``."""

@@ -1,13 +1,13 @@
 """Nearest-neighbor search among dense vectors.
 
 Queries and corpus both have a unique ``id`` and a valid ``vector``. Results have ``query_id``,
-``neighbor_id``, their true squared Euclidean ``distance`` and a ``rank`` from 1, by distance to 6
-decimals and then by ``neighbor_id``.
+``neighbor_id``, their true squared Euclidean ``distance`` and a ``rank`` from 1, by distance and then
+by ``neighbor_id``.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +30,32 @@ CELL_VECTORS = 512
 TILE_CORPUS = 8192
 TILE_QUERIES = 32_768
 
+SAMPLE_PER_CELL = 64
 CALIBRATION_QUERIES = 300
 
 _HITS = "query_id bigint, neighbor_id bigint, distance double"
 
 
-def exact_neighbors(queries: DataFrame, corpus: DataFrame, k: int, cosine: bool = False) -> DataFrame:
+def exact_neighbors(
+    queries: DataFrame, corpus: DataFrame, k: int, cosine: bool = False, resolution: float = TIE_RESOLUTION
+) -> DataFrame:
     """The true ``k`` nearest corpus vectors of each query, for queries that are few beside the corpus.
 
     The corpus is scanned in place once per ``BROADCAST_VECTORS`` queries, and a task passes on only
     its ``k`` best for each. With ``cosine``, the result has ``similarity`` in place of ``distance``.
+    Either is rounded to ``resolution`` for ranking, unless that is 0.
     """
-    corpus = spread(corpus.select("id", "vector"), "id")
+    # Unit vectors are 2 - 2 * cosine apart, so cosines tie at twice the step in distance.
+    prepare, resolution = (unit_rows, 2 * resolution) if cosine else (np.asarray, resolution)
+    scan = partial(_scan_corpus, spread(corpus, "id").select("id", "vector"), k, prepare, resolution)
     few = _if_few(queries)
     if few is not None:
-        hits = _scan_corpus(few, corpus, k, cosine)
+        hits = scan(few)
     else:
         numbered = materialize(with_position(queries, [], ["id"], "position"))
         starts = range(0, numbered.count(), BROADCAST_VECTORS)
         blocks = (numbered.where(F.col("position").between(at, at + BROADCAST_VECTORS - 1)) for at in starts)
-        hits = reduce(DataFrame.union, (materialize(_scan_corpus(_if_few(b), corpus, k, cosine)) for b in blocks))
+        hits = reduce(DataFrame.union, (materialize(scan(_if_few(block))) for block in blocks))
     return hits.withColumn("similarity", 1 - F.col("distance") / 2).drop("distance") if cosine else hits
 
 
@@ -66,9 +72,9 @@ def approximate_neighbors(queries: DataFrame, corpus: DataFrame, k: int, recall:
 
 
 def neighbor_graph(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
-    """Link every vector to ``k`` near others. Copies under other ids count, the vector itself does not."""
+    """Link every vector to ``k`` near others, ranked by distance to 6 decimals. Its own copies count."""
     hits = approximate_neighbors(vectors, vectors, k + 1, recall)
-    return _best(hits.where("query_id <> neighbor_id"), k)
+    return _best(hits.where("query_id <> neighbor_id"), k, TIE_RESOLUTION)
 
 
 def neighbor_vote(queries: DataFrame, examples: DataFrame, k: int, recall: float = 0.995) -> DataFrame:
@@ -96,10 +102,11 @@ def _file_in_cells(corpus: DataFrame, size: int, k: int, recall: float) -> tuple
         return _with_cells(spread(vectors, "id"), among, 1, recall).selectExpr("id", "vector", "cells[0] AS cell")
 
     # Sampled seeds follow the density of the data, and one k-means step makes their cells compact.
-    seeds = sample_by_key(corpus, "id", 1 / max(CELL_VECTORS, 4 * k), seed=size)
+    density = 1 / max(CELL_VECTORS, 4 * k)
+    seeds, movers = (sample_by_key(corpus, "id", share, seed=size) for share in (density, SAMPLE_PER_CELL * density))
     if not 0 < seeds.count() <= size // k:
-        seeds = corpus.orderBy("id").limit(1)
-    means = centroid_table(file(corpus, seeds).withColumnRenamed("cell", "label"), "vector")
+        seeds = movers = corpus.orderBy("id").limit(1)
+    means = centroid_table(file(movers, seeds).withColumnRenamed("cell", "label"), "vector")
     centres = materialize(means.selectExpr("label AS id", "centroid AS vector"))
     filed = materialize(file(corpus, centres))
 
@@ -131,11 +138,11 @@ def _probes_needed(queries: DataFrame, centres: DataFrame, filed: DataFrame, k:
     """How many of its nearest cells a query must search, judged by an exact search for a sample."""
     sample = materialize(sample_by_key(queries, "id", CALIBRATION_QUERIES / max(queries.count(), 1)))
     # The sample's hits are bounded by its size, so they are broadcast to the corpus.
-    truth = F.broadcast(exact_neighbors(sample, filed, k).selectExpr("query_id", "neighbor_id AS id"))
+    truth = F.broadcast(exact_neighbors(sample, filed, k, resolution=0).selectExpr("query_id", "neighbor_id AS id"))
     wanted = filed.join(truth, "id").selectExpr("query_id", "cell AS neighbor_id")
     reach = 64
     while True:
-        ranks = wanted.join(exact_neighbors(sample, centres, reach), ["query_id", "neighbor_id"], "left")
+        ranks = wanted.join(exact_neighbors(sample, centres, reach, resolution=0), ["query_id", "neighbor_id"], "left")
         needed = ranks.agg(F.percentile(F.coalesce("rank", F.lit(reach + 1)), recall)).first()[0] or 1
         if needed <= reach:
             return math.ceil(needed)
@@ -163,13 +170,10 @@ def _search_cells(routed: DataFrame, filed: DataFrame, k: int) -> DataFrame:
     return _best(tiled.applyInArrow(search_tile, _HITS), k)
 
 
-def _scan_corpus(queries: pa.Table, corpus: DataFrame, k: int, cosine: bool) -> DataFrame:
+def _scan_corpus(corpus: DataFrame, k: int, prepare: Callable, resolution: float, queries: pa.Table) -> DataFrame:
     """Send a few queries to the corpus. A task keeps just the vectors that are still among the best."""
     if not len(queries):
         return _no_hits(corpus)
-    prepare = unit_rows if cosine else np.asarray
-    # Unit vectors are 2 - 2 * cosine apart, so cosines tie at twice the step in distance.
-    resolution = TIE_RESOLUTION * (2 if cosine else 1)
     query_ids, points = _by_id(queries)
     points = prepare(points)
 
@@ -210,7 +214,7 @@ def _by_id(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], to_matrix(vectors["vector"])[order]
 
 
-def _hits(query_ids, points, ids, targets, k: int, resolution: float = TIE_RESOLUTION) -> pa.RecordBatch:
+def _hits(query_ids, points, ids, targets, k: int, resolution: float = 0) -> pa.RecordBatch:
     positions, distances = nearest(points, targets, k, resolution)
     columns = [np.repeat(query_ids, positions.shape[1]), ids[positions].ravel(), distances.ravel()]
     return pa.record_batch(columns, names=["query_id", "neighbor_id", "distance"])
@@ -220,6 +224,6 @@ def _no_hits(like: DataFrame) -> DataFrame:
     return like.sparkSession.createDataFrame([], f"{_HITS}, rank int")
 
 
-def _best(hits: DataFrame, k: int, resolution: float = TIE_RESOLUTION) -> DataFrame:
-    keyed = hits.withColumn("step", F.rint(F.col("distance") / resolution))
+def _best(hits: DataFrame, k: int, resolution: float = 0) -> DataFrame:
+    keyed = hits.withColumn("step", F.rint(F.col("distance") / resolution) if resolution else F.col("distance"))
     return top_k(keyed, ["query_id"], ["step", "neighbor_id"], k).drop("step")

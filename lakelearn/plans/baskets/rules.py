@@ -25,7 +25,7 @@ def brand_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which brands are ordered together, as rules from one brand to another."""
     brands = PART.read(spark, data_dir).selectExpr("p_partkey AS part", "p_brand AS item")
     lines = LINEITEM.read(spark, data_dir).selectExpr("l_orderkey AS basket", "l_partkey AS part")
-    branded = materialize(lookup(lines, brands, ["part"]).drop("part"))
+    branded = materialize(lookup(lines, brands, ["part"]).drop("part").distinct())
     return Baskets.from_lines(branded, min_support=0.02).pair_rules(min_confidence=0.15)
 
 

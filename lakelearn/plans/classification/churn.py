@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lakelearn.operators.classifiers import BinaryClassifier, fit_binary, out_of_fold_chances, validate_methods
 from lakelearn.operators.metrics import score_quality
-from lakelearn.operators.regression import fit_logistic
+from lakelearn.operators.regression import LinearModel, fit_logistic
 from lakelearn.operators.scaling import fit_scales, standardized
-from lakelearn.operators.sizing import small_table
+from lakelearn.operators.sizing import collect_bounded, small_table
 from lakelearn.operators.trees import LEAF_SCHEMA, ReadableTree
 from lakelearn.plans.features.scaling import members_with_churn_split
 from lakelearn.sources.stored import StoredTable, Versions
@@ -20,15 +20,32 @@ def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No rows unless both classes train.
     """
-    members = members_with_churn_split(spark, data_dir)
-    members = members.withColumn("features", standardized(fit_scales(members.where("split = 'train'"), MEMBER_MEASURES)))
-    train = members.where("split = 'train'")
-    model = fit_logistic(train, "member_id", "features", len(MEMBER_MEASURES), "churned", penalty=0.005)
+    members, model = _fit_logistic(spark, data_dir)
     if model is None:
         return small_table(spark, [], "member_id bigint, split string, probability double")
     return members.select("member_id", "split", model.probability("features").alias("probability"))
 
 
+def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much the logistic churn model would lose if a measure were missing for everyone.
+
+    ``roc_auc_loss`` is the fall in the area under the ROC curve of the test split.
+    """
+    members, model = _fit_logistic(spark, data_dir)
+    rows = []
+    if model:
+        variants = {"nothing": model} | {name: model.without(i) for i, name in enumerate(MEMBER_MEASURES)}
+        tested = members.where("split = 'test'").select(
+            "churned", *(variant.value("features").alias(name) for name, variant in variants.items())
+        )
+        scores = tested.unpivot("churned", list(variants), "missing", "score")
+        quality = score_quality(scores, ["missing"], "score", F.col("churned") == 1).where("roc_auc IS NOT NULL")
+        areas = dict(collect_bounded(quality.select("missing", "roc_auc"), len(variants), "variants"))
+        for name, coefficient in zip(MEMBER_MEASURES, model.coefficients):
+            rows.append((name, coefficient, areas.get(name), areas["nothing"] - areas[name] if areas else None))
+    return small_table(spark, rows, "measure string, coefficient double, roc_auc_without double, roc_auc_loss double")
+
+
 def churn_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every member in a leaf of a small churn tree. The table ``leaves`` states each leaf's rule.
 
@@ -87,3 +104,10 @@ def score_members(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
         (F.col("probability") >= 0.5).cast("int").alias("predicted"),
     )
     return StoredTable(folder / "scores").replace(scores)
+
+
+def _fit_logistic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearModel | None]:
+    """The members with their ``split`` and ``features``, and the model of the training split."""
+    members, trains = members_with_churn_split(spark, data_dir), F.col("split") == "train"
+    members = members.withColumn("features", standardized(fit_scales(members.where(trains), MEMBER_MEASURES)))
+    return members, fit_logistic(members.where(trains), "features", len(MEMBER_MEASURES), "churned", penalty=0.005)

@@ -7,7 +7,7 @@ from lakelearn.functions.vectors import vector_status
 from lakelearn.operators.batches import VectorBatches, map_vectors
 from lakelearn.operators.kmeans import Clustering, fit_kmeans
 from lakelearn.operators.pca import PrincipalComponents
-from lakelearn.operators.sizing import small_table, spread
+from lakelearn.operators.sizing import small_table
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import StoredTable
 from lakelearn.sources.tables import FEATURE_VECTORS, FEATURE_WIDTH
@@ -23,7 +23,7 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No rows unless two vectors differ.
     """
-    pca = PrincipalComponents.fit(VectorBatches.of(valid_vectors(spark, data_dir), "vector_id", "features"), COMPONENTS)
+    pca = PrincipalComponents.fit(VectorBatches.of(valid_vectors(spark, data_dir), "features"), COMPONENTS)
     loadings = []
     if pca and pca.total_variance:
         loadings = [
@@ -40,11 +40,11 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     No rows unless two vectors differ.
     """
     vectors = valid_vectors(spark, data_dir).select("vector_id", "features")
-    pca = PrincipalComponents.fit(VectorBatches.of(vectors, "vector_id", "features"), COMPONENTS)
+    pca = PrincipalComponents.fit(VectorBatches.of(vectors, "features"), COMPONENTS)
     added = "coordinates array<double>, residual double"
     if not (pca and pca.total_variance):
         return small_table(spark, [], f"vector_id bigint, {added}")
-    return map_vectors(spread(vectors, "vector_id"), "features", pca.decompose, added)
+    return map_vectors(vectors, "features", pca.decompose, added)
 
 
 def vector_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,17 +59,14 @@ def vector_segmentation(spark: SparkSession, data_dir: str, output_dir: str | No
     assignments = quarantined.selectExpr("vector_id", "status", "int(NULL) AS segment", "double(NULL) AS distance")
 
     good = vectors.where("status = 'ok'").select("vector_id", F.lit("ok").alias("status"), "features")
-    batches = VectorBatches.of(good, "vector_id", "features")
+    batches = VectorBatches.of(good, "features")
     pca = PrincipalComponents.fit(batches, COMPONENTS, standardize=True)
     if pca:
         with batches.map(pca.project).cached() as projected:
             segments = fit_kmeans(projected, [SEGMENTS])[SEGMENTS]
         _store_segment_model(folder / "model", pca, segments)
         assigned = map_vectors(
-            spread(good, "vector_id"),
-            "features",
-            lambda points: segments.assign(pca.project(points)),
-            "segment int, distance double",
+            good, "features", lambda points: segments.assign(pca.project(points)), "segment int, distance double"
         )
         assignments = assignments.unionByName(assigned)
     return StoredTable(folder / "assignments").replace(assignments)

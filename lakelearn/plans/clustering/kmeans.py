@@ -19,7 +19,7 @@ CLUSTER_COUNTS = (4, 8, 12, 16, 20)
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings into ten clusters, with each one's squared ``distance`` to its cluster's mean."""
     embeddings = valid_embeddings(spark, data_dir).select("vec_id", "embedding")
-    with VectorBatches.of(embeddings, "vec_id", "embedding").cached() as batches:
+    with VectorBatches.of(spread(embeddings, "vec_id"), "embedding").cached() as batches:
         fitted = fit_kmeans(batches, [EMBEDDING_CLUSTERS])
     if not fitted:
         return small_table(spark, [], "vec_id bigint, cluster int, distance double")
@@ -34,7 +34,8 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = sorted(collect_bounded(valid_probes(spark, data_dir), MAX_CENTROIDS, "centres"))
     refined = []
     if probes:
-        with VectorBatches.of(valid_vectors(spark, data_dir), "vector_id", "features").cached() as batches:
+        vectors = spread(valid_vectors(spark, data_dir), "vector_id")
+        with VectorBatches.of(vectors, "features").cached() as batches:
             centres, sizes = refine_centres(batches, np.array([probe.features for probe in probes]), WARM_START_STEPS)
         refined = zip((probe.probe_id for probe in probes), centres, sizes)
     table = small_table(spark, refined, "probe_id bigint, centre array<double>, n bigint")
@@ -43,8 +44,8 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the vectors for several ``k`` at once, and mark the ``k`` with the best mean silhouette."""
-    vectors = valid_vectors(spark, data_dir).select("vector_id", "features")
-    with VectorBatches.of(vectors, "vector_id", "features").cached() as batches:
+    vectors = spread(valid_vectors(spark, data_dir), "vector_id").select("vector_id", "features")
+    with VectorBatches.of(vectors, "features").cached() as batches:
         fitted = fit_kmeans(batches, CLUSTER_COUNTS)
         silhouettes = mean_silhouettes(batches, fitted)
     if not fitted:
@@ -53,7 +54,7 @@ def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     def assign(points: np.ndarray) -> list[np.ndarray]:
         return [np.column_stack([fitted[k].assign(points)[0] for k in CLUSTER_COUNTS])]
 
-    assigned = map_vectors(spread(vectors, "vector_id"), "features", assign, "clusters array<int>")
+    assigned = map_vectors(vectors, "features", assign, "clusters array<int>")
     k = F.lit(list(CLUSTER_COUNTS))[F.col("trial")]
     return assigned.select("vector_id", F.posexplode("clusters").alias("trial", "cluster")).select(
         k.alias("k"),
@@ -67,5 +68,4 @@ def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each labelled vector sits in its class. A negative value hints at a wrong label."""
     vectors = valid_vectors(spark, data_dir).where("label IS NOT NULL").select("vector_id", "label", "features")
-    vectors = spread(vectors, "vector_id")
     return Centroids.from_table(centroid_table(vectors, "features")).with_silhouettes(vectors, "features")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelearn.operators.folds import deal_by_class, keep_copies_together
+from lakelearn.operators.sizing import spread
 from lakelearn.sources.tables import DOCUMENTS, TICKETS
 
 
@@ -14,4 +15,4 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_safe_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign documents to five folds so that no model is tested on a copy of a text that trained it."""
-    return keep_copies_together(DOCUMENTS.read(spark, data_dir), "doc_id", "text")
+    return keep_copies_together(spread(DOCUMENTS.read(spark, data_dir), "doc_id"), "doc_id", "text")

@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelearn.functions.splits import is_held_out
 from lakelearn.operators import terms
+from lakelearn.operators.sizing import spread
 from lakelearn.sources.tables import DOCUMENTS, TICKETS
 
 
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the tokens of at least two training tickets, and count how much held-out text each covers."""
     tickets = TICKETS.read_distinct(spark, data_dir, "body")
-    return terms.numbered_vocabulary(tickets, "ticket_id", "body", is_held_out("ticket_id"), min_texts=2)
+    return terms.numbered_vocabulary(tickets, "body", is_held_out("ticket_id"), min_texts=2)
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, and weight them by how few documents hold them."""
-    return terms.tf_idf(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), "doc_id", "text")
+    return terms.tf_idf(spread(DOCUMENTS.read(spark, data_dir), "doc_id").select("doc_id", "text"), "text")
 
 
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each topic by the twenty tokens with the highest mean TF-IDF weight in its tickets."""
     tickets = TICKETS.read_distinct(spark, data_dir, "body", "topic").where("topic IS NOT NULL")
-    return terms.keywords(tickets, "ticket_id", "body", "topic", count=20)
+    return terms.keywords(tickets, "body", "topic", count=20)
+
+
+def topic_token_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick from the training tickets the 200 tokens that tell topics apart best, for a small model."""
+    tickets = TICKETS.read_distinct(spark, data_dir, "body", "topic").where("topic IS NOT NULL")
+    return terms.select_tokens(tickets.where(~is_held_out("ticket_id")), "body", "topic", count=200)

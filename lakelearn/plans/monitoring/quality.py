@@ -8,36 +8,55 @@ from lakelearn.operators.revisions import with_final_verdict
 from lakelearn.sources.tables import OUTCOMES, PREDICTION_LOG
 
 FRAUD = "fraud"
+SCORE_BINS = 10
+
+_USABLE_SCORE = "fraud_score BETWEEN 0 AND 1"
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each model's predictions against the verdicts, including the pairs that never occur."""
-    return metrics.confusion_matrix(judged_answers(spark, data_dir), ["model_name"])
+    return metrics.confusion_matrix(_judged_answers(spark, data_dir), ["model_name"])
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's precision, recall and F1 per class, with macro and weighted averages."""
-    return metrics.class_report(judged_answers(spark, data_dir), ["model_name"])
+    return metrics.class_report(_judged_answers(spark, data_dir), ["model_name"])
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each model would catch, and how often it would be wrong, at every fraud score it gave."""
-    return metrics.threshold_curve(judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
+    return metrics.threshold_curve(_judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each model's fraud scores without a threshold: ROC area, average precision and Brier score."""
-    return metrics.score_quality(judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
+    return metrics.score_quality(_judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's claimed chance of fraud with how often fraud was found, in ten bands."""
+    scores = _judged_scores(spark, data_dir)
+    return metrics.calibration(scores, ["model_name"], "fraud_score", F.col("fraud"), SCORE_BINS)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how each model's scores shift from month to month, a warning that needs no verdicts.
+
+    A month is compared with the model's last earlier month that has scores. The first has no index.
+    """
+    scores = PREDICTION_LOG.read_distinct(spark, data_dir, "served_at", "fraud_score").where(_USABLE_SCORE)
+    scores = scores.withColumn("month_start", F.trunc(F.col("served_at").cast("date"), "month"))
+    return metrics.score_drift(scores, ["model_name"], "month_start", "fraud_score", SCORE_BINS)
 
 
-def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that have both a ``predicted`` class and a verdict, ``actual``."""
     answers = PREDICTION_LOG.read_distinct(spark, data_dir, "predicted").where("predicted IS NOT NULL")
     return with_final_verdict(answers, OUTCOMES.read(spark, data_dir)).where("actual IS NOT NULL")
 
 
-def judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that have a usable ``fraud_score`` and a verdict, with whether that is ``fraud``."""
-    scores = PREDICTION_LOG.read_distinct(spark, data_dir, "fraud_score").where("fraud_score BETWEEN 0 AND 1")
+    scores = PREDICTION_LOG.read_distinct(spark, data_dir, "fraud_score").where(_USABLE_SCORE)
     judged = with_final_verdict(scores, OUTCOMES.read(spark, data_dir)).where("actual IS NOT NULL")
     return judged.withColumn("fraud", F.col("actual") == FRAUD)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakelearn.functions.splits import fold_of, is_held_out
 from lakelearn.operators.metrics import class_report, confusion_counts
 from lakelearn.operators.naive_bayes import NaiveBayes, cross_validate
+from lakelearn.operators.sizing import spread
 from lakelearn.sources.tables import DOCUMENTS
 
 
@@ -15,18 +16,23 @@ def language_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pair of ``actual`` and ``predicted`` language that occurs. This is the library's
     introductory job, and the one that the command line runs by default.
     """
-    documents = DOCUMENTS.read(spark, data_dir).where("lang IS NOT NULL").withColumnRenamed("lang", "actual")
-    model = NaiveBayes.fit(documents.where(~is_held_out("doc_id")), "doc_id", "text", "actual")
-    return confusion_counts(model.predict(documents.where(is_held_out("doc_id")), "doc_id", "text"))
+    documents = _labelled_documents(spark, data_dir)
+    model = NaiveBayes.fit(documents.where(~is_held_out("doc_id")), "text", "actual")
+    return confusion_counts(model.predict(documents.where(is_held_out("doc_id")), "text"))
 
 
 def language_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the language classifier's accuracy and macro F1 on each of five folds."""
-    predictions = cross_validate(DOCUMENTS.read(spark, data_dir), "doc_id", "text", "lang", fold_of("doc_id"))
-    per_class = class_report(predictions.withColumnRenamed("lang", "actual"), ["fold"])
+    predictions = cross_validate(_labelled_documents(spark, data_dir), "doc_id", "text", "actual", fold_of("doc_id"))
+    per_class = class_report(predictions, ["fold"])
     return per_class.groupBy("fold").agg(
         F.sum("support").alias("n_test"),
         F.sum("hits").alias("correct"),
         (F.sum("hits") / F.sum("support")).alias("accuracy"),
         F.avg("f1").alias("macro_f1"),
     )
+
+
+def _labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = spread(DOCUMENTS.read(spark, data_dir), "doc_id")
+    return documents.where("lang IS NOT NULL").withColumnRenamed("lang", "actual")

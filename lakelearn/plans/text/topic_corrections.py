@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lakelearn.functions.text import tokens
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.revisions import latest
-from lakelearn.operators.sizing import spread
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import CountTable, KeyedTable, StoredTable
 from lakelearn.sources.tables import TICKETS, TOPIC_CORRECTIONS
@@ -91,5 +90,5 @@ class CorrectableCounts:
 
 
 def _count_tokens(tickets: DataFrame) -> DataFrame:
-    occurrences = spread(tickets, "ticket_id").select("topic", "sign", F.explode(tokens("body")).alias("token"))
+    occurrences = tickets.select("topic", "sign", F.explode(tokens("body")).alias("token"))
     return occurrences.groupBy("topic", "token").agg(F.sum("sign").alias("n"))

@@ -14,7 +14,7 @@ def topic_model_build(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns the stored rows: one per topic and token seen together, and one per topic with the empty
     token for all that it lacks. The earlier model stays readable until the new one is complete.
     """
-    model = NaiveBayes.fit(TICKETS.read_distinct(spark, data_dir, "body", "topic"), "ticket_id", "body", "topic")
+    model = NaiveBayes.fit(TICKETS.read_distinct(spark, data_dir, "body", "topic"), "body", "topic")
     return StoredTable(output_folder(spark, output_dir, "topic_model_build") / "model").replace(model.to_table("topic"))
 
 
@@ -34,7 +34,7 @@ def score_tickets(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     model = NaiveBayes.from_table(StoredTable(folder / "model").read(), "topic")
     tickets = TICKETS.read_distinct(spark, data_dir, "received_at", "body", "topic").where("topic IS NULL")
     unlabelled = tickets.selectExpr("ticket_id", "date(received_at) AS received_day", "body")
-    predictions = model.predict(unlabelled, "ticket_id", "body").select(
+    predictions = model.predict(unlabelled, "body").select(
         "ticket_id", "received_day", "predicted", "probability", "known_tokens"
     )
     return DailyTable(folder / "predictions", "received_day").replace_days(predictions, "ticket_id")

@@ -63,7 +63,7 @@ def stream_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return small_table(spark, zip(range(len(groups.sizes)), groups.sizes, groups.means), _GROUPS)
 
     def absorb(vectors: DataFrame, batch: int) -> None:
-        with VectorBatches.of(vectors, "vector_id", "features").cached() as batches:
+        with VectorBatches.of(vectors, "features").cached() as batches:
             summary = MicroClusters.of(batches, MICRO_CLUSTERS)
         if summary is None:
             return
@@ -74,6 +74,6 @@ def stream_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = N
         centres.replace(as_table(summary.merged(CLUSTERS)), batch)
 
     vectors = FEATURE_VECTORS.read_stream(spark, data_dir).where(is_valid_vector("features", FEATURE_WIDTH))
-    run_available(vectors.select("vector_id", "features"), folder, absorb)
+    run_available(vectors.select("features"), folder, absorb)
     coordinates = centres.read().selectExpr("*", "posexplode(centre)")
     return coordinates.selectExpr("cluster", "pos + 1 AS dim", "col AS coordinate", "n")

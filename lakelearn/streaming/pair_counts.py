@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.pairs import add_long_baskets, count_short_pairs, is_short
-from lakelearn.operators.sizing import spread
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import CountTable, KeyedTable
 from lakelearn.sources.tables import BASKET_LINES
@@ -62,5 +61,5 @@ def _long_baskets(members: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, long_baskets: DataFrame) -> DataFrame:
-    short = spread(lookup(members, long_baskets, ["basket"], "left_anti"), "basket")
-    return count_short_pairs(short.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")))
+    short = lookup(members, long_baskets, ["basket"], "left_anti").groupBy("basket")
+    return count_short_pairs(short.agg(F.sort_array(F.collect_list("item")).alias("items"), F.lit(1).alias("copies")))

@@ -3,15 +3,19 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lakelearn.plans.classification.churn import (
     churn_decision_tree,
+    churn_feature_importance,
     churn_logistic,
     churn_train_and_score,
     classifier_cross_validation,
     score_members,
 )
 from lakelearn.plans.classification.vectors import vector_perceptron
+from lakelearn.plans.clustering.themes import ticket_clusters
 from lakelearn.plans.features.scaling import member_feature_matrix, robust_scaler_approx
 from lakelearn.plans.regression.lines import spend_ridge_regression
 from lakelearn.plans.text.topic_validation import topic_tf_idf_classifier
@@ -34,21 +38,35 @@ def design_matrix(members: pd.DataFrame, train: np.ndarray) -> np.ndarray:
     return np.column_stack([z_scores.fillna(0), np.ones(len(members))])
 
 
+def descend_log_loss(members: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    train = (members.split == "train").values
+    design, weights = design_matrix(members, train), np.zeros(7)
+    for _ in range(3000):
+        errors = 1 / (1 + np.exp(-design[train] @ weights)) - members.churned.values[train]
+        weights -= design[train].T @ errors / train.sum() + 0.01 * np.append(weights[:6], 0)
+    return design, weights
+
+
 def by_member(result) -> pd.DataFrame:
     return result.toPandas().set_index("member_id").sort_index()
 
 
 def test_logistic_probabilities_are_those_of_the_optimum(spark, data_dir):
     members, result = read_members(data_dir), by_member(churn_logistic(spark, data_dir))
-    train = (members.split == "train").values
-    design, weights = design_matrix(members, train), np.zeros(7)
-    for _ in range(3000):
-        errors = 1 / (1 + np.exp(-design[train] @ weights)) - members.churned.values[train]
-        weights -= design[train].T @ errors / train.sum() + 0.01 * np.append(weights[:6], 0)
+    design, weights = descend_log_loss(members)
     assert list(result.split) == list(members.split)
     np.testing.assert_allclose(result.probability, 1 / (1 + np.exp(-design @ weights)), atol=1e-10)
 
 
+def test_importance_is_the_held_out_loss_from_blanking_a_measure(spark, data_dir):
+    members = read_members(data_dir)
+    (design, weights), test = descend_log_loss(members), (members.split == "test").values
+    areas = [roc_auc((design[test] * weights * kept).sum(axis=1), members.churned[test]) for kept in 1 - np.eye(7)]
+    result = churn_feature_importance(spark, data_dir).toPandas().set_index("measure").loc[MEASURES]
+    expected = np.column_stack([weights[:6], areas[:6], areas[6] - np.array(areas[:6])])
+    np.testing.assert_allclose(result, expected, atol=1e-9)
+
+
 def test_ridge_coefficients_solve_the_augmented_least_squares_problem(spark, data_dir):
     members = read_members(data_dir).dropna(subset="next_spend")
     train, spend = members.index % 5 != 0, members.next_spend.values
@@ -177,6 +195,13 @@ def test_topic_classifier_falls_back_on_shares_without_tokens(spark, tmp_path, t
     assert [row.predicted for row in result.collect()] == expected
 
 
+@pytest.mark.parametrize("job", [vector_perceptron, topic_tf_idf_classifier, ticket_clusters])
+def test_models_predict_in_a_session_that_uses_observations(spark, awkward_dir, job):
+    session, observation = spark.newSession(), Observation()
+    session.range(1).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 1} and job(session, awkward_dir).collect()
+
+
 def test_quartiles_are_present_values_of_nearly_the_right_rank(spark, data_dir):
     members, result = read_members(data_dir), robust_scaler_approx(spark, data_dir).collect()
     assert sorted(row.measure for row in result) == sorted(MEASURES)

@@ -87,7 +87,7 @@ def test_top_k_for_small_and_large_k(skewed, many_partitions, k):
 
 def test_summaries_merge_in_a_tree(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(batches, "FAN_IN", 2)
-    vectors = batches.VectorBatches.of(spark.range(500, numPartitions=9).selectExpr("id", "array(id, 1D) AS v"), "id", "v")
+    vectors = batches.VectorBatches.of(spark.range(500, numPartitions=9), F.expr("array(id, 1D)"))
     with vectors.cached() as cached:
         for source in (vectors, cached):
             np.testing.assert_array_equal(source.sum(lambda matrix: [matrix.sum(axis=0)]), [[124_750, 500]])
