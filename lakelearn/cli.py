@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from lakelearn.catalog import JOBS, stores_tables
@@ -14,6 +15,8 @@ DEFAULT_JOB = "language_holdout_confusion"
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lakelearn").setLevel(logging.INFO)
     job, spark = JOBS[options.job], build_session(options.master)
     if stores_tables(job):
         result = job(spark, options.data, options.output)

@@ -8,15 +8,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelearn.operators.itemsets import grow_itemsets
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.ordering import top_k
-from lakelearn.operators.pairs import add_long_baskets, count_short_pairs, is_short
-from lakelearn.operators.sizing import spread
+from lakelearn.operators.pairs import frequent_pairs
+from lakelearn.operators.sizing import shuffle_tasks
 from lakelearn.sources.workspace import materialize
 
 
@@ -45,17 +45,17 @@ class Baskets:
             items = lookup(materialize(items), materialize(totals), by)
         else:
             items = items.withColumn("total", F.lit(totals.first().total).cast("long"))
-        share = Fraction(str(min_support))
-        least = f"greatest({min_baskets}, (total * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
+        # Rounding up in whole numbers is exact, where a product of doubles could miss by one basket.
+        parts, whole = Fraction(str(min_support)).as_integer_ratio()
+        least = f"greatest({min_baskets}, (total * {parts} + {whole - 1}) DIV {whole})"
         kept = materialize(items.withColumn("least", F.expr(least)).where("count >= least").drop("count"))
         contents = _gather(lookup(lines, kept, [*by, "item"]), [*by, "total", "least"])
         return cls(materialize(contents).withColumn("copies", F.lit(1)), tuple(by))
 
     def pair_rules(self, min_confidence: float) -> DataFrame:
         """Rules from one item to another: ``antecedent``, ``consequent`` and their measures."""
-        group = [*self.by, "total", "least"]
-        pairs = _frequent_pairs(self.contents, group, _any_long(self.contents))
-        directed = pairs.selectExpr(*group, "baskets", "stack(2, a, b, b, a) AS (antecedent, consequent)")
+        pairs = frequent_pairs(self.contents, self._group, F.col("least"))
+        directed = pairs.selectExpr(*self._group, "baskets", "stack(2, a, b, b, a) AS (antecedent, consequent)")
         items = materialize(self._frequent_items().select(*self.by, "item", "baskets"))
         return _measured(directed, items, items, self.by, min_confidence)
 
@@ -90,38 +90,26 @@ class Baskets:
         """
         basket = [*self.by, "basket"]
         # Whole baskets are shuffled once, before they fan out, and that serves both groupings below.
-        held = spread(self.contents.repartition("basket"), "basket").withColumn("antecedent", F.explode("items"))
+        held = self.contents.repartition(shuffle_tasks(self.contents), "basket")
+        held = held.withColumn("antecedent", F.explode("items"))
         rules = rules.select(*self.by, "antecedent", "consequent", "confidence")
         offers = lookup(held, rules, [*self.by, "antecedent"]).where("NOT array_contains(items, consequent)")
-        best = offers.groupBy(*basket, "consequent").agg(F.expr("min(struct(-confidence AS doubt, antecedent)) AS rule"))
+        strongest = F.expr("min(struct(-confidence AS doubt, antecedent)) AS rule")
+        best = offers.groupBy(*basket, "consequent").agg(strongest)
         best = best.selectExpr(*basket, "consequent", "rule.antecedent", "-rule.doubt AS confidence")
         return top_k(best, basket, [F.desc("confidence"), "consequent"], count)
 
+    @property
+    def _group(self) -> list[str]:
+        return [*self.by, "total", "least"]
+
     def _frequent_items(self) -> DataFrame:
-        held = self.contents.withColumn("item", F.explode("items")).groupBy(*self.by, "total", "least", "item")
+        held = self.contents.withColumn("item", F.explode("items")).groupBy(*self._group, "item")
         return held.agg(F.count("*").alias("baskets")).where("baskets >= least")
 
     def _all_itemsets(self) -> DataFrame:
-        """Grow the sets one item at a time, as frequent pairs among the baskets that hold a ``prefix``.
-
-        Under a prefix, a basket keeps only the later items that are frequent with it, and baskets that
-        end up equal become one row, so later steps are tiny. Tasks hold nothing but counters, whereas
-        FP-growth builds the tree of all baskets with an item in one task.
-        """
-        group = [*self.by, "total", "least"]
-        found = [self._frequent_items().selectExpr(*group, "array(item) AS itemset", "baskets")]
-        baskets = self.contents.withColumn("prefix", F.slice("items", 1, 0))
-        any_long = _any_long(baskets)
-        while True:
-            pairs = _frequent_pairs(baskets, [*group, "prefix"], any_long).groupBy(*group, "prefix", "a")
-            branches = materialize(pairs.agg(F.expr("sort_array(collect_list(struct(b, baskets))) AS partners")))
-            grown = branches.selectExpr("*", "inline(partners)")
-            found.append(grown.selectExpr(*group, "concat(prefix, array(a, b))", "baskets"))
-            forks = branches.where("size(partners) > 1").selectExpr(*self.by, "prefix", "a", "partners.b AS followers")
-            if forks.isEmpty():
-                return materialize(reduce(DataFrame.union, found))
-            baskets = materialize(_extend_prefix(baskets, forks, self.by))
-            any_long = any_long and _any_long(baskets)
+        singles = self._frequent_items().selectExpr(*self._group, "array(item) AS itemset", "baskets")
+        return materialize(singles.unionByName(grow_itemsets(self.contents, self._group)))
 
 
 def try_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
@@ -139,30 +127,6 @@ def _gather(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _any_long(baskets: DataFrame) -> bool:
-    return baskets.where(~is_short(F.size("items"))).count() > 0
-
-
-def _extend_prefix(baskets: DataFrame, forks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """File each basket under its prefix plus each item ``a`` that it holds, with its ``followers`` of ``a``."""
-    entered = lookup(spread(baskets, "basket").withColumn("a", F.explode("items")), forks, [*by, "prefix", "a"])
-    entered = entered.withColumns(
-        {"prefix": F.array_append("prefix", F.col("a")), "items": F.array_intersect("followers", "items")}
-    )
-    own_row = F.when(~is_short(F.size("items")), F.col("basket")).alias("own_row")
-    alike = entered.where("size(items) > 1").groupBy(*by, "total", "least", "prefix", "items", own_row)
-    return alike.agg(F.min("basket").alias("basket"), F.sum("copies").alias("copies")).drop("own_row")
-
-
-def _frequent_pairs(baskets: DataFrame, group: Sequence[str], any_long: bool) -> DataFrame:
-    short = is_short(F.size("items"))
-    counts = count_short_pairs(spread(baskets.where(short), "basket"), group)
-    if not any_long:
-        return counts.where("baskets >= least")
-    members = baskets.where(~short).select(*group, "basket", F.explode("items").alias("item"))
-    return add_long_baskets(materialize(counts), members, group, F.col("least"))
-
-
 def _measured(
     rules: DataFrame, antecedents: DataFrame, consequents: DataFrame, by: Sequence[str], min_confidence: float
 ) -> DataFrame:

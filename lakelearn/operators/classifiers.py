@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from lakelearn.functions.splits import FOLDS, fold_of
 from lakelearn.operators.fitting import fit_model, side_by_side, training_set
 from lakelearn.operators.metrics import score_quality
-from lakelearn.operators.scaling import SCALE_SCHEMA, Scale, fit_scales, standardized
-from lakelearn.operators.sizing import collect_bounded, small_table
+from lakelearn.operators.scaling import Scale, fit_scales, standardized
+from lakelearn.operators.sizing import MAX_CLASSES, collect_bounded, small_table
 from lakelearn.sources.folders import Folder
 
 # In order of preference where validation cannot tell them apart.
@@ -33,8 +34,9 @@ MODEL_TYPES = {
     "tree": DecisionTreeRegressionModel,
 }
 METHODS = tuple(MODEL_TYPES)
+MAX_MEASURES = 10_000
 
-MAX_CLASSES = 10_000
+_PREPARATION = "position int, measure string, mean double, deviation double"
 
 
 def perceptron(inputs: int, hidden: int, classes: int, steps: int) -> Estimator:
@@ -85,19 +87,24 @@ class BinaryClassifier:
         return scored.select(*rows.columns, chance.alias(name))
 
     def save(self, folder: Folder) -> None:
-        preparation = small_table(folder.spark, self.scales, SCALE_SCHEMA)
-        preparation = preparation.select("*", F.monotonically_increasing_id().alias("position"))
-        preparation.write.parquet((folder / "preparation").path)
+        preparation = [(position, *scale) for position, scale in enumerate(self.scales)]
+        small_table(folder.spark, preparation, _PREPARATION).write.parquet((folder / "preparation").path)
         self.model.save((folder / self.method).path)
 
     @classmethod
     def load(cls, folder: Folder) -> BinaryClassifier:
         (method,) = set(METHODS) & set(folder.names())
-        preparation = sorted(folder.spark.read.parquet((folder / "preparation").path).collect(), key=lambda r: r.position)
-        scales = [Scale(row.measure, row.mean, row.deviation) for row in preparation]
+        preparation = folder.spark.read.schema(_PREPARATION).parquet((folder / "preparation").path)
+        scales = [Scale(*scale) for _, *scale in sorted(collect_bounded(preparation, MAX_MEASURES, "measures"))]
         return cls(method, scales, MODEL_TYPES[method].load((folder / method).path))
 
 
+class Candidate(NamedTuple):
+    method: str
+    roc_auc: float | None
+    chosen: bool
+
+
 def fit_binary(
     rows: DataFrame, key: str, measures: Sequence[str], label: str, methods: Sequence[str] = METHODS
 ) -> list[BinaryClassifier]:
@@ -131,26 +138,28 @@ def out_of_fold_chances(rows: DataFrame, key: str, measures: Sequence[str], labe
     return chances.select("method", key, "fold", label, "probability")
 
 
-def validate_methods(rows: DataFrame, key: str, measures: Sequence[str], label: str) -> dict[str, float | None]:
+def validate_methods(rows: DataFrame, key: str, measures: Sequence[str], label: str) -> list[Candidate]:
     """Each method's area under the ROC curve on a quarter of the rows, when the rest trains it.
 
-    The method to use comes first: the most preferred within a standard error of the best score.
-    Scores are None if either part lacks a class.
+    The most preferred method within a standard error of the best score is chosen. Scores are None
+    if either part lacks a class.
     """
     validates = fold_of(F.xxhash64(key), 4) == 0
     chances = _chances_by_method(fit_binary(rows.where(~validates), key, measures, label), rows.where(validates))
     quality = score_quality(chances, ["method"], "probability", F.col(label) == 1).where("roc_auc IS NOT NULL")
     results = {row.method: row for row in collect_bounded(quality, len(METHODS), "methods")}
     if not results:
-        return dict.fromkeys(METHODS)
+        return [Candidate(method, None, method == METHODS[0]) for method in METHODS]
     best = max(results.values(), key=lambda row: row.roc_auc)
     error = math.sqrt(best.roc_auc * (1 - best.roc_auc) / min(best.positives, best.negatives))
-    ranked = sorted(METHODS, key=lambda method: results[method].roc_auc < best.roc_auc - error)
-    return {method: results[method].roc_auc for method in ranked}
+    chosen = next(method for method in METHODS if results[method].roc_auc >= best.roc_auc - error)
+    return [Candidate(method, results[method].roc_auc, method == chosen) for method in METHODS]
 
 
 def _chances_by_method(classifiers: Sequence[BinaryClassifier], rows: DataFrame) -> DataFrame:
     if not classifiers:
         return rows.limit(0).selectExpr("*", "string(NULL) AS method", "double(NULL) AS probability")
-    scored = reduce(lambda so_far, classifier: classifier.predict(so_far, classifier.method), classifiers, rows)
+    scored = rows
+    for classifier in classifiers:
+        scored = classifier.predict(scored, classifier.method)
     return scored.unpivot(rows.columns, [classifier.method for classifier in classifiers], "method", "probability")

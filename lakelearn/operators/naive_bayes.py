@@ -4,9 +4,9 @@ A class's score is the log of its share of the training rows plus, for every occ
 seen in training, ``ln((occurrences in the class + alpha) / (class's tokens + alpha * vocabulary))``.
 The highest score to 6 decimals wins, and ties go to the smallest class.
 
-The vocabulary stays a table with one row per token and one array element per class. Scoring is one
-lookup and one aggregation whatever the number of classes, folds or smoothing values; only figures
-per class are ever collected.
+That log likelihood is kept in two parts: ``log_unseen``, its value for a token that the class lacks,
+and the token's ``gain`` over that. Gains stay in a table with one row per token and one array element
+per class, so scoring is one lookup and one aggregation. Only figures per class are collected.
 """
 
 from __future__ import annotations
@@ -15,26 +15,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakelearn.functions.numeric import double_array, tie_key
 from lakelearn.functions.text import NO_TOKEN, tokens
+from lakelearn.operators.array_sums import sum_arrays
 from lakelearn.operators.joins import lookup_vocabulary
-from lakelearn.operators.sizing import collect_bounded
+from lakelearn.operators.sizing import MAX_CLASSES, collect_bounded, small_table
 from lakelearn.sources.workspace import materialize
 
-MAX_CLASSES = 10_000
 MAX_CLASS_PERIODS = 100_000
 
+_MODELS = "period int, n_train bigint, trial int, alpha double, log_priors array<double>, log_unseen array<double>"
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A fitted model. ``vocabulary`` holds ``token``, ``frequency`` and, in the order of ``classes``,
-    the arrays ``counts`` and ``log_likelihoods``. ``log_unseen`` is each class's log likelihood of a
-    vocabulary token that it lacks."""
+    """A fitted model. ``vocabulary`` has ``token``, its ``frequency``, and ``counts`` and ``gains`` by class."""
 
     classes: list[str]
     log_priors: list[float]
@@ -45,45 +43,37 @@ class NaiveBayes:
     def fit(cls, rows: DataFrame, text: str, label: str, alpha: float = 1.0) -> NaiveBayes:
         """Fit on the rows that have a label."""
         rows = rows.where(F.col(label).isNotNull())
-        sizes = dict(sorted(collect_bounded(rows.groupBy(label).count(), MAX_CLASSES, "classes")))
-        classes = list(sizes)
-        occurrences = rows.select(_class_index(label, classes).alias("class"), text)
-        occurrences = occurrences.select("class", F.explode(tokens(text)).alias("token"))
-        counts = _per_class("count_if(class = {i})", len(classes), "bigint").alias("counts")
-        vocabulary = materialize(occurrences.groupBy("token").agg(F.count("*").alias("frequency"), counts))
-        size, totals = vocabulary.agg(F.count("*"), _per_class("sum(counts[{i}])", len(classes), "bigint")).first()
-        denominators = [total + alpha * size if size else None for total in totals]
-        return cls(
-            classes,
-            [math.log(sizes[name] / sum(sizes.values())) for name in classes],
-            [math.log(alpha / denominator) if size else None for denominator in denominators],
-            vocabulary.withColumn("log_likelihoods", _log_likelihoods(alpha, double_array(denominators))),
-        )
+        classes = sorted(name for (name,) in collect_bounded(rows.select(label).distinct(), MAX_CLASSES, "classes"))
+        occurrences = _occurrences(rows, text, label, classes)
+        counts = sum_arrays(occurrences, ["token"], len(classes), {"counts": "int(class = {i})"}, {"frequency": "1"})
+        vocabulary = materialize(counts.withColumn("gains", _gains([alpha])))
+        totals = _class_totals(vocabulary, [], len(classes)).first()
+        return cls(classes, *_class_terms(totals, alpha), vocabulary.where(F.col("token") != NO_TOKEN))
 
     def predict(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by ``predicted``, its ``probability`` and the number of ``known_tokens``.
 
         The other columns must tell the rows apart. A model without classes predicts no rows.
         """
-        rows = rows if self.classes else rows.limit(0)
-        scored = _sum_evidence(rows, text, self.vocabulary, ["token"], len(self.classes))
-        scored = scored.withColumn("scores", _add(F.col("evidence"), double_array(self.log_priors)))
-        return _with_winner(scored, self.classes).drop("evidence")
+        scored = _sum_gains(rows if self.classes else rows.limit(0), text, self.vocabulary, [], len(self.classes))
+        terms = {"log_priors": double_array(self.log_priors), "log_unseen": double_array(self.log_unseen)}
+        return _with_winner(scored.withColumns(terms), self.classes)
 
     def to_table(self, label: str) -> DataFrame:
-        """One row per class and token that occur together, and one with ``NO_TOKEN`` per class that
-        stands for every token it lacks."""
-        seen = self.vocabulary.select("token", "log_likelihoods", F.posexplode("counts").alias("class", "n"))
-        seen = seen.where("n > 0").selectExpr("class", "token", "n", "log_likelihoods[class] AS log_likelihood")
-        index = F.col("class").cast("int")
-        classes = self.vocabulary.sparkSession.range(len(self.classes), numPartitions=1).toDF("class")
-        unseen = classes.select(index, F.lit(NO_TOKEN), F.lit(0), F.get(double_array(self.log_unseen), index))
-        return seen.union(unseen).select(
-            F.get(_names(self.classes), index).alias(label),
+        """The model as rows of ``label``, ``token``, ``n``, ``log_likelihood`` and ``log_prior``.
+
+        A class has a row for each token seen in it, and one with ``NO_TOKEN`` for all that it lacks.
+        """
+        seen = self.vocabulary.select("token", "gains", F.posexplode("counts").alias("class", "n")).where("n > 0")
+        seen = seen.selectExpr("class", "token", "n", "gains[class] AS gain")
+        lacking = [(index, NO_TOKEN, 0, 0.0) for index in range(len(self.classes))]
+        unseen = small_table(seen.sparkSession, lacking, "class int, token string, n bigint, gain double")
+        return seen.unionByName(unseen).select(
+            F.get(_names(self.classes), "class").alias(label),
             "token",
             "n",
-            "log_likelihood",
-            F.get(double_array(self.log_priors), index).alias("log_prior"),
+            (F.get(double_array(self.log_unseen), "class") + F.col("gain")).alias("log_likelihood"),
+            F.get(double_array(self.log_priors), "class").alias("log_prior"),
         )
 
     @classmethod
@@ -93,18 +83,11 @@ class NaiveBayes:
         per_class.sort(key=lambda row: row[label])
         classes = [row[label] for row in per_class]
         log_unseen = [row.log_likelihood for row in per_class]
-        stored = _per_class("max(log_likelihood) FILTER (WHERE class = {i})", len(classes), "double")
-        vocabulary = (
-            table.where(F.col("token") != NO_TOKEN)
-            .withColumn("class", _class_index(label, classes))
-            .groupBy("token")
-            .agg(
-                F.sum("n").alias("frequency"),
-                _per_class("sum(IF(class = {i}, n, 0))", len(classes), "bigint").alias("counts"),
-                F.zip_with(stored, double_array(log_unseen), lambda a, b: F.coalesce(a, b)).alias("log_likelihoods"),
-            )
-        )
-        return cls(classes, [row.log_prior for row in per_class], log_unseen, materialize(vocabulary))
+        seen = table.where(F.col("token") != NO_TOKEN).withColumn("class", _class_index(label, classes))
+        seen = seen.withColumn("gain", F.col("log_likelihood") - F.get(double_array(log_unseen), "class"))
+        arrays = {"counts": "IF(class = {i}, n, 0)", "gains": "IF(class = {i}, gain, 0)"}
+        vocabulary = materialize(sum_arrays(seen, ["token"], len(classes), arrays, {"frequency": "n"}))
+        return cls(classes, [row.log_prior for row in per_class], log_unseen, vocabulary)
 
 
 def cross_validate(
@@ -115,168 +98,107 @@ def cross_validate(
     Returns ``key``, ``label``, ``fold``, ``n_train``, ``alpha`` and ``predicted``. A fold without
     training rows is left out.
     """
-    predictions = _predict_by_period(rows, key, text, label, fold, fold, alphas, only_earlier=False)
-    return predictions.withColumnRenamed("period", "fold")
+    rows = rows.select(key, text, label, fold.alias("period"), fold.alias("known_in"))
+    predictions = _predict_by_period(rows, text, label, F.col("known_in") != F.col("period"), alphas)
+    return predictions.select(key, label, F.col("period").alias("fold"), "n_train", "alpha", "predicted")
 
 
 def backtest(rows: DataFrame, key: str, text: str, label: str, period: Column, known_in: Column) -> DataFrame:
     """Predict every labelled row by a model of the rows ``known_in`` a period before its own.
 
-    Periods are integers. The result is that of ``cross_validate`` with ``period`` for ``fold``.
+    Periods are integers. Returns ``key``, ``label``, ``period``, ``n_train`` and ``predicted``. A period
+    without training rows is left out.
     """
-    return _predict_by_period(rows, key, text, label, period, known_in, (1.0,), only_earlier=True)
-
-
-def _predict_by_period(
-    rows: DataFrame,
-    key: str,
-    text: str,
-    label: str,
-    period: Column,
-    known_in: Column,
-    alphas: Sequence[float],
-    only_earlier: bool,
-) -> DataFrame:
-    """Test each period against all other periods, or all earlier ones.
+    rows = rows.select(key, text, label, period.alias("period"), known_in.alias("known_in"))
+    predictions = _predict_by_period(rows, text, label, F.col("known_in") < F.col("period"), [1.0])
+    return predictions.select(key, label, "period", "n_train", "predicted")
+
+
+def _predict_by_period(rows: DataFrame, text: str, label: str, trains: Column, alphas: Sequence[float]) -> DataFrame:
+    """Test each ``period`` with its own model. ``trains`` says if rows ``known_in`` some period feed it.
 
-    Counts add up, so the texts are counted once per period and every model is a sum of those counts.
+    Counts add up, so the texts are read once for all models and once more to be scored.
     """
-    rows = rows.where(F.col(label).isNotNull()).select(
-        key, text, label, period.cast("int").alias("period"), known_in.cast("int").alias("known_in")
+    rows = rows.where(F.col(label).isNotNull())
+    cells = collect_bounded(rows.select(label, "period").distinct(), MAX_CLASS_PERIODS, "classes by period")
+    classes, periods = sorted({name for name, _ in cells}), sorted({period for _, period in cells})
+    width = len(classes)
+
+    occurrences = _occurrences(rows, text, label, classes).withColumnRenamed("period", "tested_in")
+    uses = (
+        occurrences.groupBy("token", "class", "known_in", "tested_in")
+        .count()
+        # Shuffled before each count fans out to its periods, which spares the sums below a shuffle.
+        .repartition("token")
+        .withColumn("period", F.explode(F.lit(periods).cast("array<int>")))
+        .withColumn("trained", F.when(trains, F.col("count")))
+        .withColumn("tested", F.expr("IF(period = tested_in, count, NULL)"))
+        .where("trained > 0 OR tested > 0")
     )
-    cells = collect_bounded(rows.groupBy(label, "known_in", "period").count(), MAX_CLASS_PERIODS, "classes by period")
-    classes = sorted({name for name, *_ in cells})
-    periods = sorted({number for _, *numbers, _ in cells for number in numbers})
-    counts = materialize(_period_counts(rows, text, label, classes, only_earlier))
+    arrays, totals = {"counts": "IF(class = {i}, trained, 0)"}, {"trained": "trained", "frequency": "tested"}
+    counts = sum_arrays(uses, ["period", "token"], width, arrays, totals).where("trained > 0")
+    vocabulary = materialize(counts.withColumn("gains", F.when(F.col("frequency") > 0, _gains(alphas))))
 
-    class_rows = np.zeros((len(periods), len(classes)), dtype=np.int64)
-    for name, known, _, count in cells:
-        class_rows[periods.index(known), classes.index(name)] += count
-    # One row per period, which collect_bounded() has limited.
-    models = F.broadcast(_period_models(counts, periods, class_rows, only_earlier))
+    models = [
+        (row.period, sum(row.class_rows), trial, alpha, *_class_terms(row, alpha))
+        for row in collect_bounded(_class_totals(vocabulary, ["period"], width), len(periods), "periods")
+        for trial, alpha in enumerate(alphas)
+    ]
+    scored = _sum_gains(rows.drop("known_in"), text, vocabulary.where("frequency > 0"), ["period"], width * len(alphas))
+    scored = scored.join(F.broadcast(small_table(rows.sparkSession, models, _MODELS)), "period")
+    return _with_winner(scored.withColumn("gains", F.slice("gains", F.col("trial") * width + 1, width)), classes)
 
-    def smoothed(alpha: float) -> Column:
-        return _log_likelihoods(alpha, F.transform("class_tokens", lambda n: n + F.col("vocabulary") * alpha))
 
-    weights = counts.where("known AND frequency > 0").join(models, "period")
-    weights = weights.select("period", "token", "frequency", F.concat(*map(smoothed, alphas)).alias("log_likelihoods"))
-    width = len(classes)
-    scored = _sum_evidence(rows.drop("known_in"), text, materialize(weights), ["period", "token"], width * len(alphas))
-    scored = scored.join(models, "period").select("*", F.posexplode(double_array(alphas)).alias("trial", "alpha"))
-    evidence = F.slice("evidence", F.col("trial") * width + 1, width)
-    scored = scored.withColumn("scores", _add(evidence, F.col("log_priors")))
-    return _with_winner(scored, classes).select(key, label, "period", "n_train", "alpha", "predicted")
-
-
-def _period_counts(rows: DataFrame, text: str, label: str, classes: list[str], only_earlier: bool) -> DataFrame:
-    """Per token and period that has it: the training ``counts``, whether any is above zero (``known``),
-    its ``frequency`` in the period's test rows, and its ``own`` occurrences in rows known then."""
-    # A row that becomes known after its own period is tested in one period and counted in the other.
-    roles = F.expr(
-        "inline(IF(period = known_in, array(struct(period, class, 1 AS tested)), array("
-        "struct(period, -1 AS class, 1 AS tested), struct(known_in AS period, class, 0 AS tested))))"
-    )
-    occurrences = (
-        rows.withColumn("class", _class_index(label, classes))
-        .select(text, roles)
-        .select("period", "class", "tested", F.explode(tokens(text)).alias("token"))
-    )
-    own = occurrences.groupBy("token", "period").agg(
-        F.sum("tested").alias("frequency"),
-        F.expr("count_if(class >= 0) AS own"),
-        *(F.expr(f"count_if(class = {i}) AS own_{i}") for i in range(len(classes))),
-    )
-    window = Window.partitionBy("token").orderBy("period") if only_earlier else Window.partitionBy("token")
-
-    def in_training(name: str) -> Column:
-        return F.sum(name).over(window) - F.col(name)
-
-    return own.select(
-        "token",
-        "period",
-        "frequency",
-        "own",
-        (in_training("own") > 0).alias("known"),
-        (F.min("period").over(window) == F.col("period")).alias("first"),
-        F.array(*(in_training(f"own_{i}") for i in range(len(classes)))).cast("array<bigint>").alias("counts"),
-        _per_class("own_{i}", len(classes), "bigint").alias("own_counts"),
-    )
+def _occurrences(rows: DataFrame, text: str, label: str, classes: list[str]) -> DataFrame:
+    """A row with ``class`` and ``token`` per occurrence, and one with ``NO_TOKEN`` that counts the text itself."""
+    indexed = rows.withColumn("class", _class_index(label, classes))
+    return indexed.withColumn("token", F.explode(F.array_append(tokens(text), NO_TOKEN)))
 
 
-def _period_models(counts: DataFrame, periods: list[int], class_rows: np.ndarray, only_earlier: bool) -> DataFrame:
-    """Per period with training rows: ``n_train``, ``log_priors``, ``class_tokens`` and ``vocabulary``."""
-    class_tokens = np.zeros_like(class_rows)
-    unknown_tokens = np.zeros(len(periods), dtype=np.int64)
-    all_tokens = 0
-    totals = counts.groupBy("period").agg(
-        _per_class("sum(own_counts[{i}])", class_rows.shape[1], "bigint"),
-        F.expr("count_if(own > 0 AND NOT known)"),
-        F.count_if("first"),
-    )
-    for period, occurrences, unknown, first in collect_bounded(totals, len(periods), "periods"):
-        class_tokens[periods.index(period)] = occurrences
-        unknown_tokens[periods.index(period)] = unknown
-        all_tokens += first
-
-    def in_training(own: np.ndarray) -> np.ndarray:
-        return (own.cumsum(axis=0) if only_earlier else own.sum(axis=0)) - own
-
-    # A token that a period's own model does not know is new then, or occurs in no other fold.
-    vocabulary = in_training(unknown_tokens) if only_earlier else all_tokens - unknown_tokens
-    per_class = pa.list_(pa.int64())
-    models = pa.table(
-        {
-            "period": pa.array(periods, pa.int32()),
-            "n_train": in_training(class_rows).sum(axis=1),
-            "class_rows": pa.array(in_training(class_rows).tolist(), per_class),
-            "class_tokens": pa.array(in_training(class_tokens).tolist(), per_class),
-            "vocabulary": vocabulary,
-        }
-    )
-    # ln(0) is null in Spark, so a class without training rows gets no score and cannot win.
-    log_priors = F.expr("transform(class_rows, n -> ln(n / n_train))")
-    return counts.sparkSession.createDataFrame(models).where("n_train > 0").withColumn("log_priors", log_priors)
+def _gains(alphas: Sequence[float]) -> Column:
+    """The gains of all classes for the first smoothing value, then for the next."""
 
+    def smoothed(alpha: float) -> Column:
+        return F.transform("counts", lambda n: F.log1p(n / alpha))
 
-def _sum_evidence(rows: DataFrame, text: str, weights: DataFrame, on: list[str], width: int) -> DataFrame:
-    """Replace ``text`` by ``evidence``, the summed log likelihoods of its ``known_tokens``."""
-    kept = [name for name in rows.columns if name != text]
-    occurrences = rows.select(*kept, F.explode_outer(tokens(text)).alias("token"))
-    weights = weights.select(*on, "frequency", "log_likelihoods")
-    return (
-        lookup_vocabulary(occurrences, weights, on, "frequency", "left")
-        .groupBy(kept)
-        .agg(
-            F.count("frequency").alias("known_tokens"),
-            _per_class("coalesce(sum(log_likelihoods[{i}]), 0)", width, "double").alias("evidence"),
-        )
-    )
+    return F.concat(*map(smoothed, alphas))
 
 
-def _with_winner(scored: DataFrame, classes: list[str]) -> DataFrame:
-    """Replace the array ``scores`` by the ``predicted`` class and its ``probability``."""
-    # Scores are taken relative to the winner's, since exp() of a long text's score underflows.
-    odds = F.expr("aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - get(scores, winner)), 0))")
-    return (
-        scored.withColumn("ranked", F.transform("scores", lambda score: tie_key(score)))
-        .withColumn("winner", F.expr("int(array_position(ranked, array_max(ranked))) - 1"))
-        .withColumn("predicted", F.get(_names(classes), F.col("winner")))
-        .withColumn("probability", F.try_divide(F.lit(1.0), odds))
-        .drop("scores", "ranked", "winner")
-    )
+def _class_totals(vocabulary: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    marked = vocabulary.withColumn("is_token", (F.col("token") != NO_TOKEN).cast("int"))
+    arrays = {"class_rows": "(1 - is_token) * get(counts, {i})", "class_tokens": "is_token * get(counts, {i})"}
+    return sum_arrays(marked, by, width, arrays, {"vocabulary": "is_token"})
 
 
-def _log_likelihoods(alpha: float, denominators: Column) -> Column:
-    return F.zip_with("counts", denominators, lambda n, denominator: F.log((n + alpha) / denominator))
+def _class_terms(totals: Row, alpha: float) -> tuple[list[float], list[float | None]]:
+    """Each class's log prior and ``log_unseen``. The latter is None if there is no vocabulary."""
+    rows, size = sum(totals.class_rows), totals.vocabulary
+    log_priors = [math.log(n / rows) if n else -math.inf for n in totals.class_rows]
+    return log_priors, [math.log(alpha / (n + alpha * size)) if size else None for n in totals.class_tokens]
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
+def _sum_gains(rows: DataFrame, text: str, vocabulary: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """Replace ``text`` by its number of ``known_tokens`` and their summed ``gains``."""
+    kept = rows.drop(text).columns
+    occurrences = rows.select(*kept, F.explode_outer(tokens(text)).alias("token"))
+    gains = vocabulary.select(*by, "token", "frequency", "gains")
+    matched = lookup_vocabulary(occurrences, gains, [*by, "token"], "frequency", "left")
+    return sum_arrays(matched, kept, width, {"gains": "get(gains, {i})"}, {"known_tokens": "int(gains IS NOT NULL)"})
 
 
-def _per_class(template: str, width: int, element: str) -> Column:
-    items = ", ".join(template.format(i=i) for i in range(width))
-    return F.expr(f"CAST(array({items}) AS array<{element}>)")
+def _with_winner(scored: DataFrame, classes: list[str]) -> DataFrame:
+    """Replace ``gains``, ``log_priors`` and ``log_unseen`` by the ``predicted`` class and its ``probability``."""
+    scores = "transform(gains, (gain, i) -> log_priors[i] + known_tokens * coalesce(log_unseen[i], 0) + gain)"
+    # Scores are taken relative to the winner's, since exp() of a long text's score underflows.
+    odds = "aggregate(scores, 0D, (total, score) -> total + exp(score - get(scores, winner)))"
+    return (
+        scored.withColumn("scores", F.expr(scores))
+        .withColumn("rounded", F.transform("scores", lambda score: tie_key(score)))
+        .withColumn("winner", F.expr("int(array_position(rounded, array_max(rounded))) - 1"))
+        .withColumn("predicted", F.get(_names(classes), "winner"))
+        .withColumn("probability", F.try_divide(F.lit(1.0), F.expr(odds)))
+        .drop("gains", "log_priors", "log_unseen", "scores", "rounded", "winner")
+    )
 
 
 def _names(classes: list[str]) -> Column:

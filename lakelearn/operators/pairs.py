@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.operators.joins import lookup
+from lakelearn.operators.sizing import shuffle_tasks, spread
 from lakelearn.sources.workspace import materialize
 
 SHORT_BASKET_ITEMS = 256
@@ -22,6 +23,16 @@ def is_short(size: Column) -> Column:
     return size <= SHORT_BASKET_ITEMS
 
 
+def frequent_pairs(baskets: DataFrame, by: Sequence[str], least: Column) -> DataFrame:
+    """The pairs that reach ``least``, from a stored table of ``basket``, ascending ``items`` and ``copies``."""
+    short = is_short(F.size("items"))
+    counts = count_short_pairs(spread(baskets.where(short), "basket"), by)
+    if not baskets.where(~short).count():
+        return counts.where(F.col("baskets") >= least)
+    members = baskets.where(~short).select(*by, "basket", F.explode("items").alias("item"))
+    return add_long_baskets(materialize(counts), members, by, least)
+
+
 def count_short_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair counts over rows that each stand for ``copies`` short baskets with the same ascending ``items``."""
     firsts = baskets.select(*by, "copies", "items", F.posexplode("items").alias("at", "a"))
@@ -73,10 +84,9 @@ def _count_in_tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     pieces = materialize(pieces)
     later = pieces.selectExpr(*basket, "piece AS later", "items AS others")
     tiles = pieces.where("piece + 1 < pieces").selectExpr("*", "explode(sequence(piece + 1, pieces - 1)) AS later")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         tiles.join(later, [*basket, "later"])
-        .repartition(tasks, *basket, "piece", "later")
+        .repartition(shuffle_tasks(tiles), *basket, "piece", "later")
         .selectExpr(*by, "others", "explode(items) AS item")
         .selectExpr(*by, "item", "explode(others) AS other")
         .groupBy(*by, F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.functions.numeric import double_array, finite_or_null
+from lakelearn.operators.sizing import collect_bounded
 
-SCALE_SCHEMA = "measure string, mean double, deviation double"
+_DEVIATION = "IF(min({0}) < max({0}), stddev_samp({0}), 0)"
 
 
 class Scale(NamedTuple):
@@ -46,8 +47,8 @@ class Category(NamedTuple):
 def fit_scales(rows: DataFrame, measures: Sequence[str]) -> list[Scale]:
     """The scale of each measure over its present values, from one aggregation."""
     present = rows.select(*(finite_or_null(name).alias(f"x{i}") for i, name in enumerate(measures)))
-    summary = "struct(coalesce(avg(x{0}), 0), IF(min(x{0}) < max(x{0}), stddev_samp(x{0}), 0))"
-    fitted = present.selectExpr(*(summary.format(i) for i in range(len(measures)))).first()
+    moments = (f"struct(coalesce(avg({x}), 0), {_DEVIATION.format(x)})" for x in present.columns)
+    fitted = present.selectExpr(*moments).first()
     return [Scale(name, *values) for name, values in zip(measures, fitted)]
 
 
@@ -59,8 +60,10 @@ def standardized(scales: Sequence[Scale]) -> Column:
 def standardized_elements(rows: DataFrame, vector: str, width: int) -> Column:
     """The z-scores of a valid vector's ``width`` elements, by each position's scale among ``rows``."""
     elements = rows.select(F.posexplode(vector).alias("position", "x")).groupBy("position")
-    fitted = sorted(elements.agg(F.avg("x"), F.expr("IF(min(x) < max(x), try_divide(1, stddev_samp(x)), 0)")).take(width))
-    means, factors = double_array(row[1] for row in fitted), double_array(row[2] or 0 for row in fitted)
+    moments = elements.agg(F.avg("x").alias("mean"), F.expr(_DEVIATION.format("x")).alias("deviation"))
+    fitted = sorted(collect_bounded(moments, width, "positions"))
+    means = double_array(row.mean for row in fitted)
+    factors = double_array(1 / row.deviation if row.deviation else 0 for row in fitted)
     return F.transform(vector, lambda x, position: (x - F.get(means, position)) * F.get(factors, position))
 
 
@@ -71,8 +74,9 @@ def fit_categories(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     """
     total, share = rows.count(), Fraction(str(min_share))
     values = rows.select(F.posexplode(F.array(*columns))).where("col IS NOT NULL").groupBy("pos", "col").count()
-    common = values.where(F.col("count") * share.denominator >= total * share.numerator).collect()
-    return [Category(columns[position], value, count / total) for position, value, count in sorted(common)]
+    common = values.where(F.col("count") * share.denominator >= total * share.numerator)
+    fitted = sorted(collect_bounded(common, int(len(columns) / share), "categories"))
+    return [Category(columns[position], value, count / total) for position, value, count in fitted]
 
 
 def approximate_quartiles(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.0005) -> DataFrame:

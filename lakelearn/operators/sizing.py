@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+MAX_CLASSES = 10_000
 BROADCAST_BYTES = 128 << 20
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 96 << 10
@@ -56,11 +57,22 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Stating it keeps Spark from merging those whose rows
+    are small now but about to fan out."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sample_by_key(rows: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:
     """About ``fraction`` of the rows, chosen by a hash so that order and partitioning do not matter."""
     return rows.where(F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) < fraction * 2.0**53)
 
 
+def small_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows and never over twice as many, for tuning or auditing work on all of them."""
+    return sample_by_key(rows, key, size / max(rows.count(), 1)).limit(2 * size)
+
+
 def _stored_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, which Spark derives from the input files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -84,7 +84,8 @@ def _terms_by_group(rows: DataFrame, text: str, group: str) -> tuple[DataFrame,
 
 
 def _best_tokens(scored: DataFrame, by: list[str], score: str, count: int, decimals: int) -> DataFrame:
-    return top_k(scored.withColumn("step", tie_key(F.col(score), decimals)), by, [F.desc("step"), "token"], count)
+    keyed = scored.withColumn("rounded", tie_key(F.col(score), decimals))
+    return top_k(keyed, by, [F.desc("rounded"), "token"], count)
 
 
 def _rarity(texts: int) -> Column:

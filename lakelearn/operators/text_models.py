@@ -38,7 +38,8 @@ class TfIdfVectorizer:
         with training_set(spread(rows, key).select(key, _words(text)), key, size) as words:
             counts = counter.fit(words)
             weights = IDF(inputCol="tf", outputCol="tf_idf").fit(counts.transform(words))
-        return cls(counts.vocabulary, PipelineModel([counts, weights, Normalizer(inputCol="tf_idf", outputCol="features")]))
+        unit_length = Normalizer(inputCol="tf_idf", outputCol="features")
+        return cls(counts.vocabulary, PipelineModel([counts, weights, unit_length]))
 
     def transform(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """Replace ``text`` by ``features``."""

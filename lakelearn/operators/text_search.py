@@ -4,6 +4,7 @@ Queries and corpus come from ``unit_vectors``. Results have ``query_id``, ``neig
 ``similarity`` above 0 and a ``rank`` from 1, by similarity to 6 decimals and then by ``neighbor_id``.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,12 @@ from lakelearn.functions.numeric import tie_key
 from lakelearn.functions.text import evaluate_once
 from lakelearn.operators.joins import lookup, lookup_vocabulary
 from lakelearn.operators.ordering import top_k
-from lakelearn.operators.sizing import sample_by_key, spread
+from lakelearn.operators.sizing import small_sample, spread
 from lakelearn.operators.terms import tf_idf
 from lakelearn.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # The first attempt follows this many postings per query, and measures this many candidates per result.
 FIRST_BUDGET = 200
 FIRST_SHORTLIST = 4
@@ -54,15 +57,17 @@ def similar_texts(queries: DataFrame, corpus: DataFrame, k: int, quality: float
     corpus = top_k(corpus.withColumn("copy", F.xxhash64("terms")), ["copy"], ["id"], k)
     corpus = materialize(corpus.selectExpr("id AS neighbor_id", "terms AS neighbor_terms"))
     queries = queries.selectExpr("id AS query_id", "terms")
-    fraction = AUDIT_QUERIES / max(queries.count(), 1)
-    audited = sample_by_key(queries, "query_id", fraction).limit(2 * AUDIT_QUERIES).toArrow()
+    audited = small_sample(queries, "query_id", AUDIT_QUERIES).toArrow()
     attainable = _best_possible(audited, corpus, k)
     in_audit = F.col("query_id").isin(audited["query_id"].to_pylist())
 
     budget, shortlist = FIRST_BUDGET, FIRST_SHORTLIST * k
     while True:
         found = materialize(_measure(_candidates(queries, corpus, k, budget, shortlist), queries, corpus, k))
-        if (found.where(in_audit).agg(F.sum("similarity")).first()[0] or 0) >= (quality - 1e-5) * attainable:
+        attained = found.where(in_audit).agg(F.sum("similarity")).first()[0] or 0
+        logger.info("%d postings per query found %.1f of %.1f in the audit", budget, attained, attainable)
+        # The audit computes in single precision.
+        if attained >= (quality - 1e-5) * attainable:
             return found
         budget, shortlist = 4 * budget, 2 * shortlist
 
@@ -92,8 +97,8 @@ def _measure(candidates: DataFrame, queries: DataFrame, corpus: DataFrame, k: in
     cosine = f"aggregate(map_values({products}), 0D, (total, product) -> total + coalesce(product, 0))"
     pairs = lookup(spread(candidates, "query_id"), corpus, ["neighbor_id"]).join(queries, "query_id")
     scored = pairs.selectExpr("query_id", "neighbor_id", f"least({cosine}, 1D) AS similarity")
-    scored = scored.withColumn("step", tie_key(F.col("similarity")))
-    return top_k(scored, ["query_id"], [F.desc("step"), "neighbor_id"], k).drop("step")
+    scored = scored.withColumn("rounded", tie_key(F.col("similarity")))
+    return top_k(scored, ["query_id"], [F.desc("rounded"), "neighbor_id"], k).drop("rounded")
 
 
 def _best_possible(queries: pa.Table, corpus: DataFrame, k: int) -> float:

@@ -1,80 +1,61 @@
-"""Nearest-neighbor search among dense vectors.
+"""Approximate nearest-neighbor search, for when both sides are large.
 
-Queries and corpus both have a unique ``id`` and a valid ``vector``. Results have ``query_id``,
-``neighbor_id``, their true squared Euclidean ``distance`` and a ``rank`` from 1, by distance and then
-by ``neighbor_id``.
+The corpus is filed in small cells around centres, and a query searches its nearest cells in full.
+Their number is not fixed: it is what a sample of the queries needs to find the wanted share of its
+true neighbors. Centres too many to broadcast are themselves searched this way, so the work per query
+grows with the logarithm of the corpus and with the number of cells that it needs.
+
+Inputs and hits are those of ``exact_search``. Every distance returned is the true one.
 """
 
+import logging
 import math
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakelearn.functions.matrices import TIE_RESOLUTION, nearest, to_matrix, unit_rows
+from lakelearn.functions.matrices import TIE_RESOLUTION, nearest
 from lakelearn.operators.batches import map_vectors
 from lakelearn.operators.centroids import centroid_table
+from lakelearn.operators.exact_search import (
+    HIT_SCHEMA,
+    Block,
+    best_hits,
+    collect_if_few,
+    exact_neighbors,
+    search_small_corpus,
+)
 from lakelearn.operators.joins import lookup
-from lakelearn.operators.ordering import top_k, with_position
-from lakelearn.operators.sizing import sample_by_key, spread
+from lakelearn.operators.ordering import top_k
+from lakelearn.operators.sizing import sample_by_key, small_sample, spread
 from lakelearn.sources.workspace import materialize
 
-# The most vectors that are collected and sent to every task.
-BROADCAST_VECTORS = 4096
+logger = logging.getLogger(__name__)
 
-# The usual number of corpus vectors in a cell, and the most that one task gets of each side.
+# The usual number of corpus vectors in a cell, and how many of them place its centre.
 CELL_VECTORS = 512
+SAMPLE_PER_CELL = 64
+
+# About the most corpus vectors and queries that meet in one task.
 TILE_CORPUS = 8192
 TILE_QUERIES = 32_768
 
-SAMPLE_PER_CELL = 64
 CALIBRATION_QUERIES = 300
 
-_HITS = "query_id bigint, neighbor_id bigint, distance double"
-
-
-def exact_neighbors(
-    queries: DataFrame, corpus: DataFrame, k: int, cosine: bool = False, resolution: float = TIE_RESOLUTION
-) -> DataFrame:
-    """The true ``k`` nearest corpus vectors of each query, for queries that are few beside the corpus.
-
-    The corpus is scanned in place once per ``BROADCAST_VECTORS`` queries, and a task passes on only
-    its ``k`` best for each. With ``cosine``, the result has ``similarity`` in place of ``distance``.
-    Either is rounded to ``resolution`` for ranking, unless that is 0.
-    """
-    # Unit vectors are 2 - 2 * cosine apart, so cosines tie at twice the step in distance.
-    prepare, resolution = (unit_rows, 2 * resolution) if cosine else (np.asarray, resolution)
-    scan = partial(_scan_corpus, spread(corpus, "id").select("id", "vector"), k, prepare, resolution)
-    few = _if_few(queries)
-    if few is not None:
-        hits = scan(few)
-    else:
-        numbered = materialize(with_position(queries, [], ["id"], "position"))
-        starts = range(0, numbered.count(), BROADCAST_VECTORS)
-        blocks = (numbered.where(F.col("position").between(at, at + BROADCAST_VECTORS - 1)) for at in starts)
-        hits = reduce(DataFrame.union, (materialize(scan(_if_few(block))) for block in blocks))
-    return hits.withColumn("similarity", 1 - F.col("distance") / 2).drop("distance") if cosine else hits
-
 
 def approximate_neighbors(queries: DataFrame, corpus: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
-    """``k`` near corpus vectors for each query, or all if there are fewer, for two sides of any size.
-
-    The corpus is filed in small cells around centres, and a query searches its nearest cells in
-    full. Their number is not fixed: it is what a sample of the queries needs to find ``recall`` of
-    its true neighbors. Centres too many to broadcast are searched by the same method.
-    """
+    """``k`` corpus vectors for each query, or all if there are fewer. About ``recall`` of them are its nearest."""
     # Ties go to the smallest id, so only the first k copies of a vector can be anyone's neighbor.
     corpus = top_k(corpus.withColumn("copy", F.xxhash64("vector")), ["copy"], ["id"], k)
-    return _search(spread(queries, "id"), materialize(corpus.select("id", "vector")), k, recall)
+    return _search(spread(queries, "id").select("id", "vector"), materialize(corpus.select("id", "vector")), k, recall)
 
 
 def neighbor_graph(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
     """Link every vector to ``k`` near others, ranked by distance to 6 decimals. Its own copies count."""
     hits = approximate_neighbors(vectors, vectors, k + 1, recall)
-    return _best(hits.where("query_id <> neighbor_id"), k, TIE_RESOLUTION)
+    return best_hits(hits.where("query_id <> neighbor_id"), k, TIE_RESOLUTION)
 
 
 def neighbor_vote(queries: DataFrame, examples: DataFrame, k: int, recall: float = 0.995) -> DataFrame:
@@ -86,63 +67,71 @@ def neighbor_vote(queries: DataFrame, examples: DataFrame, k: int, recall: float
 
 
 def _search(queries: DataFrame, corpus: DataFrame, k: int, recall: float) -> DataFrame:
+    few = collect_if_few(corpus)
+    if few is not None:
+        return search_small_corpus(queries, few, k)
     size = corpus.count()
-    if size <= BROADCAST_VECTORS:
-        return _scan_queries(queries, _if_few(corpus), k)
     k = min(k, size)
-    centres, filed = _file_in_cells(corpus, size, k, recall)
-    probes = _probes_needed(queries, centres, filed, k, recall)
-    return _search_cells(materialize(_with_cells(queries, centres, probes, recall)), filed, k)
-
+    centres = _place_centres(corpus, size, k, recall)
+    centres, filed = _dissolve_small_cells(centres, materialize(_file(corpus, centres, recall)), k, recall)
+    visits = _visits_needed(queries, centres, filed, k, recall)
+    logger.info("Among %d vectors, a recall of %s takes %d cells per query", size, recall, visits)
+    return _search_cells(materialize(_route(queries, centres, visits, recall)), filed, k)
+
+
+def _place_centres(corpus: DataFrame, size: int, k: int, recall: float) -> DataFrame:
+    """Sampled seeds follow the density of the data, and one k-means step makes their cells compact."""
+    share = 1 / max(CELL_VECTORS, 4 * k)
+    # Centres keep their seeds' ids, so a search among centres must sample them differently.
+    seeds = sample_by_key(corpus, "id", share, seed=size)
+    sample = sample_by_key(corpus, "id", share * SAMPLE_PER_CELL, seed=size)
+    if not 0 < seeds.count() <= size // k:
+        seeds = sample = corpus.orderBy("id").limit(1)
+    means = centroid_table(_file(sample, seeds, recall).withColumnRenamed("cell", "label"), "vector")
+    return materialize(means.selectExpr("label AS id", "centroid AS vector"))
 
-def _file_in_cells(corpus: DataFrame, size: int, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
-    """The centres, and the corpus with each vector's ``cell``. Every cell holds at least ``k`` vectors."""
 
-    def file(vectors: DataFrame, among: DataFrame) -> DataFrame:
-        return _with_cells(spread(vectors, "id"), among, 1, recall).selectExpr("id", "vector", "cells[0] AS cell")
+def _dissolve_small_cells(centres: DataFrame, filed: DataFrame, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Hand the vectors of cells with fewer than ``k`` to the others, so that any visit yields ``k`` hits."""
+    large = filed.groupBy("cell").count().where(F.col("count") >= k).select("cell")
+    if large.count() == centres.count():
+        return centres, filed
+    large = materialize(large)
+    centres = materialize(centres.join(large.toDF("id"), "id", "left_semi"))
+    moved = _file(materialize(lookup(filed, large, ["cell"], "left_anti").drop("cell")), centres, recall)
+    return centres, materialize(lookup(filed, large, ["cell"], "left_semi").unionByName(moved))
 
-    # Sampled seeds follow the density of the data, and one k-means step makes their cells compact.
-    density = 1 / max(CELL_VECTORS, 4 * k)
-    seeds, movers = (sample_by_key(corpus, "id", share, seed=size) for share in (density, SAMPLE_PER_CELL * density))
-    if not 0 < seeds.count() <= size // k:
-        seeds = movers = corpus.orderBy("id").limit(1)
-    means = centroid_table(file(movers, seeds).withColumnRenamed("cell", "label"), "vector")
-    centres = materialize(means.selectExpr("label AS id", "centroid AS vector"))
-    filed = materialize(file(corpus, centres))
 
-    full_cells = filed.groupBy("cell").count().where(F.col("count") >= k).select("cell")
-    if full_cells.count() == centres.count():
-        return centres, filed
-    full_cells = materialize(full_cells)
-    centres = materialize(centres.join(full_cells.toDF("id"), "id", "left_semi"))
-    moved = file(materialize(lookup(filed, full_cells, ["cell"], "left_anti").drop("cell")), centres)
-    return centres, materialize(lookup(filed, full_cells, ["cell"], "left_semi").unionByName(moved))
+def _file(vectors: DataFrame, centres: DataFrame, recall: float) -> DataFrame:
+    """Add ``cell``, the id of each vector's nearest centre."""
+    return _route(spread(vectors, "id"), centres, 1, recall).selectExpr("id", "vector", "cells[0] AS cell")
 
 
-def _with_cells(vectors: DataFrame, centres: DataFrame, count: int, recall: float) -> DataFrame:
+def _route(vectors: DataFrame, centres: DataFrame, count: int, recall: float) -> DataFrame:
     """Add ``cells``, the ids of each vector's ``count`` nearest centres."""
-    few = _if_few(centres)
+    few = collect_if_few(centres)
     if few is None:
-        hits = _search(vectors, centres, count, (2 + recall) / 3)
+        # Misses here add to those of the search above, so this one may have a third as many.
+        hits = _search(vectors, centres, count, recall=1 - (1 - recall) / 3)
         cells = hits.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("neighbor_id").alias("cells"))
         return vectors.join(cells, "id")
-    ids, targets = _by_id(few)
+    ids, targets = Block.of(few)
 
-    def route(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return points, ids[nearest(points, targets, count, resolution=0.0)[0]]
+    def with_cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return points, ids[nearest(points, targets, count, resolution=0)[0]]
 
-    return map_vectors(vectors, "vector", route, "vector array<double>, cells array<bigint>")
+    return map_vectors(vectors, "vector", with_cells, "vector array<double>, cells array<bigint>")
 
 
-def _probes_needed(queries: DataFrame, centres: DataFrame, filed: DataFrame, k: int, recall: float) -> int:
+def _visits_needed(queries: DataFrame, centres: DataFrame, filed: DataFrame, k: int, recall: float) -> int:
     """How many of its nearest cells a query must search, judged by an exact search for a sample."""
-    sample = materialize(sample_by_key(queries, "id", CALIBRATION_QUERIES / max(queries.count(), 1)))
-    # The sample's hits are bounded by its size, so they are broadcast to the corpus.
-    truth = F.broadcast(exact_neighbors(sample, filed, k, resolution=0).selectExpr("query_id", "neighbor_id AS id"))
+    sample = materialize(small_sample(queries, "id", CALIBRATION_QUERIES))
+    # At most k hits for each query of a bounded sample.
+    truth = F.broadcast(exact_neighbors(sample, filed, k).selectExpr("query_id", "neighbor_id AS id"))
     wanted = filed.join(truth, "id").selectExpr("query_id", "cell AS neighbor_id")
     reach = 64
     while True:
-        ranks = wanted.join(exact_neighbors(sample, centres, reach, resolution=0), ["query_id", "neighbor_id"], "left")
+        ranks = wanted.join(exact_neighbors(sample, centres, reach), ["query_id", "neighbor_id"], "left")
         needed = ranks.agg(F.percentile(F.coalesce("rank", F.lit(reach + 1)), recall)).first()[0] or 1
         if needed <= reach:
             return math.ceil(needed)
@@ -150,80 +139,24 @@ def _probes_needed(queries: DataFrame, centres: DataFrame, filed: DataFrame, k:
 
 
 def _search_cells(routed: DataFrame, filed: DataFrame, k: int) -> DataFrame:
-    """Compare each cell's visitors with its vectors. A crowded or popular cell is cut into tiles."""
-    visits = routed.select("id", "vector", F.explode("cells").alias("cell"))
-    rows = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("rows"))
-    columns = filed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_CORPUS).alias("columns"))
-    tiles = materialize(rows.join(columns, "cell"))
-
-    def in_tiles(side: DataFrame, own: str, other: str):
-        placed = lookup(side, tiles, ["cell"]).withColumn(own, F.pmod(F.xxhash64("id"), own))
-        placed = placed.withColumn(other, F.expr(f"explode(sequence(0L, `{other}` - 1))"))
-        return placed.select("cell", "rows", "columns", "id", "vector").groupBy("cell", "rows", "columns")
-
-    def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        if not len(visitors) or not len(members):
-            return pa.table({})
-        return pa.table(_hits(*_by_id(visitors), *_by_id(members), k))
+    """Compare each cell's visitors with its vectors.
 
-    tiled = in_tiles(visits, "rows", "columns").cogroup(in_tiles(filed, "columns", "rows"))
-    return _best(tiled.applyInArrow(search_tile, _HITS), k)
-
-
-def _scan_corpus(corpus: DataFrame, k: int, prepare: Callable, resolution: float, queries: pa.Table) -> DataFrame:
-    """Send a few queries to the corpus. A task keeps just the vectors that are still among the best."""
-    if not len(queries):
-        return _no_hits(corpus)
-    query_ids, points = _by_id(queries)
-    points = prepare(points)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, kept = query_ids[:0], points[:0]
-        for batch in filter(len, batches):
-            ids = np.concatenate([ids, batch["id"]])
-            order = np.argsort(ids)
-            ids, kept = ids[order], np.vstack([kept, prepare(to_matrix(batch["vector"]))])[order]
-            best = np.unique(nearest(points, kept, k, resolution)[0])
-            ids, kept = ids[best], kept[best]
-        if len(ids):
-            yield _hits(query_ids, points, ids, kept, k, resolution)
-
-    return _best(corpus.mapInArrow(search, _HITS), k, resolution)
-
-
-def _scan_queries(queries: DataFrame, corpus: pa.Table, k: int) -> DataFrame:
-    """Send a small corpus to the queries."""
-    if not len(corpus):
-        return _no_hits(queries)
-    ids, targets = _by_id(corpus)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hits(*_by_id(batch), ids, targets, k) for batch in filter(len, batches))
-
-    return _best(queries.select("id", "vector").mapInArrow(search, _HITS), k)
-
-
-def _if_few(vectors: DataFrame) -> pa.Table | None:
-    collected = vectors.select("id", "vector").limit(BROADCAST_VECTORS + 1).toArrow()
-    return collected if len(collected) <= BROADCAST_VECTORS else None
-
-
-def _by_id(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.asarray(vectors["id"], dtype=np.int64)
-    order = np.argsort(ids)
-    return ids[order], to_matrix(vectors["vector"])[order]
-
-
-def _hits(query_ids, points, ids, targets, k: int, resolution: float = 0) -> pa.RecordBatch:
-    positions, distances = nearest(points, targets, k, resolution)
-    columns = [np.repeat(query_ids, positions.shape[1]), ids[positions].ravel(), distances.ravel()]
-    return pa.record_batch(columns, names=["query_id", "neighbor_id", "distance"])
-
-
-def _no_hits(like: DataFrame) -> DataFrame:
-    return like.sparkSession.createDataFrame([], f"{_HITS}, rank int")
-
-
-def _best(hits: DataFrame, k: int, resolution: float = 0) -> DataFrame:
-    keyed = hits.withColumn("step", F.rint(F.col("distance") / resolution) if resolution else F.col("distance"))
-    return top_k(keyed, ["query_id"], ["step", "neighbor_id"], k).drop("step")
+    A popular or crowded cell is cut into tiles: each side is dealt into parts of its own, and repeated
+    for every part of the other side.
+    """
+    visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
+    query_parts = visitors.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_parts"))
+    corpus_parts = filed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_CORPUS).alias("corpus_parts"))
+    parts = materialize(query_parts.join(corpus_parts, "cell"))
+
+    def in_tiles(vectors: DataFrame, side: str, other_side: str) -> GroupedData:
+        dealt = F.pmod(F.xxhash64("id"), f"{side}_parts").alias(f"{side}_part")
+        repeated = F.expr(f"explode(sequence(0L, {other_side}_parts - 1)) AS {other_side}_part")
+        placed = lookup(vectors, parts, ["cell"]).select("cell", "id", "vector", dealt, repeated)
+        return placed.groupBy("cell", "query_part", "corpus_part")
+
+    def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
+        return pa.table(Block.of(queries).hits_in(Block.of(members), k) if queries and members else {})
+
+    tiles = in_tiles(visitors, "query", "corpus").cogroup(in_tiles(filed, "corpus", "query"))
+    return best_hits(tiles.applyInArrow(search_tile, HIT_SCHEMA), k)

@@ -1,5 +1,6 @@
 -- Rules from a frequent set less one product to that product.
-WITH RECURSIVE held AS (SELECT DISTINCT basket_id AS basket, product_id AS item FROM basket_lines WHERE product_id IS NOT NULL),
+WITH RECURSIVE
+held AS (SELECT DISTINCT basket_id AS basket, product_id AS item FROM basket_lines WHERE product_id IS NOT NULL),
 common AS (
     SELECT *, (SELECT count(DISTINCT basket) FROM held) AS total, count(*) OVER (PARTITION BY item) AS baskets FROM held
 ),

@@ -39,7 +39,8 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the pair rules of the training baskets still hold in the held-out ones."""
     lines = _till_lines(spark, data_dir)
     train = Baskets.from_lines(lines.where(~is_held_out("basket")), min_support=0.001, min_baskets=5)
-    rules = train.pair_rules(min_confidence=0.3).selectExpr("antecedent", "consequent", "confidence AS train_confidence")
+    rules = train.pair_rules(min_confidence=0.3)
+    rules = rules.selectExpr("antecedent", "consequent", "confidence AS train_confidence")
     tried = try_rules(rules, lines.where(is_held_out("basket")).select("basket", "item"))
     return tried.withColumn("test_confidence", F.try_divide("hits", "fired"))
 
@@ -56,7 +57,12 @@ def basket_recommendations(spark: SparkSession, data_dir: str, output_dir: str |
     rules = StoredTable(folder / "rules").replace(baskets.pair_rules(min_confidence=0.1).where("lift > 1"))
     on_sale = materialize(rules.join(catalogue, "consequent", "left_semi"))
     suggestions = lookup(baskets.suggest(on_sale, count=3), catalogue, ["consequent"]).selectExpr(
-        "basket AS basket_id", "rank", "consequent AS product_id", "product_name", "antecedent AS because_of", "confidence"
+        "basket AS basket_id",
+        "rank",
+        "consequent AS product_id",
+        "product_name",
+        "antecedent AS because_of",
+        "confidence",
     )
     return StoredTable(folder / "suggestions").replace(suggestions)
 

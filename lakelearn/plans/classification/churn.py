@@ -14,6 +14,9 @@ from lakelearn.sources.stored import StoredTable, Versions
 from lakelearn.sources.tables import MEMBER_MEASURES, MEMBERS
 from lakelearn.sources.workspace import materialize, output_folder
 
+_CANDIDATES = "method string, roc_auc double, chosen boolean"
+_SCORES = "member_id bigint, split string, method string, probability double, predicted int"
+
 
 def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every member a chance of leaving, by a regularized logistic regression on the training split.
@@ -82,12 +85,10 @@ def churn_train_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "churn_train_and_score")
     train = members_with_churn_split(spark, data_dir).where("split = 'train'")
     candidates = validate_methods(train, "member_id", MEMBER_MEASURES, "churned")
-    chosen = next(iter(candidates))
-    fitted = fit_binary(train, "member_id", MEMBER_MEASURES, "churned", [chosen])
+    fitted = fit_binary(train, "member_id", MEMBER_MEASURES, "churned", [c.method for c in candidates if c.chosen])
     if not fitted:
-        return small_table(spark, [], "member_id bigint, split string, method string, probability double, predicted int")
-    rows = [(method, score, method == chosen) for method, score in candidates.items()]
-    StoredTable(folder / "candidates").replace(small_table(spark, rows, "method string, roc_auc double, chosen boolean"))
+        return small_table(spark, [], _SCORES)
+    StoredTable(folder / "candidates").replace(small_table(spark, candidates, _CANDIDATES))
     Versions(folder / "model").commit(fitted[0].save)
     return score_members(spark, data_dir, folder.path)
 

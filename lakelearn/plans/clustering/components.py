@@ -17,6 +17,8 @@ from lakelearn.sources.workspace import output_folder
 COMPONENTS = 8
 SEGMENTS = 12
 
+_LOADINGS = "component int, dim int, loading double, variance double, variance_share double"
+
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loadings of the eight directions of greatest variance, with the variance each explains.
@@ -31,7 +33,7 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
             for number, (component, variance) in enumerate(zip(pca.components, pca.variances), start=1)
             for dim, loading in enumerate(component, start=1)
         ]
-    return small_table(spark, loadings, "component int, dim int, loading double, variance double, variance_share double")
+    return small_table(spark, loadings, _LOADINGS)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

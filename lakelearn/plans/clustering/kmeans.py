@@ -39,7 +39,8 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
             centres, sizes = refine_centres(batches, np.array([probe.features for probe in probes]), WARM_START_STEPS)
         refined = zip((probe.probe_id for probe in probes), centres, sizes)
     table = small_table(spark, refined, "probe_id bigint, centre array<double>, n bigint")
-    return table.selectExpr("*", "posexplode(centre)").selectExpr("probe_id", "pos + 1 AS dim", "col AS coordinate", "n")
+    coordinates = table.selectExpr("*", "posexplode(centre)")
+    return coordinates.selectExpr("probe_id", "pos + 1 AS dim", "col AS coordinate", "n")
 
 
 def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ judged AS (
 ),
 classes AS (SELECT model_name, actual AS class_name FROM judged UNION SELECT model_name, predicted FROM judged),
 cells AS (
-    SELECT model_name, a.class_name AS actual, p.class_name AS predicted FROM classes a JOIN classes p USING (model_name)
+    SELECT model_name, a.class_name AS actual, p.class_name AS predicted
+    FROM classes a JOIN classes p USING (model_name)
 )
 SELECT model_name, actual, predicted, coalesce(counted, 0) AS n,
        coalesce(counted, 0) / sum(counted) OVER (PARTITION BY model_name, actual) AS share

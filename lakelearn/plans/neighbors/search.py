@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelearn.functions.vectors import has_direction
+from lakelearn.operators.exact_search import most_similar
 from lakelearn.operators.text_search import similar_texts, unit_vectors
-from lakelearn.operators.vector_search import exact_neighbors, neighbor_graph, neighbor_vote
+from lakelearn.operators.vector_search import neighbor_graph, neighbor_vote
 from lakelearn.sources.tables import TICKETS
 from lakelearn.sources.vectors import valid_probes, valid_vectors
 from lakelearn.sources.workspace import materialize
@@ -14,20 +15,20 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the ten vectors with the highest cosine ``similarity`` to each probe."""
     probes = valid_probes(spark, data_dir).selectExpr("probe_id AS id", "features AS vector")
     vectors = _vectors(spark, data_dir)
-    hits = exact_neighbors(probes.where(has_direction("vector")), vectors.where(has_direction("vector")), 10, cosine=True)
+    hits = most_similar(probes.where(has_direction("vector")), vectors.where(has_direction("vector")), k=10)
     return hits.selectExpr("query_id AS probe_id", "rank", "neighbor_id AS vector_id", "similarity")
 
 
 def neighbor_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every vector to five others that are, with few exceptions, its nearest."""
-    links = neighbor_graph(_vectors(spark, data_dir).drop("label"), k=5)
+    links = neighbor_graph(_vectors(spark, data_dir), k=5)
     return links.selectExpr("query_id AS vector_id", "rank", "neighbor_id", "distance")
 
 
 def neighbor_vote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every unlabelled vector by the vote of about its fifteen nearest labelled vectors."""
     vectors = _vectors(spark, data_dir)
-    votes = neighbor_vote(vectors.where("label IS NULL").drop("label"), vectors.where("label IS NOT NULL"), k=15)
+    votes = neighbor_vote(vectors.where("label IS NULL"), vectors.where("label IS NOT NULL"), k=15)
     return votes.withColumnRenamed("query_id", "vector_id")
 
 

@@ -13,7 +13,9 @@ lines AS (
 ),
 fitted AS (
     SELECT *, sqrt(avg(pow(quantity - expected, 2)) OVER (PARTITION BY category)) AS s
-    FROM (SELECT *, mean_quantity + slope * (discount - mean_discount) AS expected FROM sales JOIN lines USING (category))
+    FROM (
+        SELECT *, mean_quantity + slope * (discount - mean_discount) AS expected FROM sales JOIN lines USING (category)
+    )
 )
 SELECT basket_id, line_no, category, quantity, expected, (quantity - expected) / s AS z
 FROM fitted

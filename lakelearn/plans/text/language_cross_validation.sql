@@ -1,5 +1,7 @@
 -- Accuracy and macro F1 of each fold, with a model counted separately for it.
-WITH examples AS (SELECT doc_id AS id, lang AS label, text, (doc_id % 5 + 5) % 5 AS fold FROM documents WHERE lang IS NOT NULL),
+WITH examples AS (
+    SELECT doc_id AS id, lang AS label, text, (doc_id % 5 + 5) % 5 AS fold FROM documents WHERE lang IS NOT NULL
+),
 test AS (SELECT fold AS trial, id FROM examples),
 train AS (SELECT trial, id FROM examples JOIN (SELECT DISTINCT trial FROM test) ON trial <> fold),
 terms AS (

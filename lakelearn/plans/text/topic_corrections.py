@@ -44,11 +44,15 @@ class CorrectableCounts:
     def add_tickets(self, tickets: DataFrame) -> None:
         """Count the labelled tickets that are new, under their own topics."""
         version = self.counts.versions.next_version()
-        labelled = tickets.where("topic IS NOT NULL").select("ticket_id", "body", "topic").distinct()
-        new = materialize(labelled.join(self.labels.read(version), "ticket_id", "left_anti"))
-        added = materialize(_count_tokens(new.withColumn("sign", F.lit(1))))
-        never = F.lit(None).cast("timestamp_ntz").alias("corrected_at"), F.lit(None).cast("long").alias("correction_id")
-        self.labels.upsert(new.select("ticket_id", "topic", *never), version)
+        new = tickets.where("topic IS NOT NULL").select("ticket_id", "body", "topic")
+        if version:
+            # Finding the new ids first keeps the bodies of counted tickets out of the shuffle.
+            counted = self.labels.read(before=version)
+            new_ids = new.select("ticket_id").distinct().join(counted, "ticket_id", "left_anti")
+            new = lookup(new, materialize(new_ids), ["ticket_id"], "left_semi")
+        added = materialize(_count_tokens(new.distinct().withColumn("sign", F.lit(1))))
+        uncorrected = "CAST(NULL AS timestamp_ntz) AS corrected_at", "bigint(NULL) AS correction_id"
+        self.labels.upsert(new.drop("body").distinct().selectExpr("*", *uncorrected), version)
         self.uncorrected.add(added, version)
         self.counts.add(added, version)
 
@@ -61,7 +65,7 @@ class CorrectableCounts:
         corrections = corrections.unionByName(self.set_aside.read())
         wanted = materialize(latest(corrections, "ticket_id", ["corrected_at", "correction_id"], "topic"))
         bodies = lookup(tickets.select("ticket_id", "body"), wanted, ["ticket_id"]).distinct()
-        counted = self.labels.read(version).selectExpr(
+        counted = self.labels.read(before=version).selectExpr(
             "ticket_id", "topic AS counted_as", "struct(corrected_at, correction_id) AS applied"
         )
         known = materialize(bodies.join(counted, "ticket_id", "left"))

@@ -21,8 +21,8 @@ def smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tickets = TICKETS.read_distinct(spark, data_dir, "member_id", "body", "topic")
     fold = fold_of(F.coalesce("member_id", "ticket_id"))
-    trials = _count_correct(cross_validate(tickets, "ticket_id", "body", "topic", fold, SMOOTHING_VALUES), "alpha", "fold")
-    results = collect_bounded(trials, len(SMOOTHING_VALUES) * FOLDS, "trials")
+    predictions = cross_validate(tickets, "ticket_id", "body", "topic", fold, SMOOTHING_VALUES)
+    results = collect_bounded(_count_correct(predictions, "alpha", "fold"), len(SMOOTHING_VALUES) * FOLDS, "trials")
     best = max(SMOOTHING_VALUES, key=lambda alpha: sum(row.correct for row in results if row.alpha == alpha))
     schema = "alpha double, fold int, n_test bigint, correct bigint, best boolean"
     return small_table(spark, [(*row, row.alpha == best) for row in results], schema)
@@ -59,6 +59,7 @@ def topic_tf_idf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _month_number(time: Column) -> Column:
+    """The month's first day, counted from 1970."""
     return F.unix_date(F.trunc(time.cast("date"), "month"))
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One application runs one job. A class loader per session would only slow down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """The shared folder, named by ``spark.checkpoint.dir``, for intermediate tables and default outputs."""
 
+import logging
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelearn.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read them from there.
@@ -24,7 +27,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     """Where a job keeps its tables: ``output_dir``, or else a new folder for this one run."""
     if output_dir is not None:
         return Folder(spark, str(output_dir))
-    return _application_folder(spark) / f"{job}-{uuid.uuid4().hex[:12]}"
+    folder = _application_folder(spark) / f"{job}-{uuid.uuid4().hex[:12]}"
+    logger.info("%s was given no output folder, and starts afresh in %s", job, folder.path)
+    return folder
 
 
 def _application_folder(spark: SparkSession) -> Folder:

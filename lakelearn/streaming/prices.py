@@ -26,7 +26,8 @@ def stream_price_scaler(spark: SparkSession, data_dir: str, output_dir: str | No
     late_lines = StoredTable(folder / "late_lines")
 
     def absorb(lines: DataFrame, batch: int) -> None:
-        lines = materialize(lines.withColumn("late", F.expr(f"received_at > sold_at + INTERVAL {LATE_AFTER_HOURS} HOURS")))
+        late = F.expr(f"received_at > sold_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
+        lines = materialize(lines.withColumn("late", late))
         late_lines.append(lines.where("late").drop("late"), batch)
         statistics.upsert(_merged(_weekly_moments(lines), statistics.read(before=batch)), batch)
 

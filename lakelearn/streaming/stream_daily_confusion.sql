@@ -1,7 +1,10 @@
 -- Each model's daily answers against the first verdict within a week.
-WITH matched AS (
+WITH answers AS (
+    SELECT DISTINCT request_id, model_name, served_at, predicted FROM prediction_log WHERE predicted IS NOT NULL
+),
+matched AS (
     SELECT model_name, served_at::DATE AS served_day, coalesce(actual, 'unjudged') AS actual, predicted
-    FROM (SELECT DISTINCT request_id, model_name, served_at, predicted FROM prediction_log WHERE predicted IS NOT NULL) p
+    FROM answers p
     LEFT JOIN outcomes o
         ON o.request_id = p.request_id AND o.actual IS NOT NULL
         AND observed_at BETWEEN served_at AND served_at + INTERVAL 168 HOUR

@@ -12,7 +12,8 @@ from tests.support import ALL_TABLES, write_table
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, which must make no difference to any result.
         "spark.sql.session.timeZone": "America/New_York",
     }

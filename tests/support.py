@@ -86,6 +86,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def plain_tokens(text: str | None) -> list[str]:
+    return "".join(character if character.isalpha() else " " for character in (text or "").lower()).split()
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.array([((right - point) ** 2).sum(axis=1) for point in left])
 
@@ -116,8 +120,9 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    return exact, [repr(np.round(value, 8) + 0.0) for value in row if isinstance(value, (float, list))]
+    values = [item for value in row for item in (value if isinstance(value, list) else [value])]
+    exact = [repr(value) for value in values if not isinstance(value, float)]
+    return exact, [value for value in values if isinstance(value, float)]
 
 
 def _close(left, right) -> bool:

@@ -79,7 +79,8 @@ def test_ridge_coefficients_solve_the_augmented_least_squares_problem(spark, dat
 
 
 def test_ridge_of_one_member_is_that_members_spend(spark, tmp_path):
-    result = spend_ridge_regression(spark, write_table(tmp_path, MEMBERS, [{"member_id": 1, "age": 3, "next_spend": 7.0}]))
+    data_dir = write_table(tmp_path, MEMBERS, [{"member_id": 1, "age": 3, "next_spend": 7.0}])
+    result = spend_ridge_regression(spark, data_dir)
     assert set(result.collect()) == {("intercept", 7.0, None), *((name, 0.0, None) for name in MEASURES)}
 
 
@@ -104,12 +105,15 @@ def test_cross_validation_scores_every_member_out_of_fold(spark, sample_dir, tmp
     for _, rows in result.groupby("method"):
         assert list(rows.index) == list(members.index) and roc_auc(rows.probability, rows.churned) >= 0.72
     areas = {key: roc_auc(rows.probability, rows.churned) for key, rows in result.groupby(["method", "fold"])}
-    assert {(row.method, row.fold): row.roc_auc for row in stored(spark, tmp_path, "fold_scores")} == pytest.approx(areas)
+    written = {(row.method, row.fold): row.roc_auc for row in stored(spark, tmp_path, "fold_scores")}
+    assert written == pytest.approx(areas)
 
 
 def test_a_folds_labels_do_not_reach_its_own_probabilities(spark, awkward_dir, tmp_path):
-    rows = read_rows(awkward_dir, MEMBERS)
-    flipped = [{**r, "churned": 1 - r["churned"]} if r["member_id"] % 5 == 2 and r["churned"] in (0, 1) else r for r in rows]
+    flipped = read_rows(awkward_dir, MEMBERS)
+    for row in flipped:
+        if row["member_id"] % 5 == 2 and row["churned"] in (0, 1):
+            row["churned"] = 1 - row["churned"]
     first, second = (
         classifier_cross_validation(spark, folder).where("fold = 2").toPandas().sort_values(["method", "member_id"])
         for folder in (awkward_dir, write_table(tmp_path, MEMBERS, flipped))
@@ -217,7 +221,8 @@ def test_quartiles_are_present_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_feature_positions_describe_the_arrays(spark, awkward_dir, tmp_path):
-    features = np.stack(member_feature_matrix(spark, awkward_dir, tmp_path).where("split = 'train'").toPandas().features)
+    train = member_feature_matrix(spark, awkward_dir, tmp_path).where("split = 'train'")
+    features = np.stack(train.toPandas().features)
     positions = sorted(stored(spark, tmp_path, "positions"))
     assert [row.name for row in positions[:8]] == [*MEASURES, "fee_rate", "tier="]
     np.testing.assert_allclose(features.mean(axis=0), [row.share or 0 for row in positions], atol=1e-12)

@@ -1,6 +1,5 @@
 """Clusterings and principal components, held to brute-force NumPy versions."""
 
-import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +10,7 @@ from lakelearn.plans.clustering.components import pca_projection, principal_comp
 from lakelearn.plans.clustering.kmeans import cluster_count_search, kmeans_clusters, kmeans_warm_start, label_silhouette
 from lakelearn.plans.clustering.themes import ticket_clusters
 from lakelearn.sources.tables import EMBEDDINGS, FEATURE_VECTORS, PROBE_VECTORS, TICKETS
-from tests.support import START, read_rows, read_vectors, squared_distances, stored, write_table
+from tests.support import START, plain_tokens, read_rows, read_vectors, squared_distances, stored, write_table
 
 
 def by_id(result, key: str) -> pd.DataFrame:
@@ -137,10 +136,11 @@ def test_segments_are_settled_clusters_of_the_standardized_projection(spark, dat
     np.testing.assert_allclose(good.distance, distances_to_own_mean(projected, good.segment.values), atol=1e-9)
     assert good.distance.sum() <= 0.4 * (projected**2).sum()
 
+    features = {row["vector_id"]: row["features"] for row in read_rows(data_dir, FEATURE_VECTORS)}
     faults = {
-        row["vector_id"]: "missing" if row["features"] is None else ["bad_length", "bad_value"][len(row["features"]) == 32]
-        for row in read_rows(data_dir, FEATURE_VECTORS)
-        if row["vector_id"] not in rows.index
+        vector_id: "missing" if vector is None else "bad_value" if len(vector) == 32 else "bad_length"
+        for vector_id, vector in features.items()
+        if vector_id not in rows.index
     }
     assert bad.status.to_dict() == faults and bad.segment.isna().all() and bad.distance.isna().all()
     assert {row.vector_id: row.status for row in stored(spark, tmp_path, "quarantine")} == faults
@@ -149,8 +149,8 @@ def test_segments_are_settled_clusters_of_the_standardized_projection(spark, dat
 
 
 def test_ticket_clusters_depend_on_token_counts_alone(spark, data_dir, tmp_path):
-    tickets = pd.DataFrame(read_rows(data_dir, TICKETS)).drop_duplicates("ticket_id").set_index("ticket_id").sort_index()
-    bags = tickets.body.fillna("").map(lambda body: " ".join(sorted(re.findall(r"[^\W\d_]+", body.lower()))))
+    tickets = pd.DataFrame(read_rows(data_dir, TICKETS)).drop_duplicates("ticket_id").set_index("ticket_id")
+    bags = tickets.body.sort_index().map(lambda body: " ".join(sorted(plain_tokens(body))))
     clusters = by_id(ticket_clusters(spark, data_dir, tmp_path / "out"), "ticket_id").cluster
     assert list(clusters.isna()) == list(bags == "") and set(clusters.dropna()) <= set(range(20))
     assert clusters.groupby(bags).nunique().max() == 1

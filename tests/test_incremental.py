@@ -56,7 +56,7 @@ def stopped_before_commit_of(table: str):
         ("topic_model_merge", [TICKETS, TOPIC_CORRECTIONS], "counts"),
     ],
 )
-def test_loads_stops_and_reruns_do_not_change_the_result(spark, awkward_dir, tmp_path, monkeypatch, name, inputs, last_table):
+def test_loads_stops_and_reruns_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name, inputs, last_table):
     monkeypatch.setattr(pairs, "SHORT_BASKET_ITEMS", 5)
     job, data_dir, output_dir = JOBS[name], tmp_path / "data", tmp_path / "output"
 
@@ -88,7 +88,8 @@ def test_a_backlog_is_taken_in_batches_and_late_lines_are_set_aside_once(spark,
 
 
 def test_daily_report_takes_loads_that_hold_only_new_rows(spark, awkward_dir, tmp_path):
-    job, predictions, outcomes = JOBS["daily_model_report"], *(read_rows(awkward_dir, t) for t in (PREDICTION_LOG, OUTCOMES))
+    job = JOBS["daily_model_report"]
+    predictions, outcomes = read_rows(awkward_dir, PREDICTION_LOG), read_rows(awkward_dir, OUTCOMES)
     for number, load in enumerate([([], outcomes[::2]), (predictions, []), ([], []), ([], outcomes[1::2])]):
         write_table(tmp_path / str(number), PREDICTION_LOG, load[0])
         result = job(spark, write_table(tmp_path / str(number), OUTCOMES, load[1]), tmp_path / "output")
@@ -96,7 +97,8 @@ def test_daily_report_takes_loads_that_hold_only_new_rows(spark, awkward_dir, tm
 
 
 def test_vector_scoring_resumes_and_quarantines_once(spark, awkward_dir, tmp_path):
-    rows, output_dir = sorted(read_rows(awkward_dir, FEATURE_VECTORS), key=lambda r: r["label"] is None), tmp_path / "out"
+    rows = sorted(read_rows(awkward_dir, FEATURE_VECTORS), key=lambda row: row["label"] is None)
+    output_dir = tmp_path / "output"
     stream_vector_scoring(spark, deliver(tmp_path, FEATURE_VECTORS, rows[:-30]), output_dir)
     with stopped_before_commit_of("quarantine"):
         stream_vector_scoring(spark, deliver(tmp_path, FEATURE_VECTORS, rows[-30:]), output_dir)
@@ -127,7 +129,8 @@ def test_merged_counts_are_stored_and_unknown_tickets_set_aside(spark, awkward_d
     counts = CorrectableCounts(Folder(spark, str(tmp_path))).counts.read()
     assert_same_rows(counts.collect(), [(row.topic, row.token, row.n_after) for row in changes if row.n_after])
     known = {row["ticket_id"] for row in read_rows(awkward_dir, TICKETS)}
-    unknown = {row["correction_id"] for row in read_rows(awkward_dir, TOPIC_CORRECTIONS) if row["ticket_id"] not in known}
+    corrections = read_rows(awkward_dir, TOPIC_CORRECTIONS)
+    unknown = {row["correction_id"] for row in corrections if row["ticket_id"] not in known}
     assert sorted(row.correction_id for row in stored(spark, tmp_path, "unknown_ticket_corrections")) == sorted(unknown)
 
 
@@ -138,7 +141,7 @@ def test_topic_model_is_replaced_only_by_a_complete_one(spark, awkward_dir, tmp_
         topic_model_build(spark, other_dir, tmp_path)
     assert_same_rows(stored(spark, tmp_path, "model"), first)
     topic_model_build(spark, other_dir, tmp_path)
-    assert sorted((row.topic, row.token) for row in stored(spark, tmp_path, "model")) == [("refund", ""), ("refund", "ka")]
+    assert sorted(row[:2] for row in stored(spark, tmp_path, "model")) == [("refund", ""), ("refund", "ka")]
 
 
 def test_scoring_replaces_its_own_days_and_keeps_the_others(spark, tmp_path):

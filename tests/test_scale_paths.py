@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelearn.catalog import JOBS
-from lakelearn.operators import batches, joins, pairs, sizing
+from lakelearn.operators import array_sums, batches, itemsets, joins, pairs, sizing
 from lakelearn.operators.baskets import Baskets
 from lakelearn.operators.ordering import top_k, with_position, with_running_totals
 from lakelearn.sources.workspace import materialize
@@ -93,17 +93,25 @@ def test_summaries_merge_in_a_tree(spark, monkeypatch, many_partitions):
             np.testing.assert_array_equal(source.sum(lambda matrix: [matrix.sum(axis=0)]), [[124_750, 500]])
 
 
-@pytest.mark.parametrize("short_items", [3, 256])
-def test_itemsets_equal_those_from_enumerating_all_subsets(spark, monkeypatch, short_items):
+@pytest.mark.parametrize("short_items, task_cells", [(3, 20), (256, 0), (256, 10_000)])
+def test_itemsets_equal_those_from_enumerating_all_subsets(spark, monkeypatch, short_items, task_cells):
+    monkeypatch.setattr(itemsets, "TASK_CELLS", task_cells)
     monkeypatch.setattr(pairs, "SHORT_BASKET_ITEMS", short_items)
     rng = random.Random(0)
-    baskets = [sorted({int(rng.expovariate(0.3)) for _ in range(rng.choice([2, 2, 3, 3, 9]))}) for _ in range(150)]
+    baskets = [sorted({str(int(rng.expovariate(0.3))) for _ in range(rng.choice([2, 2, 3, 3, 9]))}) for _ in range(150)]
     subsets = Counter(s for items in baskets for n in range(len(items)) for s in itertools.combinations(items, n + 1))
-    lines = spark.createDataFrame([(i, item) for i, items in enumerate(baskets) for item in items], "basket long, item long")
+    lines = spark.createDataFrame(enumerate(baskets), "basket long, items array<string>")
+    lines = lines.withColumn("item", F.explode("items"))
     found = Baskets.from_lines(lines, min_support=0.04).itemsets().collect()
     assert {tuple(row.itemset): row.baskets for row in found} == {s: n for s, n in subsets.items() if n >= 6}
 
 
+@pytest.mark.parametrize("name", ["topic_model_build", "topic_batch_scoring", "smoothing_search"])
+def test_many_classes_are_summed_in_blocks(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(array_sums, "MAX_SUMS", 5)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", ["store_pair_rules", "brand_pair_rules", "stream_pair_counts"])
 def test_long_baskets_count_in_full(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(pairs, "SHORT_BASKET_ITEMS", 4)

@@ -1,7 +1,6 @@
 """Neighbor searches, held to a comparison of all pairs."""
 
 import math
-import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakelearn.functions.matrices import nearest
-from lakelearn.operators import text_search, vector_search
+from lakelearn.operators import exact_search, text_search, vector_search
 from lakelearn.plans.neighbors.search import (
     nearest_neighbors,
     neighbor_graph_approx,
@@ -23,6 +22,7 @@ from tests.support import (
     START,
     assert_matches_sql,
     assert_same_rows,
+    plain_tokens,
     read_rows,
     read_vectors,
     squared_distances,
@@ -39,7 +39,7 @@ def limits(request, monkeypatch):
         "cells of cells": {"BROADCAST_VECTORS": 24, "CELL_VECTORS": 8, "CALIBRATION_QUERIES": 18},
     }
     for name, value in shrunk[request.param].items():
-        monkeypatch.setattr(vector_search, name, value)
+        monkeypatch.setattr(exact_search if name == "BROADCAST_VECTORS" else vector_search, name, value)
 
 
 @settings(deadline=None, database=None)
@@ -56,7 +56,7 @@ def test_nearest_agrees_with_sorting_all_distances(seed, k, offset, scale):
 
 
 def test_exact_search_takes_many_probes_in_blocks(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(vector_search, "BROADCAST_VECTORS", 8)
+    monkeypatch.setattr(exact_search, "BROADCAST_VECTORS", 8)
     assert_matches_sql(nearest_neighbors(spark, awkward_dir), nearest_neighbors, awkward_dir)
 
 
@@ -75,7 +75,8 @@ def test_graph_links_every_vector_to_about_its_five_nearest(spark, data_dir, lim
     distances = squared_distances(points, points) + np.diag(np.full(len(points), np.inf))
     links = neighbor_graph_approx(spark, data_dir).toPandas().sort_values(["vector_id", "rank"])
     sources, targets = rows.index.get_indexer(links.vector_id), rows.index.get_indexer(links.neighbor_id)
-    assert list(links["rank"]) == [1, 2, 3, 4, 5] * len(rows) and not links.duplicated(["vector_id", "neighbor_id"]).any()
+    assert list(links["rank"]) == [1, 2, 3, 4, 5] * len(rows)
+    assert not links.duplicated(["vector_id", "neighbor_id"]).any()
     np.testing.assert_allclose(links.distance, distances[sources, targets], atol=1e-10)
     assert links.round(6).sort_values(["vector_id", "distance", "neighbor_id"]).index.equals(links.index)
     assert np.mean(links.distance <= np.sort(distances)[sources, 4] + 1e-9) >= 0.9
@@ -104,7 +105,7 @@ def test_similar_tickets_have_true_cosines_near_the_best(spark, data_dir, monkey
         monkeypatch.setattr(text_search, "FIRST_BUDGET", 1)
         monkeypatch.setattr(text_search, "FIRST_SHORTLIST", 1)
     tickets = pd.DataFrame(read_rows(data_dir, TICKETS)).drop_duplicates("ticket_id").set_index("ticket_id")
-    bags = [Counter(re.findall(r"[^\W\d_]+", body.lower())) for body in tickets.body.fillna("")]
+    bags = [Counter(plain_tokens(body)) for body in tickets.body]
     holders = Counter(token for bag in bags for token in bag)
     columns, weights = {token: i for i, token in enumerate(holders)}, np.zeros((len(bags), len(holders)))
     for row, bag in zip(weights, bags):
