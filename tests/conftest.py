@@ -5,6 +5,7 @@ import pytest
 
 from lakelearn.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.runs import Runs
 from tests.support import ALL_TABLES, write_table
 
 
@@ -12,17 +13,25 @@ from tests.support import ALL_TABLES, write_table
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, which must make no difference to any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def runs(spark, tmp_path_factory, request) -> Runs:
+    """For tests of a job as it stands. Those that change a limit or a setting call the job themselves."""
+    users = sum("runs" in test.fixturenames for test in request.session.items)
+    return Runs(spark, tmp_path_factory.mktemp("runs"), ahead=users > 50)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

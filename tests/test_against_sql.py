@@ -9,13 +9,13 @@ WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+def test_job_matches_its_sql(runs, data_dir, name):
+    assert_matches_sql(runs.result(JOBS[name], data_dir), JOBS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"robust_scaler_approx"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_empty_tables_give_no_rows(runs, empty_dir, name):
+    result = runs.result(JOBS[name], empty_dir)
     if name in WITH_SQL:
         assert_matches_sql(result, JOBS[name], empty_dir)
     else:

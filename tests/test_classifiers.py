@@ -51,29 +51,29 @@ def by_member(result) -> pd.DataFrame:
     return result.toPandas().set_index("member_id").sort_index()
 
 
-def test_logistic_probabilities_are_those_of_the_optimum(spark, data_dir):
-    members, result = read_members(data_dir), by_member(churn_logistic(spark, data_dir))
+def test_logistic_probabilities_are_those_of_the_optimum(runs, data_dir):
+    members, result = read_members(data_dir), by_member(runs.result(churn_logistic, data_dir))
     design, weights = descend_log_loss(members)
     assert list(result.split) == list(members.split)
     np.testing.assert_allclose(result.probability, 1 / (1 + np.exp(-design @ weights)), atol=1e-10)
 
 
-def test_importance_is_the_held_out_loss_from_blanking_a_measure(spark, data_dir):
+def test_importance_is_the_held_out_loss_from_blanking_a_measure(runs, data_dir):
     members = read_members(data_dir)
     (design, weights), test = descend_log_loss(members), (members.split == "test").values
     areas = [roc_auc((design[test] * weights * kept).sum(axis=1), members.churned[test]) for kept in 1 - np.eye(7)]
-    result = churn_feature_importance(spark, data_dir).toPandas().set_index("measure").loc[MEASURES]
+    result = runs.result(churn_feature_importance, data_dir).toPandas().set_index("measure").loc[MEASURES]
     expected = np.column_stack([weights[:6], areas[:6], areas[6] - np.array(areas[:6])])
     np.testing.assert_allclose(result, expected, atol=1e-9)
 
 
-def test_ridge_coefficients_solve_the_augmented_least_squares_problem(spark, data_dir):
+def test_ridge_coefficients_solve_the_augmented_least_squares_problem(runs, data_dir):
     members = read_members(data_dir).dropna(subset="next_spend")
     train, spend = members.index % 5 != 0, members.next_spend.values
     design = design_matrix(members, train)
     penalty = np.sqrt(0.1 * train.sum()) * np.eye(7)[:6]
     weights = np.linalg.lstsq(np.vstack([design[train], penalty]), np.append(spend[train], np.zeros(6)))[0]
-    result = spend_ridge_regression(spark, data_dir).toPandas().set_index("term").loc[[*MEASURES, "intercept"]]
+    result = runs.result(spend_ridge_regression, data_dir).toPandas().set_index("term").loc[[*MEASURES, "intercept"]]
     np.testing.assert_allclose(result.coefficient, weights, rtol=0, atol=1e-9)
     np.testing.assert_allclose(result.test_rmse, np.sqrt(np.mean((design @ weights - spend)[~train] ** 2)))
 
@@ -84,11 +84,12 @@ def test_ridge_of_one_member_is_that_members_spend(spark, tmp_path):
     assert set(result.collect()) == {("intercept", 7.0, None), *((name, 0.0, None) for name in MEASURES)}
 
 
-def test_tree_leaves_are_the_written_conditions(spark, data_dir, tmp_path):
-    members, result = read_members(data_dir), by_member(churn_decision_tree(spark, data_dir, tmp_path))
+def test_tree_leaves_are_the_written_conditions(spark, runs, data_dir):
+    output_dir = runs.output_dir(churn_decision_tree, data_dir)
+    members, result = read_members(data_dir), by_member(runs.result(churn_decision_tree, data_dir))
     train, test = members.split == "train", members.split == "test"
     filled = members[MEASURES].fillna(members[MEASURES][train].mean()).fillna(0)
-    leaves = stored(spark, tmp_path, "leaves")
+    leaves = stored(spark, output_dir, "leaves")
     assert 1 < len(leaves) <= 32 and {leaf.leaf for leaf in leaves} == set(result.leaf)
     for leaf in leaves:
         inside = filled.eval(leaf.conditions.replace("AND", "and"))
@@ -98,26 +99,28 @@ def test_tree_leaves_are_the_written_conditions(spark, data_dir, tmp_path):
     assert roc_auc(result.probability[test], members.churned[test]) >= 0.68
 
 
-def test_cross_validation_scores_every_member_out_of_fold(spark, sample_dir, tmp_path):
+def test_cross_validation_scores_every_member_out_of_fold(spark, runs, sample_dir):
+    output_dir = runs.output_dir(classifier_cross_validation, sample_dir)
     members = read_members(sample_dir).query("split != 'score'")
-    result = by_member(classifier_cross_validation(spark, sample_dir, tmp_path)).join(members.churned)
+    result = by_member(runs.result(classifier_cross_validation, sample_dir)).join(members.churned)
     assert set(result.method) == {"logistic", "tree", "perceptron"} and list(result.fold) == list(result.index % 5)
     for _, rows in result.groupby("method"):
         assert list(rows.index) == list(members.index) and roc_auc(rows.probability, rows.churned) >= 0.72
     areas = {key: roc_auc(rows.probability, rows.churned) for key, rows in result.groupby(["method", "fold"])}
-    written = {(row.method, row.fold): row.roc_auc for row in stored(spark, tmp_path, "fold_scores")}
+    written = {(row.method, row.fold): row.roc_auc for row in stored(spark, output_dir, "fold_scores")}
     assert written == pytest.approx(areas)
 
 
-def test_a_folds_labels_do_not_reach_its_own_probabilities(spark, awkward_dir, tmp_path):
+def test_a_folds_labels_do_not_reach_its_own_probabilities(spark, runs, awkward_dir, tmp_path):
     flipped = read_rows(awkward_dir, MEMBERS)
     for row in flipped:
         if row["member_id"] % 5 == 2 and row["churned"] in (0, 1):
             row["churned"] = 1 - row["churned"]
-    first, second = (
-        classifier_cross_validation(spark, folder).where("fold = 2").toPandas().sort_values(["method", "member_id"])
-        for folder in (awkward_dir, write_table(tmp_path, MEMBERS, flipped))
+    results = (
+        runs.result(classifier_cross_validation, awkward_dir),
+        classifier_cross_validation(spark, write_table(tmp_path, MEMBERS, flipped)),
     )
+    first, second = (result.where("fold = 2").toPandas().sort_values(["method", "member_id"]) for result in results)
     np.testing.assert_allclose(first.probability, second.probability, atol=1e-9)
 
 
@@ -140,9 +143,9 @@ def test_chosen_churn_model_is_stored_and_ranks_held_out_members(spark, sample_d
 
 
 @pytest.mark.parametrize("job", [churn_logistic, churn_decision_tree, churn_train_and_score])
-def test_only_training_members_shape_a_churn_model(spark, awkward_dir, tmp_path, job):
+def test_only_training_members_shape_a_churn_model(spark, runs, awkward_dir, tmp_path, job):
     train = [row for row in read_rows(awkward_dir, MEMBERS) if row["churned"] in (0, 1) and row["member_id"] % 5]
-    among_all = by_member(job(spark, awkward_dir).where("split = 'train'"))
+    among_all = by_member(runs.result(job, awkward_dir).where("split = 'train'"))
     alone = by_member(job(spark, write_table(tmp_path, MEMBERS, train)))
     np.testing.assert_allclose(among_all.probability, alone.probability, atol=1e-9)
 
@@ -160,23 +163,24 @@ def test_a_tree_of_few_members_is_one_leaf(spark, tmp_path, labels, share):
     assert {(row.leaf, row.probability) for row in churn_decision_tree(spark, data_dir).collect()} == {(0, share)}
 
 
-def test_perceptron_labels_held_out_vectors(spark, sample_dir):
+def test_perceptron_labels_held_out_vectors(runs, sample_dir):
     rows, _ = read_vectors(sample_dir, FEATURE_VECTORS)
-    tested = vector_perceptron(spark, sample_dir).where("split = 'test'").toPandas().set_index("vector_id")
+    tested = runs.result(vector_perceptron, sample_dir).where("split = 'test'").toPandas().set_index("vector_id")
     assert np.mean(tested.predicted == rows.label[tested.index]) >= 0.88
 
 
-def test_perceptron_gives_equal_vectors_equal_answers(spark, awkward_dir):
+def test_perceptron_gives_equal_vectors_equal_answers(runs, awkward_dir):
     rows, _ = read_vectors(awkward_dir, FEATURE_VECTORS)
-    result = vector_perceptron(spark, awkward_dir).toPandas().set_index("vector_id").sort_index()
+    result = runs.result(vector_perceptron, awkward_dir).toPandas().set_index("vector_id").sort_index()
     assert list(result.index) == list(rows.index) and result.probability.between(0, 1, inclusive="right").all()
     assert set(result.predicted) <= set(rows.label[result.split == "train"])
     assert result.predicted.groupby(rows.features.map(str)).nunique().max() == 1
 
 
-def test_topic_classifier_labels_held_out_tickets(spark, sample_dir):
+def test_topic_classifier_labels_held_out_tickets(spark, runs, sample_dir):
     topics = TICKETS.read_distinct(spark, sample_dir, "topic")
-    tested = topic_tf_idf_classifier(spark, sample_dir).where("split = 'test'").join(topics, "ticket_id").toPandas()
+    result = runs.result(topic_tf_idf_classifier, sample_dir)
+    tested = result.where("split = 'test'").join(topics, "ticket_id").toPandas()
     assert np.mean(tested.predicted == tested.topic) >= 0.65
 
 
@@ -206,8 +210,8 @@ def test_models_predict_in_a_session_that_uses_observations(spark, awkward_dir,
     assert observation.get == {"rows": 1} and job(session, awkward_dir).collect()
 
 
-def test_quartiles_are_present_values_of_nearly_the_right_rank(spark, data_dir):
-    members, result = read_members(data_dir), robust_scaler_approx(spark, data_dir).collect()
+def test_quartiles_are_present_values_of_nearly_the_right_rank(runs, data_dir):
+    members, result = read_members(data_dir), runs.result(robust_scaler_approx, data_dir).collect()
     assert sorted(row.measure for row in result) == sorted(MEASURES)
     for row in result:
         values = members[row.measure].dropna().values
@@ -220,9 +224,10 @@ def test_quartiles_are_present_values_of_nearly_the_right_rank(spark, data_dir):
                 assert estimate is None
 
 
-def test_feature_positions_describe_the_arrays(spark, awkward_dir, tmp_path):
-    train = member_feature_matrix(spark, awkward_dir, tmp_path).where("split = 'train'")
+def test_feature_positions_describe_the_arrays(spark, runs, awkward_dir):
+    output_dir = runs.output_dir(member_feature_matrix, awkward_dir)
+    train = runs.result(member_feature_matrix, awkward_dir).where("split = 'train'")
     features = np.stack(train.toPandas().features)
-    positions = sorted(stored(spark, tmp_path, "positions"))
+    positions = sorted(stored(spark, output_dir, "positions"))
     assert [row.name for row in positions[:8]] == [*MEASURES, "fee_rate", "tier="]
     np.testing.assert_allclose(features.mean(axis=0), [row.share or 0 for row in positions], atol=1e-12)

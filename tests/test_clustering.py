@@ -46,28 +46,28 @@ def write_vectors(folder, points, labels=None) -> str:
     return write_table(folder, FEATURE_VECTORS, rows)
 
 
-def test_kmeans_reports_distances_to_settled_means(spark, data_dir):
+def test_kmeans_reports_distances_to_settled_means(runs, data_dir):
     rows, points = read_vectors(data_dir, EMBEDDINGS)
-    result = by_id(kmeans_clusters(spark, data_dir), "vec_id")
+    result = by_id(runs.result(kmeans_clusters, data_dir), "vec_id")
     assert list(result.index) == list(rows.index) and set(result.cluster) <= set(range(10))
     np.testing.assert_allclose(result.distance, distances_to_own_mean(points, result.cluster.values), atol=1e-9)
     assert result.distance.sum() <= 0.97 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_warm_start_follows_plain_lloyd_steps(spark, data_dir):
+def test_warm_start_follows_plain_lloyd_steps(runs, data_dir):
     (probes, centres), (_, points) = read_vectors(data_dir, PROBE_VECTORS), read_vectors(data_dir, FEATURE_VECTORS)
     for _ in range(10):
         nearest = squared_distances(points, centres).round(6).argmin(axis=1)
         centres = np.array([points[nearest == i].mean(axis=0) if i in nearest else at for i, at in enumerate(centres)])
-    result = kmeans_warm_start(spark, data_dir).toPandas().sort_values(["probe_id", "dim"])
+    result = runs.result(kmeans_warm_start, data_dir).toPandas().sort_values(["probe_id", "dim"])
     assert list(result.probe_id[::32]) == list(probes.index) and list(result.dim[:32]) == list(range(1, 33))
     assert list(result.n[::32]) == list(np.bincount(nearest, minlength=len(centres)))
     np.testing.assert_allclose(result.coordinate, centres.ravel(), atol=1e-10)
 
 
-def test_cluster_count_search_chooses_the_best_true_silhouette(spark, data_dir):
+def test_cluster_count_search_chooses_the_best_true_silhouette(runs, data_dir):
     rows, points = read_vectors(data_dir, FEATURE_VECTORS)
-    result = by_id(cluster_count_search(spark, data_dir), "vector_id")
+    result = by_id(runs.result(cluster_count_search, data_dir), "vector_id")
     assert sorted(set(result.k)) == [4, 8, 12, 16, 20]
     for k, trial in result.groupby("k"):
         assert list(trial.index) == list(rows.index) and k - 2 <= trial.cluster.nunique() and trial.cluster.max() < k
@@ -83,11 +83,12 @@ def test_cluster_count_search_takes_the_smallest_k_for_one_distinct_vector(spark
     assert set(result.k[result.chosen]) == {4}
 
 
-def test_silhouettes_equal_those_from_all_pairs(spark, data_dir):
+def test_silhouettes_equal_those_from_all_pairs(runs, data_dir):
     rows, points = read_vectors(data_dir, FEATURE_VECTORS)
     labelled = rows.label.notna().values
     expected = pairwise_silhouettes(points[labelled], rows.label.values[labelled])
-    np.testing.assert_allclose(by_id(label_silhouette(spark, data_dir), "vector_id").silhouette, expected, atol=1e-10)
+    result = by_id(runs.result(label_silhouette, data_dir), "vector_id")
+    np.testing.assert_allclose(result.silhouette, expected, atol=1e-10)
 
 
 @pytest.mark.parametrize(
@@ -98,15 +99,15 @@ def test_silhouettes_of_equal_vectors(spark, tmp_path, labels, expected):
     assert {(row.rival_label, row.silhouette) for row in result.collect()} == expected
 
 
-def test_components_and_projection_agree_with_a_singular_value_decomposition(spark, data_dir):
+def test_components_and_projection_agree_with_a_singular_value_decomposition(runs, data_dir):
     _, points = read_vectors(data_dir, FEATURE_VECTORS)
     components, variances = leading_components(points)
-    result = principal_components(spark, data_dir).toPandas().sort_values(["component", "dim"])
+    result = runs.result(principal_components, data_dir).toPandas().sort_values(["component", "dim"])
     np.testing.assert_allclose(result.loading, components.ravel(), atol=1e-10)
     np.testing.assert_allclose(result.variance[::32], variances[:8])
     np.testing.assert_allclose(result.variance_share[::32], variances[:8] / variances.sum())
 
-    projected, centred = by_id(pca_projection(spark, data_dir), "vector_id"), points - points.mean(axis=0)
+    projected, centred = by_id(runs.result(pca_projection, data_dir), "vector_id"), points - points.mean(axis=0)
     coordinates = np.stack(projected.coordinates)
     np.testing.assert_allclose(coordinates, centred @ components.T, atol=1e-9)
     np.testing.assert_allclose(projected.residual + (coordinates**2).sum(axis=1), (centred**2).sum(axis=1))
@@ -125,12 +126,13 @@ def test_equal_vectors_have_no_components_but_form_a_segment(spark, tmp_path):
     assert {(row.segment, row.distance) for row in vector_segmentation(spark, data_dir).collect()} == {(0, 0.0)}
 
 
-def test_segments_are_settled_clusters_of_the_standardized_projection(spark, data_dir, tmp_path):
+def test_segments_are_settled_clusters_of_the_standardized_projection(spark, runs, data_dir):
+    output_dir = runs.output_dir(vector_segmentation, data_dir)
     rows, points = read_vectors(data_dir, FEATURE_VECTORS)
     standardized = (points - points.mean(axis=0)) / points.std(axis=0, ddof=1)
     components = leading_components(standardized)[0]
     projected = np.array([(components * point).sum(axis=1) for point in standardized])
-    result = by_id(vector_segmentation(spark, data_dir, tmp_path), "vector_id")
+    result = by_id(runs.result(vector_segmentation, data_dir), "vector_id")
     good, bad = result[result.status == "ok"], result[result.status != "ok"]
     assert list(good.index) == list(rows.index) and set(good.segment) <= set(range(12))
     np.testing.assert_allclose(good.distance, distances_to_own_mean(projected, good.segment.values), atol=1e-9)
@@ -143,18 +145,19 @@ def test_segments_are_settled_clusters_of_the_standardized_projection(spark, dat
         if vector_id not in rows.index
     }
     assert bad.status.to_dict() == faults and bad.segment.isna().all() and bad.distance.isna().all()
-    assert {row.vector_id: row.status for row in stored(spark, tmp_path, "quarantine")} == faults
-    parts = Counter(row.part for row in stored(spark, tmp_path, "model"))
+    assert {row.vector_id: row.status for row in stored(spark, output_dir, "quarantine")} == faults
+    parts = Counter(row.part for row in stored(spark, output_dir, "model"))
     assert (parts["mean"], parts["deviation"], parts["component"], parts["segment_mean"]) == (1, 1, 8, 12)
 
 
-def test_ticket_clusters_depend_on_token_counts_alone(spark, data_dir, tmp_path):
+def test_ticket_clusters_depend_on_token_counts_alone(spark, runs, data_dir, tmp_path):
+    output_dir = runs.output_dir(ticket_clusters, data_dir)
     tickets = pd.DataFrame(read_rows(data_dir, TICKETS)).drop_duplicates("ticket_id").set_index("ticket_id")
     bags = tickets.body.sort_index().map(lambda body: " ".join(sorted(plain_tokens(body))))
-    clusters = by_id(ticket_clusters(spark, data_dir, tmp_path / "out"), "ticket_id").cluster
+    clusters = by_id(runs.result(ticket_clusters, data_dir), "ticket_id").cluster
     assert list(clusters.isna()) == list(bags == "") and set(clusters.dropna()) <= set(range(20))
     assert clusters.groupby(bags).nunique().max() == 1
-    themes = stored(spark, tmp_path / "out", "themes")
+    themes = stored(spark, output_dir, "themes")
     assert {row.cluster: row.size for row in themes} == clusters.value_counts().to_dict()
     assert sum(bool(row.tokens) for row in themes) >= len(themes) - 1
 
@@ -162,8 +165,9 @@ def test_ticket_clusters_depend_on_token_counts_alone(spark, data_dir, tmp_path)
     assert by_id(ticket_clusters(spark, unlabelled), "ticket_id").cluster.equals(clusters)
 
 
-def test_ticket_clusters_recover_the_topics(spark, sample_dir):
-    clustered = ticket_clusters(spark, sample_dir).join(TICKETS.read_distinct(spark, sample_dir, "topic"), "ticket_id")
+def test_ticket_clusters_recover_the_topics(spark, runs, sample_dir):
+    topics = TICKETS.read_distinct(spark, sample_dir, "topic")
+    clustered = runs.result(ticket_clusters, sample_dir).join(topics, "ticket_id")
     counts = clustered.toPandas().groupby(["cluster", "topic"]).size()
     assert counts.groupby("cluster").max().sum() >= 0.55 * counts.sum()
 
