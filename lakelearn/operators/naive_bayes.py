@@ -22,7 +22,7 @@ from lakelearn.functions.numeric import double_array, tie_key
 from lakelearn.functions.text import NO_TOKEN, tokens
 from lakelearn.operators.array_sums import sum_arrays
 from lakelearn.operators.joins import lookup_vocabulary
-from lakelearn.operators.sizing import MAX_CLASSES, collect_bounded, small_table
+from lakelearn.operators.sizing import MAX_CLASSES, ModelTooLarge, collect_bounded, small_table
 from lakelearn.sources.workspace import materialize
 
 MAX_CLASS_PERIODS = 100_000
@@ -123,6 +123,8 @@ def _predict_by_period(rows: DataFrame, text: str, label: str, trains: Column, a
     cells = collect_bounded(rows.select(label, "period").distinct(), MAX_CLASS_PERIODS, "classes by period")
     classes, periods = sorted({name for name, _ in cells}), sorted({period for _, period in cells})
     width = len(classes)
+    if width * len(periods) > MAX_CLASS_PERIODS:
+        raise ModelTooLarge(f"{width:,} classes in {len(periods):,} periods are too many to test at once.")
 
     occurrences = _occurrences(rows, text, label, classes).withColumnRenamed("period", "tested_in")
     uses = (

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from lakelearn.functions.numeric import double_array, finite_or_null
 from lakelearn.operators.sizing import collect_bounded
 
+# One task merges all quantile sketches, so no more tasks than this make them.
+MAX_SKETCHES = 4096
+
 _DEVIATION = "IF(min({0}) < max({0}), stddev_samp({0}), 0)"
 
 
@@ -79,13 +82,13 @@ def fit_categories(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     return [Category(columns[position], value, count / total) for position, value, count in fitted]
 
 
-def approximate_quartiles(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
+def approximate_quartiles(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per ``measure``: exact counts of ``present`` and ``missing`` values, and ``q1``, ``median`` and ``q3``.
 
     Each quartile is a present value whose rank is off by at most ``rank_error`` of them. Tasks
     reduce their rows to sketches of bounded size, and only those are merged.
     """
-    values = rows.select(*(finite_or_null(name).alias(name) for name in measures))
+    values = rows.select(*(finite_or_null(name).alias(name) for name in measures)).coalesce(MAX_SKETCHES)
     summaries = ", ".join(
         f"struct('{name}' AS measure, count(`{name}`) AS present, count_if(`{name}` IS NULL) AS missing, "
         f"approx_percentile(`{name}`, array(0.25, 0.5, 0.75), {round(1 / rank_error)}) AS q)"

@@ -12,11 +12,14 @@ on object stores. Writing a version again supersedes its earlier attempt, which
 stream batch counts once. A table has one writer at a time.
 """
 
+from __future__ import annotations
+
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,10 +29,21 @@ from lakelearn.sources.folders import Folder
 COMPACT_AFTER = 16
 
 
-class Commit(NamedTuple):
+class Attempt(NamedTuple):
+    """One write of a version. A ``full`` one stands alone, and any other adds to the versions before it."""
+
     version: int
+    number: int
     full: bool
-    folder: Folder
+
+    @property
+    def name(self) -> str:
+        return f"v{self.version:010d}-{self.number:03d}-{'full' if self.full else 'part'}"
+
+    @classmethod
+    def listed_in(cls, folder: Folder) -> list[Attempt]:
+        matches = (re.fullmatch(r"v(\d+)-(\d+)-(full|part)", name) for name in folder.names())
+        return sorted(cls(int(match[1]), int(match[2]), match[3] == "full") for match in matches if match)
 
 
 class Versions:
@@ -38,34 +52,40 @@ class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def current(self, before: int | None = None) -> list[Commit]:
+    def current(self, before: int | None = None) -> list[Folder]:
         """The latest full version and the partial ones after it, optionally only those ``before`` one."""
-        # Names sort by version and then attempt, so a version's last attempt stays in the dict.
-        names = {int(name[1:11]): name for name in (self.folder / "_commits").names()}
-        commits = []
-        for version, name in names.items():
-            if before is None or version < before:
-                commit = Commit(version, name.endswith("full"), self.folder / name)
-                commits = [commit] if commit.full else [*commits, commit]
-        return commits
+        standing = {attempt.version: attempt for attempt in self._committed()}
+        folders = []
+        for attempt in standing.values():
+            if before is None or attempt.version < before:
+                if attempt.full:
+                    folders.clear()
+                folders.append(self.folder / attempt.name)
+        return folders
 
     def latest(self) -> Folder:
-        commits = self.current()
-        if not commits:
+        folders = self.current()
+        if not folders:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
-        return commits[-1].folder
+        return folders[-1]
 
     def next_version(self) -> int:
-        return max((commit.version for commit in self.current()), default=-1) + 1
+        return max((attempt.version for attempt in self._committed()), default=-1) + 1
 
     def commit(self, write: Callable[[Folder], None], version: int | None = None, full: bool = True) -> None:
         """Let ``write`` fill a new folder, then publish it as ``version`` or as the next one."""
-        prefix = f"v{self.next_version() if version is None else version:010d}"
-        attempts = [int(name[12:15]) for name in self.folder.names() if name.startswith(prefix)]
-        name = f"{prefix}-{max(attempts, default=-1) + 1:03d}-{'full' if full else 'part'}"
+        following = self.next_version()
+        version = following if version is None else version
+        if version < following - 1:
+            raise ValueError(f"{self.folder.path} is already past version {version}. Has its writer lost its progress?")
+        tried = [attempt.number for attempt in Attempt.listed_in(self.folder) if attempt.version == version]
+        name = Attempt(version, max(tried, default=-1) + 1, full).name
         write(self.folder / name)
         (self.folder / "_commits").touch(name)
 
+    def _committed(self) -> list[Attempt]:
+        return Attempt.listed_in(self.folder / "_commits")
+
 
 class StoredTable:
     """A table that is replaced as a whole or appended to. Given a ``schema``, it starts out empty."""
@@ -77,9 +97,9 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, as they are now or as they were ``before`` a version."""
-        commits = self.versions.current(before)
-        if commits:
-            return self._combine(commits)
+        folders = self.versions.current(before)
+        if folders:
+            return self._combine(folders)
         if self._schema is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.versions.folder.path}")
         return self._spark.createDataFrame([], self._schema).limit(0)
@@ -98,11 +118,11 @@ class StoredTable:
         self._schema = rows.schema
         self.versions.commit(lambda folder: rows.write.parquet(folder.path, partitionBy=partition_by), version, full)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        return self._reader().parquet(*(commit.folder.path for commit in commits))
+    def _combine(self, folders: list[Folder]) -> DataFrame:
+        return self._reader().parquet(*(folder.path for folder in folders))
 
 
 class _MergedTable(StoredTable):
@@ -124,11 +144,11 @@ class _MergedTable(StoredTable):
         else:
             self._write(self._merge([*self._layers(earlier), rows]), version, full=True)
 
-    def _layers(self, commits: list[Commit]) -> list[DataFrame]:
-        return [self._reader().parquet(commit.folder.path) for commit in commits]
+    def _layers(self, folders: list[Folder]) -> list[DataFrame]:
+        return [self._reader().parquet(folder.path) for folder in folders]
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        layers = self._layers(commits)
+    def _combine(self, folders: list[Folder]) -> DataFrame:
+        layers = self._layers(folders)
         return layers[0] if len(layers) == 1 else self._merge(layers)
 
 
@@ -175,12 +195,12 @@ class DailyTable(StoredTable):
         self._write(rows.repartitionByRange(tasks, self.day, key), None, full=False, partition_by=self.day)
         return self._reader().parquet(self.versions.latest().path).select(rows.columns)
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
+    def _combine(self, folders: list[Folder]) -> DataFrame:
         taken, parts = set(), []
-        for commit in reversed(commits):
-            days = {name for name in commit.folder.names() if name.startswith(f"{self.day}=")} - taken
+        for folder in reversed(folders):
+            days = {name for name in folder.names() if name.startswith(f"{self.day}=")} - taken
             taken |= days
             if days:
-                reader = self._reader().option("basePath", commit.folder.path)
-                parts.append(reader.parquet(*((commit.folder / day).path for day in sorted(days))))
-        return reduce(DataFrame.unionByName, parts) if parts else super()._combine(commits)
+                reader = self._reader().option("basePath", folder.path)
+                parts.append(reader.parquet(*((folder / day).path for day in sorted(days))))
+        return reduce(DataFrame.unionByName, parts) if parts else super()._combine(folders)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
@@ -51,7 +52,13 @@ class InputTable:
     def _locate(self, spark: SparkSession, data_dir: str) -> Folder:
         """The table's place, once its columns are checked: Spark would read a missing one as nulls."""
         location = Folder(spark, str(data_dir)) / f"{self.name}.parquet"
-        stored = {field.name: _type_name(field.dataType) for field in spark.read.parquet(location.path).schema}
+        try:
+            stored = {field.name: _type_name(field.dataType) for field in spark.read.parquet(location.path).schema}
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder to which nothing has been delivered yet is an empty table.
+            return location
         faults = [
             f"{field.name} should be {_type_name(field.dataType)} but is {stored.get(field.name, 'missing')}"
             for field in StructType.fromDDL(self.schema)

@@ -17,6 +17,7 @@ from lakelearn.sources.stored import DailyTable
 from lakelearn.sources.tables import BASKET_LINES, FEATURE_VECTORS, OUTCOMES, PREDICTION_LOG, TICKETS, TOPIC_CORRECTIONS
 from lakelearn.streaming.centres import stream_kmeans, stream_vector_scoring
 from lakelearn.streaming.prices import stream_price_scaler
+from lakelearn.streaming.runner import STATE_SETTINGS
 from tests.support import (
     START,
     assert_matches_sql,
@@ -96,6 +97,21 @@ def test_daily_report_takes_loads_that_hold_only_new_rows(spark, awkward_dir, tm
     assert_matches_sql(result, job, awkward_dir)
 
 
+def test_verdicts_may_come_before_any_prediction(spark, awkward_dir, tmp_path):
+    job = JOBS["stream_daily_confusion"]
+    (tmp_path / "prediction_log.parquet").mkdir()
+    deliver(tmp_path, OUTCOMES, read_rows(awkward_dir, OUTCOMES))
+    assert job(spark, tmp_path, tmp_path / "output").isEmpty()
+    deliver(tmp_path, PREDICTION_LOG, read_rows(awkward_dir, PREDICTION_LOG))
+    assert_matches_sql(job(spark, tmp_path, tmp_path / "output"), job, awkward_dir)
+
+
+def test_stream_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    JOBS["stream_topic_counts"](spark, awkward_dir, tmp_path)
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_vector_scoring_resumes_and_quarantines_once(spark, awkward_dir, tmp_path):
     rows = sorted(read_rows(awkward_dir, FEATURE_VECTORS), key=lambda row: row["label"] is None)
     output_dir = tmp_path / "output"

@@ -63,6 +63,8 @@ def test_a_version_written_again_counts_once(folder, rows):
     table.append(rows(("b", 2)), version=1)
     assert_same_rows(StoredTable(folder).read().collect(), [("a", 1), ("b", 2)])
     assert_same_rows(table.read(before=1).collect(), [("a", 1)])
+    with pytest.raises(ValueError, match="already past version 0"):
+        table.append(rows(("a", 2)), version=0)
 
 
 def test_a_failed_write_leaves_the_earlier_rows(folder, rows):
@@ -82,4 +84,4 @@ def test_upserts_and_counts_survive_compaction(folder, rows, monkeypatch):
         counts.add(rows(*change))
     assert_same_rows(keyed.read().collect(), [("a", -1), ("b", 4), ("c", 3), (None, 2)])
     assert_same_rows(counts.read().collect(), [("b", 5), ("c", 3), (None, 3)])
-    assert [commit.version for commit in counts.versions.current()] == [2, 3]
+    assert len(counts.versions.current()) == 2 and counts.versions.next_version() == 4
