@@ -19,6 +19,8 @@ from lakelearn.operators.pairs import frequent_pairs
 from lakelearn.operators.sizing import shuffle_tasks
 from lakelearn.sources.workspace import materialize
 
+MAX_UNPROVEN_ITEMS = 200_000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -35,20 +37,15 @@ class Baskets:
     def from_lines(cls, lines: DataFrame, min_support: float, min_baskets: int = 1, by: Sequence[str] = ()) -> Baskets:
         """A set is frequent if both ``min_baskets`` and ``min_support`` of its group's baskets hold it.
 
-        An item needs that many lines to be kept, so no array can outgrow the mean number of lines in
-        a basket divided by ``min_support``, however many lines its own basket has.
+        Only items with that many lines are gathered into baskets, which bounds the arrays however many
+        lines a basket has. Counting lines spares a shuffle but lets through items that merely repeat;
+        if that makes too many, they are counted exactly.
         """
         lines = lines.select(*by, "basket", "item").where("item IS NOT NULL")
-        totals = lines.groupBy(*by).agg(F.count_distinct("basket").alias("total"))
-        items = lines.groupBy(*by, "item").count()
-        if by:
-            items = lookup(materialize(items), materialize(totals), by)
-        else:
-            items = items.withColumn("total", F.lit(totals.first().total).cast("long"))
-        # Rounding up in whole numbers is exact, where a product of doubles could miss by one basket.
-        parts, whole = Fraction(str(min_support)).as_integer_ratio()
-        least = f"greatest({min_baskets}, (total * {parts} + {whole - 1}) DIV {whole})"
-        kept = materialize(items.withColumn("least", F.expr(least)).where("count >= least").drop("count"))
+        kept = _items_with_enough_lines(lines, by, min_support, min_baskets)
+        if kept.count() > MAX_UNPROVEN_ITEMS:
+            lines = materialize(lines.distinct())
+            kept = _items_with_enough_lines(lines, by, min_support, min_baskets)
         contents = _gather(lookup(lines, kept, [*by, "item"]), [*by, "total", "least"])
         return cls(materialize(contents).withColumn("copies", F.lit(1)), tuple(by))
 
@@ -123,6 +120,20 @@ def try_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
     return rules.join(counts, rule, "left").fillna({"fired": 0, "hits": 0})
 
 
+def _items_with_enough_lines(lines: DataFrame, by: Sequence[str], min_support: float, min_baskets: int) -> DataFrame:
+    """Each such ``item`` of a group, with the group's ``total`` and ``least``."""
+    totals = lines.groupBy(*by).agg(F.count_distinct("basket").alias("total"))
+    items = lines.groupBy(*by, "item").count()
+    if by:
+        items = lookup(materialize(items), materialize(totals), by)
+    else:
+        items = items.withColumn("total", F.lit(totals.first().total).cast("long"))
+    # Rounding up in whole numbers is exact, where a product of doubles could miss by one basket.
+    parts, whole = Fraction(str(min_support)).as_integer_ratio()
+    least = f"greatest({min_baskets}, (total * {parts} + {whole - 1}) DIV {whole})"
+    return materialize(items.withColumn("least", F.expr(least)).where("count >= least").drop("count"))
+
+
 def _gather(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
 

@@ -20,8 +20,10 @@ from lakelearn.operators.pairs import frequent_pairs, is_short
 from lakelearn.operators.sizing import spread
 from lakelearn.sources.workspace import materialize
 
-# The largest matrix of distinct baskets by items that one task mines.
+# One task mines a matrix of at most this many distinct baskets times items, and adds at most this
+# many items to its prefix.
 TASK_CELLS = 1 << 22
+TASK_DEPTH = 12
 
 
 def grow_itemsets(baskets: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -37,8 +39,7 @@ def grow_itemsets(baskets: DataFrame, group: Sequence[str]) -> DataFrame:
         found.append(grown.selectExpr(*group, "concat(prefix, array(a, b)) AS itemset", "baskets"))
 
         baskets = materialize(_extend_prefixes(baskets, branches, group))
-        cells = baskets.groupBy(*group, "prefix").agg(F.sum("width").alias("cells"))
-        if cells.where(F.col("cells") > TASK_CELLS).isEmpty():
+        if _each_fits_a_task(baskets, group):
             return reduce(DataFrame.unionByName, [*found, _finish_prefixes(baskets, group)])
 
 
@@ -59,6 +60,12 @@ def _extend_prefixes(baskets: DataFrame, branches: DataFrame, group: Sequence[st
     return alike.agg(F.min("basket").alias("basket"), F.sum("copies").alias("copies")).drop("own_row")
 
 
+def _each_fits_a_task(baskets: DataFrame, group: Sequence[str]) -> bool:
+    deep = F.sum(F.when(F.size("items") > TASK_DEPTH, F.col("copies")))
+    prefixes = baskets.groupBy(*group, "prefix").agg(F.sum("width").alias("cells"), deep.alias("deep"))
+    return prefixes.where((F.col("cells") > TASK_CELLS) | (F.col("deep") >= F.col("least"))).isEmpty()
+
+
 def _finish_prefixes(baskets: DataFrame, group: Sequence[str]) -> DataFrame:
     """All frequent sets with at least two items more than a prefix, each prefix mined by one task."""
     keys = [*group, "prefix"]

@@ -50,11 +50,12 @@ class NaiveBayes:
         totals = _class_totals(vocabulary, [], len(classes)).first()
         return cls(classes, *_class_terms(totals, alpha), vocabulary.where(F.col("token") != NO_TOKEN))
 
-    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+    def predict(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """Replace ``text`` by ``predicted``, its ``probability`` and the number of ``known_tokens``.
 
-        The other columns must tell the rows apart. A model without classes predicts no rows.
+        ``key`` must be unique, and other columns are kept. A model without classes predicts no rows.
         """
+        rows = rows.select(key, *rows.drop(key).columns)
         scored = _sum_gains(rows if self.classes else rows.limit(0), text, self.vocabulary, [], len(self.classes))
         terms = {"log_priors": double_array(self.log_priors), "log_unseen": double_array(self.log_unseen)}
         return _with_winner(scored.withColumns(terms), self.classes)

@@ -47,7 +47,7 @@ class TfIdfVectorizer:
         return vectors.select(*rows.drop(text).columns, "features")
 
 
-def sparse_logistic_regression(classes: int, examples: int) -> Estimator:
+def sparse_logistic_regression(examples: int) -> Estimator:
     """For unit vectors. They are not standardized, which would give rare tokens the largest say."""
     return LogisticRegression(family="multinomial", standardization=False, regParam=0.3 / examples, maxIter=25)
 

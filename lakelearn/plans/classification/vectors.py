@@ -12,6 +12,9 @@ from lakelearn.operators.sizing import small_table, spread
 from lakelearn.sources.tables import FEATURE_WIDTH
 from lakelearn.sources.vectors import valid_embeddings, valid_vectors
 
+HIDDEN_UNITS = 24
+TRAINING_STEPS = 40
+
 
 def nearest_centroid_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label held-out embeddings by the nearest class mean, a baseline that shows if they carry any signal."""
@@ -33,7 +36,7 @@ def vector_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors.where("split = 'train'"),
         "vector_id",
         "label",
-        lambda classes, _: perceptron(FEATURE_WIDTH, hidden=24, classes=classes, steps=40),
+        lambda classes, _: perceptron(FEATURE_WIDTH, HIDDEN_UNITS, classes, TRAINING_STEPS),
     )
     if classifier is None:
         return small_table(spark, [], "vector_id bigint, split string, predicted int, probability double")

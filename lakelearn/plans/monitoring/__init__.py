@@ -1 +1 @@
-"""Jobs that judge served models by the verdicts on their predictions."""
+"""Jobs that measure served models against the verdicts on their predictions."""

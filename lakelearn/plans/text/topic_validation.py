@@ -49,10 +49,12 @@ def topic_tf_idf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_of("ticket_id", F.col("topic").isNotNull())
     tickets = materialize(TICKETS.read_distinct(spark, data_dir, "body", "topic").withColumn("split", split))
     train = tickets.where("split = 'train'")
-    vectorizer = TfIdfVectorizer.fit(train, "ticket_id", "body")
-    classifier = vectorizer and MulticlassClassifier.fit(
-        vectorizer.transform(train, "ticket_id", "body"), "ticket_id", "topic", sparse_logistic_regression
-    )
+    vectorizer, classifier = TfIdfVectorizer.fit(train, "ticket_id", "body"), None
+    if vectorizer:
+        examples = vectorizer.transform(train, "ticket_id", "body")
+        classifier = MulticlassClassifier.fit(
+            examples, "ticket_id", "topic", lambda _, size: sparse_logistic_regression(size)
+        )
     if classifier is None:
         return small_table(spark, [], "ticket_id bigint, split string, predicted string, probability double")
     return classifier.predict(vectorizer.transform(tickets.drop("topic"), "ticket_id", "body"))

@@ -15,6 +15,7 @@ stream batch counts once. A table has one writer at a time.
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -125,15 +126,16 @@ class StoredTable:
         return self._reader().parquet(*(folder.path for folder in folders))
 
 
-class _MergedTable(StoredTable):
+class _MergedTable(StoredTable, ABC):
     """One row per key. A change writes only its own rows, and reads merge them with the earlier ones."""
 
     def __init__(self, folder: Folder, keys: Sequence[str], schema: StructType | str | None = None):
         super().__init__(folder, schema)
         self.keys = list(keys)
 
+    @abstractmethod
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        raise NotImplementedError
+        """One row per key from the rows of several versions, oldest first."""
 
     def _change(self, rows: DataFrame, version: int | None) -> None:
         earlier = self.versions.current(before=version)

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # A join that loses its condition fails the test.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, which must make no difference to any result.
         "spark.sql.session.timeZone": "America/New_York",
     }

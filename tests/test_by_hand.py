@@ -43,7 +43,7 @@ def test_naive_bayes_predicts_the_same_after_a_round_trip(spark):
     # A class's own token has likelihood 3/4 and the other 1/4. The last two texts tie.
     expected = [(1, 1, "a", 0.75), (2, 5000, "b", 1.0), (3, 2, "a", 0.5), (4, 0, "a", 0.5)]
     for model in (fitted, NaiveBayes.from_table(fitted.to_table("label"), "label")):
-        assert_same_rows(model.predict(texts, "text").collect(), expected)
+        assert_same_rows(model.predict(texts, "id", "text").collect(), expected)
 
 
 def test_tied_scores_count_half(spark):

@@ -106,6 +106,20 @@ def test_itemsets_equal_those_from_enumerating_all_subsets(spark, monkeypatch, s
     assert {tuple(row.itemset): row.baskets for row in found} == {s: n for s, n in subsets.items() if n >= 6}
 
 
+def test_items_that_only_repeat_in_one_basket_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr("lakelearn.operators.baskets.MAX_UNPROVEN_ITEMS", 100)
+    huge = spark.range(3000).selectExpr("0L AS basket", "id % 1000 AS item")
+    lines = huge.union(spark.range(1, 3).selectExpr("id", "explode(array(7L, 8L))"))
+    assert [row.items for row in Baskets.from_lines(lines, min_support=1.0).contents.collect()] == [[7, 8]] * 3
+
+
+def test_equal_wide_baskets_give_all_their_subsets(spark):
+    lines = spark.range(5).selectExpr("id AS basket", "explode(sequence(1, 15)) AS item")
+    found = Baskets.from_lines(lines, min_support=1.0).itemsets()
+    assert found.count() == found.select("itemset").distinct().count() == 2**15 - 1
+    assert found.where("maximal").collect() == [(list(range(1, 16)), 15, 5, 1.0, True)]
+
+
 @pytest.mark.parametrize("name", ["topic_model_build", "topic_batch_scoring", "smoothing_search"])
 def test_many_classes_are_summed_in_blocks(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(array_sums, "MAX_SUMS", 5)
