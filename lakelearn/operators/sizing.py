@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+# What may be collected of a classifier, and the decoded size of the largest broadcast.
 MAX_CLASSES = 10_000
 BROADCAST_BYTES = 128 << 20
+
+# Parquet's usual row group, and the least input that is worth a task of its own.
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 96 << 10
 

@@ -27,7 +27,9 @@ logger = logging.getLogger(__name__)
 FIRST_BUDGET = 200
 FIRST_SHORTLIST = 4
 
+# The audit compares this many queries with this many texts at a time.
 AUDIT_QUERIES = 128
+AUDIT_TEXTS = 256
 
 
 def unit_vectors(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -122,8 +124,9 @@ def _best_possible(queries: pa.Table, corpus: DataFrame, k: int) -> float:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.zeros((k, weights.shape[1]))
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                best = np.partition(np.vstack([best, cosines(batch[0][start : start + 1024])]), -k, axis=0)[-k:]
+            for start in range(0, len(batch), AUDIT_TEXTS):
+                found = cosines(batch[0].slice(start, AUDIT_TEXTS))
+                best = np.partition(np.vstack([best, found]), -k, axis=0)[-k:]
         yield pa.record_batch({"query": np.tile(np.arange(best.shape[1]), k), "similarity": best.ravel()})
 
     texts = spread(corpus, "neighbor_id").select("neighbor_terms")

@@ -21,10 +21,8 @@ def topic_model_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     Only corrected tickets are tokenized again. Tickets and corrections that an earlier run took in
     change nothing, and corrections may come in any order.
     """
-    tickets = TICKETS.read(spark, data_dir)
     model = CorrectableCounts(output_folder(spark, output_dir, "topic_model_merge"))
-    model.add_tickets(tickets)
-    model.apply_corrections(TOPIC_CORRECTIONS.read(spark, data_dir), tickets)
+    model.update(TICKETS.read(spark, data_dir), TOPIC_CORRECTIONS.read(spark, data_dir))
     return model.changes()
 
 
@@ -41,7 +39,25 @@ class CorrectableCounts:
         self.labels = KeyedTable(folder / "labels", ["ticket_id"], _LABELS)
         self.set_aside = StoredTable(folder / "unknown_ticket_corrections", TOPIC_CORRECTIONS.schema)
 
-    def add_tickets(self, tickets: DataFrame) -> None:
+    def update(self, tickets: DataFrame, corrections: DataFrame) -> None:
+        """Take in what is new. ``tickets`` must include the corrected ones, since their bodies are not kept."""
+        self._add_tickets(tickets)
+        self._apply_corrections(corrections, tickets)
+
+    def changes(self) -> DataFrame:
+        """Per topic and token: ``n_before`` and ``n_after`` the corrections, and the ``action`` between."""
+        before = self.uncorrected.read().selectExpr("topic", "token", "n AS n_before", "0L AS n_after")
+        after = self.counts.read().selectExpr("topic", "token", "0L AS n_before", "n AS n_after")
+        both = before.unionByName(after).groupBy("topic", "token")
+        return both.agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after")).withColumn(
+            "action",
+            F.when(F.col("n_before") == 0, "insert")
+            .when(F.col("n_after") == 0, "delete")
+            .when(F.col("n_before") == F.col("n_after"), "keep")
+            .otherwise("update"),
+        )
+
+    def _add_tickets(self, tickets: DataFrame) -> None:
         """Count the labelled tickets that are new, under their own topics."""
         version = self.counts.versions.next_version()
         new = tickets.where("topic IS NOT NULL").select("ticket_id", "body", "topic")
@@ -56,7 +72,7 @@ class CorrectableCounts:
         self.uncorrected.add(added, version)
         self.counts.add(added, version)
 
-    def apply_corrections(self, corrections: DataFrame, tickets: DataFrame) -> None:
+    def _apply_corrections(self, corrections: DataFrame, tickets: DataFrame) -> None:
         """Move each corrected ticket's tokens to the topic of its latest correction.
 
         Corrections of unknown tickets are set aside, and tried again in later runs.
@@ -79,19 +95,6 @@ class CorrectableCounts:
         unknown = lookup(corrections, known.select("ticket_id"), ["ticket_id"], "left_anti")
         self.set_aside.replace(unknown.select(corrections.columns).distinct())
 
-    def changes(self) -> DataFrame:
-        """Per topic and token: ``n_before`` and ``n_after`` the corrections, and the ``action`` between."""
-        before = self.uncorrected.read().selectExpr("topic", "token", "n AS n_before", "0L AS n_after")
-        after = self.counts.read().selectExpr("topic", "token", "0L AS n_before", "n AS n_after")
-        both = before.unionByName(after).groupBy("topic", "token")
-        return both.agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after")).withColumn(
-            "action",
-            F.when(F.col("n_before") == 0, "insert")
-            .when(F.col("n_after") == 0, "delete")
-            .when(F.col("n_before") == F.col("n_after"), "keep")
-            .otherwise("update"),
-        )
-
 
 def _count_tokens(tickets: DataFrame) -> DataFrame:
     occurrences = tickets.select("topic", "sign", F.explode(tokens("body")).alias("token"))

@@ -99,11 +99,10 @@ def test_votes_are_nearly_those_of_the_true_neighbors(spark, data_dir, limits):
     assert np.mean(result.predicted.values == votes.values) >= 0.95
 
 
-@pytest.mark.parametrize("first_attempt", ["usual", "too narrow"])
+@pytest.mark.parametrize("first_attempt", [{}, {"FIRST_BUDGET": 1, "FIRST_SHORTLIST": 1}, {"FIRST_BUDGET": 3200}])
 def test_similar_tickets_have_true_cosines_near_the_best(spark, data_dir, monkeypatch, first_attempt):
-    if first_attempt == "too narrow":
-        monkeypatch.setattr(text_search, "FIRST_BUDGET", 1)
-        monkeypatch.setattr(text_search, "FIRST_SHORTLIST", 1)
+    for name, value in first_attempt.items():
+        monkeypatch.setattr(text_search, name, value)
     tickets = pd.DataFrame(read_rows(data_dir, TICKETS)).drop_duplicates("ticket_id").set_index("ticket_id")
     bags = [Counter(plain_tokens(body)) for body in tickets.body]
     holders = Counter(token for bag in bags for token in bag)
