@@ -17,7 +17,7 @@ from lakelearn.functions.numeric import tie_key
 from lakelearn.functions.text import evaluate_once
 from lakelearn.operators.joins import lookup, lookup_vocabulary
 from lakelearn.operators.ordering import top_k
-from lakelearn.operators.sizing import small_sample, spread
+from lakelearn.operators.sizing import shuffle_tasks, small_sample, spread
 from lakelearn.operators.terms import tf_idf
 from lakelearn.sources.workspace import materialize
 
@@ -85,7 +85,9 @@ def _candidates(queries: DataFrame, corpus: DataFrame, k: int, budget: int, shor
         F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "weight"))).alias("postings"),
         F.count("*").alias("listed"),
     )
-    asked = spread(queries, "query_id").select("query_id", F.inline("terms").alias("token", "share"))
+    # Whole queries are shuffled before they fan out, so that their partial sums need not be.
+    asked = queries.repartition(shuffle_tasks(queries), "query_id")
+    asked = asked.select("query_id", F.inline("terms").alias("token", "share"))
     reached = lookup_vocabulary(asked, materialize(lists), ["token"], "listed").selectExpr(
         "query_id", "share", f"inline(slice(postings, 1, {k} + int({budget} * share * share)))"
     )
