@@ -9,6 +9,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 
+from lakelearn.jvm import discard_summary
+
 MIN_TASK_ROWS = 8192
 MAX_TASK_ROWS = 1 << 18
 CONCURRENT_FITS = 5
@@ -39,7 +41,7 @@ def fit_model(estimator: Estimator, examples: DataFrame) -> Model:
     """
     model = estimator.fit(examples)
     if isinstance(model, HasTrainingSummary):
-        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        discard_summary(examples.sparkSession, model)
     return model
 
 

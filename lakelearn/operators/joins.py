@@ -52,7 +52,8 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     """A shuffle join that shares the facts of a hot key among many tasks.
 
     Table rows of hot keys are repeated once per slice. The sample only steers where rows go, never
-    which rows result, and a salt that hashes the row sends it the same way when a task is retried.
+    which rows result. The salt hashes the row and the number of the task that reads it: identical
+    rows from different tasks part ways, and a retried task sends each row the same way again.
     """
     key_hash = F.xxhash64(*on)
     sampled = materialize(facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("_key")).count())
@@ -63,6 +64,7 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     def with_slices(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left").fillna({"_n": 1})
 
-    salted = with_slices(facts).select(*facts.columns, F.pmod(F.xxhash64(*facts.columns), "_n").alias("_salt"))
+    salt = F.pmod(F.xxhash64(*facts.columns), "_n") + F.spark_partition_id()
+    salted = with_slices(facts).select(*facts.columns, F.pmod(salt, "_n").alias("_salt"))
     repeated = with_slices(table).select(*table.columns, F.expr("explode(sequence(0L, _n - 1)) AS _salt"))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from lakelearn.jvm import estimated_bytes
+
 # What may be collected of a classifier, and the decoded size of the largest broadcast.
 MAX_CLASSES = 10_000
 BROADCAST_BYTES = 128 << 20
@@ -42,7 +44,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     File sizes can only rule a table out, since Parquet may shrink it a hundredfold. Smaller tables
     are measured row by row.
     """
-    if _stored_bytes(table) > BROADCAST_BYTES:
+    if estimated_bytes(table) > BROADCAST_BYTES:
         return False
     decoded = table.agg(F.sum(_decoded_bytes(F.struct(*table.columns), table.schema))).first()[0]
     return (decoded or 0) <= BROADCAST_BYTES
@@ -53,7 +55,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     A row group is read by one task. Inputs that have enough of them are left where they lie.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _stored_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_TASK_BYTES)
     if size >= cores * ROW_GROUP_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
@@ -76,11 +78,6 @@ def small_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return sample_by_key(rows, key, size / max(rows.count(), 1)).limit(2 * size)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which Spark derives from the input files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _decoded_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return sum((_decoded_bytes(value[field.name], field.dataType) for field in data_type), F.lit(8))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from lakelearn.jvm import hadoop_path
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -19,21 +21,22 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether there is a folder at the path. A plain file does not count."""
-        file_system, path = self._resolve()
+        file_system, path = hadoop_path(self.spark, self.path)
         return file_system.isDirectory(path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order, or none if it does not exist."""
         if not self.exists():
             return []
-        file_system, path = self._resolve()
+        file_system, path = hadoop_path(self.spark, self.path)
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        file_system, path = hadoop_path(self.spark, self.path)
+        return file_system.makeQualified(path).toString()
+
     def touch(self, name: str) -> None:
         """Create an empty file in the folder. Fails if the file is already there."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = hadoop_path(self.spark, (self / name).path)
         file_system.create(path, False).close()
-
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

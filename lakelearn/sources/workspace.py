@@ -1,15 +1,27 @@
-"""The shared folder, named by ``spark.checkpoint.dir``, for intermediate tables and default outputs."""
+"""The shared folder, named by ``spark.checkpoint.dir``, for intermediate tables and default outputs.
+
+An intermediate table is removed once the step that made it has no more use for it, and at the latest
+when the application ends. Nothing else is ever removed: only folders that ``materialize`` named and
+wrote in this very process.
+"""
 
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakelearn.jvm import hadoop_path
 from lakelearn.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+# The intermediate tables of the innermost running step, by their unique names.
+_step_tables: ContextVar[dict[str, Folder]] = ContextVar("step_tables")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read them from there.
@@ -17,10 +29,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and outlives any executor. Later steps read only the columns they need,
     and are planned with the table's true size.
     """
-    spark = rows.sparkSession
-    path = (_application_folder(spark) / "scratch" / uuid.uuid4().hex).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    table = _application_folder(spark) / "scratch" / name
+    rows.write.parquet(table.path)
+    file_system, path = hadoop_path(spark, table.path)
+    file_system.deleteOnExit(path)
+    _step_tables.get({})[name] = table
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def releases_scratch(step: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
+    """Let a step remove, as it returns, the intermediate tables that it made and its result does not read.
+
+    The others pass to the calling step.
+    """
+
+    @wraps(step)
+    def run(*arguments, **options):
+        made: dict[str, Folder] = {}
+        outer = _step_tables.set(made)
+        try:
+            result = step(*arguments, **options)
+        finally:
+            _step_tables.reset(outer)
+        needed = {file.split("/")[-2] for file in result.inputFiles()} if made and result is not None else set()
+        for name, table in made.items():
+            if name in needed:
+                _step_tables.get({})[name] = table
+            else:
+                file_system, path = hadoop_path(table.spark, table.path)
+                file_system.cancelDeleteOnExit(path)
+                file_system.delete(path, True)
+        return result
+
+    return run
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
@@ -36,7 +78,7 @@ def _application_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lakelearn-"))
         root = context.getCheckpointDir()
