@@ -4,17 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelearn.llm import recipe
+from lakelearn.llm.embedding_dedup import near_duplicate_vectors
 from lakelearn.llm.exact_dedup import find_copies
+from lakelearn.llm.jaccard import near_duplicate_groups
+from lakelearn.llm.licenses import fit_license_model, scan_licenses
 from lakelearn.llm.mixing import mix
+from lakelearn.llm.packing import pack
 from lakelearn.llm.pii import find_personal_data
 from lakelearn.llm.pii_formats import SEED_FORMATS
+from lakelearn.llm.quality import fit_quality_model, score_quality
 from lakelearn.llm.sharding import assign_shards
-from lakelearn.llm.tables import DOCUMENTS, PAGES
+from lakelearn.llm.tables import DOCUMENTS, LABELS, PAGES
 from lakelearn.llm.text import lower_ascii, or_empty
 from lakelearn.llm.warc import page_id_of, read_archives, write_archives
+from lakelearn.sources.tables import EMBEDDINGS
 from lakelearn.sources.workspace import output_folder
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles are linked by a Jaccard similarity of 0.85 or more."""
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), width=4, threshold=0.85)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many tokens as the corpus has, to the recipe's weights, with no document over three times."""
     drawn = mix(recipe.with_domain(DOCUMENTS.read(spark, data_dir)), recipe.MIX_WEIGHTS, max_epochs=3)
@@ -29,6 +40,27 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(documents).join(digests, "doc_id")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 1,024 tokens, and list the pieces with a checksum of their ids."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    pieces = pack(documents, recipe.tokenizer_path(tokenizer_dir), recipe.SEQUENCE_TOKENS, recipe.SEPARATOR_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's confirmed licence families, or ``unknown``, beside the paragraphs that were found."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    confirmed = F.filter("findings", lambda finding: finding.confirmed)
+    families = F.nullif(F.array_join(F.sort_array(F.array_distinct(confirmed["family"])), ","), F.lit(""))
+    return scan_licenses(documents, fit_license_model(documents)).select(
+        "doc_id",
+        F.coalesce(families, F.lit("unknown")).alias("licenses"),
+        F.size(confirmed).alias("n_confirmed"),
+        "findings",
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's well-formed personal data, and list all its spans as ``kind:start:end``."""
     documents, kinds = DOCUMENTS.read(spark, data_dir), list(SEED_FORMATS)
@@ -57,6 +89,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label that are linked by a cosine of 0.98 or more, and keep the first of each."""
+    return near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir), threshold=0.98, within="label")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a network that has seen no label of the held-out fifth."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    model = fit_quality_model(documents, LABELS.read(spark, data_dir).where(~recipe.is_held_out()))
+    predicted = (F.col("score") >= recipe.MIN_QUALITY).cast("int").alias("predicted")
+    return score_quality(documents, model).select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages, with large repeated payloads stored once, and list the records as read back."""
     folder = output_folder(spark, output_dir, "warc_round_trip").path

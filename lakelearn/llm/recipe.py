@@ -1,4 +1,4 @@
-"""How the training corpus is made up: its domains, their weights, and the form of its sequences."""
+"""How the training corpus is made up: its domains, their weights, its least quality and the form of its sequences."""
 
 import os
 
@@ -17,11 +17,18 @@ MIX_WEIGHTS = {
     "source": {"src0": 4},
 }
 
+MIN_QUALITY = 0.3
+
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels test the quality model instead of training it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def with_domain(documents: DataFrame) -> DataFrame:
     """Just the columns that mixing reads, ``domain`` among them."""
     return documents.select("doc_id", "text", "lang", "source", _domain_of(F.col("source")).alias("domain"))

@@ -36,7 +36,7 @@ PART_SHARDS = 1 / 32
 
 @releases_scratch
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", text: str = "text", priorities: Sequence[float] = (16, 1, 1)
+    rows: DataFrame, shards: int, key: str = "doc_id", text: str = "text", priorities: Sequence[float] = (256, 1, 1)
 ) -> DataFrame:
     """Per row its ``doc_id``, ``size`` in bytes, ``tokens``, ``shard``, and ``slot`` there from 0 by id.
 
