@@ -8,7 +8,7 @@ it, so a search passes over whole boxes (Zhang et al., 2017).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -17,10 +17,6 @@ import numpy as np
 LEAF_POINTS = 16
 FAN_OUT = 4
 
-# With about one group per token of a typical set, the bound is close to the true overlap.
-MIN_GROUPS = 64
-MAX_GROUPS = 4096
-
 
 class Box(NamedTuple):
     members: np.ndarray
@@ -30,20 +26,22 @@ class Box(NamedTuple):
     children: list[Box]
 
 
+def count_vector(tokens: np.ndarray, groups: int) -> np.ndarray:
+    return np.bincount(tokens % groups, minlength=groups)
+
+
 class CountTree:
-    """An index of non-empty sets of token hashes."""
+    """An index of the equally long count vectors of non-empty sets."""
 
-    def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction):
-        self._threshold = threshold
-        self._sizes = np.array([len(tokens) for tokens in sets])
-        groups = min(max(2 * int(self._sizes.mean()), MIN_GROUPS), MAX_GROUPS)
-        self._points = np.array([np.bincount(tokens % groups, minlength=groups) for tokens in sets], np.int32)
-        self._root = self._pack(np.arange(len(sets)))
+    def __init__(self, points: Sequence[np.ndarray], threshold: Fraction):
+        self._points, self._threshold = np.array(points, np.int32), threshold
+        self._sizes = self._points.sum(axis=1)
+        self._root = self._pack(np.arange(len(points)))
 
-    def candidates(self, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with the earlier ones that its bound cannot rule out, most promising first.
+    def candidates(self, matters: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the earlier ones that its bound cannot rule out, if any, most promising first.
 
-        Sets with equal ``labels`` are not compared. The caller may merge labels as it goes.
+        ``matters`` tells for a set and some others which of those pairs the caller still cares about.
         """
         pending = [(self._root, self._root.members)]
         while pending:
@@ -51,9 +49,10 @@ class CountTree:
             queries, _ = self._within_reach(queries, box.upper_corner, box.smallest, box.largest)
             pending.extend((child, queries) for child in box.children)
             for point in () if box.children else box.members:
-                others, size = queries[(queries < point) & (labels[queries] != labels[point])], self._sizes[point]
+                others, size = queries[(queries < point) & matters(point, queries)], self._sizes[point]
                 if len(others):
                     others, margins = self._within_reach(others, self._points[point], size, size)
+                if len(others):
                     yield point, others[np.argsort(-margins, kind="stable")]
 
     def _within_reach(

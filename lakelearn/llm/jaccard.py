@@ -1,8 +1,11 @@
 """An exact n-gram Jaccard self-join by count-vector R-trees.
 
-Each task indexes its documents in a ``CountTree``, takes the pairs that the tree's overlap bound lets
-through, and verifies them on the words themselves. One tree over a whole corpus would fit no task, and
-in so many dimensions would search nearly all pairs. So documents are first routed to neighborhoods:
+Each task indexes the coarse count vectors of its documents in a ``CountTree``. Only those in a pair that
+the tree's overlap bound lets through are fetched in full. They are indexed again by finer vectors, and
+the pairs that survive are verified on the words themselves.
+
+One tree over a whole corpus would fit no task, and in so many dimensions would search nearly all
+pairs. So documents are first routed to neighborhoods:
 
 - Documents with equal sets are represented by one of them.
 - In one common order of all shingles, two similar sets must share one of their first few. Each such
@@ -19,29 +22,38 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakelearn.llm.batches import borders_of, in_slices
 from lakelearn.llm.components import connected_components
-from lakelearn.llm.count_tree import CountTree
+from lakelearn.llm.count_tree import CountTree, count_vector
 from lakelearn.llm.groups import with_group_totals
 from lakelearn.llm.shingles import shingle_keys, shingle_set
 from lakelearn.llm.text import texts_by_id
 from lakelearn.operators.joins import lookup, salted_join
+from lakelearn.operators.sizing import shuffle_tasks
 from lakelearn.sources.workspace import materialize, releases_scratch
 
 BLOCK_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
 SLICE_BYTES = 512 << 10
 
+# A coarse vector has a power of two of groups, with at most so many shingles each on average.
+# A fine one has two groups per shingle, which brings the bound close to the true overlap.
+COARSE_SHINGLES = 8
+COARSE_COUNT = np.uint16
+MIN_GROUPS = 64
+MAX_FINE_GROUPS = 4096
+
 # A shingle recurs if this many different texts hold it within so many bytes of the corpus. The
 # COMMON_SLOTS hash slots where that happens most come last in the order. Any order gives the same links.
 RECURRING_TEXTS = 3
@@ -98,7 +110,7 @@ def similar_pairs(
 class _Join:
     texts: DataFrame
     documents: DataFrame
-    leading: DataFrame
+    sketches: DataFrame
     width: int
     threshold: Fraction
     block_bytes: int
@@ -115,13 +127,13 @@ class _Join:
         documents = with_group_totals(single, ["digest"], "doc_id", first=(F.min, "doc_id"))
         representative = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
         documents = materialize(documents.withColumn("representative", representative).drop("digest", "first"))
-        return cls(texts, documents, sketches.select("doc_id", "leading"), width, ratio, block_bytes)
+        return cls(texts, documents, sketches, width, ratio, block_bytes)
 
     def neighborhoods(self) -> DataFrame:
         """The representatives that share a leading shingle with another, once per ``pivot`` that they follow."""
         chosen = self.documents.where("doc_id = representative AND n_shingles > 0").select("doc_id", "version", "load")
         copies = materialize(self.documents.where("doc_id <> representative").select("doc_id"))
-        postings = lookup(self.leading, copies, ["doc_id"], "left_anti")
+        postings = lookup(self.sketches.select("doc_id", "leading"), copies, ["doc_id"], "left_anti")
         postings = postings.select("doc_id", F.explode("leading").alias("shingle"))
         holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
         shared = materialize(holders.where("holders > 1").drop("holders"))
@@ -136,13 +148,20 @@ class _Join:
         return blocked.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
     def search(self, members: DataFrame, tiles: Column, spanning: bool) -> DataFrame:
-        """Send each member's text to its ``tiles``, and find there all links or just a ``spanning`` set."""
-        placed = materialize(members.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "version", "label"))
-        wanted = materialize(placed.select("doc_id").distinct())
-        texts = lookup(self.texts, wanted, ["doc_id"], "left_semi").distinct()
-        width, threshold, schema = self.width, self.threshold, "doc_id long, other_id long"
-        tiled = placed.join(texts, ["doc_id", "version"]).groupBy("pivot", "tile")
-        return tiled.applyInArrow(lambda tile: _search_tile(tile, width, threshold, spanning), schema)
+        """Send each member to its ``tiles``, and find there all links or just a ``spanning`` set."""
+        placed = members.select("doc_id", "version", "pivot", F.explode(tiles).alias("tile"), "label")
+        points = self.sketches.select("doc_id", "version", "point")
+        suspects = _visit_tiles(placed, points, partial(_screen_tile, threshold=self.threshold), placed.schema)
+        verify = partial(_search_tile, width=self.width, threshold=self.threshold, spanning=spanning)
+        return _visit_tiles(suspects, self.texts, verify, "doc_id long, other_id long")
+
+
+def _visit_tiles(placed: DataFrame, source: DataFrame, visit: Callable, schema: StructType | str) -> DataFrame:
+    """Fetch from ``source`` only the documents that are ``placed``, and apply ``visit`` to each tile."""
+    placed = materialize(placed)
+    fetched = lookup(source, materialize(placed.select("doc_id").distinct()), ["doc_id"], "left_semi").distinct()
+    tiles = placed.join(fetched, ["doc_id", "version"]).repartition(shuffle_tasks(placed), "pivot", "tile")
+    return tiles.groupBy("pivot", "tile").applyInArrow(lambda tile: visit(tile), schema)
 
 
 def _links_of_stragglers(join: _Join, crowds: DataFrame, roots: DataFrame) -> DataFrame:
@@ -167,6 +186,29 @@ def _tiles_with(partners: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), partners - 1), lambda other: F.sort_array(F.array("block", other)))
 
 
+def _screen_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The members that are in a possible pair. Vectors are folded to the length of their smaller partners'."""
+    points = [np.frombuffer(point, COARSE_COUNT) for point in tile["point"].to_pylist()]
+    lengths, sizes = np.array([(len(point), int(point.sum())) for point in points]).T
+    labels, is_suspect = tile["label"].to_numpy(), np.zeros(len(tile), bool)
+
+    def screen(rows: np.ndarray, groups: int) -> None:
+        def matters(point: int, others: np.ndarray) -> np.ndarray:
+            one, others = rows[point], rows[others]
+            return (labels[others] != labels[one]) & ~(is_suspect[others] & is_suspect[one])
+
+        tree = CountTree([points[row].reshape(-1, groups).sum(axis=0) for row in rows], threshold)
+        for point, others in tree.candidates(matters):
+            is_suspect[rows[point]] = is_suspect[rows[others]] = True
+
+    for groups in set(lengths.tolist()):
+        largest_partner = int(sizes[lengths == groups].max()) // threshold
+        rows = np.flatnonzero((lengths >= groups) & (sizes <= largest_partner))
+        if len(rows) > 1:
+            screen(rows, groups)
+    return tile.drop_columns("point").filter(is_suspect)
+
+
 def _search_tile(tile: pa.Table, width: int, threshold: Fraction, spanning: bool) -> pa.Table:
     tile = tile.sort_by("doc_id")
     ids, texts, labels = tile["doc_id"].to_numpy(), tile["text"].combine_chunks(), tile["label"].to_numpy().copy()
@@ -177,7 +219,10 @@ def _search_tile(tile: pa.Table, width: int, threshold: Fraction, spanning: bool
         union = len(shingles(one)) + len(shingles(other)) - overlap
         return overlap * threshold.denominator >= union * threshold.numerator
 
-    candidates = CountTree(shingle_keys(texts, width), threshold).candidates(labels)
+    sets = shingle_keys(texts, width)
+    groups = min(max(2 * sum(map(len, sets)) // len(sets), MIN_GROUPS), MAX_FINE_GROUPS)
+    tree = CountTree([count_vector(keys, groups) for keys in sets], threshold)
+    candidates = tree.candidates(lambda point, others: labels[others] != labels[point])
     if not spanning:
         pairs = [(point, other) for point, others in candidates for other in others if is_link(point, other)]
         return pa.table(list(ids[np.array(pairs, int).reshape(-1, 2).T]), names=["doc_id", "other_id"])
@@ -191,7 +236,7 @@ def _search_tile(tile: pa.Table, width: int, threshold: Fraction, spanning: bool
 
 
 def _sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each text's set size, a digest of the set, and the ``leading`` shingles that a similar set must touch."""
+    """Each set's size, digest and coarse ``point``, and the ``leading`` shingles that a similar set must touch."""
     common = texts.sparkSession.sparkContext.broadcast(_common_slots(texts, width))
 
     def sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,14 +251,20 @@ def _sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
                 part.drop_columns("text")
                 .append_column("n_shingles", pa.array([len(keys) for keys in sets], pa.int64()))
                 .append_column("digest", pa.array([hashlib.sha256(keys).digest() for keys in sets], pa.binary()))
+                .append_column("point", pa.array(map(_coarse_point, sets), pa.binary()))
                 .append_column("leading", pa.ListArray.from_arrays(borders, np.concatenate(leading)))
             )
 
     loaded = texts.withColumn("load", F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES)
-    schema = "doc_id long, version long, load long, n_shingles long, digest binary, leading array<long>"
+    schema = "doc_id long, version long, load long, n_shingles long, digest binary, point binary, leading array<long>"
     return loaded.mapInArrow(sketch_task, schema)
 
 
+def _coarse_point(keys: np.ndarray) -> bytes:
+    groups = max(1 << (len(keys) // COARSE_SHINGLES).bit_length(), MIN_GROUPS)
+    return count_vector(keys, groups).astype(COARSE_COUNT).tobytes()
+
+
 def _leading(keys: np.ndarray, commonness: np.ndarray, threshold: Fraction) -> np.ndarray:
     count = len(keys) - math.ceil(threshold * len(keys)) + 1
     if not commonness[keys[:count] % SLOTS].any():

@@ -3,14 +3,13 @@
 import random
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakelearn.llm.components import connected_components
-from lakelearn.llm.count_tree import CountTree
+from lakelearn.llm.count_tree import CountTree, count_vector
 from lakelearn.llm.jaccard import near_duplicate_groups, similar_pairs
 from lakelearn.llm.shingles import shingle_keys, shingle_set
 from tests.llm.corpus import by_id, edited, frame, jaccard_links, odd_documents, prose, shingles, smallest_reachable
@@ -57,8 +56,8 @@ def test_one_of_two_texts_under_an_id_counts(spark):
 
 def test_tree_keeps_every_link_and_rules_out_most_pairs(documents):
     texts = dict(enumerate(sorted({text for text in by_id(documents).values() if shingles(text, 5)})))
-    tree = CountTree(shingle_keys(pa.array(texts.values()), 5), Fraction("0.8"))
-    candidates = {(point, other) for point, others in tree.candidates(np.arange(len(texts))) for other in others}
+    tree = CountTree([count_vector(keys, 512) for keys in shingle_keys(pa.array(texts.values()), 5)], Fraction("0.8"))
+    candidates = {(point, other) for point, others in tree.candidates(lambda *_: True) for other in others}
     assert set(jaccard_links(texts, 5, "0.8")) <= candidates and len(candidates) < len(texts) ** 2 / 10
 
 
