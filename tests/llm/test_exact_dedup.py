@@ -27,7 +27,7 @@ def test_odd_documents_and_two_texts_under_one_id(spark):
 def test_names_tell_texts_apart_in_hot_buckets_and_when_all_hashes_collide(spark, monkeypatch, one_bucket):
     monkeypatch.setattr(exact_dedup, "HOT_SAMPLE", 1.0)
     if one_bucket:
-        monkeypatch.setattr(F, "hash", lambda *columns: F.lit(-1))
+        monkeypatch.setattr(F, "hash", lambda *columns: (F.xxhash64(*columns) % 1 - 1).cast("int"))
     rng = random.Random(0)
     texts = ["".join(rng.choices("aaaaAé", k=rng.randrange(12))) for _ in range(200)] + ["aaaaaaaaé"] * 100
     found = find_copies(frame(spark, enumerate(texts)), ignore_case=False, block_bytes=3)
