@@ -6,13 +6,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from lakelearn.plans.baskets import rules
-from lakelearn.plans.classification import churn, vectors
+from lakelearn.plans.baskets import factors, journeys, rules
+from lakelearn.plans.classification import churn, survival, vectors
 from lakelearn.plans.clustering import components, kmeans, themes
-from lakelearn.plans.features import folds, scaling, terms
-from lakelearn.plans.monitoring import daily_report, quality
+from lakelearn.plans.features import embeddings, folds, scaling, terms
+from lakelearn.plans.monitoring import comparison, daily_report, quality, recalibration
 from lakelearn.plans.neighbors import search
-from lakelearn.plans.regression import lines
+from lakelearn.plans.regression import demand, intervals, lines
 from lakelearn.plans.text import language, topic_corrections, topic_model, topic_validation
 from lakelearn.streaming import centres, confusion, pair_counts, prices, topic_counts
 
@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
         terms.tf_idf,
         terms.topic_keywords,
         terms.topic_token_selection,
+        embeddings.word_embeddings,
         scaling.standardize_balances,
         scaling.member_feature_matrix,
         scaling.robust_scaler_approx,
@@ -43,12 +44,15 @@ JOBS: dict[str, Job] = {
         churn.churn_decision_tree,
         churn.classifier_cross_validation,
         churn.churn_train_and_score,
+        survival.member_survival_curves,
         vectors.nearest_centroid_classifier,
         vectors.vector_perceptron,
         lines.grouped_regression,
         lines.demand_regression_holdout,
         lines.regression_outliers,
         lines.spend_ridge_regression,
+        intervals.spend_prediction_intervals,
+        demand.store_demand_forecast,
         kmeans.kmeans_clusters,
         kmeans.kmeans_warm_start,
         kmeans.cluster_count_search,
@@ -67,12 +71,16 @@ JOBS: dict[str, Job] = {
         rules.store_pair_rules,
         rules.rule_holdout_check,
         rules.basket_recommendations,
+        factors.collaborative_filtering,
+        journeys.event_sequence_patterns,
         quality.confusion_matrix,
         quality.class_report,
         quality.threshold_curve,
         quality.score_quality,
         quality.score_calibration,
         quality.score_drift,
+        recalibration.score_recalibration,
+        comparison.model_head_to_head,
         daily_report.daily_model_report,
         topic_counts.stream_topic_counts,
         prices.stream_price_scaler,
@@ -91,5 +99,5 @@ def stores_tables(job: Job) -> bool:
 
 def expected_sql(job: Job) -> str | None:
     """The DuckDB query beside the job that states its result, if SQL can state it."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

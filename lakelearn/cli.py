@@ -3,21 +3,27 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from lakelearn.catalog import JOBS, stores_tables
+from pyspark.sql import SparkSession
+
+from lakelearn.catalog import JOBS, Job, stores_tables
 from lakelearn.session import build_session
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import StoredTable
-
-DEFAULT_JOB = "language_holdout_confusion"
+from lakelearn.sources.workspace import releases_scratch
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run the one of ``jobs`` that the arguments name, or else the first."""
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lakelearn").setLevel(logging.INFO)
-    job, spark = JOBS[options.job], build_session(options.master)
+    _run(jobs[options.job], build_session(options.master), options)
+
+
+@releases_scratch
+def _run(job: Job, spark: SparkSession, options: argparse.Namespace) -> None:
     if stores_tables(job):
         result = job(spark, options.data, options.output)
     else:
@@ -27,15 +33,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name:<29}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    summaries = (f"  {name:<29}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="lakelearn",
         description="Run a machine learning job on Spark tables and show its first rows.",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", nargs="?", default=DEFAULT_JOB, choices=JOBS, metavar="job", help="default: %(default)s")
+    first = next(iter(jobs))
+    parser.add_argument("job", nargs="?", default=first, choices=jobs, metavar="job", help="default: %(default)s")
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--output", help="the folder for the job's own tables; give the same one again to resume")
     parser.add_argument("--result", help="store the whole result as a table in this folder")

@@ -21,3 +21,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def discard_summary(spark: SparkSession, model: Model) -> None:
     model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
+def tree_root(model: Model):
+    """The root node of an MLlib decision tree, whose splits Python cannot otherwise see."""
+    return model._call_java("rootNode")

@@ -5,6 +5,7 @@ Input lines have a ``basket`` and an ``item``. Repeated lines and null items do
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lakelearn.operators.itemsets import grow_itemsets
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.ordering import top_k
-from lakelearn.operators.pairs import frequent_pairs
+from lakelearn.operators.pairs import SHORT_BASKET_ITEMS, frequent_pairs
 from lakelearn.operators.sizing import shuffle_tasks
 from lakelearn.sources.workspace import materialize
 
@@ -49,6 +50,16 @@ class Baskets:
         contents = _gather(lookup(lines, kept, [*by, "item"]), [*by, "total", "least"])
         return cls(materialize(contents).withColumn("copies", F.lit(1)), tuple(by))
 
+    @classmethod
+    def from_catalogued_lines(cls, lines: DataFrame, catalogue_size: int, min_support: float) -> Baskets:
+        """Like ``from_lines``. If there are too few different items to make a basket long, one pass is enough."""
+        if catalogue_size > SHORT_BASKET_ITEMS:
+            return cls.from_lines(lines, min_support)
+        contents = materialize(_gather(lines.where("item IS NOT NULL"), []))
+        total = contents.count()
+        counts = {"total": total, "least": max(1, math.ceil(Fraction(str(min_support)) * total)), "copies": 1}
+        return cls(contents.withColumns({name: F.lit(count).cast("long") for name, count in counts.items()}), ())
+
     def pair_rules(self, min_confidence: float) -> DataFrame:
         """Rules from one item to another: ``antecedent``, ``consequent`` and their measures."""
         pairs = frequent_pairs(self.contents, self._group, F.col("least"))

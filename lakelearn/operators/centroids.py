@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from lakelearn.functions.matrices import TIE_RESOLUTION, nearest, squared_lengths
 from lakelearn.operators.batches import map_vectors
 from lakelearn.operators.sizing import collect_bounded
-
-MAX_CENTROIDS = 200_000
+from lakelearn.settings import MAX_CENTROIDS
 
 
 def centroid_table(rows: DataFrame, vector: str) -> DataFrame:

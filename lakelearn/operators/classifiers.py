@@ -24,7 +24,8 @@ from lakelearn.functions.splits import FOLDS, fold_of
 from lakelearn.operators.fitting import fit_model, side_by_side, training_set
 from lakelearn.operators.metrics import score_quality
 from lakelearn.operators.scaling import Scale, fit_scales, standardized
-from lakelearn.operators.sizing import MAX_CLASSES, collect_bounded, small_table
+from lakelearn.operators.sizing import collect_bounded, small_table
+from lakelearn.settings import BINARY_PERCEPTRON_STEPS, LOGISTIC_STEPS, MAX_CLASSES, MAX_MEASURES, Setting
 from lakelearn.sources.folders import Folder
 
 # In order of preference where validation cannot tell them apart.
@@ -34,13 +35,13 @@ MODEL_TYPES = {
     "tree": DecisionTreeRegressionModel,
 }
 METHODS = tuple(MODEL_TYPES)
-MAX_MEASURES = 10_000
 
+_STEPS = {"logistic": LOGISTIC_STEPS, "perceptron": BINARY_PERCEPTRON_STEPS}
 _PREPARATION = "position int, measure string, mean double, deviation double"
 
 
-def perceptron(inputs: int, hidden: int, classes: int, steps: int) -> Estimator:
-    return MultilayerPerceptronClassifier(layers=[inputs, hidden, classes], maxIter=steps, blockSize=256, seed=0)
+def perceptron(inputs: int, hidden: int, classes: int) -> Estimator:
+    return MultilayerPerceptronClassifier(layers=[inputs, hidden, classes], blockSize=256, seed=0)
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class MulticlassClassifier:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: str, label: str, estimator: Callable[[int, int], Estimator]
+        cls, rows: DataFrame, key: str, label: str, estimator: Callable[[int, int], Estimator], steps: Setting
     ) -> MulticlassClassifier | None:
         """Fit ``estimator(classes, examples)``. None unless there are two classes."""
         sizes = dict(sorted(collect_bounded(rows.groupBy(label).count(), MAX_CLASSES, "classes")))
@@ -61,7 +62,7 @@ class MulticlassClassifier:
         labels, size = list(sizes), sum(sizes.values())
         index = (F.array_position(F.lit(labels), F.col(label)) - 1).cast("double")
         with training_set(rows.select(key, "features", index.alias("label")), key, size) as examples:
-            return cls(labels, fit_model(estimator(len(labels), size), examples))
+            return cls(labels, fit_model(estimator(len(labels), size), examples, steps))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the likeliest label, ``predicted``, and its ``probability``."""
@@ -114,15 +115,17 @@ def fit_binary(
         return []
     scales = fit_scales(rows, measures)
     estimators = {
-        "logistic": lambda: LogisticRegression(regParam=1 / size, maxIter=20, tol=1e-4),
-        "perceptron": lambda: perceptron(len(measures), hidden=8, classes=2, steps=30),
+        "logistic": lambda: LogisticRegression(regParam=1 / size, tol=1e-4),
+        "perceptron": lambda: perceptron(len(measures), hidden=8, classes=2),
         # The variance of a 0/1 label is half its Gini impurity. A classification tree would merge
         # leaves that agree on the likelier class, and lose their different shares.
         "tree": lambda: DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=40, seed=0),
     }
     prepared = rows.select(key, array_to_vector(standardized(scales)).alias("features"), F.col(label).alias("label"))
     with training_set(prepared, key, size) as examples:
-        models = side_by_side(rows.sparkSession, lambda method: fit_model(estimators[method](), examples), methods)
+        models = side_by_side(
+            rows.sparkSession, lambda method: fit_model(estimators[method](), examples, _STEPS.get(method)), methods
+        )
     return [BinaryClassifier(method, scales, model) for method, model in zip(methods, models)]
 
 

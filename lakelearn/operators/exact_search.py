@@ -1,4 +1,4 @@
-"""Exact nearest-neighbor search, for when one side is small enough to be sent to the other.
+"""Exact nearest-neighbor search, which compares every query with the whole corpus.
 
 Queries and corpus both have a unique ``id`` and a valid ``vector``. A hit has ``query_id``,
 ``neighbor_id`` and their squared Euclidean ``distance``. Its ``rank`` runs from 1, by distance rounded
@@ -7,23 +7,26 @@ to ``resolution`` (0 for no rounding) and then by ``neighbor_id``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakelearn.functions.matrices import nearest, to_matrix, unit_rows
-from lakelearn.operators.ordering import top_k, with_position
+from lakelearn.operators.ordering import top_k
 from lakelearn.operators.sizing import small_table, spread
-from lakelearn.sources.workspace import materialize
 
 # The most vectors that are collected and sent to every task.
 BROADCAST_VECTORS = 4096
 
+# About the most corpus vectors and queries that meet in one task.
+TILE_CORPUS = 8192
+TILE_QUERIES = 32_768
+
 HIT_SCHEMA = "query_id bigint, neighbor_id bigint, distance double"
 
 
@@ -63,33 +66,47 @@ def exact_neighbors(
 ) -> DataFrame:
     """The ``k`` nearest corpus vectors of each query, after ``prepare`` is applied to both sides' matrices.
 
-    The corpus is scanned in place once per ``BROADCAST_VECTORS`` queries, and a task passes on only
-    its ``k`` best for each.
+    A few queries are sent to the corpus where it lies. More meet it in tiles, with the same result.
     """
-    corpus = spread(corpus, "id").select("id", "vector")
+    corpus, few = spread(corpus, "id").select("id", "vector"), collect_if_few(queries)
+    if few is not None:
+        return _scan_corpus(Block.of(few, prepare), corpus, k, resolution, prepare) if few else _no_hits(corpus)
+    one_cell = {
+        "cell": F.lit(0),
+        "query_parts": F.lit(math.ceil(queries.count() / TILE_QUERIES)),
+        "corpus_parts": F.lit(math.ceil(corpus.count() / TILE_CORPUS) or 1),
+    }
+    hits = search_cells(queries.withColumns(one_cell), corpus.withColumns(one_cell), k, resolution, prepare)
+    return best_hits(hits, k, resolution)
 
-    def scan(some: pa.Table) -> DataFrame:
-        return _scan_corpus(Block.of(some, prepare), corpus, k, resolution, prepare) if some else _no_hits(corpus)
 
-    few = collect_if_few(queries)
-    if few is not None:
-        return scan(few)
-    numbered = materialize(with_position(queries, [], ["id"], "position"))
-    starts = range(0, numbered.count(), BROADCAST_VECTORS)
-    blocks = (numbered.where(F.col("position").between(start, start + BROADCAST_VECTORS - 1)) for start in starts)
-    return reduce(DataFrame.unionByName, (materialize(scan(collect_if_few(block))) for block in blocks))
+def count_parts(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Per ``cell`` that has both, into how many ``query_parts`` and ``corpus_parts`` its vectors must be dealt."""
+    query_parts = queries.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_parts"))
+    corpus_parts = corpus.groupBy("cell").agg(F.ceil(F.count("*") / TILE_CORPUS).alias("corpus_parts"))
+    return query_parts.join(corpus_parts, "cell")
 
 
-def search_small_corpus(queries: DataFrame, corpus: pa.Table, k: int) -> DataFrame:
-    """The ``k`` nearest vectors of each of any number of queries, among those from ``collect_if_few``."""
-    if not corpus:
-        return _no_hits(queries)
-    targets = Block.of(corpus)
+def search_cells(
+    queries: DataFrame, corpus: DataFrame, k: int, resolution: float = 0, prepare: Callable = np.asarray
+) -> DataFrame:
+    """Unranked hits that include each query's ``k`` nearest in its ``cell``. Both sides carry ``count_parts``.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (Block.of(batch).hits_in(targets, k) for batch in filter(len, batches))
+    A cell is cut into tiles: each side is dealt into its own parts, and repeated for every part of the other.
+    """
+
+    def in_tiles(vectors: DataFrame, side: str, other_side: str) -> GroupedData:
+        dealt = F.pmod(F.xxhash64("id"), f"{side}_parts").alias(f"{side}_part")
+        repeated = F.expr(f"explode(sequence(0L, {other_side}_parts - 1)) AS {other_side}_part")
+        return vectors.select("cell", "id", "vector", dealt, repeated).groupBy("cell", "query_part", "corpus_part")
+
+    def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        if not (visitors and members):
+            return pa.table({})
+        return pa.table(Block.of(visitors, prepare).hits_in(Block.of(members, prepare), k, resolution))
 
-    return best_hits(queries.select("id", "vector").mapInArrow(search, HIT_SCHEMA), k)
+    tiles = in_tiles(queries, "query", "corpus").cogroup(in_tiles(corpus, "corpus", "query"))
+    return tiles.applyInArrow(search_tile, HIT_SCHEMA)
 
 
 def collect_if_few(vectors: DataFrame) -> pa.Table | None:

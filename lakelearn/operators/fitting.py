@@ -6,10 +6,12 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelearn.jvm import discard_summary
+from lakelearn.settings import Setting
 
 MIN_TASK_ROWS = 8192
 MAX_TASK_ROWS = 1 << 18
@@ -33,13 +35,15 @@ def training_set(examples: DataFrame, key: str, size: int) -> Iterator[DataFrame
         examples.unpersist()
 
 
-def fit_model(estimator: Estimator, examples: DataFrame) -> Model:
-    """Fit, and discard the training summary.
+def fit_model(estimator: Estimator, examples: DataFrame, steps: Setting | None = None) -> Model:
+    """Fit, in at most so many ``steps`` if the method is iterative, and discard the training summary.
 
     The summary refers to the session, which Spark 4.1 can no longer send to tasks once anyone has
     used an ``Observation`` in it. The model would then fail to predict.
     """
-    model = estimator.fit(examples)
+    model = estimator.fit(examples, {estimator.maxIter: steps.of(examples.sparkSession)} if steps else None)
+    if steps and _steps_taken(model) >= steps.of(examples.sparkSession):
+        steps.warn_reached(type(estimator).__name__, _steps_taken(model))
     if isinstance(model, HasTrainingSummary):
         discard_summary(examples.sparkSession, model)
     return model
@@ -50,3 +54,8 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
+
+
+def _steps_taken(model: Model) -> int:
+    summary = model.summary() if callable(model.summary) else model.summary
+    return summary.numIter if isinstance(model, KMeansModel) else summary.totalIterations

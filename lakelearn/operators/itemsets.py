@@ -1,9 +1,9 @@
 """Frequent itemsets of any size, grown as frequent pairs among the baskets that hold a ``prefix``.
 
 Under a prefix, a basket keeps only the later items that are frequent with it, and baskets that end
-up equal become one row. FP-growth would hand all baskets of an item to one task. Here prefixes keep
-growing by distributed counting until each one's baskets are measured to be few, and only then does
-a task finish each.
+up equal become one row. FP-growth would hand all baskets of an item to one task. Here a prefix keeps
+growing by distributed counting until its baskets are measured to be few, and only then does a task
+finish it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,8 +39,11 @@ def grow_itemsets(baskets: DataFrame, group: Sequence[str]) -> DataFrame:
         found.append(grown.selectExpr(*group, "concat(prefix, array(a, b)) AS itemset", "baskets"))
 
         baskets = materialize(_extend_prefixes(baskets, branches, group))
-        if _each_fits_a_task(baskets, group):
+        large, keys = materialize(_too_large_for_a_task(baskets, group)), [*group, "prefix"]
+        if large.isEmpty():
             return reduce(DataFrame.unionByName, [*found, _finish_prefixes(baskets, group)])
+        found.append(_finish_prefixes(lookup(baskets, large, keys, "left_anti"), group))
+        baskets = materialize(lookup(baskets, large, keys, "left_semi"))
 
 
 def _extend_prefixes(baskets: DataFrame, branches: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -60,10 +63,10 @@ def _extend_prefixes(baskets: DataFrame, branches: DataFrame, group: Sequence[st
     return alike.agg(F.min("basket").alias("basket"), F.sum("copies").alias("copies")).drop("own_row")
 
 
-def _each_fits_a_task(baskets: DataFrame, group: Sequence[str]) -> bool:
+def _too_large_for_a_task(baskets: DataFrame, group: Sequence[str]) -> DataFrame:
     deep = F.sum(F.when(F.size("items") > TASK_DEPTH, F.col("copies")))
     prefixes = baskets.groupBy(*group, "prefix").agg(F.sum("width").alias("cells"), deep.alias("deep"))
-    return prefixes.where((F.col("cells") > TASK_CELLS) | (F.col("deep") >= F.col("least"))).isEmpty()
+    return prefixes.where((F.col("cells") > TASK_CELLS) | (F.col("deep") >= F.col("least"))).drop("cells", "deep")
 
 
 def _finish_prefixes(baskets: DataFrame, group: Sequence[str]) -> DataFrame:

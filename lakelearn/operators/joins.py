@@ -28,6 +28,13 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return salted_join(facts, table, on, how)
 
 
+def lookup_thinned(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` for facts whose copies count once. Copies are removed before a shuffle, and may stay without one."""
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(on), how)
+    return salted_join(facts.distinct(), table, on, how)
+
+
 def lookup_vocabulary(
     facts: DataFrame, vocabulary: DataFrame, on: Sequence[str], frequency: str, how: str = "inner"
 ) -> DataFrame:

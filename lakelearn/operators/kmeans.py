@@ -14,10 +14,11 @@ import numpy as np
 from lakelearn.functions.matrices import TIE_RESOLUTION, closest, group_sums, squared_lengths
 from lakelearn.operators.batches import VectorBatches
 from lakelearn.operators.centroids import Centroids
+from lakelearn.settings import KMEANS_STEPS
 
 MICRO_CLUSTERS_PER_CLUSTER = 24
 RESTARTS = 6
-MAX_STEPS = 200
+MERGING_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class MicroClusters:
 
     def _settle(self, centres: np.ndarray) -> tuple[float, MicroClusters]:
         groups = None
-        for _ in range(MAX_STEPS):
+        for _ in range(MERGING_STEPS):
             groups, earlier = closest(self.means, centres), groups
             sizes = np.bincount(groups, self.sizes, len(centres)).astype(np.int64)
             pulls = group_sums((self.means - centres[groups]) * self.sizes[:, None], groups, len(centres))
@@ -98,7 +99,8 @@ def fit_kmeans(vectors: VectorBatches, ks: Sequence[int], tolerance: float = 0.0
         return {}
     fitted: dict[int, Clustering] = {}
     proposed = {k: summary.merged(k).means for k in ks}
-    for _ in range(MAX_STEPS):
+    steps = KMEANS_STEPS.of(vectors.frame.sparkSession)
+    for _ in range(steps):
         trials = [(centres, fitted[k].centres if k in fitted else None) for k, centres in proposed.items()]
         for k, (strays, totals) in zip(list(proposed), _try_centres(vectors, trials)):
             centres = proposed.pop(k)
@@ -107,6 +109,8 @@ def fit_kmeans(vectors: VectorBatches, ks: Sequence[int], tolerance: float = 0.0
                 proposed[k] = fitted[k].clusters.means
         if not proposed:
             break
+    else:
+        KMEANS_STEPS.warn_reached("K-means", steps)
     return fitted
 
 

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from lakelearn.functions.numeric import double_array, tie_key
 from lakelearn.functions.text import NO_TOKEN, tokens
 from lakelearn.operators.array_sums import sum_arrays
-from lakelearn.operators.joins import lookup_vocabulary
-from lakelearn.operators.sizing import MAX_CLASSES, ModelTooLarge, collect_bounded, small_table
+from lakelearn.operators.joins import lookup, lookup_vocabulary
+from lakelearn.operators.sizing import ModelTooLarge, collect_bounded, small_table
+from lakelearn.settings import MAX_CLASS_PERIODS, MAX_CLASSES
 from lakelearn.sources.workspace import materialize
 
-MAX_CLASS_PERIODS = 100_000
-
 _MODELS = "period int, n_train bigint, trial int, alpha double, log_priors array<double>, log_unseen array<double>"
 
 
@@ -60,26 +59,9 @@ class NaiveBayes:
         terms = {"log_priors": double_array(self.log_priors), "log_unseen": double_array(self.log_unseen)}
         return _with_winner(scored.withColumns(terms), self.classes)
 
-    def to_table(self, label: str) -> DataFrame:
-        """The model as rows of ``label``, ``token``, ``n``, ``log_likelihood`` and ``log_prior``.
-
-        A class has a row for each token seen in it, and one with ``NO_TOKEN`` for all that it lacks.
-        """
-        seen = self.vocabulary.select("token", "gains", F.posexplode("counts").alias("class", "n")).where("n > 0")
-        seen = seen.selectExpr("class", "token", "n", "gains[class] AS gain")
-        lacking = [(index, NO_TOKEN, 0, 0.0) for index in range(len(self.classes))]
-        unseen = small_table(seen.sparkSession, lacking, "class int, token string, n bigint, gain double")
-        return seen.unionByName(unseen).select(
-            F.get(_names(self.classes), "class").alias(label),
-            "token",
-            "n",
-            (F.get(double_array(self.log_unseen), "class") + F.col("gain")).alias("log_likelihood"),
-            F.get(double_array(self.log_priors), "class").alias("log_prior"),
-        )
-
     @classmethod
     def from_table(cls, table: DataFrame, label: str) -> NaiveBayes:
-        """The model that ``to_table`` wrote."""
+        """The model that ``model_table`` states."""
         per_class = collect_bounded(table.where(F.col("token") == NO_TOKEN), MAX_CLASSES, "classes")
         per_class.sort(key=lambda row: row[label])
         classes = [row[label] for row in per_class]
@@ -91,6 +73,22 @@ class NaiveBayes:
         return cls(classes, [row.log_prior for row in per_class], log_unseen, vocabulary)
 
 
+def model_table(rows: DataFrame, text: str, label: str, alpha: float = 1.0) -> DataFrame:
+    """The model of the labelled rows as ``label``, ``token``, ``n``, ``log_likelihood`` and ``log_prior``.
+
+    A class has a row for each token seen in it, and one with ``NO_TOKEN`` for all that it lacks.
+    These are grouped counts, so there may be any number of classes.
+    """
+    token, is_token = F.explode(F.array_append(tokens(text), NO_TOKEN)).alias("token"), F.col("token") != NO_TOKEN
+    counts = materialize(rows.where(F.col(label).isNotNull()).select(label, token).groupBy(label, "token").count())
+    counts = counts.withColumn("n", F.when(is_token, F.col("count")).otherwise(0))
+    texts = F.sum(F.col("count") - F.col("n"))
+    size, total = counts.agg(F.count_distinct(F.when(is_token, F.col("token"))), texts).first()
+    classes = counts.groupBy(label).agg(F.sum("n").alias("length"), F.log(texts / (total or 1)).alias("log_prior"))
+    likelihood = F.log(F.try_divide(F.col("n") + alpha, F.col("length") + alpha * size)).alias("log_likelihood")
+    return lookup(counts, materialize(classes), [label]).select(label, "token", "n", likelihood, "log_prior")
+
+
 def cross_validate(
     rows: DataFrame, key: str, text: str, label: str, fold: Column, alphas: Sequence[float] = (1.0,)
 ) -> DataFrame:
@@ -124,8 +122,8 @@ def _predict_by_period(rows: DataFrame, text: str, label: str, trains: Column, a
     cells = collect_bounded(rows.select(label, "period").distinct(), MAX_CLASS_PERIODS, "classes by period")
     classes, periods = sorted({name for name, _ in cells}), sorted({period for _, period in cells})
     width = len(classes)
-    if width * len(periods) > MAX_CLASS_PERIODS:
-        raise ModelTooLarge(f"{width:,} classes in {len(periods):,} periods are too many to test at once.")
+    if width * len(periods) > MAX_CLASS_PERIODS.of(rows.sparkSession):
+        raise ModelTooLarge(f"{width:,} classes in {len(periods):,} periods exceed {MAX_CLASS_PERIODS.name}.")
 
     occurrences = _occurrences(rows, text, label, classes).withColumnRenamed("period", "tested_in")
     uses = (

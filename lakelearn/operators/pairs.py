@@ -26,21 +26,47 @@ def is_short(size: Column) -> Column:
 def frequent_pairs(baskets: DataFrame, by: Sequence[str], least: Column) -> DataFrame:
     """The pairs that reach ``least``, from a stored table of ``basket``, ascending ``items`` and ``copies``."""
     short = is_short(F.size("items"))
-    counts = count_short_pairs(spread(baskets.where(short), "basket"), by)
+    counts = _count_short_pairs(spread(baskets.where(short), "basket"), by)
     if not baskets.where(~short).count():
         return counts.where(F.col("baskets") >= least)
     members = baskets.where(~short).select(*by, "basket", F.explode("items").alias("item"))
-    return add_long_baskets(materialize(counts), members, by, least)
+    return _add_long_baskets(materialize(counts), members, by, least)
 
 
-def count_short_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_in_tiles(members: DataFrame, by: Sequence[str], is_new: Column) -> DataFrame:
+    """Count the pairs in which at least one item ``is_new``, from one row per ``basket`` and ``item``.
+
+    A basket is cut into short pieces, and each tile of two pieces is a row that any task can take.
+    """
+    basket = [*by, "basket"]
+    cuts = members.groupBy(basket).agg(F.ceil(F.count("*") / SHORT_BASKET_ITEMS).alias("pieces"))
+    placed = lookup(members, materialize(cuts.where("pieces > 1")), basket, "left").fillna({"pieces": 1})
+    new_first = F.sort_array(F.collect_list(F.struct(~is_new, "item")))["item"]
+    pieces = placed.groupBy(*basket, "pieces", F.pmod(F.xxhash64("item"), "pieces").alias("piece"))
+    pieces = materialize(pieces.agg(new_first.alias("items"), F.count_if(is_new).cast("int").alias("fresh")))
+
+    within = spread(pieces, "basket").selectExpr(*by, "items", "posexplode(slice(items, 1, fresh)) AS (at, item)")
+    within = within.selectExpr(*by, "item", "explode(slice(items, at + 2, size(items))) AS other")
+    later = pieces.where("piece > 0").selectExpr(*basket, "piece AS later", "items AS others", "fresh AS fresh_others")
+    tiles = pieces.where("piece + 1 < pieces").selectExpr("*", "explode(sequence(piece + 1, pieces - 1)) AS later")
+    across = (
+        tiles.join(later, [*basket, "later"])
+        .repartition(shuffle_tasks(tiles), *basket, "piece", "later")
+        .selectExpr(*by, "fresh", "others", "fresh_others", "posexplode(items) AS (at, item)")
+        .selectExpr(*by, "item", "explode(IF(at < fresh, others, slice(others, 1, fresh_others))) AS other")
+    )
+    pair = F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")
+    return within.union(across).groupBy(*by, *pair).agg(F.count("*").alias("baskets"))
+
+
+def _count_short_pairs(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pair counts over rows that each stand for ``copies`` short baskets with the same ascending ``items``."""
     firsts = baskets.select(*by, "copies", "items", F.posexplode("items").alias("at", "a"))
     seconds = firsts.select(*by, "copies", "a", F.expr("explode(slice(items, at + 2, size(items))) AS b"))
     return seconds.groupBy(*by, "a", "b").agg(F.sum("copies").alias("baskets"))
 
 
-def add_long_baskets(counts: DataFrame, members: DataFrame, by: Sequence[str], least: Column) -> DataFrame:
+def _add_long_baskets(counts: DataFrame, members: DataFrame, by: Sequence[str], least: Column) -> DataFrame:
     """The pairs that reach ``least`` baskets once the long ones are added to the short ones' ``counts``.
 
     ``members`` has one row per long ``basket`` and ``item``. Long baskets add no more to a pair than
@@ -51,7 +77,7 @@ def add_long_baskets(counts: DataFrame, members: DataFrame, by: Sequence[str], l
     reach = materialize(members.groupBy(*by, "item").agg(F.count("*").alias("reach")))
     marked = materialize(lookup(members, reach, [*by, "item"]))
     looked_up = _confirm(counts, reach, marked.where(F.col("reach") < least), members, by, least)
-    common = _count_in_tiles(marked.where(F.col("reach") >= least), by)
+    common = count_in_tiles(marked.where(F.col("reach") >= least), by, is_new=F.lit(True))
     totals = counts.unionByName(looked_up).unionByName(common).groupBy(*by, "a", "b")
     return totals.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= least)
 
@@ -70,26 +96,3 @@ def _confirm(
     asked = lookup(rare, materialize(promising.select(*by, "a", "b", "item", "partner")), [*by, "item"])
     held = asked.join(members.withColumnRenamed("item", "partner"), [*by, "basket", "partner"], "left_semi")
     return held.groupBy(*by, "a", "b").agg(F.count("*").alias("baskets"))
-
-
-def _count_in_tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count pairs of items that long baskets alone could make frequent.
-
-    A basket is cut into short pieces, and each tile of two pieces is a row that any task can take.
-    """
-    basket = [*by, "basket"]
-    cuts = materialize(members.groupBy(basket).agg(F.ceil(F.count("*") / SHORT_BASKET_ITEMS).alias("pieces")))
-    placed = lookup(members, cuts, basket).withColumn("piece", F.pmod(F.xxhash64("item"), "pieces"))
-    pieces = placed.groupBy(*basket, "pieces", "piece").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pieces = materialize(pieces)
-    later = pieces.selectExpr(*basket, "piece AS later", "items AS others")
-    tiles = pieces.where("piece + 1 < pieces").selectExpr("*", "explode(sequence(piece + 1, pieces - 1)) AS later")
-    across = (
-        tiles.join(later, [*basket, "later"])
-        .repartition(shuffle_tasks(tiles), *basket, "piece", "later")
-        .selectExpr(*by, "others", "explode(items) AS item")
-        .selectExpr(*by, "item", "explode(others) AS other")
-        .groupBy(*by, F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-        .agg(F.count("*").alias("baskets"))
-    )
-    return across.unionByName(count_short_pairs(pieces.withColumn("copies", F.lit(1)), by))

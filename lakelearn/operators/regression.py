@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.operators.batches import VectorBatches
-
-MAX_NEWTON_STEPS = 100
+from lakelearn.settings import NEWTON_STEPS
 
 
 class LinearModel(NamedTuple):
@@ -92,8 +91,9 @@ def fit_logistic(rows: DataFrame, features: str, width: int, label: str, penalty
     example = F.concat(features, F.array(F.lit(1.0), F.col(label)))
     ridge = np.append(np.full(width, 2 * penalty), 0.0)
     weights, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
+    steps = NEWTON_STEPS.of(rows.sparkSession)
     with VectorBatches.of(rows, example).cached() as batches:
-        for _ in range(MAX_NEWTON_STEPS):
+        for _ in range(steps):
             trial = weights - step
             totals = batches.sum(lambda matrix, at=trial: _log_loss_terms(matrix[:, :-1], matrix[:, -1], at))
             if totals is None or not 0 < totals[1] < totals[0]:
@@ -108,6 +108,8 @@ def fit_logistic(rows: DataFrame, features: str, width: int, label: str, penalty
             # Convergence is quadratic: what remains after a step this small is about its square.
             if np.abs(step).max() < 1e-6:
                 break
+        else:
+            NEWTON_STEPS.warn_reached("Logistic regression", steps)
     *coefficients, intercept = (weights - step).tolist()
     return LinearModel(coefficients, intercept)
 

@@ -9,10 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lakelearn.jvm import estimated_bytes
+from lakelearn.settings import Setting
 
-# What may be collected of a classifier, and the decoded size of the largest broadcast.
-MAX_CLASSES = 10_000
-BROADCAST_BYTES = 128 << 20
+# The decoded size of the largest broadcast.
+BROADCAST_BYTES = 64 << 20
 
 # Parquet's usual row group, and the least input that is worth a task of its own.
 ROW_GROUP_BYTES = 128 << 20
@@ -23,8 +23,10 @@ class ModelTooLarge(ValueError):
     """A part of a model that must fit in memory, such as its list of classes, does not."""
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_bounded(rows: DataFrame, limit: int | Setting, what: str) -> list[Row]:
     """All of ``rows``, which describe a model. More than ``limit`` are refused, never cut off."""
+    if isinstance(limit, Setting):
+        limit, what = limit.of(rows.sparkSession), f"{what} ({limit.name})"
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
         raise ModelTooLarge(f"A model can hold {limit:,} {what}, but the input has more.")

@@ -4,42 +4,37 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelearn.functions.text import NO_TOKEN, tokens
+from lakelearn.functions.text import tokens
 from lakelearn.operators.fitting import fit_model, training_set
 from lakelearn.operators.sizing import spread
-
-# A token is a feature if two texts and this share of all hold it, which keeps models small enough
-# to send to every task however large the corpus grows.
-MIN_TEXT_SHARE = 0.0002
+from lakelearn.settings import TEXT_FEATURES, THEME_STEPS
 
 
 @dataclass(frozen=True)
 class TfIdfVectorizer:
-    """Turns texts into unit vectors over ``vocabulary``, or the zero vector if no token has weight."""
+    """Turns texts into unit vectors, or the zero vector if no token has weight.
+
+    Tokens are hashed into ``TEXT_FEATURES`` positions. So every token contributes however rare it is,
+    no vocabulary is collected, and models have the same size for any corpus.
+    """
 
-    vocabulary: list[str]
     model: PipelineModel
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, text: str) -> TfIdfVectorizer | None:
         """None without rows."""
-        size = rows.count()
-        if not size:
+        if rows.isEmpty():
             return None
-        counter = CountVectorizer(inputCol="words", outputCol="tf", minDF=max(min(2, size), MIN_TEXT_SHARE * size))
-        with training_set(spread(rows, key).select(key, _words(text)), key, size) as words:
-            counts = counter.fit(words)
-            weights = IDF(inputCol="tf", outputCol="tf_idf").fit(counts.transform(words))
-        unit_length = Normalizer(inputCol="tf_idf", outputCol="features")
-        return cls(counts.vocabulary, PipelineModel([counts, weights, unit_length]))
+        counts = HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES.of(rows.sparkSession))
+        weights = IDF(inputCol="tf", outputCol="tf_idf").fit(counts.transform(spread(rows, key).select(_words(text))))
+        return cls(PipelineModel([counts, weights, Normalizer(inputCol="tf_idf", outputCol="features")]))
 
     def transform(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """Replace ``text`` by ``features``."""
@@ -49,7 +44,7 @@ class TfIdfVectorizer:
 
 def sparse_logistic_regression(examples: int) -> Estimator:
     """For unit vectors. They are not standardized, which would give rare tokens the largest say."""
-    return LogisticRegression(family="multinomial", standardization=False, regParam=0.3 / examples, maxIter=25)
+    return LogisticRegression(family="multinomial", standardization=False, regParam=0.3 / examples)
 
 
 @dataclass(frozen=True)
@@ -67,9 +62,9 @@ class Themes:
         size = usable.count()
         if not size:
             return cls(None, count - 1)
-        kmeans = KMeans(k=count - 1, distanceMeasure="cosine", initSteps=1, maxIter=10, seed=0)
+        kmeans = KMeans(k=count - 1, distanceMeasure="cosine", initSteps=1, seed=0)
         with training_set(usable, key, size) as examples:
-            return cls(fit_model(kmeans, examples), count - 1)
+            return cls(fit_model(kmeans, examples, THEME_STEPS), count - 1)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``cluster``."""
@@ -79,18 +74,9 @@ class Themes:
             assigned = assigned.unionByName(clustered.withColumnRenamed("prediction", "cluster"))
         return assigned.drop("features")
 
-    def typical_tokens(self, vocabulary: list[str], count: int) -> list[tuple[int, list[str]]]:
-        """Each cluster with the ``count`` tokens that weigh most in its centre."""
-        centres = self.model.clusterCenters() if self.model else []
-        return [
-            (cluster, [vocabulary[i] for i in np.argsort(-centre)[:count] if centre[i] > 0])
-            for cluster, centre in enumerate(centres)
-        ]
-
 
 def _words(text: str) -> Column:
-    # MLlib fails on an empty vocabulary. NO_TOKEN is in every text, so its weight is 0.
-    return F.array_append(tokens(text), NO_TOKEN).alias("words")
+    return tokens(text).alias("words")
 
 
 def _has_direction() -> Column:

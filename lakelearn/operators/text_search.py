@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 FIRST_BUDGET = 200
 FIRST_SHORTLIST = 4
 
+# A token's list is stored in rows of this many postings, however deep it is read.
+ROW_POSTINGS = 1024
+
 # The audit compares this many queries with this many texts at a time.
 AUDIT_QUERIES = 128
 AUDIT_TEXTS = 256
@@ -52,25 +55,24 @@ def similar_texts(queries: DataFrame, corpus: DataFrame, k: int, quality: float
 
     Each token lists the corpus texts in which it weighs most. A query reads deepest into the lists
     of its own heaviest tokens, and the texts that gather most are measured on their whole vectors.
-    An exact search for a sample of the queries audits the result; while it falls short, the search
-    is widened, up to the point where it is exact.
+    A sample of the queries is searched both this way and exactly, and the search is widened until the
+    sample does well enough. Then all queries are searched, once.
     """
     # Ties go to the smallest id, so only the first k copies of a text can be anyone's match.
     corpus = top_k(corpus.withColumn("copy", F.xxhash64("terms")), ["copy"], ["id"], k)
     corpus = materialize(corpus.selectExpr("id AS neighbor_id", "terms AS neighbor_terms"))
     queries = queries.selectExpr("id AS query_id", "terms")
-    audited = small_sample(queries, "query_id", AUDIT_QUERIES).toArrow()
-    attainable = _best_possible(audited, corpus, k)
-    in_audit = F.col("query_id").isin(audited["query_id"].to_pylist())
+    audited = materialize(small_sample(queries, "query_id", AUDIT_QUERIES))
+    attainable = _best_possible(audited.toArrow(), corpus, k)
 
     budget, shortlist = FIRST_BUDGET, FIRST_SHORTLIST * k
     while True:
-        found = materialize(_measure(_candidates(queries, corpus, k, budget, shortlist), queries, corpus, k))
-        attained = found.where(in_audit).agg(F.sum("similarity")).first()[0] or 0
+        found = _measure(_candidates(audited, corpus, k, budget, shortlist), audited, corpus, k)
+        attained = found.agg(F.sum("similarity")).first()[0] or 0
         logger.info("%d postings per query found %.1f of %.1f in the audit", budget, attained, attainable)
         # The audit computes in single precision.
         if attained >= (quality - 1e-5) * attainable:
-            return found
+            return _measure(_candidates(queries, corpus, k, budget, shortlist), queries, corpus, k)
         budget, shortlist = 4 * budget, 2 * shortlist
 
 
@@ -80,8 +82,9 @@ def _candidates(queries: DataFrame, corpus: DataFrame, k: int, budget: int, shor
     A query's squared weights sum to 1, so they share out its ``budget`` of postings among its tokens.
     """
     postings = spread(corpus, "neighbor_id").select("neighbor_id", F.inline("neighbor_terms"))
-    heaviest = top_k(postings, ["token"], [F.desc("weight"), "neighbor_id"], k + budget).groupBy("token")
-    lists = heaviest.agg(
+    postings = lookup(postings, materialize(queries.selectExpr("explode(terms.token) AS token").distinct()), ["token"])
+    heaviest = top_k(postings, ["token"], [F.desc("weight"), "neighbor_id"], k + budget)
+    lists = heaviest.groupBy("token", F.expr(f"rank - 1 - (rank - 1) % {ROW_POSTINGS} AS skipped")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "weight"))).alias("postings"),
         F.count("*").alias("listed"),
     )
@@ -89,7 +92,9 @@ def _candidates(queries: DataFrame, corpus: DataFrame, k: int, budget: int, shor
     asked = queries.repartition(shuffle_tasks(queries), "query_id")
     asked = asked.select("query_id", F.inline("terms").alias("token", "share"))
     reached = lookup_vocabulary(asked, materialize(lists), ["token"], "listed").selectExpr(
-        "query_id", "share", f"inline(slice(postings, 1, {k} + int({budget} * share * share)))"
+        "query_id",
+        "share",
+        f"inline(slice(postings, 1, greatest({k} + int({budget} * share * share) - skipped, 0)))",
     )
     partial = reached.groupBy("query_id", "neighbor_id").agg(F.expr("sum(share * weight) AS partial"))
     best = top_k(partial, ["query_id"], [F.desc("partial"), "neighbor_id"], shortlist)

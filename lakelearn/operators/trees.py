@@ -11,6 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelearn.jvm import tree_root
 from lakelearn.operators.fitting import fit_model, training_set
 from lakelearn.operators.scaling import Scale, fit_scales
 
@@ -46,7 +47,7 @@ class ReadableTree:
 
     def leaves(self) -> list[tuple]:
         """Rows of ``LEAF_SCHEMA``. The conditions are valid SQL over the raw measures, once filled."""
-        return [(number, *leaf) for number, leaf in enumerate(self._walk(self.model._call_java("rootNode"), {}))]
+        return [(number, *leaf) for number, leaf in enumerate(self._walk(tree_root(self.model), {}))]
 
     def _walk(self, node, bounds: dict[str, tuple[float, float]]) -> Iterator[tuple]:
         """The leaves from left to right, which is how MLlib numbers them."""

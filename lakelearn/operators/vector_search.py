@@ -1,31 +1,31 @@
 """Approximate nearest-neighbor search, for when both sides are large.
 
-The corpus is filed in small cells around centres, and a query searches its nearest cells in full.
-Their number is not fixed: it is what a sample of the queries needs to find the wanted share of its
-true neighbors. Centres too many to broadcast are themselves searched this way, so the work per query
-grows with the logarithm of the corpus and with the number of cells that it needs.
+The corpus is filed in small cells around centres, and a query searches in full the cells whose centres
+are nearly as close as its nearest: few deep inside a cell, and more near borders. How near is near is
+what a sample of the queries needs to find the wanted share of its true neighbors. The method is the
+same at every size. Centres too many to broadcast are themselves searched this way.
 
-Inputs and hits are those of ``exact_search``. Every distance returned is the true one.
+Inputs and hits are those of ``exact_search``. Every distance returned is the true one, and a ``recall``
+of 1 asks for that module's search instead.
 """
 
 import logging
 import math
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelearn.functions.matrices import TIE_RESOLUTION, nearest
 from lakelearn.operators.batches import map_vectors
 from lakelearn.operators.centroids import centroid_table
 from lakelearn.operators.exact_search import (
-    HIT_SCHEMA,
     Block,
     best_hits,
     collect_if_few,
+    count_parts,
     exact_neighbors,
-    search_small_corpus,
+    search_cells,
 )
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.ordering import top_k
@@ -38,23 +38,17 @@ logger = logging.getLogger(__name__)
 CELL_VECTORS = 512
 SAMPLE_PER_CELL = 64
 
-# About the most corpus vectors and queries that meet in one task.
-TILE_CORPUS = 8192
-TILE_QUERIES = 32_768
-
 CALIBRATION_QUERIES = 300
 
 
 def approximate_neighbors(queries: DataFrame, corpus: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
     """``k`` corpus vectors for each query, or all if there are fewer. About ``recall`` of them are its nearest."""
-    # Ties go to the smallest id, so only the first k copies of a vector can be anyone's neighbor.
-    corpus = top_k(corpus.withColumn("copy", F.xxhash64("vector")), ["copy"], ["id"], k)
-    return _search(spread(queries, "id").select("id", "vector"), materialize(corpus.select("id", "vector")), k, recall)
+    return best_hits(_search(queries, _without_spare_copies(corpus, k), k, recall), k)
 
 
 def neighbor_graph(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
     """Link every vector to ``k`` near others, ranked by distance to 6 decimals. Its own copies count."""
-    hits = approximate_neighbors(vectors, vectors, k + 1, recall)
+    hits = _search(vectors, _without_spare_copies(vectors, k + 1), k + 1, recall)
     return best_hits(hits.where("query_id <> neighbor_id"), k, TIE_RESOLUTION)
 
 
@@ -66,27 +60,35 @@ def neighbor_vote(queries: DataFrame, examples: DataFrame, k: int, recall: float
     return votes.agg(F.mode("label", deterministic=True).alias("predicted"))
 
 
+def _without_spare_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smallest id, so only the first ``k`` copies of a vector can be anyone's neighbor."""
+    corpus = top_k(corpus.withColumn("copy", F.xxhash64("vector")), ["copy"], ["id"], k)
+    return materialize(corpus.select("id", "vector"))
+
+
 def _search(queries: DataFrame, corpus: DataFrame, k: int, recall: float) -> DataFrame:
-    few = collect_if_few(corpus)
-    if few is not None:
-        return search_small_corpus(queries, few, k)
-    size = corpus.count()
+    """Unranked hits, at least ``k`` for each query if the corpus has as many."""
+    queries, size = spread(queries, "id").select("id", "vector"), corpus.count()
+    if recall >= 1 or not size:
+        return exact_neighbors(queries, corpus, k).drop("rank")
     k = min(k, size)
     centres = _place_centres(corpus, size, k, recall)
     centres, filed = _dissolve_small_cells(centres, materialize(_file(corpus, centres, recall)), k, recall)
-    visits = _visits_needed(queries, centres, filed, k, recall)
-    logger.info("Among %d vectors, a recall of %s takes %d cells per query", size, recall, visits)
-    return _search_cells(materialize(_route(queries, centres, visits, recall)), filed, k)
+    reach, closeness = _visit_limits(queries, centres, filed, k, recall)
+    near = F.filter("cells", lambda _, at: _closeness(F.col("gaps")[0], F.col("gaps")[at]) >= closeness)
+    routed = materialize(_route(queries, centres, reach, recall).select("id", "vector", near.alias("cells")))
+    visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
+    parts = materialize(count_parts(visitors, filed))
+    return search_cells(lookup(visitors, parts, ["cell"]), lookup(filed, parts, ["cell"]), k)
 
 
 def _place_centres(corpus: DataFrame, size: int, k: int, recall: float) -> DataFrame:
     """Sampled seeds follow the density of the data, and one k-means step makes their cells compact."""
-    share = 1 / max(CELL_VECTORS, 4 * k)
+    cells = math.ceil(size / max(CELL_VECTORS, 4 * k))
     # Centres keep their seeds' ids, so a search among centres must sample them differently.
-    seeds = sample_by_key(corpus, "id", share, seed=size)
-    sample = sample_by_key(corpus, "id", share * SAMPLE_PER_CELL, seed=size)
-    if not 0 < seeds.count() <= size // k:
-        seeds = sample = corpus.orderBy("id").limit(1)
+    sample = sample_by_key(corpus, "id", SAMPLE_PER_CELL * cells / size, seed=size)
+    seeds = top_k(sample.withColumn("lot", F.xxhash64(F.lit(size), "id")), [], ["lot", "id"], cells)
+    seeds = materialize(seeds.select("id", "vector"))
     means = centroid_table(_file(sample, seeds, recall).withColumnRenamed("cell", "label"), "vector")
     return materialize(means.selectExpr("label AS id", "centroid AS vector"))
 
@@ -108,55 +110,51 @@ def _file(vectors: DataFrame, centres: DataFrame, recall: float) -> DataFrame:
 
 
 def _route(vectors: DataFrame, centres: DataFrame, count: int, recall: float) -> DataFrame:
-    """Add ``cells``, the ids of each vector's ``count`` nearest centres."""
+    """Add ``cells``, the ids of each vector's ``count`` nearest centres, and ``gaps``, their squared distances."""
     few = collect_if_few(centres)
     if few is None:
         # Misses here add to those of the search above, so this one may have a third as many.
-        hits = _search(vectors, centres, count, recall=1 - (1 - recall) / 3)
-        cells = hits.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("neighbor_id").alias("cells"))
-        return vectors.join(cells, "id")
+        hits = best_hits(_search(vectors, centres, count, recall=1 - (1 - recall) / 3), count)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "distance"))).alias("hits")
+        cells = hits.groupBy(F.col("query_id").alias("id")).agg(in_order)
+        return vectors.join(cells.selectExpr("id", "hits.neighbor_id AS cells", "hits.distance AS gaps"), "id")
     ids, targets = Block.of(few)
 
-    def with_cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return points, ids[nearest(points, targets, count, resolution=0)[0]]
+    def with_cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        positions, gaps = nearest(points, targets, count, resolution=0)
+        return points, ids[positions], gaps
 
-    return map_vectors(vectors, "vector", with_cells, "vector array<double>, cells array<bigint>")
+    return map_vectors(vectors, "vector", with_cells, "vector array<double>, cells array<bigint>, gaps array<double>")
 
 
-def _visits_needed(queries: DataFrame, centres: DataFrame, filed: DataFrame, k: int, recall: float) -> int:
-    """How many of its nearest cells a query must search, judged by an exact search for a sample."""
-    sample = materialize(small_sample(queries, "id", CALIBRATION_QUERIES))
-    # At most k hits for each query of a bounded sample.
-    truth = F.broadcast(exact_neighbors(sample, filed, k).selectExpr("query_id", "neighbor_id AS id"))
-    wanted = filed.join(truth, "id").selectExpr("query_id", "cell AS neighbor_id")
-    reach = 64
-    while True:
-        ranks = wanted.join(exact_neighbors(sample, centres, reach), ["query_id", "neighbor_id"], "left")
-        needed = ranks.agg(F.percentile(F.coalesce("rank", F.lit(reach + 1)), recall)).first()[0] or 1
-        if needed <= reach:
-            return math.ceil(needed)
-        reach *= 8
+def _closeness(least_gap: Column, gap: Column) -> Column:
+    """1 for a query's nearest centre, and less the farther another is in proportion."""
+    return F.coalesce(F.try_divide(least_gap, gap), F.lit(1.0))
 
 
-def _search_cells(routed: DataFrame, filed: DataFrame, k: int) -> DataFrame:
-    """Compare each cell's visitors with its vectors.
+def _visit_limits(queries: DataFrame, centres: DataFrame, filed: DataFrame, k: int, recall: float) -> tuple[int, float]:
+    """The most cells that a query visits and their least closeness, judged by an exact search for a sample.
 
-    A popular or crowded cell is cut into tiles: each side is dealt into parts of its own, and repeated
-    for every part of the other side.
+    Of the pairs of limits that reach the recall, that with the fewest visits is taken.
     """
-    visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
-    query_parts = visitors.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_parts"))
-    corpus_parts = filed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_CORPUS).alias("corpus_parts"))
-    parts = materialize(query_parts.join(corpus_parts, "cell"))
-
-    def in_tiles(vectors: DataFrame, side: str, other_side: str) -> GroupedData:
-        dealt = F.pmod(F.xxhash64("id"), f"{side}_parts").alias(f"{side}_part")
-        repeated = F.expr(f"explode(sequence(0L, {other_side}_parts - 1)) AS {other_side}_part")
-        placed = lookup(vectors, parts, ["cell"]).select("cell", "id", "vector", dealt, repeated)
-        return placed.groupBy("cell", "query_part", "corpus_part")
-
-    def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
-        return pa.table(Block.of(queries).hits_in(Block.of(members), k) if queries and members else {})
-
-    tiles = in_tiles(visitors, "query", "corpus").cogroup(in_tiles(filed, "corpus", "query"))
-    return best_hits(tiles.applyInArrow(search_tile, HIT_SCHEMA), k)
+    sample = materialize(small_sample(queries, "id", CALIBRATION_QUERIES))
+    # At most k hits for each query of a bounded sample.
+    truth = F.broadcast(exact_neighbors(sample, filed, k).selectExpr("query_id", "neighbor_id AS id"))
+    wanted = filed.join(truth, "id").groupBy("query_id", F.col("cell").alias("neighbor_id")).count()
+    needed, reach = math.ceil(recall * k * sample.count()), 64
+    closeness = _closeness(F.min("distance").over(Window.partitionBy("query_id")), F.col("distance"))
+    while needed:
+        cells = exact_neighbors(sample, centres, reach).join(wanted, ["query_id", "neighbor_id"], "left")
+        cells = cells.select("rank", closeness.alias("closeness"), F.coalesce("count", F.lit(0))).toArrow()
+        ranks, closenesses, finds = map(np.asarray, cells.sort_by([("closeness", "descending")]).columns)
+        choices = []
+        for most in np.unique(ranks[finds > 0]).tolist():
+            enough = closenesses[np.cumsum(finds * (ranks <= most)) >= needed]
+            if len(enough):
+                choices.append((np.sum((ranks <= most) & (closenesses >= enough[0])), most, float(enough[0])))
+        if choices:
+            visits, most, least = min(choices)
+            logger.info("A recall of %s takes %.1f cells per query, at most %d", recall, visits / sum(ranks == 1), most)
+            return most, least
+        reach *= 8
+    return 1, 1.0

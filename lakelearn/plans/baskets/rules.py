@@ -5,36 +5,42 @@ from pyspark.sql import functions as F
 
 from lakelearn.functions.splits import is_held_out
 from lakelearn.operators.baskets import Baskets, try_rules
-from lakelearn.operators.joins import lookup
+from lakelearn.operators.joins import lookup, lookup_thinned
 from lakelearn.sources.stored import StoredTable
 from lakelearn.sources.tables import BASKET_LINES, LINEITEM, PART, PRODUCTS
-from lakelearn.sources.workspace import materialize, output_folder
+from lakelearn.sources.workspace import materialize, output_folder, releases_scratch
 
 
+@releases_scratch
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every set of products, of any size, that at least 5 baskets and 0.2% of all hold."""
     return Baskets.from_lines(_till_lines(spark, data_dir), min_support=0.002, min_baskets=5).itemsets()
 
 
+@releases_scratch
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the frequent sets the rules that name one further product with 60% confidence."""
     return Baskets.from_lines(_till_lines(spark, data_dir), min_support=0.002, min_baskets=5).rules(min_confidence=0.6)
 
 
+@releases_scratch
 def brand_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which brands are ordered together, as rules from one brand to another."""
     brands = PART.read(spark, data_dir).selectExpr("p_partkey AS part", "p_brand AS item")
     lines = LINEITEM.read(spark, data_dir).selectExpr("l_orderkey AS basket", "l_partkey AS part")
-    branded = materialize(lookup(lines, brands, ["part"]).drop("part").distinct())
-    return Baskets.from_lines(branded, min_support=0.02).pair_rules(min_confidence=0.15)
+    branded = lookup_thinned(lines, brands, ["part"])
+    baskets = Baskets.from_catalogued_lines(branded, brands.select("item").distinct().count(), min_support=0.02)
+    return baskets.pair_rules(min_confidence=0.15)
 
 
+@releases_scratch
 def store_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine product pair rules for all stores at once, each with thresholds relative to its own size."""
     baskets = Baskets.from_lines(_till_lines(spark, data_dir), min_support=0.01, min_baskets=3, by=["store_id"])
     return baskets.pair_rules(min_confidence=0.5).drop("support")
 
 
+@releases_scratch
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the pair rules of the training baskets still hold in the held-out ones."""
     lines = _till_lines(spark, data_dir)
@@ -45,6 +51,7 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return tried.withColumn("test_confidence", F.try_divide("hits", "fired"))
 
 
+@releases_scratch
 def basket_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest up to three catalogue products for every basket, and name the purchase behind each.
 

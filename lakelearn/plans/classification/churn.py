@@ -12,7 +12,7 @@ from lakelearn.operators.trees import LEAF_SCHEMA, ReadableTree
 from lakelearn.plans.features.scaling import members_with_churn_split
 from lakelearn.sources.stored import StoredTable, Versions
 from lakelearn.sources.tables import MEMBER_MEASURES, MEMBERS
-from lakelearn.sources.workspace import materialize, output_folder
+from lakelearn.sources.workspace import materialize, output_folder, releases_scratch
 
 _CANDIDATES = "method string, roc_auc double, chosen boolean"
 _SCORES = "member_id bigint, split string, method string, probability double, predicted int"
@@ -29,6 +29,7 @@ def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("member_id", "split", model.probability("features").alias("probability"))
 
 
+@releases_scratch
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the logistic churn model would lose if a measure were missing for everyone.
 
@@ -64,6 +65,7 @@ def churn_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | No
     return tree.place(members).select("member_id", "split", "leaf", "probability")
 
 
+@releases_scratch
 def classifier_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare three kinds of churn model by their out-of-fold probabilities on the same five folds.
 
@@ -76,6 +78,7 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, output_dir:
     return chances.drop("churned")
 
 
+@releases_scratch
 def churn_train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose a kind of churn model, fit and store it, and score every member with the stored copy.
 

@@ -9,11 +9,11 @@ from lakelearn.operators.centroids import Centroids, centroid_table
 from lakelearn.operators.classifiers import MulticlassClassifier, perceptron
 from lakelearn.operators.scaling import standardized_elements
 from lakelearn.operators.sizing import small_table, spread
+from lakelearn.settings import PERCEPTRON_STEPS
 from lakelearn.sources.tables import FEATURE_WIDTH
 from lakelearn.sources.vectors import valid_embeddings, valid_vectors
 
 HIDDEN_UNITS = 24
-TRAINING_STEPS = 40
 
 
 def nearest_centroid_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def vector_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors.where("split = 'train'"),
         "vector_id",
         "label",
-        lambda classes, _: perceptron(FEATURE_WIDTH, HIDDEN_UNITS, classes, TRAINING_STEPS),
+        lambda classes, _: perceptron(FEATURE_WIDTH, HIDDEN_UNITS, classes),
+        PERCEPTRON_STEPS,
     )
     if classifier is None:
         return small_table(spark, [], "vector_id bigint, split string, predicted int, probability double")

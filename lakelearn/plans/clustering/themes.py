@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelearn.functions.text import TOKEN_PATTERN
-from lakelearn.operators.sizing import small_table
+from lakelearn.operators.terms import keywords
 from lakelearn.operators.text_models import TfIdfVectorizer, Themes
 from lakelearn.sources.stored import StoredTable
 from lakelearn.sources.tables import TICKETS
-from lakelearn.sources.workspace import materialize, output_folder
+from lakelearn.sources.workspace import materialize, output_folder, releases_scratch
 
 THEMES = 20
 TYPICAL_TOKENS = 10
 
 
+@releases_scratch
 def ticket_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster the tickets by their TF-IDF vectors. A ticket without tokens has a null ``cluster``.
 
@@ -22,16 +23,17 @@ def ticket_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
     worded = F.coalesce(F.col("body").rlike(TOKEN_PATTERN), F.lit(False))
     tickets = materialize(TICKETS.read_distinct(spark, data_dir, "body").withColumn("worded", worded))
     texts = tickets.where("worded").drop("worded")
-    assigned, typical = tickets.where("NOT worded").selectExpr("ticket_id", "int(NULL) AS cluster"), []
+    assigned = tickets.where("NOT worded").selectExpr("ticket_id", "int(NULL) AS cluster")
 
     vectorizer = TfIdfVectorizer.fit(texts, "ticket_id", "body")
     if vectorizer:
         vectors = materialize(vectorizer.transform(texts, "ticket_id", "body"))
-        themes = Themes.fit(vectors, "ticket_id", THEMES)
-        assigned = assigned.unionByName(materialize(themes.assign(vectors)))
-        typical = themes.typical_tokens(vectorizer.vocabulary, TYPICAL_TOKENS)
+        assigned = assigned.unionByName(Themes.fit(vectors, "ticket_id", THEMES).assign(vectors))
+    assigned = materialize(assigned)
 
-    sizes = assigned.where("cluster IS NOT NULL").groupBy("cluster").agg(F.count("*").alias("size"))
-    described = sizes.join(small_table(spark, typical, "cluster int, tokens array<string>"), "cluster", "left")
+    clustered = assigned.where("cluster IS NOT NULL")
+    best = keywords(texts.join(clustered, "ticket_id"), "body", "cluster", TYPICAL_TOKENS).groupBy("cluster")
+    typical = best.agg(F.sort_array(F.collect_list(F.struct("rank", "token")))["token"].alias("tokens"))
+    described = clustered.groupBy("cluster").agg(F.count("*").alias("size")).join(typical, "cluster")
     StoredTable(output_folder(spark, output_dir, "ticket_clusters") / "themes").replace(described)
     return assigned

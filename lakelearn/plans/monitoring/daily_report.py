@@ -8,7 +8,7 @@ from lakelearn.plans.monitoring.quality import FRAUD
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import KeyedTable
 from lakelearn.sources.tables import OUTCOMES, PREDICTION_LOG
-from lakelearn.sources.workspace import output_folder
+from lakelearn.sources.workspace import output_folder, releases_scratch
 from lakelearn.streaming.history import History, difference
 from lakelearn.streaming.requests import as_events, outcomes_in, predictions_in
 
@@ -26,6 +26,7 @@ COUNTS = {
 }
 
 
+@releases_scratch
 def daily_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table ``report`` of each model's daily accuracy, precision and recall up to date.
 
@@ -37,13 +38,16 @@ def daily_model_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def update_report(folder: Folder, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Recount the requests that a load touches, and upsert the days on which they were served.
+    """Recount the requests that have new rows in a load, and upsert the days on which they were served.
 
     The report is written last and sets the version, so a load that was stopped has not happened.
     """
     report = KeyedTable(folder / "report", KEYS)
     version = report.versions.next_version()
-    before, after = History(folder / "events", "request_id").record(as_events(predictions, outcomes), version)
+    before, new = History(folder / "events", "request_id").record(as_events(predictions, outcomes), version)
+    if version and new.isEmpty():
+        return report.read()
+    after = before.union(new)
     counts = difference(_daily_counts(before), _daily_counts(after), KEYS).withColumn("touched", F.lit(True))
     if version:
         counts = counts.unionByName(report.read().select(*KEYS, *COUNTS, F.lit(False).alias("touched")))

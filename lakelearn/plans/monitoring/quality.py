@@ -25,17 +25,17 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each model would catch, and how often it would be wrong, at every fraud score it gave."""
-    return metrics.threshold_curve(_judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
+    return metrics.threshold_curve(judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each model's fraud scores without a threshold: ROC area, average precision and Brier score."""
-    return metrics.score_quality(_judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
+    return metrics.score_quality(judged_scores(spark, data_dir), ["model_name"], "fraud_score", F.col("fraud"))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's claimed chance of fraud with how often fraud was found, in ten bands."""
-    scores = _judged_scores(spark, data_dir)
+    scores = judged_scores(spark, data_dir)
     return metrics.calibration(scores, ["model_name"], "fraud_score", F.col("fraud"), SCORE_BINS)
 
 
@@ -55,8 +55,8 @@ def _judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_final_verdict(answers, OUTCOMES.read(spark, data_dir)).where("actual IS NOT NULL")
 
 
-def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The predictions that have a usable ``fraud_score`` and a verdict, with whether that is ``fraud``."""
-    scores = PREDICTION_LOG.read_distinct(spark, data_dir, "fraud_score").where(_USABLE_SCORE)
+    scores = PREDICTION_LOG.read_distinct(spark, data_dir, "fraud_score", *columns).where(_USABLE_SCORE)
     judged = with_final_verdict(scores, OUTCOMES.read(spark, data_dir)).where("actual IS NOT NULL")
     return judged.withColumn("fraud", F.col("actual") == FRAUD)

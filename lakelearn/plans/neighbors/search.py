@@ -8,7 +8,7 @@ from lakelearn.operators.text_search import similar_texts, unit_vectors
 from lakelearn.operators.vector_search import neighbor_graph, neighbor_vote
 from lakelearn.sources.tables import TICKETS
 from lakelearn.sources.vectors import valid_probes, valid_vectors
-from lakelearn.sources.workspace import materialize
+from lakelearn.sources.workspace import materialize, releases_scratch
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,14 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr("query_id AS probe_id", "rank", "neighbor_id AS vector_id", "similarity")
 
 
+@releases_scratch
 def neighbor_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every vector to five others that are, with few exceptions, its nearest."""
     links = neighbor_graph(_vectors(spark, data_dir), k=5)
     return links.selectExpr("query_id AS vector_id", "rank", "neighbor_id", "distance")
 
 
+@releases_scratch
 def neighbor_vote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every unlabelled vector by the vote of about its fifteen nearest labelled vectors."""
     vectors = _vectors(spark, data_dir)
@@ -32,6 +34,7 @@ def neighbor_vote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.withColumnRenamed("query_id", "vector_id")
 
 
+@releases_scratch
 def similar_tickets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every unlabelled ticket about the three labelled ones with the most similar wording."""
     tickets = TICKETS.read_distinct(spark, data_dir, "body", "topic")

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelearn.functions.text import tokens
-from lakelearn.operators.joins import lookup
+from lakelearn.operators.joins import lookup_thinned
 from lakelearn.operators.revisions import latest
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import CountTable, KeyedTable, StoredTable
 from lakelearn.sources.tables import TICKETS, TOPIC_CORRECTIONS
-from lakelearn.sources.workspace import materialize, output_folder
+from lakelearn.sources.workspace import materialize, output_folder, releases_scratch
 
 _COUNTS = "topic string, token string, n bigint"
 _LABELS = "ticket_id bigint, topic string, corrected_at timestamp_ntz, correction_id bigint"
 
 
+@releases_scratch
 def topic_model_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge label corrections into the stored token counts, and show each count before and after.
 
@@ -65,7 +66,7 @@ class CorrectableCounts:
             # Finding the new ids first keeps the bodies of counted tickets out of the shuffle.
             counted = self.labels.read(before=version)
             new_ids = new.select("ticket_id").distinct().join(counted, "ticket_id", "left_anti")
-            new = lookup(new, materialize(new_ids), ["ticket_id"], "left_semi")
+            new = lookup_thinned(new, materialize(new_ids), ["ticket_id"], "left_semi")
         added = materialize(_count_tokens(new.distinct().withColumn("sign", F.lit(1))))
         uncorrected = "CAST(NULL AS timestamp_ntz) AS corrected_at", "bigint(NULL) AS correction_id"
         self.labels.upsert(new.drop("body").distinct().selectExpr("*", *uncorrected), version)
@@ -80,7 +81,7 @@ class CorrectableCounts:
         version = self.counts.versions.next_version()
         corrections = corrections.unionByName(self.set_aside.read())
         wanted = materialize(latest(corrections, "ticket_id", ["corrected_at", "correction_id"], "topic"))
-        bodies = lookup(tickets.select("ticket_id", "body"), wanted, ["ticket_id"]).distinct()
+        bodies = lookup_thinned(tickets.select("ticket_id", "body"), wanted, ["ticket_id"]).distinct()
         counted = self.labels.read(before=version).selectExpr(
             "ticket_id", "topic AS counted_as", "struct(corrected_at, correction_id) AS applied"
         )
@@ -92,7 +93,7 @@ class CorrectableCounts:
         self.labels.upsert(due.select("ticket_id", "topic", "corrected_at", "correction_id"), version)
         self.counts.add(_count_tokens(moves.where("topic IS NOT NULL")), version)
         # A correction leaves this table only after it has been applied, and applying it twice is harmless.
-        unknown = lookup(corrections, known.select("ticket_id"), ["ticket_id"], "left_anti")
+        unknown = lookup_thinned(corrections, known.select("ticket_id"), ["ticket_id"], "left_anti")
         self.set_aside.replace(unknown.select(corrections.columns).distinct())
 
 

@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelearn.operators.naive_bayes import NaiveBayes
+from lakelearn.operators.naive_bayes import NaiveBayes, model_table
 from lakelearn.sources.stored import DailyTable, StoredTable
 from lakelearn.sources.tables import TICKETS
-from lakelearn.sources.workspace import output_folder
+from lakelearn.sources.workspace import output_folder, releases_scratch
 
 
+@releases_scratch
 def topic_model_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the topic model on all labelled tickets and publish it as the table ``model``.
 
     Returns the stored rows: one per topic and token seen together, and one per topic with the empty
     token for all that it lacks. The earlier model stays readable until the new one is complete.
     """
-    model = NaiveBayes.fit(TICKETS.read_distinct(spark, data_dir, "body", "topic"), "body", "topic")
-    return StoredTable(output_folder(spark, output_dir, "topic_model_build") / "model").replace(model.to_table("topic"))
+    model = model_table(TICKETS.read_distinct(spark, data_dir, "body", "topic"), "body", "topic")
+    return StoredTable(output_folder(spark, output_dir, "topic_model_build") / "model").replace(model)
 
 
+@releases_scratch
 def topic_batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the topic model, then give every unlabelled ticket a topic from the stored copy."""
     folder = output_folder(spark, output_dir, "topic_batch_scoring")

@@ -8,12 +8,14 @@ from lakelearn.operators.classifiers import MulticlassClassifier
 from lakelearn.operators.naive_bayes import backtest, cross_validate
 from lakelearn.operators.sizing import collect_bounded, small_table
 from lakelearn.operators.text_models import TfIdfVectorizer, sparse_logistic_regression
+from lakelearn.settings import LOGISTIC_STEPS
 from lakelearn.sources.tables import TICKETS
-from lakelearn.sources.workspace import materialize
+from lakelearn.sources.workspace import materialize, releases_scratch
 
 SMOOTHING_VALUES = (0.01, 0.1, 1.0, 10.0)
 
 
+@releases_scratch
 def smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the topic model for several smoothing values and mark the ``best``.
 
@@ -28,6 +30,7 @@ def smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [(*row, row.alpha == best) for row in results], schema)
 
 
+@releases_scratch
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining of the topic model, to see how it would have coped with changing wording.
 
@@ -53,7 +56,7 @@ def topic_tf_idf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     if vectorizer:
         examples = vectorizer.transform(train, "ticket_id", "body")
         classifier = MulticlassClassifier.fit(
-            examples, "ticket_id", "topic", lambda _, size: sparse_logistic_regression(size)
+            examples, "ticket_id", "topic", lambda _, size: sparse_logistic_regression(size), LOGISTIC_STEPS
         )
     if classifier is None:
         return small_table(spark, [], "ticket_id bigint, split string, predicted string, probability double")

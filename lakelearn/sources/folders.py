@@ -40,3 +40,9 @@ class Folder:
         """Create an empty file in the folder. Fails if the file is already there."""
         file_system, path = hadoop_path(self.spark, (self / name).path)
         file_system.create(path, False).close()
+
+    def move_into(self, parent: Folder) -> None:
+        """Move the folder into another, which is created if need be and must have no entry of this name."""
+        file_system, target = hadoop_path(self.spark, parent.path)
+        if not (file_system.mkdirs(target) and file_system.rename(hadoop_path(self.spark, self.path)[1], target)):
+            raise OSError(f"Could not move {self.path} into {parent.path}")

@@ -9,12 +9,13 @@ A write goes to a new folder and counts only once an empty marker file names it:
 
 Nothing is overwritten, renamed or deleted, so a stopped run leaves the earlier rows readable, also
 on object stores. Writing a version again supersedes its earlier attempt, which is how a replayed
-stream batch counts once. A table has one writer at a time.
+stream batch counts once. A table has one writer at a time. ``DailyTable`` alone has a plainer layout.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -52,6 +53,8 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        # A table has one writer, which so need list the commits only once however many it adds.
+        self._own_commits: list[Attempt] | None = None
 
     def current(self, before: int | None = None) -> list[Folder]:
         """The latest full version and the partial ones after it, optionally only those ``before`` one."""
@@ -75,17 +78,20 @@ class Versions:
 
     def commit(self, write: Callable[[Folder], None], version: int | None = None, full: bool = True) -> None:
         """Let ``write`` fill a new folder, then publish it as ``version`` or as the next one."""
+        self._own_commits = self._committed()
         following = self.next_version()
         version = following if version is None else version
         if version < following - 1:
             raise ValueError(f"{self.folder.path} is already past version {version}. Has its writer lost its progress?")
-        tried = [attempt.number for attempt in Attempt.listed_in(self.folder) if attempt.version == version]
-        name = Attempt(version, max(tried, default=-1) + 1, full).name
-        write(self.folder / name)
-        (self.folder / "_commits").touch(name)
+        attempt = Attempt(version, 0, full)
+        while any((self.folder / attempt._replace(full=kind).name).exists() for kind in (False, True)):
+            attempt = attempt._replace(number=attempt.number + 1)
+        write(self.folder / attempt.name)
+        (self.folder / "_commits").touch(attempt.name)
+        self._own_commits.append(attempt)
 
     def _committed(self) -> list[Attempt]:
-        return Attempt.listed_in(self.folder / "_commits")
+        return self._own_commits or Attempt.listed_in(self.folder / "_commits")
 
 
 class StoredTable:
@@ -115,9 +121,9 @@ class StoredTable:
         self._write(rows, version, full=False)
         return self._reader().parquet(self.versions.latest().path)
 
-    def _write(self, rows: DataFrame, version: int | None, full: bool, partition_by: str | None = None) -> None:
+    def _write(self, rows: DataFrame, version: int | None, full: bool) -> None:
         self._schema = rows.schema
-        self.versions.commit(lambda folder: rows.write.parquet(folder.path, partitionBy=partition_by), version, full)
+        self.versions.commit(lambda folder: rows.write.parquet(folder.path), version, full)
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
@@ -181,11 +187,15 @@ class CountTable(_MergedTable):
         return sums.where(" OR ".join(f"`{name}` <> 0" for name in counts))
 
 
-class DailyTable(StoredTable):
-    """A table with one folder per day, in which a day's latest folder stands."""
+class DailyTable:
+    """An ordinary Parquet table that is partitioned by day, which any reader can open.
 
-    def __init__(self, folder: Folder, day: str, schema: StructType | str | None = None):
-        super().__init__(folder, schema)
+    New days are written aside and then renamed into place. The folders that they replace move to
+    ``_replaced``, which readers pass over, so a run that went wrong can be undone.
+    """
+
+    def __init__(self, folder: Folder, day: str):
+        self.folder = folder
         self.day = day
 
     def replace_days(self, rows: DataFrame, key: str) -> DataFrame:
@@ -193,16 +203,15 @@ class DailyTable(StoredTable):
 
         Ranges of day and ``key`` give a quiet day one file and share a busy day among many tasks.
         """
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._write(rows.repartitionByRange(tasks, self.day, key), None, full=False, partition_by=self.day)
-        return self._reader().parquet(self.versions.latest().path).select(rows.columns)
-
-    def _combine(self, folders: list[Folder]) -> DataFrame:
-        taken, parts = set(), []
-        for folder in reversed(folders):
-            days = {name for name in folder.names() if name.startswith(f"{self.day}=")} - taken
-            taken |= days
-            if days:
-                reader = self._reader().option("basePath", folder.path)
-                parts.append(reader.parquet(*((folder / day).path for day in sorted(days))))
-        return reduce(DataFrame.unionByName, parts) if parts else super()._combine(folders)
+        spark, run = self.folder.spark, uuid.uuid4().hex
+        staged, tasks = self.folder / "_staged" / run, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartitionByRange(tasks, self.day, key).write.parquet(staged.path, partitionBy=self.day)
+        days, present = [name for name in staged.names() if name.startswith(f"{self.day}=")], self.folder.names()
+        for day in days:
+            if day in present:
+                (self.folder / day).move_into(self.folder / "_replaced" / run)
+            (staged / day).move_into(self.folder)
+        if not days:
+            return rows.limit(0)
+        reader = spark.read.schema(rows.schema).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / day).path for day in days)).select(rows.columns)

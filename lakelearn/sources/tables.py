@@ -119,5 +119,6 @@ PART = InputTable("part", "p_partkey bigint, p_brand string")
 LINEITEM = InputTable(
     "lineitem", "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_quantity double, l_extendedprice double"
 )
+EVENTS = InputTable("events", "user_id bigint, ts timestamp_ntz, event_type string")
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string")
 EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")

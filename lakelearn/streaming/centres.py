@@ -18,31 +18,38 @@ from lakelearn.streaming.runner import run_available
 CLUSTERS = 12
 MICRO_CLUSTERS = 256
 
+# Each model's stream counts its batches from 0, and writes table versions in a range of its own.
+BATCHES_PER_MODEL = 10**9
+
 _PREDICTIONS = "vector_id bigint, predicted int, distance double"
 _GROUPS = "cluster int, n bigint, centre array<double>"
 
 
-def stream_vector_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vector_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, frozen: bool = False
+) -> DataFrame:
     """Label unlabelled vectors by the nearest class mean as they arrive.
 
-    The first run fits the table ``centroids``, and later runs keep it so that all predictions come
-    from one model. Valid vectors are appended to ``predictions``, the others to ``quarantine``.
+    Valid vectors are appended to ``predictions``, the others to ``quarantine``. When the labelled vectors
+    have changed, the table ``centroids`` is fitted anew and the stream starts over, so all predictions
+    come from the current model. A ``frozen`` model is kept instead, unless it is empty.
     """
     folder = output_folder(spark, output_dir, "stream_vector_scoring")
     model = StoredTable(folder / "centroids")
-    if not model.versions.current():
-        model.replace(centroid_table(valid_vectors(spark, data_dir), "features"))
-    centroids = Centroids.from_table(model.read())
+    _keep_current(model, valid_vectors(spark, data_dir).where("label IS NOT NULL"), frozen)
+    centroids, generation = Centroids.from_table(model.read()), model.versions.next_version() - 1
     predictions = StoredTable(folder / "predictions", _PREDICTIONS)
     quarantine = StoredTable(folder / "quarantine", f"{FEATURE_VECTORS.schema}, status string")
 
     def absorb(vectors: DataFrame, batch: int) -> None:
+        write, version = StoredTable.append if batch else StoredTable.replace, generation * BATCHES_PER_MODEL + batch
         valid = vectors.where("status = 'ok'").select("vector_id", "features")
-        predictions.append(centroids.classify(valid, "features"), batch)
-        quarantine.append(vectors.where("status <> 'ok'"), batch)
+        write(predictions, centroids.classify(valid, "features"), version)
+        write(quarantine, vectors.where("status <> 'ok'"), version)
 
     unlabelled = FEATURE_VECTORS.read_stream(spark, data_dir).where("label IS NULL")
-    run_available(unlabelled.withColumn("status", vector_status("features", FEATURE_WIDTH)), folder, absorb)
+    unlabelled = unlabelled.withColumn("status", vector_status("features", FEATURE_WIDTH))
+    run_available(unlabelled, folder / f"model-{generation}", absorb)
     scored = predictions.read().select("vector_id", F.lit(True).alias("valid"), "predicted", "distance")
     refused = quarantine.read().select("vector_id", F.lit(False).alias("valid"))
     return scored.unionByName(refused, allowMissingColumns=True)
@@ -77,3 +84,14 @@ def stream_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = N
     run_available(vectors.select("features"), folder, absorb)
     coordinates = centres.read().selectExpr("*", "posexplode(centre)")
     return coordinates.selectExpr("cluster", "pos + 1 AS dim", "col AS coordinate", "n")
+
+
+def _keep_current(model: StoredTable, labelled: DataFrame, frozen: bool) -> None:
+    """Means vary in their last digits from run to run, so a ``fingerprint`` of the rows tells if they changed."""
+    is_stored = bool(model.versions.current())
+    (fitted_on,) = model.read().agg(F.max("fingerprint")).first() if is_stored else (None,)
+    if frozen and fitted_on is not None:
+        return
+    (fingerprint,) = labelled.agg(F.bit_xor(F.xxhash64("vector_id", "label", "features"))).first()
+    if not is_stored or fingerprint != fitted_on:
+        model.replace(centroid_table(labelled, "features").withColumn("fingerprint", F.lit(fingerprint).cast("long")))

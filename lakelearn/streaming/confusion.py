@@ -29,8 +29,8 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str |
     counts = CountTable(folder / "counts", _KEYS, _COUNTS)
 
     def absorb(events: DataFrame, batch: int) -> None:
-        before, after = history.record(events, batch)
-        counts.add(difference(_daily_confusion(before), _daily_confusion(after), _KEYS), batch)
+        before, new = history.record(events, batch)
+        counts.add(difference(_daily_confusion(before), _daily_confusion(before.union(new)), _KEYS), batch)
 
     answers = PREDICTION_LOG.read_stream(spark, data_dir).where("predicted IS NOT NULL")
     verdicts = OUTCOMES.read_stream(spark, data_dir).where("actual IS NOT NULL")

@@ -1,44 +1,80 @@
 """Counts over groups, such as baskets or requests, whose rows come at different times.
 
 A late row can change what its group counted for earlier. So the rows are kept, and each batch
-counts the groups that it touches twice, without and with its rows, and stores the difference.
+looks up the groups that its new rows belong to, and stores the difference that they make.
 Unlike keyed stream state, this never needs a whole group in one task.
 """
 
+import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.operators.joins import lookup
 from lakelearn.sources.folders import Folder
-from lakelearn.sources.stored import StoredTable
+from lakelearn.sources.stored import Versions
 from lakelearn.sources.workspace import materialize
 
+RANGE = "key_range"
+
+# Keys share a range if they agree in this many leading bits, and a range is never narrower than
+# 2 ** MIN_RANGE_BITS. So whatever the keys are, there are at most about three thousand ranges.
+LEADING_BITS = 6
+MIN_RANGE_BITS = 16
+
+# Within the ranges that it reads, Parquet is asked to skip all but this many spans of keys.
+MAX_SPANS = 32
+
 
 class History:
-    """Every distinct row received so far, in files that are sorted by the group's ``key``."""
+    """Every distinct row received so far, partitioned by ranges of the group's integer ``key`` and sorted by it."""
 
     def __init__(self, folder: Folder, key: str):
-        self.table = StoredTable(folder)
+        self.versions = Versions(folder)
         self.key = key
 
     def record(self, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        """Store the ``rows`` that are new. Returns all rows of their groups, before and after."""
-        if not self.table.versions.current(before=version):
-            first = self.table.append(rows.distinct().sortWithinPartitions(self.key), version)
-            return first.limit(0), first
-        arrived = materialize(rows.distinct())
-        touched = materialize(arrived.select(self.key).distinct())
-        # Keys grow with time, so the range lets Parquet skip what is older than any late row.
-        lowest, highest = touched.agg(F.min(self.key), F.max(self.key)).first()
-        recent = self.table.read(before=version).where(F.col(self.key).between(lowest, highest))
-        before = materialize(lookup(recent, touched, [self.key], "left_semi").select(rows.columns))
-        new = self.table.append(arrived.subtract(before).sortWithinPartitions(self.key), version)
-        return before, before.unionByName(new)
+        """Store the ``rows`` that are new. Returns the earlier rows of their groups, and the new rows."""
+        stored = self.versions.current(before=version)
+        if not stored:
+            new = self._append(rows.distinct(), version)
+            return new.limit(0), new
+        nearby = self.rows_near(rows, stored)
+        new = self._append(rows.distinct().subtract(nearby), version)
+        touched = materialize(new.select(self.key).distinct())
+        return materialize(lookup(nearby, touched, [self.key], "left_semi").select(rows.columns)), new
+
+    def rows_near(self, rows: DataFrame, stored: Sequence[Folder]) -> DataFrame:
+        """Stored rows that include all with a key of ``rows``, from only the partitions that those keys fall in."""
+        spans = sorted(rows.groupBy(self._range()).agg(F.min(self.key), F.max(self.key)).collect())
+        wanted, step = {f"{RANGE}={start}" for start, _, _ in spans}, math.ceil(len(spans) / MAX_SPANS) or 1
+        partitions = [folder / name for folder in stored for name in folder.names() if name in wanted]
+        merged = (spans[at : at + step] for at in range(0, len(spans), step))
+        within = (F.col(self.key).between(some[0][1], some[-1][2]) for some in merged)
+        return _read(partitions, like=rows).where(reduce(operator.or_, within, F.lit(False)))
+
+    def _append(self, rows: DataFrame, version: int) -> DataFrame:
+        ranged = rows.withColumn(RANGE, self._range()).hint("rebalance", RANGE).sortWithinPartitions(RANGE, self.key)
+        self.versions.commit(lambda folder: ranged.write.parquet(folder.path, partitionBy=RANGE), version, full=False)
+        written = self.versions.latest()
+        return _read([written / name for name in written.names() if name.startswith(RANGE)], like=rows)
+
+    def _range(self) -> Column:
+        bits = f"length(bin(IF({self.key} < 0, ~{self.key}, {self.key})))"
+        dropped = f"greatest({bits} - {LEADING_BITS}, {MIN_RANGE_BITS})"
+        return F.expr(f"shiftleft(shiftright({self.key}, {dropped}), {dropped})")
 
 
 def difference(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Signed rows that sum, per key, to the change of the counts in all other columns."""
     withdrawn = before.select(*keys, *((-F.col(name)).alias(name) for name in before.columns if name not in keys))
     return after.unionByName(withdrawn)
+
+
+def _read(partitions: Sequence[Folder], like: DataFrame) -> DataFrame:
+    if not partitions:
+        return like.sparkSession.createDataFrame([], like.schema).limit(0)
+    return like.sparkSession.read.schema(like.schema).parquet(*(folder.path for folder in partitions))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelearn.operators.joins import lookup
-from lakelearn.operators.pairs import add_long_baskets, count_short_pairs, is_short
+from lakelearn.operators.pairs import count_in_tiles
 from lakelearn.sources.folders import Folder
-from lakelearn.sources.stored import CountTable, KeyedTable
+from lakelearn.sources.stored import CountTable
 from lakelearn.sources.tables import BASKET_LINES
-from lakelearn.sources.workspace import materialize, output_folder
-from lakelearn.streaming.history import History, difference
+from lakelearn.sources.workspace import output_folder
+from lakelearn.streaming.history import History
 from lakelearn.streaming.runner import run_available
 
 MIN_BASKETS = 5
@@ -25,41 +25,23 @@ def stream_pair_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 class PairCounts:
-    """Stored counts of items over all baskets, and of pairs over the short ones.
-
-    A basket that grows long takes its pairs back and is listed in ``long_baskets``. It still counts
-    in full, but only for pairs that a reader's threshold leaves a chance.
-    """
+    """Stored counts of the baskets that hold each item and each pair, however long a basket grows."""
 
     def __init__(self, folder: Folder):
         self.history = History(folder / "basket_items", "basket")
         self.items = CountTable(folder / "item_counts", ["item"], "item bigint, count bigint")
         self.pairs = CountTable(folder / "pair_counts", ["a", "b"], "a bigint, b bigint, baskets bigint")
-        self.long_baskets = KeyedTable(folder / "long_baskets", ["basket"], "basket bigint, count bigint")
 
     def absorb(self, lines: DataFrame, batch: int) -> None:
-        before, after = self.history.record(lines, batch)
-        long_before, long_after = _long_baskets(before), _long_baskets(after)
-        self.long_baskets.upsert(long_after, batch)
-        self.items.add(difference(before.groupBy("item").count(), after.groupBy("item").count(), ["item"]), batch)
-        self.pairs.add(difference(_pairs(before, long_before), _pairs(after, long_after), ["a", "b"]), batch)
+        """Add the pairs that each new item makes with the earlier and the other new items of its basket."""
+        earlier, new = self.history.record(lines, batch)
+        members = earlier.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        self.items.add(new.groupBy("item").count(), batch)
+        self.pairs.add(count_in_tiles(members, [], F.col("is_new")), batch)
 
     def frequent(self, least: int) -> DataFrame:
         """The pairs ``a`` and ``b`` of at least ``least`` baskets, with ``baskets_a`` and ``baskets_b``."""
-        pairs, long_baskets, items = self.pairs.read(), self.long_baskets.read(), self.items.read()
-        if not long_baskets.isEmpty():
-            members = lookup(self.history.table.read(), long_baskets, ["basket"], "left_semi")
-            pairs = add_long_baskets(pairs, members, [], F.lit(least))
-        pairs = pairs.where(F.col("baskets") >= least)
+        pairs, items = self.pairs.read().where(F.col("baskets") >= least), self.items.read()
         for side in ("a", "b"):
             pairs = lookup(pairs, items.toDF(side, f"baskets_{side}"), [side])
         return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b")
-
-
-def _long_baskets(members: DataFrame) -> DataFrame:
-    return materialize(members.groupBy("basket").count().where(~is_short(F.col("count"))))
-
-
-def _pairs(members: DataFrame, long_baskets: DataFrame) -> DataFrame:
-    short = lookup(members, long_baskets, ["basket"], "left_anti").groupBy("basket")
-    return count_short_pairs(short.agg(F.sort_array(F.collect_list("item")).alias("items"), F.lit(1).alias("copies")))

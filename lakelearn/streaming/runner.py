@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelearn.sources.folders import Folder
+from lakelearn.sources.workspace import releases_scratch
 
 # A repeat may come at any time, so no watermark can bound the state. It is kept on disk, off the heap.
 STATE_SETTINGS = {
@@ -21,7 +22,8 @@ STATE_SETTINGS = {
 
 def run_available(stream: DataFrame, folder: Folder, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand ``on_batch`` everything that has arrived since the last run in ``folder``, then stop."""
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", (folder / "progress").path)
+    writer = stream.writeStream.foreachBatch(releases_scratch(on_batch))
+    writer = writer.option("checkpointLocation", (folder / "progress").path)
     with _defaults(folder.spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
     try:

@@ -34,6 +34,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         tables.CUSTOMER: _customers,
         tables.PART: _parts,
         tables.LINEITEM: _line_items,
+        tables.EVENTS: _events,
     }.items():
         rows = list(make(rng))
         if table.identity:
@@ -181,3 +182,10 @@ def _line_items(rng: random.Random):
         yield rng.randrange(100), part, supplier, _sometimes(rng, quantity, MISSING), _sometimes(rng, price, MISSING)
     yield 1, 1, 5, 1.0, 1.0
     yield 1, 1, 6, None, 1.0
+
+
+def _events(rng: random.Random):
+    for _ in range(400):
+        time = START + timedelta(days=rng.randrange(2), seconds=rng.choice([0, 1, 2, 86_399]))
+        user_id = _sometimes(rng, rng.randrange(-10, 10), [None, 3, 3], 0.4)
+        yield user_id, _sometimes(rng, time, [None]), rng.choice(["view", "view", "View", "", None])

@@ -9,7 +9,7 @@ from lakelearn.functions.text import token_counts, token_fingerprint, tokens
 from lakelearn.functions.vectors import is_valid_vector, vector_status
 from lakelearn.operators.baskets import Baskets
 from lakelearn.operators.metrics import score_quality
-from lakelearn.operators.naive_bayes import NaiveBayes
+from lakelearn.operators.naive_bayes import NaiveBayes, model_table
 from lakelearn.operators.regression import fit_lines
 from tests.support import assert_same_rows
 
@@ -42,7 +42,7 @@ def test_naive_bayes_predicts_the_same_after_a_round_trip(spark):
     fitted = NaiveBayes.fit(train, "text", "label")
     # A class's own token has likelihood 3/4 and the other 1/4. The last two texts tie.
     expected = [(1, 1, "a", 0.75), (2, 5000, "b", 1.0), (3, 2, "a", 0.5), (4, 0, "a", 0.5)]
-    for model in (fitted, NaiveBayes.from_table(fitted.to_table("label"), "label")):
+    for model in (fitted, NaiveBayes.from_table(model_table(train, "text", "label"), "label")):
         assert_same_rows(model.predict(texts, "id", "text").collect(), expected)
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,9 +14,10 @@ from lakelearn.plans.text.topic_corrections import CorrectableCounts, topic_mode
 from lakelearn.plans.text.topic_model import score_tickets, topic_batch_scoring, topic_model_build
 from lakelearn.sources import tables
 from lakelearn.sources.folders import Folder
-from lakelearn.sources.stored import DailyTable
 from lakelearn.sources.tables import BASKET_LINES, FEATURE_VECTORS, OUTCOMES, PREDICTION_LOG, TICKETS, TOPIC_CORRECTIONS
 from lakelearn.streaming.centres import stream_kmeans, stream_vector_scoring
+from lakelearn.streaming.history import History
+from lakelearn.streaming.pair_counts import PairCounts, stream_pair_counts
 from lakelearn.streaming.prices import stream_price_scaler
 from lakelearn.streaming.runner import STATE_SETTINGS
 from tests.support import (
@@ -124,6 +126,49 @@ def test_vector_scoring_resumes_and_quarantines_once(spark, awkward_dir, tmp_pat
     assert quarantined and quarantined == sorted(row.vector_id for row in result.where("NOT valid").collect())
 
 
+def test_vector_scoring_follows_labels_that_arrive_after_an_empty_start(spark, awkward_dir, tmp_path):
+    rows, output_dir = read_rows(awkward_dir, FEATURE_VECTORS), tmp_path / "output"
+    (tmp_path / "feature_vectors.parquet").mkdir()
+    assert stream_vector_scoring(spark, tmp_path, output_dir).isEmpty()
+    stream_vector_scoring(spark, deliver(tmp_path, FEATURE_VECTORS, rows[::3]), output_dir, frozen=True)
+    first_model = stored(spark, output_dir, "centroids")
+    stream_vector_scoring(spark, deliver(tmp_path, FEATURE_VECTORS, rows[1::3]), output_dir, frozen=True)
+    assert first_model and stored(spark, output_dir, "centroids") == first_model
+    with stopped_before_commit_of("quarantine"):
+        stream_vector_scoring(spark, deliver(tmp_path, FEATURE_VECTORS, rows[2::3]), output_dir)
+    assert_matches_sql(stream_vector_scoring(spark, tmp_path, output_dir), stream_vector_scoring, awkward_dir)
+
+
+def test_stored_pair_counts_are_complete_as_a_basket_grows_long_across_batches_and_a_stop(spark, tmp_path):
+    def load(*baskets: range) -> str:
+        lines = [(basket, item, 1, item) for basket, items in enumerate(baskets) for item in items]
+        return deliver(tmp_path, BASKET_LINES, lines)
+
+    output_dir = tmp_path / "output"
+    stream_pair_counts(spark, load(range(200), range(3)), output_dir)
+    with stopped_before_commit_of("pair_counts"):
+        stream_pair_counts(spark, load(range(150, 280), range(2, 5)), output_dir)
+    result = stream_pair_counts(spark, load(range(270, 300), range(0), range(9)), output_dir)
+    expected = Counter(pair for size in (300, 5, 9) for pair in combinations(range(size), 2))
+    assert {(a, b): n for a, b, n in PairCounts(Folder(spark, str(output_dir))).pairs.read().collect()} == expected
+    assert not any("basket_items" in file for file in result.inputFiles())
+
+
+def test_an_unchanged_load_upserts_no_rows(spark, awkward_dir, tmp_path):
+    first, again = (JOBS["daily_model_report"](spark, awkward_dir, tmp_path).inputFiles() for _ in range(2))
+    assert sorted(first) == sorted(again)
+
+
+def test_one_old_key_reads_only_its_own_partition_and_repeats_touch_nothing(spark, tmp_path):
+    history, schema = History(Folder(spark, str(tmp_path)), "key"), "key long, value int"
+    keys = [-(2**63), -1, 5, 70_000, 10**9, 2**63 - 1]
+    history.record(spark.createDataFrame([(key, 0) for key in keys], schema), version=0)
+    late = spark.createDataFrame([(5, 1), (10**9, 0)], schema)
+    assert len(history.rows_near(late, history.versions.current()).inputFiles()) == 2
+    assert len(list(tmp_path.glob("v*/key_range=*"))) == len(keys)
+    assert [rows.collect() for rows in history.record(late, version=1)] == [[(5, 0)], [(5, 1)]]
+
+
 def test_stream_kmeans_absorbs_every_vector_once_and_outgrows_an_untypical_start(spark, data_dir, tmp_path):
     rows = sorted(read_rows(data_dir, FEATURE_VECTORS), key=lambda row: str(row["features"]))
     stream_kmeans(spark, deliver(tmp_path, FEATURE_VECTORS, rows[:5]), tmp_path / "output")
@@ -168,7 +213,7 @@ def test_scoring_replaces_its_own_days_and_keeps_the_others(spark, tmp_path):
     topic_batch_scoring(spark, tickets("old", {1: 0, 2: 1, 3: 1}), tmp_path)
     topic_batch_scoring(spark, tickets("new", {2: 1, 4: 2}), tmp_path)
     score_tickets(spark, tickets("unused", {}), tmp_path)
-    predictions = DailyTable(Folder(spark, str(tmp_path / "predictions")), "received_day").read().collect()
+    predictions = spark.read.parquet(str(tmp_path / "predictions")).collect()
     found = Counter((row.ticket_id, row.received_day.day, row.predicted) for row in predictions)
     assert found == {(1, 6, "old"): 1, (2, 7, "new"): 1, (4, 8, "new"): 1}
-    assert len(list(tmp_path.glob("predictions/*/received_day=2025-01-08/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("predictions/received_day=2025-01-08/*.parquet"))) == 1

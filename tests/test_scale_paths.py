@@ -1,6 +1,7 @@
 """The paths that only large or skewed inputs take, forced on small ones by shrinking the limits."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -12,8 +13,11 @@ from lakelearn.catalog import JOBS
 from lakelearn.operators import array_sums, batches, itemsets, joins, pairs, sizing
 from lakelearn.operators.baskets import Baskets
 from lakelearn.operators.ordering import top_k, with_position, with_running_totals
+from lakelearn.operators.text_models import TfIdfVectorizer
+from lakelearn.settings import MAX_CLASSES, NEWTON_STEPS, PERCEPTRON_STEPS
+from lakelearn.sources.tables import TICKETS
 from lakelearn.sources.workspace import materialize
-from tests.support import assert_matches_sql, assert_same_rows, session_settings
+from tests.support import START, assert_matches_sql, assert_same_rows, session_settings, write_table
 
 
 @pytest.fixture
@@ -48,6 +52,15 @@ def test_salted_join_shares_out_a_hot_key(spark, skewed, monkeypatch, many_parti
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 6000 / 4
 
 
+@pytest.mark.parametrize("join", [joins.lookup, joins.lookup_thinned])
+def test_a_flood_of_one_row_does_not_land_in_one_partition(spark, monkeypatch, many_partitions, join):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    facts = spark.range(6000, numPartitions=6).selectExpr("id % 2 * (id % 200) AS key", "id % 2 * id AS id")
+    joined = join(facts, spark.range(200).selectExpr("id AS key", "id AS value"), ["key"])
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 6000 / 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 4000])
 def test_vocabulary_lookup_joins_head_and_tail(spark, skewed, monkeypatch, how, broadcast_bytes):
@@ -70,6 +83,33 @@ def test_collecting_refuses_rather_than_cuts(spark):
         sizing.collect_bounded(spark.range(4), 3, "classes")
 
 
+def test_a_limit_is_a_setting_that_its_error_names(spark):
+    with session_settings(spark, {MAX_CLASSES.name: "3"}), pytest.raises(sizing.ModelTooLarge, match=MAX_CLASSES.name):
+        sizing.collect_bounded(spark.range(4), MAX_CLASSES, "classes")
+
+
+@pytest.mark.parametrize("name, steps", [("churn_logistic", NEWTON_STEPS), ("vector_perceptron", PERCEPTRON_STEPS)])
+def test_a_fit_that_runs_out_of_steps_says_so(spark, awkward_dir, caplog, name, steps):
+    with session_settings(spark, {steps.name: "1"}):
+        JOBS[name](spark, awkward_dir)
+    assert f"after 1 steps. Raise {steps.name}" in caplog.text
+
+
+def test_the_topic_model_holds_any_number_of_topics(spark, tmp_path):
+    data_dir = write_table(tmp_path, TICKETS, [(i, None, START, START, "ka", f"topic {i}") for i in range(10_001)])
+    expected = [(token, n, math.log((n + 1) / 2), -math.log(10_001), 10_001) for token, n in [("", 0), ("ka", 1)]]
+    model = JOBS["topic_model_build"](spark, data_dir)
+    assert_same_rows(model.groupBy(model.columns[1:]).count().collect(), expected)
+
+
+def test_rare_groups_keep_distinct_vectors_among_many_texts(spark):
+    body = "CASE WHEN id < 10 THEN 'nu pé' WHEN id < 20 THEN 'ro su' ELSE 'ka lo' END AS body"
+    texts = spark.range(60_000).selectExpr("id", body)
+    vectors = TfIdfVectorizer.fit(texts, "id", "body").transform(texts.where("id IN (0, 10)"), "id", "body")
+    first, second = (row.features for row in vectors.collect())
+    assert (first.norm(2), second.norm(2), first.dot(second)) == pytest.approx((1, 1, 0))
+
+
 def test_positions_and_running_totals_continue_across_ranges(skewed, many_partitions):
     rows = skewed.toPandas().sort_values("id", ascending=False)
     groups = rows.groupby("key", dropna=False).id

@@ -39,7 +39,7 @@ def limits(request, monkeypatch):
         "cells of cells": {"BROADCAST_VECTORS": 24, "CELL_VECTORS": 8, "CALIBRATION_QUERIES": 18},
     }
     for name, value in shrunk[request.param].items():
-        monkeypatch.setattr(exact_search if name == "BROADCAST_VECTORS" else vector_search, name, value)
+        monkeypatch.setattr(exact_search if hasattr(exact_search, name) else vector_search, name, value)
 
 
 @settings(deadline=None, database=None)
@@ -55,8 +55,9 @@ def test_nearest_agrees_with_sorting_all_distances(seed, k, offset, scale):
     np.testing.assert_allclose(found, np.take_along_axis(distances, expected, axis=1))
 
 
-def test_exact_search_takes_many_probes_in_blocks(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(exact_search, "BROADCAST_VECTORS", 8)
+def test_exact_search_takes_many_probes_in_tiles(spark, awkward_dir, monkeypatch):
+    for name, value in {"BROADCAST_VECTORS": 8, "TILE_QUERIES": 8, "TILE_CORPUS": 100}.items():
+        monkeypatch.setattr(exact_search, name, value)
     assert_matches_sql(nearest_neighbors(spark, awkward_dir), nearest_neighbors, awkward_dir)
 
 
@@ -99,7 +100,9 @@ def test_votes_are_nearly_those_of_the_true_neighbors(spark, data_dir, limits):
     assert np.mean(result.predicted.values == votes.values) >= 0.95
 
 
-@pytest.mark.parametrize("first_attempt", [{}, {"FIRST_BUDGET": 1, "FIRST_SHORTLIST": 1}, {"FIRST_BUDGET": 3200}])
+@pytest.mark.parametrize(
+    "first_attempt", [{}, {"FIRST_BUDGET": 1, "FIRST_SHORTLIST": 1}, {"FIRST_BUDGET": 3200, "ROW_POSTINGS": 7}]
+)
 def test_similar_tickets_have_true_cosines_near_the_best(spark, data_dir, monkeypatch, first_attempt):
     for name, value in first_attempt.items():
         monkeypatch.setattr(text_search, name, value)

@@ -1,5 +1,8 @@
 """Declared inputs, stored tables and the shared workspace."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,7 @@ from lakelearn.sources import stored
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import CountTable, KeyedTable, StoredTable
 from lakelearn.sources.tables import TICKETS, SchemaError
-from lakelearn.sources.workspace import materialize
+from lakelearn.sources.workspace import materialize, releases_scratch
 from tests.support import START, as_arrow, assert_same_rows
 
 SCHEMA = "key string, n bigint"
@@ -50,6 +53,27 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_step_releases_only_its_own_tables_that_its_result_does_not_read(spark):
+    files = {}
+
+    def table(name: str, rows):
+        rows = materialize(rows)
+        files[name] = Path(urlparse(rows.inputFiles()[0]).path)
+        return rows
+
+    @releases_scratch
+    def inner(given):
+        return table("result", table("spent", given))
+
+    @releases_scratch
+    def outer(given):
+        assert inner(given).count() == 3
+        assert {name for name in files if files[name].exists()} == {"given", "result"}
+
+    outer(table("given", spark.range(3)))
+    assert {name for name in files if files[name].exists()} == {"given"}
+
+
 def test_a_new_table_is_empty_if_it_has_a_schema(folder):
     assert StoredTable(folder, SCHEMA).read().collect() == []
     with pytest.raises(FileNotFoundError):
