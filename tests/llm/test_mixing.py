@@ -26,7 +26,8 @@ SCHEMA = "doc_id long, text string, source string"
 )
 def test_siblings_make_up_for_a_shortage_before_ancestors(spark, budget, expected):
     supplies = {"a/x": 5, "a/y": 50, "b/x": 500, "b/y": 500, "c/x": 500}
-    leaves = spark.createDataFrame([(path.split("/"), n) for path, n in supplies.items()], "path array<string>, supply long")
+    rows = [(path.split("/"), supply) for path, supply in supplies.items()]
+    leaves = spark.createDataFrame(rows, "path array<string>, supply long")
     budgets = leaf_budgets(leaves, {"domain": {"c": 0}, "source": {"b/x": 3}}, budget, max_epochs=2)
     assert {"/".join(path): tokens for path, tokens in budgets.collect()} == expected
 

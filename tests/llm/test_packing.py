@@ -74,7 +74,8 @@ def test_odd_documents_survive_a_tree_of_merges(spark, ids_of, monkeypatch):
         for piece in pieces.itertuples()
         for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
-    assert found == Counter((i, *placed) for i, text in documents if i is not None for placed in enumerate(ids_of(text)))
+    expected = ((i, *placed) for i, text in documents if i is not None for placed in enumerate(ids_of(text)))
+    assert found == Counter(expected)
 
 
 def test_job_lists_every_token_once_with_its_checksum(spark, sample_dir, ids_of):

@@ -28,13 +28,16 @@ PLAIN_FORMATS = {
 
 
 def plain_seeds(text: str) -> list[str]:
-    found = [(kind, one) for kind, (form, test) in PLAIN_FORMATS.items() for one in re.finditer(form, text) if test(one[0])]
+    found = [
+        (kind, one) for kind, (form, test) in PLAIN_FORMATS.items() for one in re.finditer(form, text) if test(one[0])
+    ]
     return [f"{kind}:{one.start()}:{one.end()}" for kind, one in sorted(found, key=lambda pair: pair[1].start())]
 
 
 def test_job_reports_exactly_the_leftmost_valid_matches(spark, sample_dir, tmp_path):
     rng = random.Random(0)
-    fragments = [*" .-_@+(📦é\n", "a", "b.c", "a@b.c", "1", "256", "000000000007", "1.2.3.4", "4111111111111111", "+1 555 010"]
+    fragments = [*" .-_@+(📦é\n", "a", "b.c", "a@b.c", "1", "256", "000000000007", "1.2.3.4"]
+    fragments += ["4111111111111111", "+1 555 010"]
     jumbles = [(i, "".join(rng.choices(fragments, k=rng.randrange(25)))) for i in range(-600, 0)]
     documents = [*jumbles, (-999, None), *((row["doc_id"], row["text"]) for row in read_rows(sample_dir, DOCUMENTS))]
     report = {row.doc_id: row for row in personal_data(spark, write_table(tmp_path, DOCUMENTS, documents)).collect()}
