@@ -9,31 +9,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakelearn.llm.batches import borders_of, ranges, utf8_bytes
+from lakelearn.llm.batches import utf8_bytes
+from lakelearn.llm.words import span_hashes
 
 ID_TYPE = np.dtype("<u4")
 
 # A worker forgets its words when they take about this much memory.
-CACHE_BYTES = 160 << 20
-CACHE_ENTRY_BYTES = 120
-ENCODED_AT_ONCE = 4096
+CACHE_BYTES = 96 << 20
+ENCODED_AT_ONCE = 256
 
 # Classes of bytes. Besides controls, the lead bytes C2 and E1 to E3 may begin white space.
-OTHER, LETTER, PUNCTUATION, MAYBE_BLANK, SPACE = range(5)
+OTHER, LETTER, PUNCTUATION, MAYBE_BLANK, SPACE, LINE_FEED = range(6)
 BYTE_CLASSES = np.full(256, OTHER, np.uint8)
 BYTE_CLASSES[list(string.ascii_letters.encode())] = LETTER
 BYTE_CLASSES[list(string.punctuation.encode())] = PUNCTUATION
 BYTE_CLASSES[[*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3]] = MAYBE_BLANK
 BYTE_CLASSES[ord(" ")] = SPACE
+BYTE_CLASSES[ord("\n")] = LINE_FEED
 
 
 class CachingTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level BPE splits a text by a fixed pattern before it merges anything. No token reaches back
-    over a space that precedes a visible character, or on from a letter into punctuation or white space.
-    Cut there, a corpus has few distinct pieces. Other vocabularies, and texts that spell an added token,
-    are encoded whole. As a broadcast value, it keeps its cache from task to task.
+    A byte-level BPE splits a text by a fixed pattern before it merges anything. Before a visible
+    character, a space begins a token and a line feed is one. And no token runs on from a letter into
+    punctuation or white space. Cut there, a corpus has few distinct pieces. Other vocabularies, and texts
+    that spell an added token, are encoded whole. As a broadcast value, it keeps its cache between tasks.
     """
 
     def __init__(self, definition: str):
@@ -46,19 +47,16 @@ class CachingTokenizer:
             and splitter.get("use_regex", True)
             and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         )
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of their borders."""
         data, offsets = utf8_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
-        encoded, which = self._encode_distinct(pieces.dictionary.to_numpy(False).tolist()), pieces.indices.to_numpy()
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(borders_of(counts)[which], counts[which])]
-        return ids, borders_of(counts[which])[np.searchsorted(cuts, offsets)]
+        encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,27 +67,44 @@ class CachingTokenizer:
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
         if self._can_cut:
             classes = np.frombuffer(data.tobytes().translate(BYTE_CLASSES), np.uint8)
-            is_cut[:-2] = (classes[:-1] == SPACE) & (classes[1:] < MAYBE_BLANK)
-            is_cut[1:-1] |= (classes[:-1] == LETTER) & ((classes[1:] == PUNCTUATION) | (data[1:] <= ord(" ")))
+            before_visible = (classes[1:] < MAYBE_BLANK) & ~is_cut[1:-1]
+            is_cut[:-2] |= before_visible & (classes[:-1] >= SPACE)
+            is_cut[1:-1] |= before_visible & (classes[:-1] == LINE_FEED)
+            is_cut[1:-1] |= (classes[:-1] == LETTER) & ((classes[1:] == PUNCTUATION) | (classes[1:] >= SPACE))
             for token in self._added:
                 for text in np.flatnonzero(pc.match_substring(texts, token)):
-                    is_cut[offsets[text] : offsets[text + 1]] = False
-        is_cut[offsets] = True
-        # A text's last space may have been judged by the next text's first byte.
-        is_cut[np.setdiff1d(offsets[offsets > 0] - 1, offsets)] = False
+                    is_cut[offsets[text] + 1 : offsets[text + 1]] = False
         return np.flatnonzero(is_cut)
 
-    def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        encoded = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), ENCODED_AT_ONCE):
-            places = missing[start : start + ENCODED_AT_ONCE]
-            words = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self._cache[pieces[place]] = encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._cached_bytes += CACHE_ENTRY_BYTES + len(pieces[place]) + len(encoded[place])
-        return encoded
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        """A hash finds a piece in the cache, and its bytes confirm it. The rest are encoded and added."""
+        if self._pieces.nbytes + self._ids.nbytes + 2 * self._hashes.nbytes > CACHE_BYTES:
+            self._forget()
+        data, offsets = utf8_bytes(pieces)
+        hashes = span_hashes(data.tobytes(), offsets[:-1], np.diff(offsets))
+        order, rows = np.argsort(hashes), np.empty(len(pieces), np.int64)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = self._rows[slots]
+        is_missing = np.asarray(pc.not_equal(self._pieces.take(rows), pieces))[order]
+        missing, slots = order[is_missing], slots[is_missing]
+
+        rows[missing], new = len(self._pieces) + np.arange(len(missing)), pieces.take(missing)
+        encoded = (self._encode_each(new[at : at + ENCODED_AT_ONCE]) for at in range(0, len(new), ENCODED_AT_ONCE))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
+        self._hashes = np.insert(self._hashes, slots, hashes[missing])
+        self._rows = np.insert(self._rows, slots, rows[missing])
+        return self._ids.take(rows)
+
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        words = [piece.decode(errors="replace") for piece in pieces.cast(pa.large_binary()).to_numpy(False)]
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(borders, np.array(encoding.ids, ID_TYPE))
+
+    def _forget(self) -> None:
+        """Leave only the empty piece, under the greatest hash so that every search ends on some row."""
+        self._pieces, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int64)

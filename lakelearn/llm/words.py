@@ -29,20 +29,23 @@ def folding(separators: str) -> bytes:
 
 def find_words(data: np.ndarray, offsets: np.ndarray, table: bytes) -> Words:
     """The words of the texts that ``offsets`` delimits in ``data``, after folding by ``table``."""
-    folded = data.tobytes().translate(table) + b" " * 8
-    inside = np.frombuffer(folded, np.uint8)[: len(data) + 1] != SPACE
+    folded = data.tobytes().translate(table) + b" "
+    inside = np.frombuffer(folded, np.uint8) != SPACE
     continues = inside & np.roll(inside, 1)
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues)
     lengths = np.flatnonzero(inside[:-1] & ~continues[1:]) + 1 - starts
+    return Words(starts, lengths, span_hashes(folded, starts, lengths))
 
-    # A word is hashed in limbs of eight bytes, of which the last is cut to size.
+
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash non-empty spans in limbs of eight bytes, of which the last is cut to size."""
     counts = (lengths + 7) // 8
     borders, places = borders_of(counts), ranges(0, counts)
-    limbs = np.ndarray(len(data), "<u8", folded, strides=1)[np.repeat(starts, counts) + 8 * places]
+    limbs = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)[np.repeat(starts, counts) + 8 * places]
     limbs[borders[1:] - 1] <<= (8 * (-lengths & 7)).view(np.uint64)
     sums = np.add.reduceat(scramble(limbs + places.view(np.uint64) * GOLDEN), borders[:-1])
-    return Words(starts, lengths, scramble(sums + lengths.view(np.uint64)))
+    return scramble(sums + lengths.view(np.uint64))
 
 
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
