@@ -62,9 +62,10 @@ def find_copies(
 def _blocks(texts: DataFrame, content: Column, size: int) -> DataFrame:
     """Each text's ``width`` blocks, at least one. ``version`` keeps apart texts that share an id."""
     whole = texts.select("doc_id", F.xxhash64("text").alias("version"), content.alias("content"))
-    width = F.greatest(F.ceil(F.length("content") / size).cast("int"), F.lit(1))
-    cut = F.transform(F.sequence(F.lit(0), width - 1), lambda at: F.substring("content", at * size + 1, size))
-    blocks = whole.select("doc_id", "version", width.alias("width"), F.posexplode(cut).alias("position", "block"))
+    # Taken beside the explode, the width would make every block carry a copy of its whole text.
+    whole = whole.withColumn("width", F.greatest(F.ceil(F.length("content") / size).cast("int"), F.lit(1)))
+    cut = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda at: F.substring("content", at * size + 1, size))
+    blocks = whole.select("doc_id", "version", "width", F.posexplode(cut).alias("position", "block"))
     return blocks.withColumn("bucket", F.hash("block"))
 
 

@@ -14,7 +14,7 @@ from lakelearn.llm.pii import find_personal_data
 from lakelearn.llm.pii_formats import SEED_FORMATS
 from lakelearn.llm.quality import fit_quality_model, score_quality
 from lakelearn.llm.sharding import assign_shards
-from lakelearn.llm.tables import DOCUMENTS, LABELS, PAGES
+from lakelearn.llm.tables import DOCUMENTS, LABELS, PAGES, TEXTS
 from lakelearn.llm.text import lower_ascii, or_empty
 from lakelearn.llm.warc import page_id_of, read_archives, write_archives
 from lakelearn.sources.tables import EMBEDDINGS
@@ -23,7 +23,7 @@ from lakelearn.sources.workspace import output_folder
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of four-word shingles are linked by a Jaccard similarity of 0.85 or more."""
-    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), width=4, threshold=0.85)
+    return near_duplicate_groups(TEXTS.read(spark, data_dir), width=4, threshold=0.85)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +35,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are equal but for the case of A to Z, and keep the latest of each group."""
-    documents = DOCUMENTS.read(spark, data_dir)
+    documents = TEXTS.read(spark, data_dir)
     digests = documents.select("doc_id", F.sha2(lower_ascii(or_empty("text")), 256).alias("text_sha256"))
     return find_copies(documents).join(digests, "doc_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and list the pieces with a checksum of their ids."""
-    documents = DOCUMENTS.read(spark, data_dir)
+    documents = TEXTS.read(spark, data_dir)
     pieces = pack(documents, recipe.tokenizer_path(tokenizer_dir), recipe.SEQUENCE_TOKENS, recipe.SEPARATOR_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's confirmed licence families, or ``unknown``, beside the paragraphs that were found."""
-    documents = DOCUMENTS.read(spark, data_dir)
+    documents = TEXTS.read(spark, data_dir)
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
     families = F.nullif(F.array_join(F.sort_array(F.array_distinct(confirmed["family"])), ","), F.lit(""))
     return scan_licenses(documents, fit_license_model(documents)).select(
@@ -63,7 +63,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's well-formed personal data, and list all its spans as ``kind:start:end``."""
-    documents, kinds = DOCUMENTS.read(spark, data_dir), list(SEED_FORMATS)
+    documents, kinds = TEXTS.read(spark, data_dir), list(SEED_FORMATS)
     span = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")), "end", "kind", "is_seed")
     found = find_personal_data(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
     spans = F.coalesce("found", F.array())
@@ -81,7 +81,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 24 shards of nearly equal bytes, with a checksum to verify each text by."""
-    documents = DOCUMENTS.read(spark, data_dir)
+    documents = TEXTS.read(spark, data_dir)
     checksums = documents.select("doc_id", F.crc32(or_empty("text").cast("binary")).alias("text_crc32"))
     placed = assign_shards(documents, shards=24).join(checksums, "doc_id")
     # Shards are level by size, so there is no saying where a row would go if one were added.
@@ -96,7 +96,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a network that has seen no label of the held-out fifth."""
-    documents = DOCUMENTS.read(spark, data_dir)
+    documents = TEXTS.read(spark, data_dir)
     model = fit_quality_model(documents, LABELS.read(spark, data_dir).where(~recipe.is_held_out()))
     predicted = (F.col("score") >= recipe.MIN_QUALITY).cast("int").alias("predicted")
     return score_quality(documents, model).select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted)

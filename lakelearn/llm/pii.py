@@ -98,11 +98,14 @@ def _matches(texts: DataFrame) -> DataFrame:
         for kind, form in formats.items()
     )
     found = searched.select("doc_id", F.xxhash64(text).alias("version"), F.inline(F.array(*by_kind)))
-    found = found.select("doc_id", "version", "kind", "gaps", F.posexplode("values").alias("number", "value"))
+    # Zipped first, so that no match carries all the gaps of its text.
+    zipped = F.arrays_zip("values", "gaps", F.slice("gaps", 2, F.array_size("gaps")).alias("next_gaps"))
+    found = found.select("doc_id", "version", "kind", F.posexplode(zipped).alias("number", "match"))
 
-    value, gap, next_gap = F.col("value"), F.col("gaps")[F.col("number")], F.col("gaps")[F.col("number") + 1]
+    value, gap, next_gap = F.col("match.values"), F.col("match.gaps"), F.col("match.next_gaps")
     is_valid = F.coalesce(*(F.when(F.col("kind") == kind, form.is_valid(value)) for kind, form in formats.items()))
-    return found.withColumn("is_valid", is_valid).select(
+    judged = found.where(value.isNotNull()).withColumn("is_valid", is_valid)
+    return judged.select(
         "doc_id",
         "version",
         "kind",

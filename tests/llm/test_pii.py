@@ -66,7 +66,7 @@ def test_trust_travels_from_seeds_through_patterns_to_unseen_identifiers(spark):
 
 
 def test_odd_rows_and_very_long_runs(spark):
-    runs = ["7" * 100_000, "7 " * 50_000, "a" * 100_000, "a." * 50_000 + "a"]
+    runs = ["7" * 100_000, "7 " * 50_000, "7," * 100_000, "a" * 100_000, "a." * 50_000 + "a"]
     documents = [*odd_documents(), *enumerate(f"{run} , a@example.com" for run in runs), *[(9, "192.0.2.1")] * 2]
     spans = find_personal_data(frame(spark, [*documents, (None, "192.0.2.1")])).select("doc_id", "kind", "start")
     assert_same_rows(spans.collect(), [(9, "ip", 0), *((i, "email", len(run) + 3) for i, run in enumerate(runs))])
