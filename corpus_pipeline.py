@@ -15,7 +15,7 @@ from lakelearn.llm.mixing import mix
 from lakelearn.llm.packing import pack
 from lakelearn.llm.quality import fit_quality_model, score_quality
 from lakelearn.llm.tables import DOCUMENTS, LABELS
-from lakelearn.operators.joins import lookup
+from lakelearn.operators.sizing import fits_broadcast
 from lakelearn.sources.workspace import materialize, releases_scratch
 
 # The mixture repeats nothing, so it must leave something out to approach its weights.
@@ -74,8 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Fewer documents go than stay, so their ids can more often be broadcast and the texts left where they lie."""
-    ids = materialize(dropped.select("doc_id").distinct())
-    return lookup(docs.where("doc_id IS NOT NULL"), ids, ["doc_id"], "left_anti").to(docs.schema)
+    return _matched(docs.where("doc_id IS NOT NULL"), materialize(dropped.select("doc_id").distinct()), "left_anti")
+
+
+def _matched(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, docs["doc_id"] == ids["doc_id"], how)
 
 
 def _once_per_id(docs: DataFrame) -> DataFrame:
@@ -84,5 +87,5 @@ def _once_per_id(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     chosen = F.max_by(F.struct("*"), F.struct("text")).alias("row")
-    singled = lookup(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(chosen).select("row.*")
-    return _without(docs, repeated).unionByName(singled)
+    singled = _matched(docs, repeated, "left_semi").groupBy("doc_id").agg(chosen).select("row.*")
+    return _matched(docs, repeated, "left_anti").union(singled)
