@@ -17,6 +17,7 @@ from lakelearn.llm.words import find_words, folding, ngram_hashes, sorted_distin
 AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
 NGRAM_WIDTHS = (1, 2)
 FILTER_SLOTS = 1 << 18
+ROWS_AT_ONCE = 8192
 
 UNKNOWN = 0
 VARIANTS_PER_TEMPLATE = 40
@@ -69,6 +70,13 @@ class LicenseModel:
         logits[filled] += np.add.reduceat(self._weights[features], row_borders[filled])
         return _softmax(logits)
 
+    def flagged(self, row_borders: np.ndarray, features: np.ndarray) -> Iterator[int]:
+        """The sparse rows whose likeliest class is a family."""
+        for start in range(0, len(row_borders) - 1, ROWS_AT_ONCE):
+            borders = row_borders[start : start + ROWS_AT_ONCE + 1]
+            classes = self.probabilities(borders - borders[0], features[borders[0] : borders[-1]]).argmax(axis=1)
+            yield from start + np.flatnonzero(classes != UNKNOWN)
+
     def identify(self, features: np.ndarray) -> Iterator[tuple[str, float, float]]:
         """One paragraph's families, each with its probability and the share of its best template that is there.
 

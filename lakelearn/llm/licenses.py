@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.llm.batches import arrow_schema, batch_of, in_slices, utf8_bytes
-from lakelearn.llm.license_model import UNKNOWN, LicenseModel
+from lakelearn.llm.license_model import LicenseModel
 from lakelearn.llm.license_texts import TEMPLATES
 from lakelearn.llm.text import texts_by_id
 from lakelearn.operators.sizing import sample_by_key
@@ -63,11 +63,10 @@ def _findings(texts: pa.Array, model: LicenseModel, min_similarity: float) -> li
     data, offsets = utf8_bytes(texts)
     borders = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
     row_borders, features = model.features(data, borders)
-    flagged = np.flatnonzero(model.probabilities(row_borders, features).argmax(axis=1) != UNKNOWN)
     continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
 
     findings = [[] for _ in range(len(texts))]
-    for paragraph in flagged:
+    for paragraph in model.flagged(row_borders, features):
         start, end = borders[paragraph : paragraph + 2]
         text = np.searchsorted(offsets, start, side="right") - 1
         places = np.array([offsets[text], start, end - (data[end - 1] == ord("\n"))])

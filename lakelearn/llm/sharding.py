@@ -69,6 +69,16 @@ def assign_shards(
     return with_position(placed, ["shard"], ["doc_id", "size", "tokens"], "slot")
 
 
+def write_shards(rows: DataFrame, placement: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> None:
+    """Write ``doc_id``, ``slot`` and ``text`` to a new Parquet table with a folder per ``shard`` of the ``placement``.
+
+    Many tasks share a large shard, each writing a range of its slots in order. An id must have one text.
+    """
+    placed = placement.select("doc_id", "shard", "slot").join(texts_by_id(rows, key, text).distinct(), "doc_id")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
+
+
 def best_shards(demands: np.ndarray, residual: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """The shard of each demand in turn. ``scale`` makes the dimensions comparable; ties take the lowest shard."""
     residual, chosen = residual.copy(), np.empty(len(demands), np.int32)

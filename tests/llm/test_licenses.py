@@ -33,7 +33,7 @@ UNSEEN_WORDINGS = {
 def scanned(spark):
     rng = random.Random(0)
     texts = [f"{prose(rng, 40)} 📦\n{notice}\n{prose(rng, 9)}" for notice in UNSEEN_WORDINGS]
-    buried = f"{prose(rng, 50_000)} Released under the MIT License. {prose(rng, 20)}"
+    buried = "a\n" * 20_000 + f"{prose(rng, 50_000)} Released under the MIT License. {prose(rng, 20)}"
     documents = [*enumerate(texts), (100, buried), *odd_documents()]
     model = fit_license_model(frame(spark, [(i, prose(rng, 30)) for i in range(200)]))
     return dict(documents), scan_licenses(frame(spark, documents), model).collect()

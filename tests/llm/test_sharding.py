@@ -7,10 +7,10 @@ import numpy as np
 
 from lakelearn.llm import sharding
 from lakelearn.llm.jobs import balanced_shards
-from lakelearn.llm.sharding import assign_shards, best_shards
+from lakelearn.llm.sharding import assign_shards, best_shards, write_shards
 from lakelearn.llm.tables import DOCUMENTS
-from tests.llm.corpus import frame, odd_documents, prose
-from tests.support import read_rows
+from tests.llm.corpus import by_id, frame, odd_documents, prose
+from tests.support import assert_same_rows, read_rows
 
 
 def assert_slots_are_gapless(placed) -> None:
@@ -45,8 +45,13 @@ def test_lanes_level_all_measures_around_a_group_that_fills_several_shards(spark
     assert assign_shards(rows.repartition(5), shards=8).toPandas().set_index("doc_id").sort_index().equals(placed)
 
 
-def test_every_odd_row_with_an_id_gets_a_slot(spark):
-    placed = assign_shards(frame(spark, odd_documents()), shards=24).toPandas()
+def test_every_odd_row_with_an_id_gets_a_slot_and_is_written_there(spark, tmp_path):
+    rows, folder, texts = frame(spark, odd_documents()), str(tmp_path / "shards"), by_id(odd_documents())
+    placement = assign_shards(rows, shards=24)
+    write_shards(rows, placement, folder)
+    placed = placement.toPandas()
+    expected = zip(placed.doc_id, placed.slot, placed.doc_id.map(texts), placed.shard)
+    assert_same_rows(spark.read.parquet(folder).collect(), expected)
     sizes = [(doc_id, len((text or "").encode()) + 8) for doc_id, text in odd_documents() if doc_id is not None]
     assert sorted(zip(placed.doc_id, placed["size"])) == sorted(sizes)
     assert placed[placed["size"] == 8].shard.nunique() == 1
