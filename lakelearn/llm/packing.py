@@ -115,6 +115,8 @@ def pack(
     separator = np.array(separator_id, ID_TYPE).tobytes()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's own allocator would hoard what the growing cache frees, beside what NumPy's keeps.
+        pa.set_memory_pool(pa.system_memory_pool())
         windows = Windows(capacity, open_windows, max_padding)
         numbers = count(TaskContext.get().partitionId() << SEQUENCE_BITS)
         for part in in_slices(batches, SLICE_BYTES):
