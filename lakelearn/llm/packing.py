@@ -110,17 +110,21 @@ def pack(
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding not negative.")
-    tokenizer = CachingTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
-    shared, schema = rows.sparkSession.sparkContext.broadcast(tokenizer), arrow_schema(PIECE_SCHEMA)
+    # A broadcast may hold only plain values, since executors need no copy of this package.
+    definition = {"definition": Path(tokenizer_path).read_text(encoding="utf-8")}
+    shared, schema = rows.sparkSession.sparkContext.broadcast(definition), arrow_schema(PIECE_SCHEMA)
     separator = np.array(separator_id, ID_TYPE).tobytes()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Arrow's own allocator would hoard what the growing cache frees, beside what NumPy's keeps.
         pa.set_memory_pool(pa.system_memory_pool())
+        # A worker keeps its copy of a broadcast between tasks, and with it the tokenizer's cache.
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = CachingTokenizer(shared.value["definition"])
         windows = Windows(capacity, open_windows, max_padding)
         numbers = count(TaskContext.get().partitionId() << SEQUENCE_BITS)
         for part in in_slices(batches, SLICE_BYTES):
-            ids, borders = shared.value.encode(part["text"])
+            ids, borders = shared.value["tokenizer"].encode(part["text"])
             spans = zip(part["doc_id"].to_pylist(), borders.tolist(), borders[1:].tolist())
             documents = (Piece(doc, 0, end - at + 1, ids[at:end].tobytes() + separator) for doc, at, end in spans)
             yield batch_of(_laid_out(windows.place(documents), numbers, is_open=False), schema)

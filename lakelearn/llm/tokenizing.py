@@ -2,7 +2,6 @@
 
 import json
 import string
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +33,13 @@ class CachingTokenizer:
     A byte-level BPE splits a text by a fixed pattern before it merges anything. Before a visible
     character, a space begins a token and a line feed is one. And no token runs on from a letter into
     punctuation or white space. Cut there, a corpus has few distinct pieces. Other vocabularies, and texts
-    that spell an added token, are encoded whole. As a broadcast value, it keeps its cache between tasks.
+    that spell an added token, are encoded whole.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
         self._added = [token["content"] for token in settings.get("added_tokens", [])]
@@ -58,13 +59,6 @@ class CachingTokenizer:
         encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
