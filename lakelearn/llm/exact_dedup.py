@@ -32,11 +32,11 @@ NO_NAME = 0
 def find_copies(
     rows: DataFrame, key: str = "doc_id", text: str = "text", ignore_case: bool = True, block_bytes: int = 4096
 ) -> DataFrame:
-    """Per document its ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
+    """Per document its ``doc_id``, ``keep_id``, ``group_size``, whether it is ``kept``, and its ``version``.
 
     Of equal texts, the one with the largest id stays. ``ignore_case`` applies to A to Z only. Null and
-    empty texts are equal. A repeated row counts once, and two texts under one id are two documents.
-    Rows without an id are left out.
+    empty texts are equal. A repeated row counts once, and two texts under one id are two documents, which
+    ``version``, the ``xxhash64`` of the text, tells apart. Rows without an id are left out.
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive.")
@@ -56,7 +56,8 @@ def find_copies(
     groups = with_group_totals(
         identities, ["level", "name"], "doc_id", keep_id=(F.max, "doc_id"), group_size=(F.sum, F.lit(1))
     )
-    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"))
+    is_kept = F.col("doc_id") == F.col("keep_id")
+    return groups.select("doc_id", "keep_id", "group_size", is_kept.alias("kept"), "version")
 
 
 def _blocks(texts: DataFrame, content: Column, size: int) -> DataFrame:

@@ -35,9 +35,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are equal but for the case of A to Z, and keep the latest of each group."""
-    documents = TEXTS.read(spark, data_dir)
-    digests = documents.select("doc_id", F.sha2(lower_ascii(or_empty("text")), 256).alias("text_sha256"))
-    return find_copies(documents).join(digests, "doc_id")
+    documents, text, document = TEXTS.read(spark, data_dir), or_empty("text"), ["doc_id", "version"]
+    digests = documents.select("doc_id", F.xxhash64(text), F.sha2(lower_ascii(text), 256)).toDF(*document, "digest")
+    digests = digests.groupBy(document).agg(F.max("digest").alias("text_sha256"))
+    return find_copies(documents).join(digests, document).drop("version")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -76,14 +77,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     report = *map(count, kinds), F.sha2(listed(seeds), 256).alias("base_sha256"), listed(spans).alias("spans")
-    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", *report)
+    return documents.select("doc_id").dropna().distinct().join(found, "doc_id", "left").select("doc_id", *report)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 24 shards of nearly equal bytes, with a checksum to verify each text by."""
-    documents = TEXTS.read(spark, data_dir)
-    checksums = documents.select("doc_id", F.crc32(or_empty("text").cast("binary")).alias("text_crc32"))
-    placed = assign_shards(documents, shards=24).join(checksums, "doc_id")
+    placed = assign_shards(TEXTS.read(spark, data_dir), shards=24)
     # Shards are level by size, so there is no saying where a row would go if one were added.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -38,7 +38,7 @@ PART_SHARDS = 1 / 32
 def assign_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", text: str = "text", priorities: Sequence[float] = (256, 1, 1)
 ) -> DataFrame:
-    """Per row its ``doc_id``, ``size`` in bytes, ``tokens``, ``shard``, and ``slot`` there from 0 by id.
+    """Per row its ``doc_id``, ``size`` in bytes, ``tokens``, ``text_crc32``, ``shard``, and ``slot`` from 0 by id.
 
     ``priorities`` weigh bytes, tokens (words between white space) and rows where not all can be level.
     Equal texts, null and empty among them, share a shard unless they would overfill it on their own.
@@ -48,7 +48,8 @@ def assign_shards(
         raise ValueError("There must be at least one shard.")
     size = F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES
     measures = sha256_bytes("text").alias("group"), size.alias("size"), word_count("text").alias("tokens")
-    sized = materialize(texts_by_id(rows, key, text).select("doc_id", *measures)).withColumn("rows", F.lit(1))
+    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    sized = materialize(texts_by_id(rows, key, text).select("doc_id", *measures, checksum)).withColumn("rows", F.lit(1))
     totals = np.array([total or 0 for total in sized.agg(*_sums()).first()], dtype=float)
     capacity = np.maximum(totals, 1) / shards
 
@@ -65,8 +66,8 @@ def assign_shards(
     light = _place(groups.where(~is_heavy), F.pmod(F.xxhash64("group"), F.lit(lanes)), residual, scale)
 
     placed = salted_join(members, heavy.union(light).select("group", "shard"), ["group"])
-    placed = materialize(placed.select("doc_id", "size", "tokens", "shard"))
-    return with_position(placed, ["shard"], ["doc_id", "size", "tokens"], "slot")
+    described = ["doc_id", "size", "tokens", "text_crc32"]
+    return with_position(materialize(placed.select(*described, "shard")), ["shard"], described, "slot")
 
 
 def write_shards(rows: DataFrame, placement: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> None:

@@ -20,7 +20,8 @@ def expected_copies(documents, normalise=bytes.lower):
 
 def test_odd_documents_and_two_texts_under_one_id(spark):
     documents = [*odd_documents(), (5, "ka"), (5, "lo")]
-    assert_same_rows(find_copies(frame(spark, documents), block_bytes=40_000).collect(), expected_copies(documents))
+    found = find_copies(frame(spark, documents), block_bytes=40_000)
+    assert_same_rows(found.drop("version").collect(), expected_copies(documents))
 
 
 @pytest.mark.parametrize("one_bucket", [False, True])
@@ -31,4 +32,4 @@ def test_names_tell_texts_apart_in_hot_buckets_and_when_all_hashes_collide(spark
     rng = random.Random(0)
     texts = ["".join(rng.choices("aaaaAé", k=rng.randrange(12))) for _ in range(200)] + ["aaaaaaaaé"] * 100
     found = find_copies(frame(spark, enumerate(texts)), ignore_case=False, block_bytes=3)
-    assert_same_rows(found.collect(), expected_copies(enumerate(texts), normalise=bytes))
+    assert_same_rows(found.drop("version").collect(), expected_copies(enumerate(texts), normalise=bytes))

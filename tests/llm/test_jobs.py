@@ -1,6 +1,8 @@
 """The corpus jobs whose result SQL can state return exactly that."""
 
+import hashlib
 import random
+import zlib
 
 import pytest
 
@@ -8,7 +10,7 @@ from lakelearn.llm import jobs
 from lakelearn.llm.tables import DOCUMENTS, LABELS, PAGES
 from lakelearn.sources.tables import EMBEDDINGS
 from tests.llm.corpus import by_id, odd_documents, prose
-from tests.support import assert_matches_sql, read_rows, write_table
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_table
 
 WITH_SQL = [jobs.near_duplicates, jobs.exact_duplicates, jobs.embedding_duplicates, jobs.warc_round_trip]
 WITHOUT_SQL = [
@@ -38,6 +40,29 @@ def test_job_matches_its_sql(spark, corpus_dir, job):
     assert_matches_sql(job(spark, corpus_dir), job, corpus_dir)
 
 
+@pytest.fixture
+def repeats_dir(tmp_path) -> str:
+    """A repeated row, two texts under one id, and a row without an id."""
+    return write_table(tmp_path, DOCUMENTS, [(1, "ka"), (1, "ka"), (2, "KA"), (2, "lo"), (None, "mi")])
+
+
+def test_each_text_under_an_id_keeps_its_own_digest(spark, repeats_dir):
+    ka, lo = (hashlib.sha256(text).hexdigest() for text in (b"ka", b"lo"))
+    expected = [(1, 2, 2, False, ka), (2, 2, 2, True, ka), (2, 2, 1, True, lo)]
+    assert_same_rows(jobs.exact_duplicates(spark, repeats_dir).collect(), expected)
+
+
+def test_repeated_ids_take_one_slot_per_row(spark, repeats_dir):
+    placed = jobs.balanced_shards(spark, repeats_dir).collect()
+    expected = [(doc_id, zlib.crc32(text)) for doc_id, text in [(1, b"ka"), (1, b"ka"), (2, b"KA"), (2, b"lo")]]
+    assert_same_rows([(row.doc_id, row.text_crc32) for row in placed], expected)
+    assert len({(row.shard, row.slot) for row in placed}) == len(expected)
+
+
+def test_personal_data_is_reported_once_per_id(spark, repeats_dir):
+    assert sorted(row.doc_id for row in jobs.personal_data(spark, repeats_dir).collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("job", WITH_SQL + WITHOUT_SQL)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for table in (DOCUMENTS, LABELS, PAGES, EMBEDDINGS):
