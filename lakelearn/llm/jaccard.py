@@ -10,6 +10,8 @@ pairs. So documents are first routed to neighborhoods:
 - Documents with equal sets are represented by one of them.
 - In one common order of all shingles, two similar sets must share one of their first few. Each such
   leading shingle sends its holders to the neighborhood of the smallest, so no similar pair is parted.
+- What makes a crowd, such as a quoted passage, lies in the text of its smallest member. So a crowd is
+  routed once more, in an order of its own that has that text's shingles last. Strangers then part.
 - A neighborhood that is too large for a task is cut into blocks, and tasks take tiles of two blocks.
 
 Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text with fewer
@@ -39,6 +41,7 @@ from lakelearn.llm.count_tree import CountTree, count_vector
 from lakelearn.llm.groups import with_group_totals
 from lakelearn.llm.shingles import shingle_keys, shingle_set
 from lakelearn.llm.text import texts_by_id
+from lakelearn.llm.words import scramble
 from lakelearn.operators.joins import lookup, salted_join
 from lakelearn.operators.sizing import shuffle_tasks
 from lakelearn.sources.workspace import materialize, releases_scratch
@@ -47,6 +50,9 @@ BLOCK_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
 SLICE_BYTES = 512 << 10
 
+# Up to this many blocks, pairing them all costs less than routing their members again.
+MAX_PAIRED_BLOCKS = 16
+
 # A coarse vector has a power of two of groups, with at most so many shingles each on average.
 # A fine one has two groups per shingle, which brings the bound close to the true overlap.
 COARSE_SHINGLES = 8
@@ -133,13 +139,21 @@ class _Join:
         """The representatives that share a leading shingle with another, once per ``pivot`` that they follow."""
         chosen = self.documents.where("doc_id = representative AND n_shingles > 0").select("doc_id", "version", "load")
         copies = materialize(self.documents.where("doc_id <> representative").select("doc_id"))
-        postings = lookup(self.sketches.select("doc_id", "leading"), copies, ["doc_id"], "left_anti")
-        postings = postings.select("doc_id", F.explode("leading").alias("shingle"))
-        holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
-        shared = materialize(holders.where("holders > 1").drop("holders"))
-        followers = salted_join(postings, shared, ["shingle"]).select("pivot", "doc_id").distinct()
-        members = materialize(followers.join(chosen, "doc_id"))
-        return self.in_blocks(members, "pivot").withColumn("label", F.col("doc_id"))
+        leads = lookup(self.sketches.select("doc_id", "leading"), copies, ["doc_id"], "left_anti")
+        members = self.in_blocks(materialize(_followers(leads).distinct().join(chosen, "doc_id")), "pivot")
+        is_crowd = F.col("blocks") > MAX_PAIRED_BLOCKS
+        if not members.where(is_crowd).isEmpty():
+            followers = _followers(self.leads_within(members.where(is_crowd)))
+            followers = followers.union(members.where(~is_crowd).select(followers.columns))
+            members = self.in_blocks(materialize(followers.distinct().join(chosen, "doc_id")), "pivot")
+        return members.withColumn("label", F.col("doc_id"))
+
+    def leads_within(self, crowds: DataFrame) -> DataFrame:
+        """Each member's ``leading`` shingles in the order of its crowd. The pivot joins every block."""
+        tiles = F.expr("IF(doc_id = pivot, sequence(0L, blocks - 1), array(block))")
+        placed = crowds.select("doc_id", "version", "pivot", "block", F.explode(tiles).alias("tile"))
+        lead = partial(_lead_tile, width=self.width, threshold=self.threshold)
+        return materialize(_visit_tiles(placed, self.texts, lead, "doc_id long, leading array<long>"))
 
     def in_blocks(self, members: DataFrame, *by: str) -> DataFrame:
         """Add the number of ``blocks`` that each group needs, and each member's ``block``."""
@@ -156,6 +170,14 @@ class _Join:
         return _visit_tiles(suspects, self.texts, verify, "doc_id long, other_id long")
 
 
+def _followers(leads: DataFrame) -> DataFrame:
+    """For each ``leading`` shingle that a ``doc_id`` shares with others, their smallest as its ``pivot``."""
+    postings = leads.select("doc_id", F.explode("leading").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
+    shared = materialize(holders.where("holders > 1").drop("holders"))
+    return salted_join(postings, shared, ["shingle"]).select("pivot", "doc_id")
+
+
 def _visit_tiles(placed: DataFrame, source: DataFrame, visit: Callable, schema: StructType | str) -> DataFrame:
     """Fetch from ``source`` only the documents that are ``placed``, and apply ``visit`` to each tile."""
     placed = materialize(placed)
@@ -186,6 +208,20 @@ def _tiles_with(partners: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), partners - 1), lambda other: F.sort_array(F.array("block", other)))
 
 
+def _lead_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    """Lead with what the pivot lacks. The keys are marked by the pivot, so that different crowds stay apart."""
+    ids, pivots = tile["doc_id"].to_numpy(), tile["pivot"].to_numpy()
+    sets, mark = shingle_keys(tile["text"].combine_chunks(), width), scramble(pivots[:1].view(np.uint64)).view(np.int64)
+    of_pivot, own = sets[np.argmax(ids == pivots)], np.flatnonzero(tile["block"].to_numpy() == tile["tile"].to_numpy())
+
+    def leading(keys: np.ndarray) -> np.ndarray:
+        is_shared = of_pivot.take(np.searchsorted(of_pivot, keys), mode="clip") == keys
+        return keys[np.argsort(is_shared, kind="stable")[: _leading_count(keys, threshold)]] ^ mark
+
+    leads = pa.array([leading(sets[row]) for row in own], pa.list_(pa.int64()))
+    return pa.table({"doc_id": ids[own], "leading": leads})
+
+
 def _screen_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """The members that are in a possible pair. Vectors are folded to the length of their smaller partners'."""
     points = [np.frombuffer(point, COARSE_COUNT) for point in tile["point"].to_pylist()]
@@ -265,8 +301,12 @@ def _coarse_point(keys: np.ndarray) -> bytes:
     return count_vector(keys, groups).astype(COARSE_COUNT).tobytes()
 
 
+def _leading_count(keys: np.ndarray, threshold: Fraction) -> int:
+    return len(keys) - math.ceil(threshold * len(keys)) + 1
+
+
 def _leading(keys: np.ndarray, commonness: np.ndarray, threshold: Fraction) -> np.ndarray:
-    count = len(keys) - math.ceil(threshold * len(keys)) + 1
+    count = _leading_count(keys, threshold)
     if not commonness[keys[:count] % SLOTS].any():
         return keys[:count]
     return keys[np.argsort(commonness[keys % SLOTS], kind="stable")[:count]]

@@ -1,6 +1,7 @@
 """The Jaccard join and its parts, held to comparisons of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakelearn.llm import jaccard
 from lakelearn.llm.components import connected_components
 from lakelearn.llm.count_tree import CountTree, count_vector
 from lakelearn.llm.jaccard import near_duplicate_groups, similar_pairs
@@ -49,6 +51,27 @@ def test_no_link_between_different_sets_is_lost(spark, documents):
     assert_same_rows(links.collect(), jaccard_links({i: texts[i] for i in representatives.values()}, 5, "0.8"))
 
 
+def test_strangers_with_a_passage_that_the_census_missed_are_not_paired(spark, monkeypatch):
+    rng = random.Random(0)
+    passage, members = prose(rng, 60), []
+    texts = {i: f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for i in range(200)}
+    texts |= {200 + i: edited(rng, texts[i], 1 + i % 3) for i in range(20)}
+    neighborhoods = jaccard._Join.neighborhoods
+
+    def recorded(join):
+        found = neighborhoods(join)
+        members.extend(found.collect())
+        return found
+
+    monkeypatch.setattr(jaccard, "RECURRING_TEXTS", len(texts) + 1)
+    monkeypatch.setattr(jaccard, "MAX_PAIRED_BLOCKS", 1)
+    monkeypatch.setattr(jaccard._Join, "neighborhoods", recorded)
+    groups = near_duplicate_groups(frame(spark, texts.items()), block_bytes=8000)
+    roots = smallest_reachable(texts, jaccard_links(texts, 5, "0.8"))
+    assert dict(groups.drop("n_shingles").collect()) == roots and len(set(roots.values())) < 210
+    assert max(Counter(member.pivot for member in members).values()) < 10
+
+
 def test_one_of_two_texts_under_an_id_counts(spark):
     groups = near_duplicate_groups(frame(spark, [(1, "ka"), (2, "lo"), (3, "ka"), (3, "lo")])).collect()
     assert sorted(row.component_id for row in groups) in ([1, 1, 2], [1, 2, 2])
