@@ -2,8 +2,11 @@
 
 A unit vector x is stored as ``scale * code + e``, with a code of int8 and the length of its error e.
 By Cauchy and Schwarz, the product of two quantised vectors is within ``|e| + |f| + |e||f|`` of their
-cosine. Tiles of codes are multiplied to screen all pairs, at one byte per element shuffled. Only the
+cosine. Tiles of codes are multiplied to screen the pairs, at one byte per element shuffled. Only the
 vectors in a pair that may reach the threshold are fetched in full, and only those pairs recomputed.
+
+A large scope is first divided into cells. Its tiles pair a cell's hosts, who have their home there,
+with each other and with the guests who visit it. That leaves out only pairs that are too far apart.
 """
 
 import hashlib
@@ -20,11 +23,13 @@ from lakelearn.functions.matrices import squared_lengths, to_matrix, unit_rows
 from lakelearn.functions.vectors import has_direction, is_valid_vector
 from lakelearn.llm.components import connected_components
 from lakelearn.llm.groups import with_group_totals
+from lakelearn.llm.vector_cells import codes_of, with_cells
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.sizing import shuffle_tasks
 from lakelearn.sources.workspace import materialize, releases_scratch
 
-TILE = ["scope", "tile"]
+TILE = ["scope", "cell", "tile"]
+SUSPECT = [*TILE, "block", "home", "met_in", "vec_id", "copies"]
 
 # Products of codes are whole numbers, which single precision holds exactly up to this many elements.
 EXACT_FLOAT32_WIDTH = (1 << 24) // 127**2
@@ -71,8 +76,9 @@ def near_duplicate_vectors(
     totals = {"first": (F.min, "vec_id"), "copies": (F.sum, F.lit(1))}
     coded = materialize(with_group_totals(coded, ["scope", "digest"], "vec_id", **totals).drop("digest"))
 
-    tiles = _in_tiles(coded.where("vec_id = first").drop("first"), block_rows)
-    schema = "scope string, tile array<long>, block long, vec_id long, copies long"
+    routed = with_cells(coded.where("vec_id = first").drop("first"), threshold, cell_rows=max(block_rows // 2, 1))
+    tiles = _in_tiles(routed, block_rows)
+    schema = tiles.select(SUSPECT).schema.simpleString()
     suspects = tiles.groupBy(TILE).applyInArrow(lambda tile: _screen(tile, threshold), schema)
     in_full = suspects.join(vectors.drop("scope"), "vec_id").groupBy(TILE)
     schema = "first long, root long, links long"
@@ -110,12 +116,37 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _in_tiles(coded: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each scope into blocks, so that a task never holds more than two however large the scope is."""
-    counts = materialize(coded.groupBy("scope").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    blocked = lookup(coded, counts, ["scope"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    tile = F.expr("explode(transform(sequence(0L, blocks - 1), other -> sort_array(array(block, other))))")
-    return blocked.withColumn("tile", tile).drop("blocks").repartition(shuffle_tasks(coded), *TILE)
+def _in_tiles(routed: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each cell's hosts and guests into blocks, so that a task never holds more than two however large it is.
+
+    Two vectors that visit each other meet only in the later cell, which the other's host lists in ``met_in``.
+    """
+    placed = routed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
+    is_host, lot = F.col("cell") == F.col("home"), F.xxhash64("vec_id")
+    hosts, guests = F.col("host_blocks"), F.col("guest_blocks")
+    counts = placed.groupBy("scope", "cell").agg(
+        F.ceil(F.count_if(is_host) / block_rows).alias("host_blocks"),
+        F.ceil(F.count_if(~is_host) / block_rows).alias("guest_blocks"),
+    )
+    blocked = lookup(placed, materialize(counts.where(hosts > 0)), ["scope", "cell"]).withColumns(
+        {
+            "block": F.when(is_host, F.pmod(lot, hosts)).otherwise(hosts + F.pmod(lot, guests)),
+            "partners": F.when(is_host, hosts + guests).otherwise(hosts),
+            "met_in": F.when(is_host, F.filter("visits", lambda cell: cell > F.col("home"))),
+        }
+    )
+    tile = F.expr("explode(transform(sequence(0L, partners - 1), other -> sort_array(array(block, other))))")
+    tiles = blocked.withColumn("tile", tile).select(*SUSPECT, "code", "scale", "error")
+    return tiles.repartition(shuffle_tasks(routed), *TILE)
+
+
+def _met_elsewhere(tile: pa.Table) -> np.ndarray:
+    """By row and cell, whether that row meets the cell's hosts there rather than here."""
+    met_in = tile["met_in"].combine_chunks()
+    rows, cells = pc.list_parent_indices(met_in).to_numpy(), met_in.flatten().to_numpy()
+    is_met = np.zeros((len(tile), cells.max(initial=pc.max(tile["home"]).as_py()) + 1), bool)
+    is_met[rows, cells] = True
+    return is_met
 
 
 def _possible_pairs(tile: pa.Table, quantised: Quantised, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,23 +155,23 @@ def _possible_pairs(tile: pa.Table, quantised: Quantised, threshold: float) -> I
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     precision = np.float32 if quantised.codes.shape[1] <= EXACT_FLOAT32_WIDTH else np.float64
     codes, scales, errors = (part.astype(precision) for part in quantised)
+    homes, is_met = tile["home"].to_numpy(), _met_elsewhere(tile)
     for start in range(0, len(left), STRIP_ROWS):
         strip, others = left[start : start + STRIP_ROWS], right[start:] if low == high else right
         estimates = (codes[strip] @ codes[others].T) * scales[strip, None] * scales[others]
         bounds = estimates + (errors[strip, None] * (1 + errors[others]) + errors[others])
         ones, partners = np.nonzero(bounds >= threshold - ROUNDING_MARGIN)
-        once = (low != high) | (ones < partners)
+        once = ones < partners if low == high else ~is_met[strip[ones], homes[others[partners]]]
         yield strip[ones[once]], others[partners[once]]
 
 
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     """The rows that are in a possible pair. The pairs themselves could be far more, and never leave the task."""
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
-    quantised = Quantised(codes, tile["scale"].to_numpy(), tile["error"].to_numpy())
+    quantised = Quantised(codes_of(tile), tile["scale"].to_numpy(), tile["error"].to_numpy())
     is_suspect = np.zeros(len(tile), bool)
     for ones, others in _possible_pairs(tile, quantised, threshold):
         is_suspect[ones] = is_suspect[others] = True
-    return tile.select([*TILE, "block", "vec_id", "copies"]).filter(is_suspect)
+    return tile.select(SUSPECT).filter(is_suspect)
 
 
 def _confirm(tile: pa.Table, threshold: float) -> pa.Table:

@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from lakelearn.functions.matrices import unit_rows
 from lakelearn.llm.embedding_dedup import near_duplicate_vectors, quantise
+from lakelearn.llm.vector_cells import homes_and_visits
 from tests.llm.corpus import frame, smallest_reachable
 from tests.support import assert_same_rows
 
@@ -35,6 +37,28 @@ def test_links_around_the_threshold_equal_those_of_all_pairs(spark, block_rows):
     assert_same_rows(found.collect(), [(i, int(linked[i].sum()), roots[i], roots[i] == i) for i in range(600)])
 
 
+def test_links_across_the_borders_of_cells_count_once(spark):
+    random = np.random.default_rng(0)
+    units, labels = unit_rows(random.normal(size=(900, 4))), (np.arange(900) < 30).astype(int)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(900, dtype=bool)
+    roots = smallest_reachable(range(900), np.argwhere(linked).tolist())
+    rows = frame(spark, zip(range(900), units.tolist(), labels.tolist()), SCHEMA)
+    found = near_duplicate_vectors(rows, within="label", block_rows=50)
+    assert_same_rows(found.collect(), [(i, int(linked[i].sum()), roots[i], roots[i] == i) for i in range(900)])
+
+
+def test_close_vectors_meet_although_each_visits_few_cells():
+    random = np.random.default_rng(0)
+    ones, aside, centres = (unit_rows(random.normal(size=(1000, 64))) for _ in range(3))
+    aside = unit_rows(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
+    others, rows = 0.98 * ones + math.sqrt(1 - 0.98**2) * aside, np.arange(1000)
+    (homes, visits), (other_homes, other_visits) = (
+        homes_and_visits(points, np.full(1000, 0.1), centres) for points in (ones, others)
+    )
+    assert ((homes == other_homes) | visits[rows, other_homes] | other_visits[rows, homes]).all()
+    assert (homes != other_homes).mean() > 0.1 and visits.mean() < 0.03
+
+
 def test_odd_vectors_link_to_nothing_and_scale_does_not_matter(spark):
     alike = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300]]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
