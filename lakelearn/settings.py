@@ -28,6 +28,9 @@ MAX_MEASURES = Setting("spark.lakelearn.maxMeasures", 10_000)
 # The number of features that tokens are hashed into.
 TEXT_FEATURES = Setting("spark.lakelearn.textFeatures", 1 << 16)
 
+# A history is rewritten as one version once a batch would have to look through this many.
+HISTORY_VERSIONS = Setting("spark.lakelearn.historyVersions", 64)
+
 # A fit that reaches its number of steps before it converges logs a warning.
 LOGISTIC_STEPS = Setting("spark.lakelearn.steps.logistic", 25)
 NEWTON_STEPS = Setting("spark.lakelearn.steps.newton", 100)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelearn.operators.joins import lookup
+from lakelearn.settings import HISTORY_VERSIONS
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.stored import Versions
 from lakelearn.sources.workspace import materialize
@@ -37,13 +38,18 @@ class History:
         self.key = key
 
     def record(self, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        """Store the ``rows`` that are new. Returns the earlier rows of their groups, and the new rows."""
+        """Store the ``rows`` that are new. Returns the earlier rows of their groups, and the new rows.
+
+        Now and then all versions are merged into one, which bounds the folders and files that a batch opens.
+        """
         stored = self.versions.current(before=version)
         if not stored:
             new = self._append(rows.distinct(), version)
             return new.limit(0), new
         nearby = self.rows_near(rows, stored)
         new = self._append(rows.distinct().subtract(nearby), version)
+        if len(stored) >= HISTORY_VERSIONS.of(rows.sparkSession) and not new.isEmpty():
+            self._write(_read(_partitions(stored), like=rows).union(new), version, full=True)
         touched = materialize(new.select(self.key).distinct())
         return materialize(lookup(nearby, touched, [self.key], "left_semi").select(rows.columns)), new
 
@@ -57,10 +63,12 @@ class History:
         return _read(partitions, like=rows).where(reduce(operator.or_, within, F.lit(False)))
 
     def _append(self, rows: DataFrame, version: int) -> DataFrame:
+        self._write(rows, version, full=False)
+        return _read(_partitions([self.versions.latest()]), like=rows)
+
+    def _write(self, rows: DataFrame, version: int, full: bool) -> None:
         ranged = rows.withColumn(RANGE, self._range()).hint("rebalance", RANGE).sortWithinPartitions(RANGE, self.key)
-        self.versions.commit(lambda folder: ranged.write.parquet(folder.path, partitionBy=RANGE), version, full=False)
-        written = self.versions.latest()
-        return _read([written / name for name in written.names() if name.startswith(RANGE)], like=rows)
+        self.versions.commit(lambda folder: ranged.write.parquet(folder.path, partitionBy=RANGE), version, full)
 
     def _range(self) -> Column:
         bits = f"length(bin(IF({self.key} < 0, ~{self.key}, {self.key})))"
@@ -74,6 +82,10 @@ def difference(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Data
     return after.unionByName(withdrawn)
 
 
+def _partitions(versions: Sequence[Folder]) -> list[Folder]:
+    return [folder / name for folder in versions for name in folder.names() if name.startswith(RANGE)]
+
+
 def _read(partitions: Sequence[Folder], like: DataFrame) -> DataFrame:
     if not partitions:
         return like.sparkSession.createDataFrame([], like.schema).limit(0)

@@ -12,6 +12,7 @@ from lakelearn.catalog import JOBS
 from lakelearn.operators import pairs
 from lakelearn.plans.text.topic_corrections import CorrectableCounts, topic_model_merge
 from lakelearn.plans.text.topic_model import score_tickets, topic_batch_scoring, topic_model_build
+from lakelearn.settings import HISTORY_VERSIONS
 from lakelearn.sources import tables
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.tables import BASKET_LINES, FEATURE_VECTORS, OUTCOMES, PREDICTION_LOG, TICKETS, TOPIC_CORRECTIONS
@@ -169,6 +170,20 @@ def test_one_old_key_reads_only_its_own_partition_and_repeats_touch_nothing(spar
     assert [rows.collect() for rows in history.record(late, version=1)] == [[(5, 0)], [(5, 1)]]
 
 
+def test_a_long_history_is_merged_and_a_replay_of_that_batch_finds_the_same_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(HISTORY_VERSIONS.name, 2)
+
+    def record(version: int) -> list[list[tuple]]:
+        rows = session.createDataFrame([(5, 0), (5, version), (version << 20, 0)], "key long, value int")
+        return [sorted(part.collect()) for part in History(Folder(session, str(tmp_path)), "key").record(rows, version)]
+
+    for version in [0, 1, 2, 2, 3]:
+        assert record(version) == [[(5, value) for value in range(version)], sorted([(5, version), (version << 20, 0)])]
+    merged, latest = History(Folder(session, str(tmp_path)), "key").versions.current()
+    assert [session.read.parquet(folder.path).count() for folder in (merged, latest)] == [6, 2]
+
+
 def test_stream_kmeans_absorbs_every_vector_once_and_outgrows_an_untypical_start(spark, data_dir, tmp_path):
     rows = sorted(read_rows(data_dir, FEATURE_VECTORS), key=lambda row: str(row["features"]))
     stream_kmeans(spark, deliver(tmp_path, FEATURE_VECTORS, rows[:5]), tmp_path / "output")
