@@ -37,7 +37,7 @@ def with_cells(coded: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     Of two vectors with a cosine of at least ``threshold``, one lives in or visits the home of the other.
     """
     distance = math.sqrt(max(2 - 2 * threshold, 0))
-    centres = _centres(coded, cell_rows, spacing=2 * distance)
+    centres = _centres(coded, cell_rows, distance)
     undivided = coded.withColumns({"home": F.lit(0), "visits": F.array().cast("array<int>")})
     if not centres:
         return undivided
@@ -70,6 +70,12 @@ def homes_and_visits(points: np.ndarray, reaches: np.ndarray, centres: np.ndarra
     return homes, visits
 
 
+def saves_work(centres: np.ndarray, distance: float) -> bool:
+    """Whether some centres visit under half of the others' cells. Beyond that, comparing all pairs is cheaper."""
+    points, others = centres[::2][:ROUTED_AT_ONCE], centres[1::2]
+    return len(others) > 0 and homes_and_visits(points, np.full(len(points), distance / 2), others)[1].mean() < 0.5
+
+
 def _routed(rows: pa.RecordBatch, centres: np.ndarray, distance: float) -> pa.RecordBatch:
     """Quantising moved each vector by its error, so it reaches that much further."""
     points = codes_of(rows) * rows["scale"].to_numpy()[:, None]
@@ -79,7 +85,7 @@ def _routed(rows: pa.RecordBatch, centres: np.ndarray, distance: float) -> pa.Re
     return with_home.append_column("visits", pa.ListArray.from_arrays(borders, cells))
 
 
-def _centres(coded: DataFrame, cell_rows: int, spacing: float) -> dict[str, np.ndarray]:
+def _centres(coded: DataFrame, cell_rows: int, distance: float) -> dict[str, np.ndarray]:
     """Unit centres for the scopes that fill several cells, drawn from their own vectors."""
     sizes = coded.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.length("code")).alias("width"))
     large = materialize(sizes.where(F.col("size") > 2 * cell_rows))
@@ -90,8 +96,8 @@ def _centres(coded: DataFrame, cell_rows: int, spacing: float) -> dict[str, np.n
     sample = small_sample(lookup(coded, large, ["scope"], "left_semi"), "vec_id", wanted)
     for _, scope, code in sorted(sample.select("vec_id", "scope", "code").collect()):
         drawn[scope].append(np.frombuffer(code, np.int8))
-    centres = {scope: _spaced(unit_rows(np.array(codes, float)), spacing) for scope, codes in drawn.items()}
-    return {scope: units for scope, units in centres.items() if len(units) > 1}
+    centres = {scope: _spaced(unit_rows(np.array(codes, float)), 2 * distance) for scope, codes in drawn.items()}
+    return {scope: units for scope, units in centres.items() if saves_work(units, distance)}
 
 
 def _spaced(units: np.ndarray, spacing: float) -> np.ndarray:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from lakelearn.functions.matrices import unit_rows
+from lakelearn.llm import embedding_dedup
 from lakelearn.llm.embedding_dedup import near_duplicate_vectors, quantise
-from lakelearn.llm.vector_cells import homes_and_visits
+from lakelearn.llm.vector_cells import homes_and_visits, saves_work, with_cells
 from tests.llm.corpus import frame, smallest_reachable
 from tests.support import assert_same_rows
 
@@ -37,7 +38,13 @@ def test_links_around_the_threshold_equal_those_of_all_pairs(spark, block_rows):
     assert_same_rows(found.collect(), [(i, int(linked[i].sum()), roots[i], roots[i] == i) for i in range(600)])
 
 
-def test_links_across_the_borders_of_cells_count_once(spark):
+def test_links_across_the_borders_of_cells_count_once(spark, monkeypatch):
+    def really_divided(*arguments, **options):
+        routed = with_cells(*arguments, **options)
+        assert routed.where("size(visits) > 0").count() > 100
+        return routed
+
+    monkeypatch.setattr(embedding_dedup, "with_cells", really_divided)
     random = np.random.default_rng(0)
     units, labels = unit_rows(random.normal(size=(900, 4))), (np.arange(900) < 30).astype(int)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(900, dtype=bool)
@@ -59,6 +66,11 @@ def test_close_vectors_meet_although_each_visits_few_cells():
     assert (homes != other_homes).mean() > 0.1 and visits.mean() < 0.03
 
 
+@pytest.mark.parametrize("count, width, expected", [(500, 64, True), (500, 768, False), (1, 64, False)])
+def test_cells_are_left_out_where_most_would_be_visited(count, width, expected):
+    assert saves_work(unit_rows(np.random.default_rng(0).normal(size=(count, width))), distance=0.2) == expected
+
+
 def test_odd_vectors_link_to_nothing_and_scale_does_not_matter(spark):
     alike = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300]]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
