@@ -116,7 +116,8 @@ def pack(
     separator = np.array(separator_id, ID_TYPE).tobytes()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Arrow's own allocator would hoard what the growing cache frees, beside what NumPy's keeps.
+        # Arrow's own allocator would hoard what this and earlier tasks free, beside what NumPy's keeps.
+        pa.default_memory_pool().release_unused()
         pa.set_memory_pool(pa.system_memory_pool())
         # A worker keeps its copy of a broadcast between tasks, and with it the tokenizer's cache.
         if "tokenizer" not in shared.value:

@@ -2,6 +2,7 @@
 
 import json
 import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from lakelearn.llm.words import span_hashes
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets its words when they take about this much memory.
-CACHE_BYTES = 96 << 20
+# A worker forgets its words when they are this many, or when their text and ids take this much memory.
+CACHE_PIECES = 1 << 21
+CACHE_BYTES = 56 << 20
 ENCODED_AT_ONCE = 256
 
 # Classes of bytes. Besides controls, the lead bytes C2 and E1 to E3 may begin white space.
@@ -48,7 +50,7 @@ class CachingTokenizer:
             and splitter.get("use_regex", True)
             and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         )
-        self._forget()
+        self._cache = _PieceCache(CACHE_PIECES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of their borders."""
@@ -74,23 +76,16 @@ class CachingTokenizer:
         return np.flatnonzero(is_cut)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
-        """A hash finds a piece in the cache, and its bytes confirm it. The rest are encoded and added."""
-        if self._pieces.nbytes + self._ids.nbytes + 2 * self._hashes.nbytes > CACHE_BYTES:
-            self._forget()
-        data, offsets = utf8_bytes(pieces)
-        hashes = span_hashes(data.tobytes(), offsets[:-1], np.diff(offsets))
-        order, rows = np.argsort(hashes), np.empty(len(pieces), np.int64)
-        slots = np.searchsorted(self._hashes, hashes[order])
-        rows[order] = self._rows[slots]
-        is_missing = np.asarray(pc.not_equal(self._pieces.take(rows), pieces))[order]
-        missing, slots = order[is_missing], slots[is_missing]
-
-        rows[missing], new = len(self._pieces) + np.arange(len(missing)), pieces.take(missing)
-        encoded = (self._encode_each(new[at : at + ENCODED_AT_ONCE]) for at in range(0, len(new), ENCODED_AT_ONCE))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
-        self._hashes = np.insert(self._hashes, slots, hashes[missing])
-        self._rows = np.insert(self._rows, slots, rows[missing])
-        return self._ids.take(rows)
+        """Encode the pieces that the cache lacks, and then read all from it."""
+        if not self._cache.has_room(len(pieces)):
+            self._cache = _PieceCache(max(CACHE_PIECES, len(pieces)))
+        rows, slots = self._cache.find(pieces)
+        missing = np.flatnonzero(rows == 0)
+        for start in range(0, len(missing), ENCODED_AT_ONCE):
+            some = missing[start : start + ENCODED_AT_ONCE]
+            new = pieces.take(some)
+            rows[some] = self._cache.add(new, self._encode_each(new), slots[some])
+        return self._cache.ids(rows)
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
         words = [piece.decode(errors="replace") for piece in pieces.cast(pa.large_binary()).to_numpy(False)]
@@ -98,7 +93,44 @@ class CachingTokenizer:
         borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(borders, np.array(encoding.ids, ID_TYPE))
 
-    def _forget(self) -> None:
-        """Leave only the empty piece, under the greatest hash so that every search ends on some row."""
-        self._pieces, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.uint32()))
-        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int64)
+
+class _PieceCache:
+    """A hash table of up to ``limit`` pieces and their ids. It grows in place, so it is never held twice.
+
+    Row 0 holds nothing, and marks a free slot or a missing piece.
+    """
+
+    def __init__(self, limit: int):
+        self._slots, self._rows = np.zeros(2 * limit, np.int32), 1
+        self._text, self._text_borders = array("B"), array("q", [0, 0])
+        self._ids, self._id_borders = array("I"), array("i", [0, 0])
+
+    def has_room(self, pieces: int) -> bool:
+        held = len(self._text) + len(self._ids) * self._ids.itemsize
+        return held < CACHE_BYTES and self._rows + pieces <= len(self._slots) // 2
+
+    def find(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's row, and the slot where its search ended. A hash starts the search, and the bytes decide."""
+        data, offsets = utf8_bytes(pieces)
+        slots = (span_hashes(data.tobytes(), offsets[:-1], np.diff(offsets)) % len(self._slots)).view(np.int64)
+        known = pa.LargeStringArray.from_buffers(self._rows, pa.py_buffer(self._text_borders), pa.py_buffer(self._text))
+        pending = np.flatnonzero(self._slots[slots])
+        while len(pending):
+            pending = pending[np.asarray(pc.not_equal(known.take(self._slots[slots[pending]]), pieces.take(pending)))]
+            slots[pending] = (slots[pending] + 1) % len(self._slots)
+            pending = pending[self._slots[slots[pending]] > 0]
+        return self._slots[slots], slots
+
+    def add(self, pieces: pa.Array, ids: pa.ListArray, slots: np.ndarray) -> np.ndarray:
+        """The pieces' new rows. Of several that want one slot, all but the last will be missed again."""
+        data, offsets = utf8_bytes(pieces)
+        self._text_borders.frombytes((len(self._text) + offsets[1:]).tobytes())
+        self._id_borders.frombytes((len(self._ids) + ids.offsets.to_numpy()[1:]).tobytes())
+        self._text.frombytes(data.tobytes())
+        self._ids.frombytes(ids.values.to_numpy().tobytes())
+        rows = self._slots[slots] = self._rows + np.arange(len(pieces))
+        self._rows += len(pieces)
+        return rows
+
+    def ids(self, rows: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.asarray(self._id_borders), np.asarray(self._ids)).take(rows)

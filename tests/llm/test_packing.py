@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakelearn.llm import packing
+from lakelearn.llm import packing, tokenizing
 from lakelearn.llm.jobs import packed_sequences
 from lakelearn.llm.packing import Piece, Windows, pack
 from lakelearn.llm.recipe import tokenizer_path
@@ -45,6 +45,14 @@ def test_cutting_and_caching_change_no_id(tokenizers, texts):
     assert [part.tolist() for part in np.split(ids, borders[1:-1])] == expected
 
 
+@pytest.mark.parametrize("limit, value", [("CACHE_PIECES", 64), ("CACHE_BYTES", 500)])
+def test_a_crowded_cache_that_keeps_forgetting_changes_no_id(ids_of, monkeypatch, limit, value):
+    monkeypatch.setattr(tokenizing, limit, value)
+    rng, caching = random.Random(0), CachingTokenizer(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    for text in (prose(rng, rng.choice([0, 5, 20, 20, 300])) for _ in range(200)):
+        assert [*caching.encode(pa.array([text]))[0], 0] == ids_of(text)
+
+
 @pytest.mark.parametrize(
     "max_padding, closed, still_open",
     [(10, [[7, 3], [8], [10]], [[6, 2], [5]]), (1, [[7, 3], [8, 2], [10]], [[6, 3], [2]])],
