@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The jobs run in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lakelearn").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,12 +1,12 @@
 """Running a stream over the files that have arrived, and dropping rows that were delivered before."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from lakelearn.session import default_settings
 from lakelearn.sources.folders import Folder
 from lakelearn.sources.workspace import releases_scratch
 
@@ -24,7 +24,7 @@ def run_available(stream: DataFrame, folder: Folder, on_batch: Callable[[DataFra
     """Hand ``on_batch`` everything that has arrived since the last run in ``folder``, then stop."""
     writer = stream.writeStream.foreachBatch(releases_scratch(on_batch))
     writer = writer.option("checkpointLocation", (folder / "progress").path)
-    with _defaults(folder.spark, STATE_SETTINGS):
+    with default_settings(folder.spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -46,16 +46,3 @@ def drop_repeats(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
             yield batch.take(numbered.group_by(identity).aggregate([("row", "min")])["row_min"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(identity)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
