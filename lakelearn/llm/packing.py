@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lakelearn.llm.batches import arrow_schema, batch_of, in_slices
 from lakelearn.llm.text import texts_by_id
 from lakelearn.llm.tokenizing import ID_TYPE, CachingTokenizer
+from lakelearn.session import default_settings
 from lakelearn.sources.workspace import materialize
 
 PIECE_SCHEMA = (
@@ -32,6 +33,9 @@ PIECE_SCHEMA = (
 )
 SLICE_BYTES = 2 << 20
 
+# Both the JVM and the worker hold a batch whole, so it should be little more than the slice in use.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 # A sequence's id holds the number of the lane that packed it above this many bits of its own number.
 SEQUENCE_BITS = 32
 
@@ -145,7 +149,8 @@ def pack(
 
         return merge_lane
 
-    levels = [materialize(texts_by_id(rows, key, text).mapInArrow(pack_task, PIECE_SCHEMA))]
+    with default_settings(rows.sparkSession, BATCH_SETTINGS):
+        levels = [materialize(texts_by_id(rows, key, text).mapInArrow(pack_task, PIECE_SCHEMA))]
     lanes = next_lane = ((levels[0].agg(F.max("sequence_id")).first()[0] or 0) >> SEQUENCE_BITS) + 1
     while lanes > 1 or len(levels) == 1:
         lanes = math.ceil(lanes / FAN_IN)
