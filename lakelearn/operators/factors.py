@@ -4,6 +4,7 @@ Purchases are distinct rows of an integer ``basket`` and ``item``, in a stored t
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from lakelearn.functions.matrices import to_matrix
 from lakelearn.operators.joins import lookup
 from lakelearn.operators.ordering import top_k, with_position
 from lakelearn.operators.sizing import shuffle_tasks
+from lakelearn.operators.summed_factors import fit_by_sums
 from lakelearn.sources.workspace import materialize
 
 # About the most baskets and items that meet in one task, and the scores that it holds at a time.
@@ -26,11 +28,26 @@ CHUNK_SCORES = 1 << 19
 # An ALS block is worth a task from this many purchases on.
 BLOCK_PURCHASES = 20_000
 
+# A task holds the sums of at most this many items. Those of all tasks take less room than a vector
+# per purchase once the average item is bought about this often.
+SUMMED_ITEMS = 32_768
+SUMMED_PURCHASES = 256
+
 
 def fit_factors(
     purchases: DataFrame, rank: int = 32, steps: int = 6, confidence: float = 20.0, penalty: float = 0.7
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``vector`` of each ``basket`` and of each ``item``. MLlib takes up to 2 ** 31 of either."""
+    """The ``vector`` of each ``basket`` and of each ``item``, by the way of solving them that shuffles less."""
+    ids = np.sort(purchases.select("item").distinct().limit(SUMMED_ITEMS + 1).toArrow()["item"])
+    if 0 < len(ids) <= min(SUMMED_ITEMS, purchases.count() / SUMMED_PURCHASES):
+        return fit_by_sums(purchases, ids, rank, steps, confidence, penalty)
+    return _fit_in_blocks(purchases, rank, steps, confidence, penalty)
+
+
+def _fit_in_blocks(
+    purchases: DataFrame, rank: int, steps: int, confidence: float, penalty: float
+) -> tuple[DataFrame, DataFrame]:
+    """MLlib's fit, which takes up to 2 ** 31 baskets and as many items."""
     numbered = {}
     for side in ("basket", "item"):
         numbers = with_position(purchases.select(side).distinct(), [], [side], "position")
@@ -41,7 +58,8 @@ def fit_factors(
     ratings = lookup(lookup(purchases, numbered["basket"], ["basket"]), numbered["item"], ["item"])
     ratings = materialize(ratings.select("basket_number", "item_number", F.lit(1).alias("rating")))
     estimator = ALS(userCol="basket_number", itemCol="item_number", implicitPrefs=True, seed=0)
-    estimator.setParams(rank=rank, maxIter=steps, alpha=confidence, regParam=penalty)
+    # A checkpoint lets MLlib drop the shuffle files of the steps before it.
+    estimator.setParams(rank=rank, maxIter=steps, alpha=confidence, regParam=penalty, checkpointInterval=1)
     model = estimator.setNumBlocks(min(shuffle_tasks(purchases), math.ceil(size / BLOCK_PURCHASES))).fit(ratings)
     return tuple(
         factors.toDF(f"{side}_number", "vector").join(numbered[side], f"{side}_number").select(side, "vector")
@@ -53,8 +71,20 @@ def suggest_items(purchases: DataFrame, baskets: DataFrame, items: DataFrame, co
     """Each ``basket``'s ``count`` best items that it lacks, with their ``score`` and ``rank``. Ties go to the smaller.
 
     Baskets and items meet in tiles, and a basket takes to a tile only its purchases among that tile's items.
+    Items that fill only one tile are sent to the baskets instead. Further columns of ``baskets`` are kept.
     """
     parts = {"basket": math.ceil(baskets.count() / TILE_BASKETS), "item": math.ceil(items.count() / TILE_ITEMS)}
+    kept = baskets.drop("vector")
+    names, schema = kept.columns, f"{kept.schema.toNullable().toDDL()}, item long, score double, rank int"
+    if parts["item"] <= 1:
+        catalogue = items.toArrow()
+
+        def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _best_in_tile(pa.table(batch), catalogue, count, names).to_batches()
+
+        held = purchases.groupBy("basket").agg(F.collect_list("item").alias("held"))
+        return baskets.join(held, "basket", "left").mapInArrow(suggest, schema)
 
     def dealt(side: str) -> Column:
         return F.pmod(F.xxhash64(side), F.lit(parts[side] or 1)).alias(f"{side}_part")
@@ -65,12 +95,12 @@ def suggest_items(purchases: DataFrame, baskets: DataFrame, items: DataFrame, co
     held = purchases.groupBy("basket", dealt("item")).agg(F.collect_list("item").alias("held"))
     asking = baskets.select("*", dealt("basket"), repeated("item")).join(held, ["basket", "item_part"], "left")
     offered, tile = items.select("*", dealt("item"), repeated("basket")), ["basket_part", "item_part"]
-    tiles, schema = asking.groupBy(tile).cogroup(offered.groupBy(tile)), "basket long, item long, score double"
-    best = tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, count), schema)
-    return top_k(best, ["basket"], [F.desc("score"), "item"], count)
+    tiles = asking.groupBy(tile).cogroup(offered.groupBy(tile))
+    best = tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, count, names), schema)
+    return top_k(best.drop("rank"), ["basket"], [F.desc("score"), "item"], count)
 
 
-def _best_in_tile(baskets: pa.Table, items: pa.Table, count: int) -> pa.Table:
+def _best_in_tile(baskets: pa.Table, items: pa.Table, count: int, kept: list[str]) -> pa.Table:
     if not (baskets and items):
         return pa.table({})
     items, count, found = items.sort_by("item"), min(count, len(items)), []
@@ -79,9 +109,14 @@ def _best_in_tile(baskets: pa.Table, items: pa.Table, count: int) -> pa.Table:
         scores, held = to_matrix(chunk["vector"]) @ vectors.T, chunk["held"]
         owners = np.repeat(np.arange(len(chunk)), pc.list_value_length(held).fill_null(0))
         scores[owners, np.searchsorted(ids, held.flatten())] = -np.inf
-        for _ in range(count):
-            best = np.arange(len(chunk)), scores.argmax(axis=1)
-            suggested = pa.table({"basket": chunk["basket"], "item": ids[best[1]], "score": scores[best]})
-            found.append(suggested.filter(scores[best] > -np.inf))
-            scores[best] = -np.inf
+        rows = np.arange(len(chunk))
+        best, highest = np.empty((len(chunk), count), dtype=np.int64), np.empty((len(chunk), count))
+        for place in range(count):
+            best[:, place] = scores.argmax(axis=1)
+            highest[:, place] = scores[rows, best[:, place]]
+            scores[rows, best[:, place]] = -np.inf
+        offers = np.nonzero(highest > -np.inf)
+        columns = {name: chunk[name].take(offers[0]) for name in kept}
+        columns |= {"item": ids[best[offers]], "score": highest[offers], "rank": offers[1].astype(np.int32) + 1}
+        found.append(pa.table(columns))
     return pa.concat_tables(found).combine_chunks()

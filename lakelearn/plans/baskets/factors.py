@@ -28,8 +28,8 @@ def collaborative_filtering(spark: SparkSession, data_dir: str, output_dir: str
     baskets, items = fit_factors(visible)
     baskets = StoredTable(folder / "basket_vectors").replace(baskets)
     items = StoredTable(folder / "product_vectors").replace(items)
+    baskets = baskets.join(hidden.toDF("basket", "hidden_product"), "basket", "left")
     suggested = suggest_items(visible, baskets, items, count=10)
-    suggested = suggested.join(hidden.toDF("basket", "hidden_product"), "basket", "left")
     suggested = materialize(
         suggested.selectExpr("basket AS basket_id", "rank", "item AS product_id", "score", "hidden_product")
     )
