@@ -79,3 +79,39 @@ def nearest(
 def closest(points: np.ndarray, targets: np.ndarray, resolution: float = 0.0) -> np.ndarray:
     """The position of each point's nearest target."""
     return nearest(points, targets, 1, resolution)[0][:, 0]
+
+
+def places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """How many equal values precede each of some sorted, non-negative integers."""
+    starts = np.flatnonzero(np.diff(ascending, prepend=-1))
+    return np.arange(len(ascending)) - np.repeat(starts, np.diff(starts, append=len(ascending)))
+
+
+class Leaders:
+    """Per row, the ``k`` least values so far and their ids. Values tie at ``resolution``, and the smaller id wins."""
+
+    def __init__(self, rows: int, k: int, resolution: float = 0.0):
+        self.k, self.resolution, self.counts = k, resolution, np.zeros(rows, dtype=np.int64)
+        self.values, self.ids = np.full((rows, k), np.inf), np.full((rows, k), np.iinfo(np.int64).max)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:
+        """Take in some ids that their rows have not been offered before."""
+        order = np.lexsort((ids, self._rounded(values), rows))
+        places = places_in_runs(rows[order])
+        order, places = order[places < self.k], places[places < self.k]
+        touched, slots = rows[order[places == 0]], np.cumsum(places == 0) - 1
+        shape = len(touched), self.k + places.max(initial=0) + 1
+        all_values, all_ids = np.full(shape, np.inf), np.full(shape, np.iinfo(np.int64).max)
+        all_values[:, : self.k], all_ids[:, : self.k] = self.values[touched], self.ids[touched]
+        all_values[slots, self.k + places], all_ids[slots, self.k + places] = values[order], ids[order]
+        best = np.arange(len(touched))[:, None], np.lexsort((all_ids, self._rounded(all_values)))[:, : self.k]
+        self.values[touched], self.ids[touched] = all_values[best], all_ids[best]
+        self.counts[touched] += np.bincount(slots)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, ids and values of all places that are filled."""
+        filled = np.nonzero(np.arange(self.k) < self.counts[:, None])
+        return filled[0], self.ids[filled], self.values[filled]
+
+    def _rounded(self, values: np.ndarray) -> np.ndarray:
+        return np.rint(values / self.resolution) if self.resolution else values

@@ -5,7 +5,9 @@ Queries and corpus come from ``unit_vectors``. Results have ``query_id``, ``neig
 """
 
 import logging
+import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelearn.functions.matrices import TIE_RESOLUTION, Leaders
 from lakelearn.functions.numeric import tie_key
 from lakelearn.functions.text import evaluate_once
-from lakelearn.operators.joins import lookup, lookup_vocabulary
 from lakelearn.operators.ordering import top_k
-from lakelearn.operators.sizing import shuffle_tasks, small_sample, spread
+from lakelearn.operators.sizing import small_sample, spread
 from lakelearn.operators.terms import tf_idf
+from lakelearn.operators.text_blocks import TextBlock, pack_texts
 from lakelearn.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,8 +30,9 @@ logger = logging.getLogger(__name__)
 FIRST_BUDGET = 200
 FIRST_SHORTLIST = 4
 
-# A token's list is stored in rows of this many postings, however deep it is read.
-ROW_POSTINGS = 1024
+# Texts are stored in rows of about this many postings: a block of the corpus, or one of the queries.
+ROW_POSTINGS = 1 << 21
+QUERY_ROW_POSTINGS = 1 << 19
 
 # The audit compares this many queries with this many texts at a time.
 AUDIT_QUERIES = 128
@@ -65,47 +69,43 @@ def similar_texts(queries: DataFrame, corpus: DataFrame, k: int, quality: float
     audited = materialize(small_sample(queries, "query_id", AUDIT_QUERIES))
     attainable = _best_possible(audited.toArrow(), corpus, k)
 
+    index, parts = pack_texts(corpus, ROW_POSTINGS)
+    sample, _ = pack_texts(audited, QUERY_ROW_POSTINGS)
     budget, shortlist = FIRST_BUDGET, FIRST_SHORTLIST * k
     while True:
-        found = _measure(_candidates(audited, corpus, k, budget, shortlist), audited, corpus, k)
+        found = _search(sample, index, parts, k, budget, shortlist)
         attained = found.agg(F.sum("similarity")).first()[0] or 0
         logger.info("%d postings per query found %.1f of %.1f in the audit", budget, attained, attainable)
         # The audit computes in single precision.
         if attained >= (quality - 1e-5) * attainable:
-            return _measure(_candidates(queries, corpus, k, budget, shortlist), queries, corpus, k)
+            return _search(pack_texts(queries, QUERY_ROW_POSTINGS)[0], index, parts, k, budget, shortlist)
         budget, shortlist = 4 * budget, 2 * shortlist
 
 
-def _candidates(queries: DataFrame, corpus: DataFrame, k: int, budget: int, shortlist: int) -> DataFrame:
-    """Each query's ``shortlist`` texts with the highest partial cosine.
+def _search(queries: DataFrame, index: DataFrame, parts: int, k: int, budget: int, shortlist: int) -> DataFrame:
+    """Let every block of queries meet each of the index's ``parts``, which share ``budget`` and ``shortlist``.
 
-    A query's squared weights sum to 1, so they share out its ``budget`` of postings among its tokens.
+    A query's squared weights sum to 1, so they share out its budget of postings among its tokens.
+    Tasks read both blocks where they are stored, and only the best matches of each task are shuffled.
     """
-    postings = spread(corpus, "neighbor_id").select("neighbor_id", F.inline("neighbor_terms"))
-    postings = lookup(postings, materialize(queries.selectExpr("explode(terms.token) AS token").distinct()), ["token"])
-    heaviest = top_k(postings, ["token"], [F.desc("weight"), "neighbor_id"], k + budget)
-    lists = heaviest.groupBy("token", F.expr(f"rank - 1 - (rank - 1) % {ROW_POSTINGS} AS skipped")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "weight"))).alias("postings"),
-        F.count("*").alias("listed"),
-    )
-    # Whole queries are shuffled before they fan out, so that their partial sums need not be.
-    asked = queries.repartition(shuffle_tasks(queries), "query_id")
-    asked = asked.select("query_id", F.inline("terms").alias("token", "share"))
-    reached = lookup_vocabulary(asked, materialize(lists), ["token"], "listed").selectExpr(
-        "query_id",
-        "share",
-        f"inline(slice(postings, 1, greatest({k} + int({budget} * share * share) - skipped, 0)))",
-    )
-    partial = reached.groupBy("query_id", "neighbor_id").agg(F.expr("sum(share * weight) AS partial"))
-    best = top_k(partial, ["query_id"], [F.desc("partial"), "neighbor_id"], shortlist)
-    return materialize(best.select("query_id", "neighbor_id"))
+    shortlist = max(k, math.ceil(shortlist / parts))
 
-
-def _measure(candidates: DataFrame, queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    products = "map_zip_with(map_from_entries(terms), map_from_entries(neighbor_terms), (token, a, b) -> a * b)"
-    cosine = f"aggregate(map_values({products}), 0D, (total, product) -> total + coalesce(product, 0))"
-    pairs = lookup(spread(candidates, "query_id"), corpus, ["neighbor_id"]).join(queries, "query_id")
-    scored = pairs.selectExpr("query_id", "neighbor_id", f"least({cosine}, 1D) AS similarity")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (tile for batch in batches for tile in zip(*batch.columns))
+        for _, of_same_queries in groupby(tiles, lambda tile: tile[0].as_py()):
+            best = None
+            for _, asking, offered in of_same_queries:
+                if best is None:
+                    texts = TextBlock.unpack(asking)
+                    depths = np.ceil((k + np.floor(budget * texts.weights * texts.weights)) / parts).astype(np.int64)
+                    best = Leaders(len(texts.ids), k, TIE_RESOLUTION)
+                for rows, ids, cosines in texts.matches_in(TextBlock.unpack(offered), depths, shortlist):
+                    best.offer(rows, ids, -np.minimum(cosines, 1))
+            rows, ids, negated = best.found()
+            yield pa.record_batch({"query_id": np.int64(texts.ids[rows]), "neighbor_id": ids, "similarity": -negated})
+
+    tiles = queries.hint("shuffle_replicate_nl").crossJoin(index.selectExpr("block AS offered"))
+    scored = tiles.mapInArrow(search, "query_id bigint, neighbor_id bigint, similarity double")
     scored = scored.withColumn("rounded", tie_key(F.col("similarity")))
     return top_k(scored, ["query_id"], [F.desc("rounded"), "neighbor_id"], k).drop("rounded")
 
