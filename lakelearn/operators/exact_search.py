@@ -13,10 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakelearn.functions.matrices import nearest, to_matrix, unit_rows
+from lakelearn.functions.matrices import (
+    CHUNK_DISTANCES,
+    Leaders,
+    nearest,
+    places_in_runs,
+    squared_lengths,
+    to_matrix,
+    unit_rows,
+)
 from lakelearn.operators.ordering import top_k
 from lakelearn.operators.sizing import small_table, spread
 
@@ -27,6 +36,10 @@ BROADCAST_VECTORS = 4096
 TILE_CORPUS = 8192
 TILE_QUERIES = 32_768
 
+# A query meets only some cells of a region, so the tiles of one hold this many times as much.
+REGION_CORPUS_TILES = 32
+REGION_QUERY_TILES = 4
+
 HIT_SCHEMA = "query_id bigint, neighbor_id bigint, distance double"
 
 
@@ -71,44 +84,104 @@ def exact_neighbors(
     corpus, few = spread(corpus, "id").select("id", "vector"), collect_if_few(queries)
     if few is not None:
         return _scan_corpus(Block.of(few, prepare), corpus, k, resolution, prepare) if few else _no_hits(corpus)
-    one_cell = {
-        "cell": F.lit(0),
+    one_region = {
+        "region": F.lit(0),
         "query_parts": F.lit(math.ceil(queries.count() / TILE_QUERIES)),
         "corpus_parts": F.lit(math.ceil(corpus.count() / TILE_CORPUS) or 1),
     }
-    hits = search_cells(queries.withColumns(one_cell), corpus.withColumns(one_cell), k, resolution, prepare)
-    return best_hits(hits, k, resolution)
+
+    def search_tile(visitors: pa.Table, members: pa.Table) -> pa.RecordBatch:
+        return Block.of(visitors, prepare).hits_in(Block.of(members, prepare), k, resolution)
+
+    queries = queries.select("id", "vector").withColumns(one_region)
+    return best_hits(_search_tiles(queries, corpus.withColumns(one_region), search_tile), k, resolution)
 
 
 def count_parts(queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Per ``cell`` that has both, into how many ``query_parts`` and ``corpus_parts`` its vectors must be dealt."""
-    query_parts = queries.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_parts"))
-    corpus_parts = corpus.groupBy("cell").agg(F.ceil(F.count("*") / TILE_CORPUS).alias("corpus_parts"))
-    return query_parts.join(corpus_parts, "cell")
+    """Per ``region`` that has both, into how many ``query_parts`` and ``corpus_parts`` its vectors must be dealt."""
+    query_parts = F.ceil(F.count("*") / (REGION_QUERY_TILES * TILE_QUERIES)).alias("query_parts")
+    corpus_parts = F.ceil(F.count("*") / (REGION_CORPUS_TILES * TILE_CORPUS)).alias("corpus_parts")
+    return queries.groupBy("region").agg(query_parts).join(corpus.groupBy("region").agg(corpus_parts), "region")
 
 
-def search_cells(
-    queries: DataFrame, corpus: DataFrame, k: int, resolution: float = 0, prepare: Callable = np.asarray
-) -> DataFrame:
-    """Unranked hits that include each query's ``k`` nearest in its ``cell``. Both sides carry ``count_parts``.
+def search_cells(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    """Unranked hits that include each query's ``k`` nearest among the vectors whose ``cell`` is in its ``cells``.
 
-    A cell is cut into tiles: each side is dealt into its own parts, and repeated for every part of the other.
+    A query has one row per ``region`` that it visits, and both sides carry ``count_parts``. Its first cell
+    there is searched first, so that the others need only be screened for vectors that are nearer still.
     """
 
+    def search_tile(visitors: pa.Table, members: pa.Table) -> pa.RecordBatch:
+        points, vectors, ids = to_matrix(visitors["vector"]), to_matrix(members["vector"]), np.asarray(members["id"])
+        filed = dict(_grouped(np.asarray(members["cell"]), np.argsort(ids)))
+        lists, best = visitors["cells"].combine_chunks(), Leaders(len(visitors), k)
+        owners, visited = np.asarray(pc.list_parent_indices(lists)), np.asarray(lists.flatten())
+        present = np.isin(visited, list(filed))
+        owners, visited = owners[present], visited[present]
+        later = places_in_runs(owners) > 0
+        for cell, visits in _grouped(visited, np.flatnonzero(~later)):
+            rows, inside = owners[visits], filed[cell]
+            positions, distances = nearest(points[rows], vectors[inside], k, resolution=0)
+            best.offer(rows.repeat(positions.shape[1]), ids[inside[positions.ravel()]], distances.ravel())
+        for cell, visits in _grouped(visited, np.flatnonzero(later)):
+            rows, inside = owners[visits], filed[cell]
+            for near, positions, distances in _within(points[rows], vectors[inside], best.values[rows, -1]):
+                best.offer(rows[near], ids[inside[positions]], distances)
+        rows, found, distances = best.found()
+        asking = np.asarray(visitors["id"], dtype=np.int64)[rows]
+        return pa.record_batch({"query_id": asking, "neighbor_id": found, "distance": distances})
+
+    return _search_tiles(queries, corpus, search_tile)
+
+
+def _search_tiles(queries: DataFrame, corpus: DataFrame, search: Callable) -> DataFrame:
+    """Cut each region into tiles: either side is dealt into its own parts, and repeated for every part of the other."""
+
     def in_tiles(vectors: DataFrame, side: str, other_side: str) -> GroupedData:
         dealt = F.pmod(F.xxhash64("id"), f"{side}_parts").alias(f"{side}_part")
         repeated = F.expr(f"explode(sequence(0L, {other_side}_parts - 1)) AS {other_side}_part")
-        return vectors.select("cell", "id", "vector", dealt, repeated).groupBy("cell", "query_part", "corpus_part")
+        tiled = vectors.select("*", dealt, repeated).drop("query_parts", "corpus_parts")
+        return tiled.groupBy("region", "query_part", "corpus_part")
 
     def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        if not (visitors and members):
-            return pa.table({})
-        return pa.table(Block.of(visitors, prepare).hits_in(Block.of(members, prepare), k, resolution))
+        return pa.table(search(visitors, members) if visitors and members else {})
 
     tiles = in_tiles(queries, "query", "corpus").cogroup(in_tiles(corpus, "corpus", "query"))
     return tiles.applyInArrow(search_tile, HIT_SCHEMA)
 
 
+def _grouped(keys: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key at some of ``positions``, with those positions in their given order."""
+    positions = positions[np.argsort(keys[positions], kind="stable")]
+    starts = np.flatnonzero(np.diff(keys[positions], prepend=-1))
+    return zip(keys[positions[starts]].tolist(), np.split(positions, starts[1:]))
+
+
+def _within(points: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The positions and squared distances of all pairs that are no farther apart than their point's bound.
+
+    One matrix product, in single precision where that cannot overflow, understates every distance by
+    more than its rounding error. The pairs that it leaves are measured directly.
+    """
+    origin, width = np.median(targets[:: len(targets) // 64 + 1], axis=0), points.shape[1]
+    centred, offsets, shrink = points - origin, targets - origin, 1 - 4 * (width + 4) * 2.0**-24
+    lengths, target_lengths = squared_lengths(centred), squared_lengths(offsets)
+    precision = np.float32 if max(lengths.max(), target_lengths.max()) < 1e30 else np.float64
+    left = np.hstack([centred, np.ones((len(points), 1))], dtype=precision)
+    right = np.vstack([-2 * offsets.T, shrink * target_lengths], dtype=precision)
+    reach = np.minimum(bounds / shrink - shrink * lengths + 1e-30, np.finfo(precision).max).astype(precision)
+    step, pending, waiting = max(64, 2 * CHUNK_DISTANCES // len(targets)), [], 0
+    for start in range(0, len(points), step):
+        beyond = left[start : start + step] @ right > reach[start : start + step, None]
+        pending.append(np.flatnonzero(~beyond) + start * len(targets))
+        waiting += len(pending[-1])
+        if waiting * width >= CHUNK_DISTANCES or start + step >= len(points):
+            rows, columns = np.divmod(np.concatenate(pending), len(targets))
+            distances = squared_lengths(points[rows] - targets[columns])
+            near, pending, waiting = distances <= bounds[rows], [], 0
+            yield rows[near], columns[near], distances[near]
+
+
 def collect_if_few(vectors: DataFrame) -> pa.Table | None:
     """All the vectors, or None if they are too many to broadcast."""
     collected = vectors.select("id", "vector").limit(BROADCAST_VECTORS + 1).toArrow()

@@ -5,6 +5,9 @@ are nearly as close as its nearest: few deep inside a cell, and more near border
 what a sample of the queries needs to find the wanted share of its true neighbors. The method is the
 same at every size. Centres too many to broadcast are themselves searched this way.
 
+Neighboring cells form regions. A query is shuffled once per region that it visits, however many cells
+it searches there, and only its best hits leave the region.
+
 Inputs and hits are those of ``exact_search``. Every distance returned is the true one, and a ``recall``
 of 1 asks for that module's search instead.
 """
@@ -28,7 +31,7 @@ from lakelearn.operators.exact_search import (
     search_cells,
 )
 from lakelearn.operators.joins import lookup
-from lakelearn.operators.ordering import top_k
+from lakelearn.operators.ordering import top_k, with_position
 from lakelearn.operators.sizing import sample_by_key, small_sample, spread
 from lakelearn.sources.workspace import materialize
 
@@ -38,6 +41,10 @@ logger = logging.getLogger(__name__)
 CELL_VECTORS = 512
 SAMPLE_PER_CELL = 64
 
+# The usual number of corpus vectors in a region. A cell's id is its region's number, followed by this many bits.
+REGION_VECTORS = 131_072
+CELL_BITS = 32
+
 CALIBRATION_QUERIES = 300
 
 
@@ -72,19 +79,22 @@ def _search(queries: DataFrame, corpus: DataFrame, k: int, recall: float) -> Dat
     if recall >= 1 or not size:
         return exact_neighbors(queries, corpus, k).drop("rank")
     k = min(k, size)
-    centres = _place_centres(corpus, size, k, recall)
+    cells = math.ceil(size / max(CELL_VECTORS, 4 * k))
+    centres = _number_by_region(_place_centres(corpus, size, cells, recall), math.ceil(size / REGION_VECTORS), recall)
     centres, filed = _dissolve_small_cells(centres, materialize(_file(corpus, centres, recall)), k, recall)
     reach, closeness = _visit_limits(queries, centres, filed, k, recall)
     near = F.filter("cells", lambda _, at: _closeness(F.col("gaps")[0], F.col("gaps")[at]) >= closeness)
     routed = materialize(_route(queries, centres, reach, recall).select("id", "vector", near.alias("cells")))
-    visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
+    regions = F.explode(F.array_distinct(F.transform("cells", _region))).alias("region")
+    inside = F.filter("cells", lambda cell: _region(cell) == F.col("region"))
+    visitors = routed.select("*", regions).withColumn("cells", inside)
+    filed = filed.withColumn("region", _region(F.col("cell")))
     parts = materialize(count_parts(visitors, filed))
-    return search_cells(lookup(visitors, parts, ["cell"]), lookup(filed, parts, ["cell"]), k)
+    return search_cells(lookup(visitors, parts, ["region"]), lookup(filed, parts, ["region"]), k)
 
 
-def _place_centres(corpus: DataFrame, size: int, k: int, recall: float) -> DataFrame:
+def _place_centres(corpus: DataFrame, size: int, cells: int, recall: float) -> DataFrame:
     """Sampled seeds follow the density of the data, and one k-means step makes their cells compact."""
-    cells = math.ceil(size / max(CELL_VECTORS, 4 * k))
     # Centres keep their seeds' ids, so a search among centres must sample them differently.
     sample = sample_by_key(corpus, "id", SAMPLE_PER_CELL * cells / size, seed=size)
     seeds = top_k(sample.withColumn("lot", F.xxhash64(F.lit(size), "id")), [], ["lot", "id"], cells)
@@ -93,6 +103,21 @@ def _place_centres(corpus: DataFrame, size: int, k: int, recall: float) -> DataF
     return materialize(means.selectExpr("label AS id", "centroid AS vector"))
 
 
+def _number_by_region(centres: DataFrame, regions: int, recall: float) -> DataFrame:
+    """Gather the centres into about so many regions, and give them ids that name their region."""
+    if regions == 1:
+        gathered = centres.withColumn("cell", F.lit(0).cast("long"))
+    else:
+        middles = with_position(_place_centres(centres, centres.count(), regions, recall), [], ["id"], "number")
+        gathered = _file(centres, materialize(middles.selectExpr("number AS id", "vector")), recall)
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("id"))
+    return materialize(gathered.select((F.shiftleft("cell", CELL_BITS) + place).alias("id"), "vector"))
+
+
+def _region(cell: Column) -> Column:
+    return F.shiftright(cell, CELL_BITS)
+
+
 def _dissolve_small_cells(centres: DataFrame, filed: DataFrame, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
     """Hand the vectors of cells with fewer than ``k`` to the others, so that any visit yields ``k`` hits."""
     large = filed.groupBy("cell").count().where(F.col("count") >= k).select("cell")
