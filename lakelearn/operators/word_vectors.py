@@ -1,58 +1,100 @@
 """Word vectors from the leading directions of a matrix of positive pointwise mutual information.
 
 That matrix is what skip-gram models factorize implicitly (Levy and Goldberg, 2014). It stays a table,
-and so do the vectors: each step of the subspace iteration is a join and a sum. MLlib's Word2Vec would
-hold the whole vocabulary in every task.
+and so do the vectors. In each step of the subspace iteration, the entries among the commonest words are
+multiplied where they lie, and the others by a join and a sum. MLlib's Word2Vec would hold the whole
+vocabulary in every task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelearn.functions.matrices import to_column, to_matrix
 from lakelearn.functions.text import tokens
 from lakelearn.operators.array_sums import sum_arrays
 from lakelearn.operators.batches import VectorBatches, map_vectors
 from lakelearn.operators.joins import lookup, lookup_vocabulary
+from lakelearn.operators.ordering import with_position
 from lakelearn.operators.sizing import spread
+from lakelearn.operators.word_pairs import count_pairs
 from lakelearn.sources.workspace import materialize
 
 # Every word is also its own context with this weight, so that one without neighbors keeps a vector.
 OWN_WEIGHT = 1.0
 
+# The vectors of at most this many words are sent to every task, which multiplies about so many entries at a time.
+HEAD_WORDS = 1 << 17
+CHUNK_ENTRIES = 1 << 18
+
 
 def word_vectors(
     rows: DataFrame, text: str, width: int, min_occurrences: int, window: int = 5, steps: int = 4
 ) -> DataFrame:
     """Per ``token`` with enough ``occurrences``, an ``embedding`` learned from the tokens within ``window`` of it."""
-    # The outer form keeps Spark from adding a filter that would split every text a second time.
-    placed = rows.select(tokens(text).alias("words")).select("words", F.posexplode_outer("words").alias("at", "token"))
-    # A null context counts the occurrence itself, so one pass gives the words' counts and the pairs'.
-    contexts = F.expr(f"explode(array_append(slice(words, at + 2, {window}), NULL)) AS context")
-    uses = placed.where("token IS NOT NULL").select("token", contexts)
-    counts = materialize(uses.groupBy("token", "context").count())
-    words = counts.where(F.col("context").isNull() & (F.col("count") >= min_occurrences))
-    words = materialize(words.selectExpr("token", "count AS occurrences"))
-    matrix = _associations(counts.where("context <> token"), words)
+    texts = materialize(rows.select(tokens(text).alias("tokens")))
+    words = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
+    words = materialize(words.where(F.col("occurrences") >= min_occurrences))
+    words = materialize(with_position(words, [], [F.desc("occurrences"), "token"], "word"))
+    matrix = _associations(materialize(count_pairs(texts, words, window, HEAD_WORDS)))
+    in_head = F.greatest("word", "context") < HEAD_WORDS
+    tail = matrix.where(~in_head).selectExpr("stack(2, word, context, context, word) AS (word, context)", "weight")
+    tail = materialize(tail.union(words.select("word", "word", F.lit(OWN_WEIGHT))))
 
     scattered = f"transform(sequence(1, {width}), place -> xxhash64(token, place) / 9e18)"
     vectors = words.withColumn("embedding", F.expr(scattered))
     for step in range(steps):
-        basis = materialize(_orthonormal(vectors) if step else vectors).toDF("context", "frequency", "vector")
-        terms = lookup_vocabulary(spread(matrix, "context"), basis, ["context"], "frequency")
-        vectors = materialize(sum_arrays(terms, words.columns, width, {"embedding": "weight * get(vector, {i})"}, {}))
-    return vectors
+        basis = materialize(_orthonormal(vectors) if step else vectors)
+        basis = basis.selectExpr("word AS context", "occurrences", "embedding AS vector")
+        terms = lookup_vocabulary(spread(tail, "context"), basis, ["context"], "occurrences")
+        terms = terms.select("word", "weight", "vector").union(_head_products(matrix.where(in_head), basis))
+        sums = sum_arrays(terms, ["word"], width, {"embedding": "weight * get(vector, {i})"}, {})
+        vectors = materialize(sums.join(words, "word"))
+    return vectors.select("token", "occurrences", "embedding")
 
 
-def _associations(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The positive ``weight`` of each ``token`` with each ``context``, beside the token's ``occurrences``."""
-    both_ways = pairs.selectExpr("stack(2, token, context, context, token) AS (token, context)", "count")
-    margins = both_ways.groupBy("token").agg(F.sum("count").alias("margin")).join(words, "token")
-    margins = materialize(margins)
+def _associations(pairs: DataFrame) -> DataFrame:
+    """The positive ``weight`` of each ``word`` with each ``context`` that follows it. It holds both ways."""
+    both_ways = pairs.selectExpr("explode(array(word, context)) AS word", "count").where("word IS NOT NULL")
+    margins = materialize(both_ways.groupBy("word").agg(F.sum("count").alias("margin")))
     total = margins.agg(F.sum("margin")).first()[0] or 0
-    joined = lookup(both_ways, margins, ["token"])
-    joined = lookup(joined, margins.selectExpr("token AS context", "margin AS context_margin"), ["context"])
-    weights = joined.selectExpr(*words.columns, "context", f"ln(count / margin * {total}L / context_margin) AS weight")
-    return materialize(weights.where("weight > 0").union(words.select("*", "token", F.lit(OWN_WEIGHT))))
+    joined = lookup(lookup(pairs, margins, ["word"]), margins.toDF("context", "context_margin"), ["context"])
+    weights = joined.selectExpr("word", "context", f"ln(count / margin * {total}L / context_margin) AS weight")
+    return materialize(weights.where("weight > 0"))
+
+
+def _head_products(entries: DataFrame, basis: DataFrame) -> DataFrame:
+    """Per task and common ``word``, the ``vector`` that its entries with other common words add, at ``weight`` 1."""
+    head = basis.where(F.col("context") < HEAD_WORDS).toArrow().sort_by("context")
+    columns = to_matrix(head["vector"]).T.copy() if len(head) else np.empty((0, 0))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(columns)
+        for chunk in _in_chunks(batches):
+            words, contexts, weights = map(np.asarray, chunk.columns)
+            for total, column in zip(sums, columns):
+                np.add.at(total, words, weights * column[contexts])
+                np.add.at(total, contexts, weights * column[words])
+        reached = np.flatnonzero(sums.any(axis=0))
+        if len(reached):
+            yield pa.record_batch({"word": reached, "vector": to_column(sums.T[reached])})
+
+    products = entries.mapInArrow(multiply, "word bigint, vector array<double>")
+    return products.selectExpr("word", "1D AS weight", "vector")
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= CHUNK_ENTRIES:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
 def _orthonormal(vectors: DataFrame) -> DataFrame:
