@@ -42,28 +42,32 @@ def group_sums(matrix: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray
 
 
 def nearest(
-    points: np.ndarray, targets: np.ndarray, k: int = 1, resolution: float = TIE_RESOLUTION
+    points: np.ndarray, targets: np.ndarray, k: int = 1, resolution: float = TIE_RESOLUTION, single: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions and squared distances of each point's ``k`` nearest targets, nearest first.
 
     Distances are compared after rounding to ``resolution`` (0 for none), and ties go to the earlier
     target. A matrix product shortlists the targets; since it loses digits, those within its error
-    of the k-th are measured again directly.
+    of the k-th are measured again directly. ``single`` takes that product in single precision where
+    it cannot overflow, which gives the same result sooner if the targets are many.
     """
     k = min(k, len(targets))
     origin = np.median(targets[:: len(targets) // 64 + 1], axis=0)
     target_lengths = squared_lengths(targets - origin)
-    doubled = -2 * (targets - origin).T
+    doubled, error, underflow = -2 * (targets - origin).T, 1e-12, 0.0
+    if single and squared_lengths(points - origin).max(initial=target_lengths.max()) < 1e30:
+        doubled, target_lengths = doubled.astype(np.float32), target_lengths.astype(np.float32)
+        error, underflow = 32 * (len(doubled) + 4) * 2.0**-24, 1e-30
     positions = np.empty((len(points), k), dtype=np.int64)
     distances = np.empty((len(points), k))
     step = max(16, CHUNK_DISTANCES // max(targets.shape))
     for start in range(0, len(points), step):
         chunk = points[start : start + step]
         centred = chunk - origin
-        rough = centred @ doubled
+        rough = centred.astype(doubled.dtype, copy=False) @ doubled
         rough += target_lengths
         kth = rough.min(axis=1) if k == 1 else np.partition(rough, k - 1, axis=1)[:, k - 1]
-        reach = kth + resolution + 1e-12 * (squared_lengths(centred) + np.abs(kth))
+        reach = (kth + resolution + underflow + error * (squared_lengths(centred) + np.abs(kth))).astype(rough.dtype)
         rows, columns = np.divmod(np.flatnonzero(~(rough > reach[:, None])), len(targets))
         exact = squared_lengths(chunk[rows] - targets[columns])
         if len(rows) == len(chunk):

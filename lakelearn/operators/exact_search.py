@@ -121,7 +121,7 @@ def search_cells(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
         later = places_in_runs(owners) > 0
         for cell, visits in _grouped(visited, np.flatnonzero(~later)):
             rows, inside = owners[visits], filed[cell]
-            positions, distances = nearest(points[rows], vectors[inside], k, resolution=0)
+            positions, distances = nearest(points[rows], vectors[inside], k, resolution=0, single=True)
             best.offer(rows.repeat(positions.shape[1]), ids[inside[positions.ravel()]], distances.ravel())
         for cell, visits in _grouped(visited, np.flatnonzero(later)):
             rows, inside = owners[visits], filed[cell]

@@ -41,6 +41,10 @@ logger = logging.getLogger(__name__)
 CELL_VECTORS = 512
 SAMPLE_PER_CELL = 64
 
+# Beyond this many cells, they grow up to the largest size instead, so that their centres can still be broadcast.
+ENOUGH_CELLS = 4096
+LARGEST_CELL_VECTORS = 8192
+
 # The usual number of corpus vectors in a region. A cell's id is its region's number, followed by this many bits.
 REGION_VECTORS = 131_072
 CELL_BITS = 32
@@ -79,7 +83,7 @@ def _search(queries: DataFrame, corpus: DataFrame, k: int, recall: float) -> Dat
     if recall >= 1 or not size:
         return exact_neighbors(queries, corpus, k).drop("rank")
     k = min(k, size)
-    cells = math.ceil(size / max(CELL_VECTORS, 4 * k))
+    cells = math.ceil(size / max(CELL_VECTORS, 4 * k, min(size / ENOUGH_CELLS, LARGEST_CELL_VECTORS)))
     centres = _number_by_region(_place_centres(corpus, size, cells, recall), math.ceil(size / REGION_VECTORS), recall)
     centres, filed = _dissolve_small_cells(centres, materialize(_file(corpus, centres, recall)), k, recall)
     reach, closeness = _visit_limits(queries, centres, filed, k, recall)
@@ -146,7 +150,7 @@ def _route(vectors: DataFrame, centres: DataFrame, count: int, recall: float) ->
     ids, targets = Block.of(few)
 
     def with_cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        positions, gaps = nearest(points, targets, count, resolution=0)
+        positions, gaps = nearest(points, targets, count, resolution=0, single=True)
         return points, ids[positions], gaps
 
     return map_vectors(vectors, "vector", with_cells, "vector array<double>, cells array<bigint>, gaps array<double>")

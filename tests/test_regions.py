@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from lakelearn.functions.matrices import nearest
-from lakelearn.operators import vector_search
+from lakelearn.operators import exact_search, vector_search
 from lakelearn.sources.workspace import materialize
 from tests.traffic import with_shuffled_bytes
 
@@ -23,3 +24,32 @@ def test_a_vector_is_shuffled_per_region_and_not_per_cell(spark, monkeypatch):
     np.testing.assert_allclose(links.distance, np.square(points[links.query_id] - points[links.neighbor_id]).sum(1))
     assert np.mean(links.distance <= nearest(points, points, 6, 0)[1][links.query_id, 5] + 1e-9) >= 0.95
     assert 0 < shuffled < 15 * points.nbytes
+
+
+def test_votes_over_many_vectors_take_larger_cells_instead_of_a_second_search(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "BROADCAST_VECTORS", 16)
+    for name, value in {"CELL_VECTORS": 64, "ENOUGH_CELLS": 16}.items():
+        monkeypatch.setattr(vector_search, name, value, raising=False)
+    searches = []
+
+    def counted(*arguments):
+        searches.append(arguments)
+        return exact_search.search_cells(*arguments)
+
+    monkeypatch.setattr(vector_search, "search_cells", counted)
+    points = np.random.default_rng(0).normal(size=(2200, 8))
+    vectors = vectors_of(spark, points).selectExpr("*", "id % 3 AS label")
+    votes = vector_search.neighbor_vote(vectors.where("id >= 2000"), vectors.where("id < 2000"), 15).toPandas()
+    expected = [np.bincount(row % 3).argmax() for row in nearest(points[2000:], points[:2000], 15, 0)[0]]
+    assert np.mean(votes.sort_values("query_id").predicted == expected) >= 0.95
+    assert len(searches) == 1
+
+
+@pytest.mark.parametrize("offset, scale", [(0, 1), (1e9, 1), (0, 1e-25), (0, 1e25)])
+def test_single_precision_loses_no_pair_at_any_scale(offset, scale):
+    points, targets = offset + scale * np.random.default_rng(0).normal(size=(2, 300, 32))
+    positions, distances = nearest(points, targets, 7, 0)
+    np.testing.assert_equal(nearest(points, targets, 7, 0, single=True), (positions, distances))
+    screened = exact_search._within(points, targets, distances[:, -1])
+    found = [pair for rows, columns, _ in screened for pair in zip(rows, columns)]
+    assert found == [(row, column) for row, columns in enumerate(positions) for column in sorted(columns)]
